@@ -1,0 +1,30 @@
+"""The sales measures that the reports share.
+
+They stay integers while they are added up, at one grain or several, and become money at the end.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vouchermart.functions.money import commission, major_units, revenue
+from vouchermart.functions.numbers import total
+
+
+def sales_by(lines: DataFrame, *keys: Column | str) -> DataFrame:
+    """Order lines reduced to ``line_count``, ``billing`` and ``commission`` per group."""
+    return lines.groupBy(*keys).agg(
+        F.count("*").alias("line_count"),
+        total("unitprice").alias("billing"),
+        total(commission()).alias("commission"),
+    )
+
+
+def sales_totals() -> list[Column]:
+    """Aggregates over ``sales_by``: ``line_count``, ``gb`` and ``gr``."""
+    return [
+        total("line_count").alias("line_count"),
+        major_units(total("billing")).alias("gb"),
+        revenue(total("commission")).alias("gr"),
+    ]
