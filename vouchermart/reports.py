@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vouchermart.audits import reconciliation, refresh_effects, source_quality
 from vouchermart.customers import active_buyers, loyalty, promotions
@@ -22,6 +24,7 @@ from vouchermart.models import (
 from vouchermart.payments import attempts, recovery
 from vouchermart.ratings import averages, corrections
 from vouchermart.revenue import breakdowns, deals, merchant_sales, vouchers
+from vouchermart.storage import publish
 from vouchermart.supply import availability, demand
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -79,3 +82,22 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         suspicious_buyers.suspicious_buyer_scores,
     )
 }
+
+
+def report_options(name: str) -> dict[str, Any]:
+    """The keyword arguments that tune a report, with their defaults."""
+    return {
+        option: parameter.default
+        for option, parameter in inspect.signature(REPORTS[name]).parameters.items()
+        if option not in ("spark", "source_dir", "target_dir")
+    }
+
+
+def publish_report(
+    spark: SparkSession, name: str, source_dir: str, target_dir: str, **options: Any
+) -> DataFrame:
+    """Replace the table of a report's name in ``target_dir`` and return it."""
+    report = REPORTS[name]
+    if "target_dir" in inspect.signature(report).parameters:
+        return report(spark, source_dir, target_dir, **options)
+    return publish(report(spark, source_dir, **options), name, target_dir)

@@ -30,20 +30,25 @@ class Sources:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def checked(self, name: str) -> DataFrame:
-        """A source, after checking that it stores every declared column with the declared type.
-
-        Reading with a declared schema alone would turn a renamed column into nulls. Additional
-        columns, column order and the case of names don't matter.
-        """
-        stored = _leaf_types(self.spark.read.parquet(self.path(name)).schema, name)
-        problems = [
-            f"{column} is {stored.get(column, 'missing')}, expected {kind}"
-            for column, kind in _leaf_types(SCHEMAS[name], name).items()
-            if stored.get(column) != kind
-        ]
-        if problems:
-            raise SchemaMismatch("; ".join(problems))
-        return self[name]
+        """A source, read by ``read_checked``."""
+        return read_checked(self.spark, name, self.path(name))
+
+
+def read_checked(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Rows of source ``name``, after checking that ``path`` has the declared columns and types.
+
+    Reading with a declared schema alone would turn a renamed column into nulls. Additional columns,
+    column order and the case of names don't matter.
+    """
+    stored = _leaf_types(spark.read.parquet(path).schema, name)
+    problems = [
+        f"{column} is {stored.get(column, 'missing')}, expected {kind}"
+        for column, kind in _leaf_types(SCHEMAS[name], name).items()
+        if stored.get(column) != kind
+    ]
+    if problems:
+        raise SchemaMismatch("; ".join(problems))
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def _leaf_types(kind: DataType, path: str) -> dict[str, str]:
