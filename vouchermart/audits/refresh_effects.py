@@ -20,12 +20,13 @@ def payment_fanout_overcount(spark: SparkSession, source_dir: str) -> DataFrame:
     effects follow from the number of outcomes, so the table itself is never built.
     """
     sources = Sources(spark, source_dir)
-    vouchers = transactions.order_vouchers(sources["order_header"], sources["order_line"])
-    base = (
-        transactions.voucher_billing(vouchers)
-        .groupBy(F.col("orderid_").alias("orderid"), "date_")
-        .agg(F.count("*").alias("rows"), total("gb").alias("gb"))
-    )
+
+    def order_sums(vouchers: DataFrame) -> DataFrame:
+        sums = [F.count("*").alias("rows"), total("gb").alias("gb")]
+        return vouchers.groupBy("orderid", "date_").agg(*sums)
+
+    billed = transactions.billed_vouchers(sources["order_header"], sources["order_line"])
+    base = billed.apply(order_sums).rows()
     payments = sources["payment_transaction"]
     outcomes = transactions.order_outcomes(
         transactions.cash_payments(payments), transactions.credit_payments(payments)

@@ -17,10 +17,10 @@ WITH records AS (
 SELECT
     table_name,
     column_name,
-    count(*) AS row_count,
-    count(*) - count(cell) AS null_count,
-    CASE WHEN column_name NOT IN ('redemptionaddress', 'mappings', 'offers', 'units', 'ratingcontext')
-        THEN count(DISTINCT cell) END AS distinct_count,
-    count(*) - count(DISTINCT whole_row) AS repeated_rows
-FROM cells
-GROUP BY table_name, column_name
+    count(whole_row) AS row_count,
+    count(whole_row) - count(cell) AS null_count,
+    if(data_type LIKE 'STRUCT%', NULL, count(DISTINCT cell)) AS distinct_count,
+    count(whole_row) - count(DISTINCT whole_row) AS repeated_rows
+FROM information_schema.columns
+LEFT JOIN cells USING (table_name, column_name)
+GROUP BY table_name, column_name, data_type

@@ -138,8 +138,8 @@ def _unknown_codes(name: str, table: DataFrame) -> DataFrame:
     def finding(column: str, known: list) -> Column:
         value = F.col(column)
         is_known = value.isin(known).eqNullSafe(True) | (value.isNull() & F.lit(None in known))
-        cell = F.struct(F.lit(column).alias("column_name"), value.cast("string").alias("code_value"))
-        return F.when(~is_known, cell)
+        text = value.cast("string").alias("code_value")
+        return F.when(~is_known, F.struct(F.lit(column).alias("column_name"), text))
 
     findings = F.array([finding(column, known) for column, known in KNOWN_CODES[name].items()])
     return (

@@ -39,12 +39,13 @@ def approx_trailing_buyers(
 ) -> DataFrame:
     """Estimated daily, weekly and monthly active buyers on every day with a purchase.
 
-    The sketches are stored as table ``daily_buyer_sketches`` for use with ``buyers_between``.
+    The estimates replace table ``approx_trailing_buyers``, and the sketches behind them table
+    ``daily_buyer_sketches``, from which ``buyers_between`` answers for any other range.
     """
     header = Sources(spark, source_dir)["order_header"]
     sketches = publish(daily_buyer_sketches(header), "daily_buyer_sketches", target_dir)
     age = F.col("age")
-    return (
+    estimates = (
         sketches.withColumn("age", F.explode(F.lit(list(range(max(TRAILING_DAYS))))))
         .withColumn("order_date", F.date_add("order_date", age))
         .join(sketches.select("order_date"), "order_date", "left_semi")
@@ -56,6 +57,7 @@ def approx_trailing_buyers(
             )
         )
     )
+    return publish(estimates, "approx_trailing_buyers", target_dir)
 
 
 def _merged_estimate(sketch: Column) -> Column:

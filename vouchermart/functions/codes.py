@@ -76,6 +76,11 @@ def is_paid() -> Column:
     return F.col("ispaid").eqNullSafe(PAID)
 
 
+def voucher_stage() -> Column:
+    """An order line's status if it is a known one, else null. Later stages have higher codes."""
+    return F.when(F.col("status").isin(*VOUCHER_STATUSES), F.col("status"))
+
+
 def is_live() -> Column:
     """Whether an outlet report says that the outlet was live; never null."""
     return F.col("outlet_live_status").eqNullSafe(LIVE_OUTLET)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchermart.functions.codes import VOUCHER_STATUSES
+from vouchermart.functions.codes import voucher_stage
 from vouchermart.storage import KeyedTable
 
 VOUCHER_COLUMNS = [
@@ -40,11 +40,10 @@ def winning_versions(lines: DataFrame) -> DataFrame:
     Lines carry no time, so the known status that is furthest in a voucher's life wins. Ties go to
     the greatest status code and then to the greatest remaining values, nulls lowest.
     """
-    stage = F.when(F.col("status").isin(*VOUCHER_STATUSES), F.col("status")).alias("stage")
     rest = [column for column in VOUCHER_COLUMNS if column not in ("orderlineid", "status")]
     return (
         lines.groupBy("orderlineid")
-        .agg(F.max(F.struct(stage, "status", *rest)).alias("winner"))
+        .agg(F.max(F.struct(voucher_stage(), "status", *rest)).alias("winner"))
         .select("orderlineid", "winner.*")
         .select(VOUCHER_COLUMNS)
     )

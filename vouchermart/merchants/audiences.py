@@ -19,7 +19,7 @@ def merchant_audience_overlap(
     min_buyers: int = 10,
     min_overlap: Fraction = Fraction(1, 5),
 ) -> DataFrame:
-    """All pairs of merchants whose shared buyers are at least ``min_overlap`` of their buyers together.
+    """All pairs of merchants that share at least ``min_overlap`` of their buyers together.
 
     Merchants with fewer than ``min_buyers`` are left out. The search is exact: hashing by minimum
     would put every small merchant that a reseller buys from into one bucket, while prefix filtering

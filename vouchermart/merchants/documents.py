@@ -24,7 +24,8 @@ def merchant_catalog_documents(
     terms = catalog.deal_terms(sources["offer"], sources["deal"]).withColumn(
         "deal_key", catalog.id_text("dealid")
     )
-    deals = spread_join(catalog.deal_listings(mapping).distinct(), terms, "deal_key", "left").select(
+    listings = catalog.deal_listings(mapping).distinct()
+    deals = spread_join(listings, terms, "deal_key", "left").select(
         "merchant_key",
         F.struct(
             F.col("deal_key").alias("dealid"),

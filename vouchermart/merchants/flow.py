@@ -28,8 +28,8 @@ class FlowGraph:
 
     Most moves are spelled out as weighted ``edges``. A move between two orders that both have many
     merchants would give a product of edges, so it stays a junction in ``junctions``: values are
-    summed into it and handed out again. What a merchant on both of its sides thereby sends to itself
-    is cancelled by an edge of weight -1.
+    summed into it and handed out again. What a merchant on both of its sides thereby sends to
+    itself is cancelled by an edge of weight -1.
     """
 
     edges: DataFrame

@@ -26,8 +26,8 @@ def with_probability(
     """Learn the 0/1 ``label`` on ``train`` and add its probability to ``unseen`` as ``name``.
 
     Text and boolean features are categories, others are numbers. A null feature or a category that
-    wasn't seen contributes nothing. Without examples of both outcomes, every row gets their smoothed
-    share. ``train`` is read twice.
+    wasn't seen contributes nothing. Without examples of both outcomes, every row gets their
+    smoothed share. ``train`` is read twice.
     """
     examples, positives = train.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
     if positives in (0, examples):

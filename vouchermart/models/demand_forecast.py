@@ -63,6 +63,7 @@ def category_demand_forecast(
             F.avg(F.when(age < BASELINE_DAYS, orders)).alias("baseline_orders"),
         )
     )
+    forecast = F.coalesce(F.col("level") * F.col("factor"), "baseline_orders")
     return (
         future.join(levels, "category")
         .join(F.broadcast(factors), "weekday")
@@ -71,7 +72,7 @@ def category_demand_forecast(
             F.col("day").alias("forecast_date"),
             orders.alias("actual_orders"),
             "baseline_orders",
-            F.coalesce(F.col("level") * F.col("factor"), "baseline_orders").alias("forecast_orders"),
+            forecast.alias("forecast_orders"),
         )
     )
 
@@ -79,10 +80,16 @@ def category_demand_forecast(
 def _daily_demand(sources: Sources, last: date) -> DataFrame:
     """Per category and day up to ``last``, the paid orders with a line of the category."""
     categories = deal_categories(sources["deal"]).where(F.col("category").isNotNull())
-    items = spread_join(sources["order_line"], categories, "dealid").select("orderid", "category")
-    header = sources["order_header"].where(ordered_by(last))
-    dated = paid_lines(header, items, order_date().alias("day"))
-    return dated.groupBy("category", "day").agg(F.count("*").alias("orders"))
+    sold = paid_lines(
+        sources["order_header"].where(ordered_by(last)),
+        sources["order_line"].select("orderid", "dealid"),
+        order_date().alias("day"),
+    )
+    return (
+        spread_join(sold, categories, "dealid")
+        .groupBy("category", "day")
+        .agg(F.count_distinct("orderid").alias("orders"))
+    )
 
 
 def _day_profile(history: DataFrame) -> DataFrame:

@@ -13,9 +13,8 @@ from vouchermart.functions.money import discount
 from vouchermart.functions.numbers import total
 from vouchermart.operators.joins import spread_join
 from vouchermart.periods import YEAR_END
-from vouchermart.revenue.measures import sales_by
 from vouchermart.sources import Sources
-from vouchermart.staging.orders import purchases
+from vouchermart.staging.orders import line_totals, purchases
 from vouchermart.storage import materialize
 
 # Half the width of a 95% confidence interval, in standard errors.
@@ -33,20 +32,22 @@ def promo_uplift_estimate(
 
     Codes go to buyers who differ from the rest, so a plain comparison (``naive_uplift``) mixes that
     with their effect. Here each first use is compared with the purchases made without a code in the
-    same month, of similar value, by buyers with a similar past (coarsened exact matching). Uses with
-    fewer than ``min_controls`` of those count in ``buyers`` but not in ``matched_buyers``, and uses
-    whose horizon hasn't passed by ``as_of`` in neither. Amounts are in major units per matched buyer.
+    same month, of similar value, by buyers with a similar past (coarsened exact matching). Uses
+    with fewer than ``min_controls`` of those count in ``buyers`` but not in ``matched_buyers``, and
+    uses whose horizon hasn't passed by ``as_of`` in neither. Amounts are in major units per matched
+    buyer.
 
     The estimate is causal as far as the matched traits explain who uses a code.
     """
     sources = Sources(spark, source_dir)
+    billing = line_totals(sources["order_line"], F.sum("unitprice").alias("billing"))
     bought = materialize(
         purchases(
             sources["order_header"].where(ordered_by(as_of)),
             order_date().alias("day"),
             promo_code().alias("promo_code"),
             discount().alias("discount"),
-        ).join(sales_by(sources["order_line"].distinct(), "orderid"), "orderid", "left")
+        ).join(billing, "orderid", "left")
     )
     days = materialize(
         _purchase_days(bought, horizon_days).where(F.col("day") <= as_of - timedelta(horizon_days))

@@ -70,9 +70,11 @@ def merchant_recommendations(
 
 
 def _charts(bought: DataFrame, half_life_days: float) -> DataFrame:
-    """Each merchant's ``rank`` and ``share`` in its charts. A buyer fades with age, but never to 0."""
+    """Each merchant's ``rank`` and ``share`` in its charts. Buyers fade with age, never to 0."""
     freshness = F.greatest(F.pow(0.5, F.col("age") / half_life_days), F.lit(1e-9))
-    entries = materialize(bought.groupBy("chart", "merchantid").agg(F.sum(freshness).alias("buyers")))
+    entries = materialize(
+        bought.groupBy("chart", "merchantid").agg(F.sum(freshness).alias("buyers"))
+    )
     ranked = with_running(entries, ["chart"], [F.desc("buyers"), "merchantid"], rank=position())
     sizes = entries.groupBy("chart").agg(F.sum("buyers").alias("all_buyers"))
     return spread_join(ranked, sizes, "chart").select(

@@ -57,20 +57,22 @@ def voucher_refund_model(
 def _examples(header: DataFrame, lines: DataFrame, deal: DataFrame, fold: Column) -> DataFrame:
     status = F.col("status")
     outcome = F.when(status == codes.REFUNDED, 1).when(status == codes.REDEEMED, 0)
-    vouchers = (
-        lines.groupBy("orderid", "orderlineid")
-        .agg(
-            F.max(outcome).alias("refunded"),
-            *(F.max(column).alias(column) for column in ("merchantid", "dealid", "unitprice")),
+
+    def decided_vouchers(versions: DataFrame) -> DataFrame:
+        terms = [F.max(column).alias(column) for column in ("merchantid", "dealid", "unitprice")]
+        return (
+            versions.groupBy("orderid", "orderlineid")
+            .agg(F.max(outcome).alias("refunded"), *terms)
+            .where(F.col("refunded").isNotNull())
         )
-        .where(F.col("refunded").isNotNull())
-    )
+
     sold = paid_orders(header, fold.alias("fold"), codes.promo_code().isNotNull().alias("promoted"))
-    return spread_join(spread_join(vouchers, sold, "orderid"), deal_categories(deal), "dealid", "left")
+    vouchers = by_order(lines).apply(decided_vouchers).join(sold).rows()
+    return spread_join(vouchers, deal_categories(deal), "dealid", "left")
 
 
 def _track_record(evidence: DataFrame, measure: str, prior_rows: int) -> DataFrame:
-    """Per merchant and fold, how far its mean ``measure`` in the other folds is from the overall one.
+    """Per merchant and fold, its mean ``measure`` in the other folds less the overall mean.
 
     Leaving out the own fold keeps a voucher's outcome out of its features, which would make the
     record look more telling than it is. Short records are shrunk by ``prior_rows`` average rows.

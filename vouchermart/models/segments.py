@@ -26,7 +26,8 @@ def customer_segments(
     """Every buyer's k-means segment by frequency, spend, use of promotions and recency.
 
     Frequency and spend enter as logarithms and recency is capped at a year, so that a reseller or a
-    misdated order doesn't get a segment of its own. Segments are numbered by rising spend.
+    misdated order doesn't get a segment of its own. Segments are numbered by rising spend; buyers
+    who are all alike form segment 0.
     """
     header = Sources(spark, source_dir)["order_header"].where(ordered_by(as_of))
     promoted = flag(promo_code().isNotNull()).alias("promoted")
@@ -51,6 +52,8 @@ def customer_segments(
     )
     placed = buyers.withColumn("traits", array_to_vector(traits))
     scaler = StandardScaler(withMean=True, inputCol="traits", outputCol="features").fit(placed)
+    if not any(scaler.std):
+        return buyers.withColumn("segment", F.lit(0))
     scaled = scaler.transform(placed)
     model = KMeans(k=segments, seed=1, tol=0.01, maxIter=100).fit(scaled)
 

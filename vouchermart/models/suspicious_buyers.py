@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchermart.functions.codes import REFUNDED, flag, promo_code
-from vouchermart.functions.numbers import total
-from vouchermart.operators.joins import stack
 from vouchermart.operators.running import position, with_running
 from vouchermart.sources import Sources
+from vouchermart.staging.orders import line_totals, merchant_cashback, orders
 from vouchermart.staging.payments import decided_payments, has_failed
 from vouchermart.storage import materialize
 
@@ -17,13 +16,15 @@ from vouchermart.storage import materialize
 SIGNALS = ("failure", "refund", "promo", "cashback")
 
 
-def suspicious_buyer_scores(spark: SparkSession, source_dir: str, prior_orders: int = 5) -> DataFrame:
+def suspicious_buyer_scores(
+    spark: SparkSession, source_dir: str, prior_orders: int = 5
+) -> DataFrame:
     """All buyers, ranked by how far their failures, refunds, promotions and cashback stand out.
 
-    A buyer's rate is the mean over their orders. It is shrunk towards everyone's by ``prior_orders``
-    average orders, so that one unlucky order isn't a pattern, and then measured in standard
-    deviations among buyers. The score is the Euclidean length of the excesses, and ``main_signal``
-    names the largest, null if the buyer exceeds the average in nothing.
+    A buyer's rate is the mean over their orders. It is shrunk towards everyone's by
+    ``prior_orders`` average orders, so that one unlucky order isn't a pattern, and then measured in
+    standard deviations among buyers. The score is the Euclidean length of the excesses, and
+    ``main_signal`` names the largest, null if the buyer exceeds the average in nothing.
     """
     buyers = materialize(
         _order_signals(Sources(spark, source_dir))
@@ -33,44 +34,52 @@ def suspicious_buyer_scores(spark: SparkSession, source_dir: str, prior_orders:
             *(F.avg(signal).alias(f"{signal}_rate") for signal in SIGNALS),
         )
     )
-    count = F.col("order_count")
-    rates = {signal: F.col(f"{signal}_rate") for signal in SIGNALS}
-    usual = buyers.agg(*((F.sum(rates[s] * count) / F.sum(count)).alias(s) for s in SIGNALS)).first()
-    offsets = {s: (rates[s] - F.lit(usual[s])) * count / (count + prior_orders) for s in SIGNALS}
-    spread = buyers.agg(*(F.stddev_pop(offsets[s]).alias(s) for s in SIGNALS)).first()
-    excess = {s: F.greatest(F.try_divide(offsets[s], F.lit(spread[s])), F.lit(0.0)) for s in SIGNALS}
-
-    largest = F.greatest(*(F.struct(excess[s].alias("by"), F.lit(s).alias("name")) for s in SIGNALS))
+    excesses = _excesses(buyers, prior_orders)
+    largest = F.greatest(
+        *(F.struct(by.alias("by"), F.lit(name).alias("name")) for name, by in excesses.items())
+    )
     scored = buyers.withColumns(
         {
             "main_signal": F.when(largest["by"] > 0, largest["name"]),
-            "score": F.round(F.sqrt(sum(value**2 for value in excess.values())), 6),
+            "score": F.round(F.sqrt(sum(excess**2 for excess in excesses.values())), 6),
         }
     )
     return with_running(scored, [], [F.desc("score"), "customerid"], risk_rank=position())
 
 
 def _order_signals(sources: Sources) -> DataFrame:
-    """One row per order of a known customer, with each of the ``SIGNALS``."""
-    facts = stack(
-        sources["order_header"].select(
-            "orderid", "customerid", "totalprice", flag(promo_code().isNotNull()).alias("promo")
-        ),
-        sources["order_line"]
-        .distinct()
-        .select("orderid", "cashbackamount", flag(F.col("status") == REFUNDED).alias("refund")),
-        sources["order_bom"],
-        decided_payments(sources["payment_transaction"]).select(
-            "orderid", flag(has_failed()).alias("failure")
-        ),
+    """One row per order of a known customer, with each of the ``SIGNALS``; 0 where unknown."""
+    placed = orders(
+        sources["order_header"].where(F.col("customerid").isNotNull()),
+        "customerid",
+        "totalprice",
+        flag(promo_code().isNotNull()).alias("promo"),
     )
-    shares = {signal: F.avg(signal) for signal in ("failure", "refund", "promo")}
-    shares["cashback"] = F.try_divide(total("cashbackamount"), F.max("totalprice"))
+    lines = line_totals(
+        sources["order_line"],
+        F.avg(flag(F.col("status") == REFUNDED)).alias("refund"),
+        F.sum("cashbackamount").alias("own_cashback"),
+    )
+    attempts = decided_payments(sources["payment_transaction"]).groupBy("orderid")
+    cashback = F.zeroifnull("own_cashback") + F.zeroifnull("merchant_cashback")
+    shares = [F.least(F.greatest(name, F.lit(0.0)), F.lit(1.0)).alias(name) for name in SIGNALS]
     return (
-        facts.groupBy("orderid")
-        .agg(
-            F.max("customerid").alias("customerid"),
-            *(F.least(F.greatest(shares[s], F.lit(0.0)), F.lit(1.0)).alias(s) for s in SIGNALS),
-        )
-        .where(F.col("customerid").isNotNull())
+        placed.join(lines, "orderid", "left")
+        .join(merchant_cashback(sources["order_bom"]), "orderid", "left")
+        .join(attempts.agg(F.avg(flag(has_failed())).alias("failure")), "orderid", "left")
+        .withColumn("cashback", F.try_divide(cashback, "totalprice"))
+        .select("customerid", *shares)
     )
+
+
+def _excesses(buyers: DataFrame, prior_orders: int) -> dict[str, Column]:
+    """Per signal, by how many standard deviations a buyer's shrunk rate is above the usual one."""
+    count, rates = F.col("order_count"), [F.col(f"{signal}_rate") for signal in SIGNALS]
+    usual = buyers.agg(*(F.sum(rate * count) / F.sum(count) for rate in rates)).first()
+    trust = count / (count + prior_orders)
+    offsets = [(rate - F.lit(mean)) * trust for rate, mean in zip(rates, usual)]
+    spreads = buyers.agg(*map(F.stddev_pop, offsets)).first()
+    return {
+        signal: F.greatest(F.try_divide(offset, F.lit(spread)), F.lit(0.0))
+        for signal, offset, spread in zip(SIGNALS, offsets, spreads)
+    }

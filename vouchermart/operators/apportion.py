@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchermart.functions.numbers import quotient, wide_product
-from vouchermart.operators.joins import spread_join
+from vouchermart.operators.key_groups import KeyGroups
 from vouchermart.operators.running import position, with_running
 from vouchermart.storage import materialize
 
 
-def apportion(items: DataFrame, amounts: DataFrame, max_task_rows: int = 200_000) -> DataFrame:
+def apportion(items: DataFrame, amounts: DataFrame) -> DataFrame:
     """Split each integer amount of a group over its items, so that the shares add up exactly.
 
     ``items`` has ``group``, ``item`` and ``weight``; an item in several rows has their greatest
@@ -20,26 +20,21 @@ def apportion(items: DataFrame, amounts: DataFrame, max_task_rows: int = 200_000
     each amount's name, the item's share.
 
     An item gets its proportional share rounded towards zero. The units left over go to the largest
-    remainders, and among equals to the lowest items. A group of up to ``max_task_rows`` rows is
-    settled in one task, after a single shuffle; larger ones get the same result from many tasks.
+    remainders, and among equals to the lowest items. An ordinary group is settled in one task,
+    after a single shuffle; a hot one gets the same result from many tasks.
     """
-    sizes = items.groupBy("group").count()
-    large = materialize(sizes.where(F.col("count") > max_task_rows).select("group"))
-    if large.isEmpty():
-        return _within_tasks(items, amounts)
-    ordinary = _within_tasks(spread_join(items, large, "group", "left_anti"), amounts)
-    return ordinary.unionByName(
-        _across_tasks(spread_join(items, large, "group", "left_semi"), amounts)
-    )
+    groups = KeyGroups.of(items, "group").apply(_weighed)
+    shares = _within_tasks(groups.ordinary, amounts)
+    if groups.hot is None:
+        return shares
+    return shares.unionByName(_across_tasks(materialize(groups.hot), amounts.where(groups.is_hot)))
 
 
 def _within_tasks(items: DataFrame, amounts: DataFrame) -> DataFrame:
     names = amounts.drop("group").columns
     group = Window.partitionBy("group")
-    weighed = (
-        _weighed(items.repartition("group"))
-        .join(amounts, "group")
-        .withColumns({"_size": F.count("*").over(group), "_total": F.sum("weight").over(group)})
+    weighed = items.join(amounts.hint("merge"), "group").withColumns(
+        {"_size": F.count("*").over(group), "_total": F.sum("weight").over(group)}
     )
     return _divided(weighed, names).select(
         "group",
@@ -56,21 +51,21 @@ def _within_tasks(items: DataFrame, amounts: DataFrame) -> DataFrame:
 
 
 def _across_tasks(items: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Both broadcasts hold one row per hot group."""
     names = amounts.drop("group").columns
-    weighed = materialize(_weighed(items))
-    groups = (
-        weighed.groupBy("group")
+    groups = materialize(
+        items.groupBy("group")
         .agg(F.count("*").alias("_size"), F.sum("weight").alias("_total"))
         .join(amounts, "group")
     )
-    ranked = divided = _divided(spread_join(weighed, materialize(groups), "group"), names)
+    ranked = divided = _divided(items.join(F.broadcast(groups), "group"), names)
     for name in names:
         rank = {f"_{name}_rank": position()}
         ranked = with_running(ranked, ["group"], _claim_order(name), **rank)
     handed_out = divided.groupBy("group").agg(
         *(F.sum(f"_{name}_whole").alias(f"_{name}_given") for name in names)
     )
-    return spread_join(ranked, handed_out, "group").select(
+    return ranked.join(F.broadcast(handed_out), "group").select(
         "group",
         "item",
         *(_share(name, F.col(f"_{name}_given"), F.col(f"_{name}_rank")) for name in names),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,17 +30,22 @@ def spread_join(
 
 
 def restrict(tables: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]:
-    """The rows of each table whose key is in ``keys``, a single column that is cheap to read twice.
-
-    The range of the keys becomes a filter that scans apply, so where keys rise with time, as order
-    ids do, most of a large table is skipped unread.
-    """
+    """The rows of each table whose key is in ``keys``, one column that is cheap to read again."""
     (key,) = keys.columns
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    in_range = F.col(key).between(F.lit(lowest), F.lit(highest))
+    in_range = within_range(keys, key)
     return [spread_join(table.where(in_range), keys, key, "left_semi") for table in tables]
 
 
+def within_range(rows: DataFrame, column: str) -> Column:
+    """The condition that ``column`` lies between its lowest and highest value in ``rows``.
+
+    Parquet scans evaluate it, so where values rise with time, as order ids do, most of a large
+    table is skipped unread.
+    """
+    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(lowest), F.lit(highest))
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null.
 

@@ -78,7 +78,7 @@ def _ceil_times(value: Column, factor: Fraction) -> Column:
 
 
 def _splits(shareable: DataFrame, **least_shared: Column) -> DataFrame:
-    """Per owner and role, a struct of its size, the highest popularity in its head and its tail size.
+    """Per owner and role, its size, the highest popularity in its head and the size of its tail.
 
     The window runs over an owner's different popularities, of which there are at most about the
     square root of the number of rows.

@@ -25,9 +25,9 @@ def settle(
 ) -> DataFrame:
     """Solve ``value = constant + scale * propagate(value)`` and return ``node`` and ``value``.
 
-    ``nodes`` has one row per ``node``, with its ``constant``, its ``scale`` and the ``tolerance`` to
-    which its equation must hold. ``propagate`` is a linear map from rows of ``node`` and ``value``
-    to such rows, any number per node, which are added up. Scaled, it must be a contraction.
+    ``nodes`` has one row per ``node``, with its ``constant``, its ``scale`` and the ``tolerance``
+    to which its equation must hold. ``propagate`` is a linear map from rows of ``node`` and
+    ``value`` to such rows, which are added up per node. Scaled, it must be a contraction.
 
     Each guess is the mix of recent results whose residuals cancel best (Anderson acceleration),
     which needs a fraction of the passes of plain iteration. The vectors stay distributed; only the

@@ -29,12 +29,13 @@ def unpaid_order_recovery(
         "totalprice",
         codes.is_paid().alias("paid"),
     )
+    if_paid = F.when(F.col("paid"), F.struct("createdat", "orderid", "totalprice"))
     # Within a millisecond the unpaid orders come first, so they only see strictly later ones.
     scanned = with_running(
         settled,
         keys=["customerid"],
         order=[F.desc("createdat"), "paid", "orderid"],
-        next_paid=running_min(F.when(F.col("paid"), F.struct("createdat", "orderid", "totalprice"))),
+        next_paid=running_min(if_paid),
     )
     delay = F.try_subtract(F.col("next_paid.createdat"), F.col("createdat"))
     in_time = delay <= within_ms

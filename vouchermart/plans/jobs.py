@@ -86,6 +86,13 @@ def transaction_cash(
     return load_table(spark, source_dir, "transaction_cash", target_dir)
 
 
+def transaction_final(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Load the vouchers by payment outcome without writing the four tables before them."""
+    return load_table(spark, source_dir, "transaction_final", target_dir)
+
+
 def merchant_part1(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
@@ -121,5 +128,12 @@ def merchant_part2(
     return load_table(spark, source_dir, "merchant_part2", target_dir)
 
 
+def merchant_final(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Load the rated catalog by reporting date without writing the five tables before it."""
+    return load_table(spark, source_dir, "merchant_final", target_dir)
+
+
 def _or_scratch(spark: SparkSession, target_dir: str | None) -> str:
     return target_dir or scratch_folder(spark, "tables")

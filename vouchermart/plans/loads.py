@@ -64,6 +64,18 @@ LOADS = {
     ),
 }
 
+# The tables that have a cheaper plan when they are built from the sources alone.
+DIRECT_LOADS = {
+    "transaction_headerlinebom": Load(
+        "transaction", transactions.billing_rows, ("order_header", "order_line", "order_bom")
+    ),
+    "transaction_final": Load(
+        "transaction",
+        transactions.final_order_rows,
+        ("order_header", "order_line", "order_bom", "payment_transaction"),
+    ),
+}
+
 
 def reporting_table(spark: SparkSession, target_dir: str, name: str) -> Table:
     """The stored form of one of the ``LOADS``."""
@@ -74,4 +86,5 @@ def from_sources(sources: Sources, name: str) -> DataFrame:
     """The rows of a table as one plan over the sources, with no stored table in between."""
     if name not in LOADS:
         return sources[name]
-    return LOADS[name].plan(*(from_sources(sources, needed) for needed in LOADS[name].inputs))
+    load = DIRECT_LOADS.get(name, LOADS[name])
+    return load.plan(*(from_sources(sources, needed) for needed in load.inputs))

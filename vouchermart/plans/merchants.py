@@ -161,7 +161,7 @@ def rated_outlet_days(outlets: DataFrame, daily: DataFrame, external: DataFrame)
 
 
 def catalog_days(deals: DataFrame, days: DataFrame) -> DataFrame:
-    """Each row of ``deal_catalog`` on each of the ``rated_outlet_days`` of its merchant and deal."""
+    """Each row of ``deal_catalog`` on all ``rated_outlet_days`` of its merchant and deal."""
     keyed_days = days.withColumns(
         {"merchant_id": catalog.id_text("m_id"), "dealid_j2": F.col("deal_id")}
     )

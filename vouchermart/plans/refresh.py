@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, timedelta
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,7 +105,7 @@ class Refresh:
             self.tables[name].replace(LOADS[name].plan(*inputs))
         except Exception as error:
             log.exception("loading %s failed", name)
-            return f"{type(error).__name__}: {error}".splitlines()[0]
+            return _root_cause(error).splitlines()[0]
         return None
 
     def _is_done(self, name: str) -> bool:
@@ -117,3 +118,13 @@ class Refresh:
             and outcome.version == self.tables[name].version
             for outcome in of_job
         )
+
+
+def _root_cause(error: Exception) -> str:
+    """What went wrong, without the layers of job and task failures around it."""
+    if not isinstance(error, Py4JJavaError):
+        return f"{type(error).__name__}: {error}"
+    cause = error.java_exception
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    return cause.toString()

@@ -1,7 +1,8 @@
 """The five order tables, each as a function of the tables that it is built from.
 
-Rows are made distinct before they are joined, while they are narrow. Every join then adds either
-one row or a set of different rows to each, so its wide result needs no further deduplication.
+All work happens within an order, so each table shuffles its vouchers once. Rows are made distinct
+as early as their columns allow. Every later join adds either one row or a set of different rows to
+each, so its wider result needs no further deduplication.
 """
 
 from __future__ import annotations
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 from vouchermart.functions import codes
 from vouchermart.functions.dates import order_date
 from vouchermart.functions.money import commission, discount, major_units, revenue
-from vouchermart.operators.joins import spread_join
-from vouchermart.staging.orders import merchant_cashback, orders
+from vouchermart.operators.key_groups import KeyGroups
+from vouchermart.staging.orders import by_order, merchant_cashback, orders
 from vouchermart.staging.payments import reported_payments
 
 BILLING_COLUMNS = [
     "date_",
-    "orderid_",
+    "orderid",
     "user_id",
     "platform",
     "merchantid",
@@ -35,6 +36,9 @@ BILLING_COLUMNS = [
     "gr",
 ]
 
+# What the three voucher tables call the order id.
+VOUCHER_ORDER, BILLING_ORDER, FINAL_ORDER = "a_orderid_header", "orderid_", "_orderid"
+
 
 def order_vouchers(header: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per version of a voucher, with its order, in major units.
@@ -43,53 +47,15 @@ def order_vouchers(header: DataFrame, lines: DataFrame) -> DataFrame:
     its commission, paid or not. The order's total and promotion repeat on each of its vouchers, so
     summing them over rows counts them several times.
     """
-    heads = orders(
-        header,
-        "customerid",
-        "source",
-        "ispaid",
-        "totalprice",
-        "promocode",
-        discount().alias("discount"),
-        order_date().alias("date_"),
-    )
-    versions = lines.withColumn("status", codes.decode("status", codes.VOUCHER_STATUSES)).distinct()
-    return spread_join(versions, heads, "orderid").select(
-        F.col("orderid").alias("a_orderid_header"),
-        F.col("customerid").alias("user_id"),
-        F.col("source").alias("platform"),
-        "ispaid",
-        major_units("totalprice").alias("totalprice_"),
-        "date_",
-        "promocode",
-        major_units("discount").alias("promoamount_"),
-        major_units("unitprice").alias("unitprice_"),
-        major_units("flatcommission").alias("flatcommission_"),
-        "marginpercentage",
-        F.col("status").alias("order_status"),
-        "merchantid",
-        "dealid",
-        major_units("cashbackamount").alias("nb_cashback"),
-        F.col("orderlineid").alias("voucher_id"),
-        F.when(codes.is_paid(), major_units("unitprice")).alias("gb"),
-        revenue(commission()).alias("gr"),
-    )
-
-
-def voucher_billing(vouchers: DataFrame) -> DataFrame:
-    """``order_vouchers`` without the pricing terms; versions that differ only in those merge."""
-    shown = [column for column in BILLING_COLUMNS if column != "merchant_cashback"]
-    return vouchers.withColumnRenamed("a_orderid_header", "orderid_").select(shown).distinct()
+    versions = by_order(lines.withColumn("status", codes.voucher_stage())).distinct()
+    return _with_order(versions, header).rows().withColumnRenamed("orderid", VOUCHER_ORDER)
 
 
 def vouchers_with_cashback(vouchers: DataFrame, bom: DataFrame) -> DataFrame:
-    """``voucher_billing`` with the merchant-funded cashback of the whole order on each row."""
-    cashback = merchant_cashback(bom).select(
-        F.col("orderid").alias("orderid_"),
-        major_units("merchant_cashback").alias("merchant_cashback"),
-    )
-    billing = spread_join(voucher_billing(vouchers), cashback, "orderid_", "left")
-    return billing.select(BILLING_COLUMNS)
+    """``order_vouchers`` without pricing terms, with the whole order's merchant-funded cashback."""
+    stored = by_order(vouchers.withColumnRenamed(VOUCHER_ORDER, "orderid"))
+    billing = _with_cashback(stored.apply(_without_pricing_terms), bom)
+    return billing.rows().withColumnRenamed("orderid", BILLING_ORDER)
 
 
 def credit_payments(payments: DataFrame) -> DataFrame:
@@ -102,15 +68,32 @@ def cash_payments(payments: DataFrame) -> DataFrame:
     return _tender_outcomes(payments, codes.CASH, "cash_payment")
 
 
-def _tender_outcomes(payments: DataFrame, tender: int, marker: str) -> DataFrame:
-    decoded = reported_payments(payments, tender).select(
-        "orderid",
-        F.lit(1).alias(marker),
-        codes.decode("paymentmode", codes.PAYMENT_GATEWAYS).alias("payment_gateway"),
-        codes.decode("failurereason", codes.FAILURE_REASONS).alias("failure_reason"),
-        codes.decode("status", codes.PAYMENT_STATUSES).alias("transaction_status"),
-    )
-    return decoded.distinct()
+def vouchers_with_outcomes(billing: DataFrame, cash: DataFrame, credit: DataFrame) -> DataFrame:
+    """One row per row of ``vouchers_with_cashback`` and payment outcome of its order.
+
+    Orders without a reported payment drop out, and those with several outcomes repeat.
+    """
+    stored = by_order(billing.withColumnRenamed(BILLING_ORDER, "orderid"))
+    return _with_outcomes(stored, cash, credit)
+
+
+def billing_rows(header: DataFrame, lines: DataFrame, bom: DataFrame) -> DataFrame:
+    """``vouchers_with_cashback`` straight from the sources, with one shuffle of the lines."""
+    billing = _with_cashback(billed_vouchers(header, lines), bom)
+    return billing.rows().withColumnRenamed("orderid", BILLING_ORDER)
+
+
+def final_order_rows(
+    header: DataFrame, lines: DataFrame, bom: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """``vouchers_with_outcomes`` straight from the sources, with one shuffle of the lines."""
+    billing = _with_cashback(billed_vouchers(header, lines), bom)
+    return _with_outcomes(billing, cash_payments(payments), credit_payments(payments))
+
+
+def billed_vouchers(header: DataFrame, lines: DataFrame) -> KeyGroups:
+    """The rows of ``vouchers_with_cashback`` before the cashback, still grouped by ``orderid``."""
+    return _with_order(by_order(lines), header).apply(_without_pricing_terms)
 
 
 def order_outcomes(cash: DataFrame, credit: DataFrame) -> DataFrame:
@@ -134,26 +117,66 @@ def order_outcomes(cash: DataFrame, credit: DataFrame) -> DataFrame:
             F.col("payment_gateway").alias("payment_gateway_"),
             F.col("failure_reason").alias("failure_reason_"),
         )
+        .repartition("orderid")
         .distinct()
     )
 
 
-def vouchers_with_outcomes(billing: DataFrame, cash: DataFrame, credit: DataFrame) -> DataFrame:
-    """One row per row of ``vouchers_with_cashback`` and payment outcome of its order.
+def _tender_outcomes(payments: DataFrame, tender: int, marker: str) -> DataFrame:
+    decoded = reported_payments(payments, tender).select(
+        "orderid",
+        F.lit(1).alias(marker),
+        codes.decode("paymentmode", codes.PAYMENT_GATEWAYS).alias("payment_gateway"),
+        codes.decode("failurereason", codes.FAILURE_REASONS).alias("failure_reason"),
+        codes.decode("status", codes.PAYMENT_STATUSES).alias("transaction_status"),
+    )
+    return decoded.distinct()
 
-    Orders without a reported payment drop out, and those with several outcomes repeat.
-    """
-    outcomes = order_outcomes(cash, credit).withColumnRenamed("orderid", "orderid_")
-    return (
-        spread_join(billing, outcomes, "orderid_")
-        .select(*BILLING_COLUMNS, *outcomes.drop("orderid_").columns)
-        .withColumnRenamed("orderid_", "_orderid")
+
+def _with_order(lines: KeyGroups, header: DataFrame) -> KeyGroups:
+    heads = orders(
+        header,
+        F.col("customerid").alias("user_id"),
+        F.col("source").alias("platform"),
+        "ispaid",
+        major_units("totalprice").alias("totalprice_"),
+        order_date().alias("date_"),
+        "promocode",
+        major_units(discount()).alias("promoamount_"),
+    )
+    columns = [
+        *heads.columns,
+        major_units("unitprice").alias("unitprice_"),
+        major_units("flatcommission").alias("flatcommission_"),
+        "marginpercentage",
+        codes.decode("status", codes.VOUCHER_STATUSES).alias("order_status"),
+        "merchantid",
+        "dealid",
+        major_units("cashbackamount").alias("nb_cashback"),
+        F.col("orderlineid").alias("voucher_id"),
+        F.when(codes.is_paid(), major_units("unitprice")).alias("gb"),
+        revenue(commission()).alias("gr"),
+    ]
+    return lines.join(heads).apply(lambda rows: rows.select(columns))
+
+
+def _without_pricing_terms(vouchers: DataFrame) -> DataFrame:
+    """Versions of a voucher that differ only in price, commission or margin merge."""
+    return vouchers.drop("unitprice_", "flatcommission_", "marginpercentage").distinct()
+
+
+def _with_cashback(vouchers: KeyGroups, bom: DataFrame) -> KeyGroups:
+    cashback = merchant_cashback(bom).withColumn(
+        "merchant_cashback", major_units("merchant_cashback")
     )
+    return vouchers.join(cashback, "left").apply(lambda rows: rows.select(BILLING_COLUMNS))
 
 
-def final_order_rows(
-    header: DataFrame, lines: DataFrame, bom: DataFrame, payments: DataFrame
-) -> DataFrame:
-    """``vouchers_with_outcomes`` straight from the sources, in one plan that writes nothing."""
-    billing = vouchers_with_cashback(order_vouchers(header, lines), bom)
-    return vouchers_with_outcomes(billing, cash_payments(payments), credit_payments(payments))
+def _with_outcomes(billing: KeyGroups, cash: DataFrame, credit: DataFrame) -> DataFrame:
+    outcomes = order_outcomes(cash, credit)
+    return (
+        billing.join(outcomes)
+        .rows()
+        .select(*BILLING_COLUMNS, *outcomes.drop("orderid").columns)
+        .withColumnRenamed("orderid", FINAL_ORDER)
+    )

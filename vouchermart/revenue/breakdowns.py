@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchermart.functions.dates import order_date, order_month
-from vouchermart.functions.money import commission, discount, major_units, revenue
+from vouchermart.functions.money import commission, discount, major_units
 from vouchermart.functions.numbers import total
 from vouchermart.operators.joins import spread_join, stack
 from vouchermart.revenue.measures import sales_by, sales_totals
 from vouchermart.sources import Sources
 from vouchermart.staging import catalog
-from vouchermart.staging.orders import merchant_cashback, paid_lines, paid_orders
+from vouchermart.staging.orders import line_totals, merchant_cashback, paid_lines, paid_orders
 
 
 def daily_platform_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,16 +29,12 @@ def daily_platform_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("source").alias("platform"),
         discount().alias("discount"),
     )
-    line_sums = (
-        sources["order_line"]
-        .distinct()
-        .groupBy("orderid")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("unitprice").alias("billing"),
-            F.sum(commission()).alias("commission"),
-            F.sum("cashbackamount").alias("cashback"),
-        )
+    line_sums = line_totals(
+        sources["order_line"],
+        F.count("*").alias("line_count"),
+        F.sum("unitprice").alias("billing"),
+        F.sum(commission()).alias("commission"),
+        F.sum("cashbackamount").alias("cashback"),
     )
     net_revenue = F.col("gr") - F.col("promo_amount") - F.col("nb_cashback")
     return (

@@ -2,7 +2,8 @@
 WITH days AS (
     SELECT merchantid, order_date, sum(line_gb) AS billed FROM ${paid_lines} GROUP BY ALL
 ), lagged AS (
-    SELECT merchantid, today.order_date, today.order_date - earlier.order_date AS ago, earlier.billed
+    SELECT
+        merchantid, today.order_date, today.order_date - earlier.order_date AS ago, earlier.billed
     FROM days AS today
     JOIN days AS earlier USING (merchantid)
     WHERE today.order_date - earlier.order_date BETWEEN 0 AND 55

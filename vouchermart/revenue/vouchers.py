@@ -86,12 +86,11 @@ def unredeemed_voucher_aging(
     A voucher is open if it was accepted and no version of it is redeemed, refunded or cancelled.
     """
     sources = Sources(spark, source_dir)
-    known_status = F.when(F.col("status").isin(*codes.VOUCHER_STATUSES), F.col("status"))
     open_vouchers = (
         sources["order_line"]
         .groupBy("orderid", "orderlineid")
         .agg(
-            F.max(known_status).alias("furthest_status"),
+            F.max(codes.voucher_stage()).alias("furthest_status"),
             F.max("merchantid").alias("merchantid"),
             F.max("unitprice").alias("price"),
         )

@@ -10,6 +10,11 @@ from pathlib import Path
 from string import Template
 
 
+def spec_names() -> set[str]:
+    """The names of all statements."""
+    return {path.stem for path in Path(__file__).parent.rglob("*.sql")}
+
+
 def spec_sql(name: str) -> str:
     """The statement in ``<name>.sql``, with each ``${other}`` replaced by that statement."""
     (path,) = Path(__file__).parent.rglob(f"{name}.sql")

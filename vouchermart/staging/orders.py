@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchermart.functions.codes import is_paid
-from vouchermart.operators.joins import spread_join
+from vouchermart.operators.key_groups import KeyGroups
 
 
 def orders(header: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per order: ``orderid`` and the given columns.
+    """One row per order, partitioned by it: ``orderid`` and the given columns.
 
-    Headers with the same id are copies, so comparing the wanted columns is enough and the others
-    are never read.
+    Headers with the same id are copies, so any one of them will do.
     """
-    return header.select("orderid", *columns).distinct()
+    return header.select("orderid", *columns).dropDuplicates(["orderid"])
 
 
 def paid_orders(header: DataFrame, *columns: Column | str) -> DataFrame:
@@ -33,12 +32,17 @@ def purchases(header: DataFrame, *columns: Column | str) -> DataFrame:
     return paid_orders(attributable(header), "customerid", *columns)
 
 
+def by_order(rows: DataFrame) -> KeyGroups:
+    """Stored rows with an ``orderid``, prepared for work within each order."""
+    return KeyGroups.of(rows, "orderid")
+
+
 def paid_lines(header: DataFrame, lines: DataFrame, *order_columns: Column | str) -> DataFrame:
     """The different rows of ``lines`` whose order is paid, with the given columns of the order.
 
     Pass fewer line columns to tell lines apart by those alone.
     """
-    return spread_join(lines.distinct(), paid_orders(header, *order_columns), "orderid")
+    return by_order(lines).distinct().join(paid_orders(header, *order_columns)).rows()
 
 
 def paid_merchants(header: DataFrame, lines: DataFrame, *order_columns: Column | str) -> DataFrame:
@@ -47,6 +51,13 @@ def paid_merchants(header: DataFrame, lines: DataFrame, *order_columns: Column |
     return paid_lines(header, visited, *order_columns)
 
 
+def line_totals(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per order with lines: ``orderid`` and the aggregates over its different lines."""
+    return (
+        by_order(lines).distinct().apply(lambda rows: rows.groupBy("orderid").agg(*aggregates))
+    ).rows()
+
+
 def merchant_cashback(bom: DataFrame) -> DataFrame:
     """One row per order with cashback entries: their sum in minor units.
 

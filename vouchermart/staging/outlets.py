@@ -17,5 +17,5 @@ def identified(outlets: DataFrame) -> DataFrame:
 
 
 def listing_days(outlets: DataFrame) -> DataFrame:
-    """One row per listing and ``reporting_date``; ``is_live`` is 1 if any of its reports says so."""
+    """One row per listing and ``reporting_date``; ``is_live`` is 1 if any report says so."""
     return outlets.groupBy(*LISTING, "reporting_date").agg(F.max(flag(is_live())).alias("is_live"))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vouchermart.operators.joins import within_range
 from vouchermart.storage.files import Folder
 from vouchermart.storage.scratch import scratch_folder
 
@@ -35,6 +36,7 @@ class _Published:
         self.spark = spark
         self.path = path
         self._versions = Folder(spark, f"{path}/_versions")
+        self._scanned: tuple[dict, DataFrame] | None = None
 
     @property
     def version(self) -> int:
@@ -72,12 +74,17 @@ class _Published:
         self._versions.create(f"{self.version + 1:010d}.json", json.dumps(record))
 
     def _scan(self) -> DataFrame:
-        """The rows of the current folders, with the number of their write as column ``write``."""
+        """The rows of the current folders, with the number of their write as column ``write``.
+
+        A version's files are listed only once.
+        """
         current = self._current()
-        schema = StructType.fromJson(current["schema"]).add("write", "long")
-        paths = [f"{self.path}/{folder}" for folder in current["folders"]]
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(schema.names)
+        if self._scanned is None or self._scanned[0] != current:
+            schema = StructType.fromJson(current["schema"]).add("write", "long")
+            paths = [f"{self.path}/{folder}" for folder in current["folders"]]
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            self._scanned = current, reader.parquet(*paths).select(schema.names)
+        return self._scanned[1]
 
 
 class Table(_Published):
@@ -143,21 +150,25 @@ class KeyedTable(_Published):
         """The number of the last batch applied; -1 before the first."""
         return self._current()["batch"] if self.exists() else -1
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now. Later writes don't affect the returned frame.
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes don't affect the returned frame."""
+        return self._latest(self._scan()).drop("_deleted")
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows with the values that ``wanted`` has in some or all key columns.
 
-        ``matching`` holds some or all key columns and restricts the result to their values.
+        ``wanted`` is read twice. Stored rows outside the range of its first column are skipped.
         """
-        stored = self._scan()
-        if matching is not None:
-            wanted = matching.select(F.struct("*").alias("_wanted")).distinct()
-            stored = stored.join(wanted, F.struct(matching.columns) == F.col("_wanted"), "left_semi")
-        return self._latest(stored).drop("_deleted")
+        first = wanted.columns[0]
+        nearby = self._scan().where(within_range(wanted, first) | F.col(first).isNull())
+        values = wanted.select(F.struct("*").alias("_wanted")).distinct()
+        found = nearby.join(values, F.struct(wanted.columns) == F.col("_wanted"), "left_semi")
+        return self._latest(found).drop("_deleted")
 
     def merge(self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of ``rows`` and the stored rows of their keys together."""
         if self.exists():
-            rows = rows.unionByName(self.read(rows.select(self.keys)))
+            rows = rows.unionByName(self.lookup(rows.select(self.keys)))
         self.upsert(batch, combine(rows))
 
     def upsert(self, batch: int, rows: DataFrame, delete: DataFrame | None = None) -> None:

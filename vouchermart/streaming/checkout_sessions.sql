@@ -4,7 +4,8 @@ WITH gaps AS (
     FROM ${dated_orders}
     WHERE customerid IS NOT NULL AND createdat IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > 1800000) OVER (PARTITION BY customerid ORDER BY createdat) AS run
+    SELECT
+        *, count(*) FILTER (gap > 1800000) OVER (PARTITION BY customerid ORDER BY createdat) AS run
     FROM gaps
 )
 SELECT

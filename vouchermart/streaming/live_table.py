@@ -67,11 +67,11 @@ class LiveTable:
         self.start(availableNow=True).awaitTermination()
 
     def _process(self, changes: DataFrame, batch: int) -> None:
-        with cached(changes):
-            # Every partition must be computed for the stream's state to advance, also in a repeat.
+        if batch > self.table.last_batch:
+            self.apply(batch, changes)
+        else:
+            # The stream's state only advances if the batch is computed.
             changes.count()
-            if batch > self.table.last_batch:
-                self.apply(batch, changes)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -105,9 +105,13 @@ def add_totals(table: KeyedTable, batch: int, amounts: DataFrame) -> None:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while a batch reads them more than once."""
+    """Compute ``rows`` and keep them on the executors while a batch reads them more than once.
+
+    Their lineage stays, so the part that a lost executor held is computed again.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

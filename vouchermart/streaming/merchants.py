@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vouchermart.functions import codes
 from vouchermart.functions.numbers import rounded_mean
-from vouchermart.operators.joins import restrict, spread_join, stack
+from vouchermart.operators.joins import spread_join, stack, within_range
 from vouchermart.plans.merchants import RATED_DAY, rating_sums
 from vouchermart.staging.outlets import LISTING, identified
 from vouchermart.staging.reviews import external_reviews, reviewed_vouchers
@@ -27,23 +27,29 @@ def daily_ratings(reviews: DataFrame, header: DataFrame, target_dir: str) -> Liv
     excluded = KeyedTable(spark, f"{target_dir}/externally_reviewed", ["merchantid"])
 
     def apply(batch: int, arrivals: DataFrame) -> None:
-        newly_excluded = arrivals.where("external").select("merchantid")
-        excluded.upsert(batch, newly_excluded)
-        ratings = arrivals.where(F.col("external").isNull())
-        (needed,) = restrict([header], ratings.select("orderid").distinct())
-        counted = spread_join(ratings, excluded.read(), "merchantid", "left_anti")
-        with cached(rating_sums(needed, counted)) as added:
-            if table.exists():
-                sums = stack(added, table.read(added.select(RATED_DAY)))
-                table.upsert(batch, _averages(sums), delete=table.read(newly_excluded))
-            else:
-                table.upsert(batch, _averages(added))
+        with cached(arrivals):
+            newly_excluded = arrivals.where("external").select("merchantid")
+            excluded.upsert(batch, newly_excluded)
+            ratings = arrivals.where(F.col("external").isNull())
+            nearby = header.where(within_range(ratings, "orderid"))
+            counted = spread_join(ratings, excluded.read(), "merchantid", "left_anti")
+            _add_ratings(table, batch, rating_sums(nearby, counted), newly_excluded)
 
     outside = external_reviews(reviews).select("merchantid", F.lit(True).alias("external"))
     inhouse = reviewed_vouchers(reviews).dropna(subset=["orderid", "rating"])
     return LiveTable(first_arrivals(stack(inhouse, outside.dropna())), table, apply)
 
 
+def _add_ratings(table: KeyedTable, batch: int, added: DataFrame, withdrawn: DataFrame) -> None:
+    """Add sums of ratings to the table and delete the rows of the ``withdrawn`` merchants."""
+    if not table.exists():
+        table.upsert(batch, _averages(added))
+        return
+    with cached(added):
+        sums = stack(added, table.lookup(added.select(RATED_DAY)))
+        table.upsert(batch, _averages(sums), delete=table.lookup(withdrawn))
+
+
 def _averages(sums: DataFrame) -> DataFrame:
     points, count = F.sum("rating_sum"), F.sum("rating_count")
     return sums.groupBy(RATED_DAY).agg(

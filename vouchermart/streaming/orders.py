@@ -10,31 +10,34 @@ from pyspark.sql import functions as F
 from vouchermart.functions import codes
 from vouchermart.functions.dates import order_date, order_hour
 from vouchermart.functions.money import commission, major_units, revenue
-from vouchermart.operators.joins import restrict, spread_join, stack
+from vouchermart.operators.joins import spread_join, stack, within_range
 from vouchermart.staging.orders import orders
 from vouchermart.staging.payments import has_failed, has_succeeded, reported_payments
 from vouchermart.storage import KeyedTable
-from vouchermart.streaming.live_table import LiveTable, add_totals, first_arrivals
+from vouchermart.streaming.live_table import LiveTable, add_totals, cached, first_arrivals
 
 
 def amount_if_paid(amount: str) -> Column:
-    """An amount in major units; 0 if it is null or its order isn't paid."""
-    return major_units(F.coalesce(F.when(codes.is_paid(), F.col(amount)), F.lit(0)))
+    """An amount in major units; 0 if it is null or its order isn't ``paid``."""
+    return major_units(F.coalesce(F.when(F.col("paid"), F.col(amount)), F.lit(0)))
+
+
+def new_orders(headers: DataFrame, *columns: str) -> DataFrame:
+    """Each streamed order once: ``createdat``, ``paid``, ``totalprice`` and the given columns."""
+    paid = codes.is_paid().alias("paid")
+    return first_arrivals(headers.select("orderid", "createdat", paid, "totalprice", *columns))
 
 
 def hourly_orders(headers: DataFrame, target_dir: str) -> LiveTable:
     """Order counts and paid value per local date, hour and platform, from a stream of headers."""
-    table = KeyedTable(
-        headers.sparkSession, f"{target_dir}/hourly_orders", ["order_date", "order_hour", "platform"]
-    )
-    timed = headers.where(F.col("createdat").isNotNull())
-    new_orders = first_arrivals(timed.select("orderid", "createdat", "source", "ispaid", "totalprice"))
-    amounts = new_orders.select(
+    keys = ["order_date", "order_hour", "platform"]
+    table = KeyedTable(headers.sparkSession, f"{target_dir}/hourly_orders", keys)
+    amounts = new_orders(headers.where(F.col("createdat").isNotNull()), "source").select(
         order_date().alias("order_date"),
         order_hour().alias("order_hour"),
         F.col("source").alias("platform"),
         F.lit(1).cast("long").alias("order_count"),
-        codes.is_paid().cast("long").alias("paid_orders"),
+        F.col("paid").cast("long").alias("paid_orders"),
         amount_if_paid("totalprice").alias("paid_value"),
     )
     return LiveTable(amounts, table, partial(add_totals, table))
@@ -50,15 +53,16 @@ def daily_deal_billing(lines: DataFrame, header: DataFrame, target_dir: str) ->
     table = KeyedTable(lines.sparkSession, f"{target_dir}/daily_deal_billing", keys)
 
     def apply(batch: int, new_lines: DataFrame) -> None:
-        (needed,) = restrict([header], new_lines.select("orderid").distinct())
-        heads = orders(needed, "ispaid", order_date().alias("order_date"))
-        amounts = spread_join(new_lines, heads, "orderid").select(
-            *keys,
-            F.lit(1).cast("long").alias("line_count"),
-            amount_if_paid("unitprice").alias("gb"),
-            revenue(F.coalesce(commission(), F.lit(0))).alias("gr"),
-        )
-        add_totals(table, batch, amounts)
+        with cached(new_lines):
+            nearby = header.where(within_range(new_lines, "orderid"))
+            heads = orders(nearby, codes.is_paid().alias("paid"), order_date().alias("order_date"))
+            amounts = spread_join(new_lines, heads, "orderid").select(
+                *keys,
+                F.lit(1).cast("long").alias("line_count"),
+                amount_if_paid("unitprice").alias("gb"),
+                revenue(F.coalesce(commission(), F.lit(0))).alias("gr"),
+            )
+            add_totals(table, batch, amounts)
 
     return LiveTable(first_arrivals(lines), table, apply)
 
@@ -70,9 +74,7 @@ def order_payment_outcome(headers: DataFrame, payments: DataFrame, target_dir: s
     and a payment. Unlike a join of streams, this keeps no raw rows and lets either side come first.
     """
     table = KeyedTable(headers.sparkSession, f"{target_dir}/order_payment_outcome", ["orderid"])
-    ordered = headers.select(
-        "orderid", "customerid", "payable", order_date().alias("date_"), F.lit(True).alias("ordered")
-    )
+    ordered = headers.withColumns({"date_": order_date(), "ordered": F.lit(True)})
     attempted = reported_payments(payments).select("orderid", "transactiontype", "status")
 
     def used(tender: int) -> Column:

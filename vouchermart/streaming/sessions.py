@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from vouchermart.functions.codes import is_paid
 from vouchermart.functions.numbers import floor_quotient
 from vouchermart.operators.joins import stack
 from vouchermart.staging.orders import attributable
 from vouchermart.storage import KeyedTable
-from vouchermart.streaming.live_table import LiveTable, cached, first_arrivals
-from vouchermart.streaming.orders import amount_if_paid
+from vouchermart.streaming.live_table import LiveTable, cached
+from vouchermart.streaming.orders import amount_if_paid, new_orders
 
 HALF_HOUR_MS = 1_800_000
 
@@ -27,33 +26,34 @@ def checkout_sessions(headers: DataFrame, target_dir: str, gap_ms: int = HALF_HO
         headers.sparkSession, f"{target_dir}/checkout_sessions", ["customerid", "start_ms"]
     )
 
-    def apply(batch: int, new_orders: DataFrame) -> None:
-        pieces = _slots(new_orders, gap_ms).withColumn("is_new", F.lit(True))
-        if table.exists():
-            known = table.read(new_orders.select("customerid"))
-            pieces = stack(pieces, known.withColumn("is_new", F.lit(False)))
-        with cached(_with_session_start(pieces, gap_ms)) as assigned:
-            session = ["customerid", "session_start"]
-            grown = assigned.withColumn("grown", F.bool_or("is_new").over(Window.partitionBy(session)))
-            absorbed = ~F.col("is_new") & (F.col("start_ms") != F.col("session_start"))
-            table.upsert(
-                batch,
-                _joined(grown.where("grown").groupBy(session)).drop("session_start"),
-                delete=assigned.where(absorbed),
-            )
-
-    columns = ["orderid", "customerid", "createdat", "ispaid", "totalprice"]
-    return LiveTable(first_arrivals(attributable(headers).select(columns)), table, apply)
-
-
-def _slots(new_orders: DataFrame, gap_ms: int) -> DataFrame:
-    singles = new_orders.select(
+    def apply(batch: int, arrivals: DataFrame) -> None:
+        with cached(_slots(arrivals, gap_ms)) as slots:
+            pieces = slots.withColumn("is_new", F.lit(True))
+            if table.exists():
+                known = table.lookup(slots.select("customerid"))
+                pieces = stack(pieces, known.withColumn("is_new", F.lit(False)))
+            _store_sessions(table, batch, _with_session_start(pieces, gap_ms))
+
+    return LiveTable(new_orders(attributable(headers), "customerid"), table, apply)
+
+
+def _store_sessions(table: KeyedTable, batch: int, pieces: DataFrame) -> None:
+    """Upsert the sessions with a new piece and delete the stored ones that they absorbed."""
+    session = ["customerid", "session_start"]
+    has_grown = F.bool_or("is_new").over(Window.partitionBy(session))
+    grown = pieces.withColumn("has_grown", has_grown).where("has_grown")
+    absorbed = pieces.where(~F.col("is_new") & (F.col("start_ms") != F.col("session_start")))
+    table.upsert(batch, _joined(grown.groupBy(session)).drop("session_start"), delete=absorbed)
+
+
+def _slots(arrivals: DataFrame, gap_ms: int) -> DataFrame:
+    singles = arrivals.select(
         "customerid",
         floor_quotient(F.col("createdat"), gap_ms).alias("slot"),
         F.col("createdat").alias("start_ms"),
         F.col("createdat").alias("end_ms"),
         F.lit(1).alias("order_count"),
-        is_paid().cast("int").alias("paid_orders"),
+        F.col("paid").cast("int").alias("paid_orders"),
         amount_if_paid("totalprice").alias("paid_value"),
     )
     return _joined(singles.groupBy("customerid", "slot")).drop("slot")

@@ -22,6 +22,7 @@ def outlet_status_history(
     A period is a run of consecutive reported days with one status; a day without a report ends it.
     """
     reports = identified(Sources(spark, source_dir)["outlets_open_with_deals"])
+    latest = reports.agg(F.max("reporting_date")).scalar()
     # Within a run, date and row number advance together, so their difference identifies it.
     place = F.row_number().over(calendar("reporting_date", *LISTING, "is_live"))
     periods = (
@@ -34,7 +35,7 @@ def outlet_status_history(
             F.count("*").cast("int").alias("day_count"),
         )
         .select(*LISTING, "valid_from", "valid_to", "is_live", "day_count")
-        .withColumn("is_current", F.col("valid_to") == reports.agg(F.max("reporting_date")).scalar())
+        .withColumn("is_current", F.col("valid_to") == latest)
     )
     return publish(periods, "outlet_status_history", target_dir)
 
@@ -68,7 +69,7 @@ def city_live_supply(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merchant_monthly_churn(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For every month, how many merchants went live for the first time, stayed, returned or left."""
+    """Per month, how many merchants went live for the first time, stayed, returned or left."""
     outlets = Sources(spark, source_dir)["outlets_open_with_deals"]
     month = F.trunc("reporting_date", "month")
     live_months = (
@@ -81,7 +82,8 @@ def merchant_monthly_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     counted = live_months.withColumn("ago", F.explode(F.lit([0, 1]))).withColumn(
         "report_month", F.add_months("month", F.col("ago"))
     )
-    span = outlets.agg(F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH")).alias("all"))
+    every_month = F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH"))
+    span = outlets.agg(every_month.alias("all"))
     reported = span.select(F.explode("all").alias("report_month"), F.lit(True).alias("reported"))
 
     now, gap = F.col("ago") == 0, F.months_between("month", "last_live")

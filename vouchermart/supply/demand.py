@@ -33,7 +33,7 @@ def dated_sales(header: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def outlet_day_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Live flag, sales and days since the last sale, for every reported or selling day of a listing.
+    """Live flag, sales and days since the last sale, on each reported or selling day of a listing.
 
     ``is_live`` is null on a day with sales but no report.
     """
@@ -64,7 +64,7 @@ def sales_outside_live_days(
         .groupBy("orderid", *PAIR, "day")
         .agg(F.count("*").alias("voucher_count"))
     )
-    reports = daily_reports(sources).select(*PAIR, "day", F.struct("day", "is_live").alias("report"))
+    reports = daily_reports(sources).withColumn("report", F.struct("day", "is_live"))
     selling_days = sales.select(*PAIR, "day").distinct()
     finding = (
         F.when(F.col("latest").isNull(), "NO_REPORT")
