@@ -7,7 +7,10 @@ import pytest
 
 from tests.messy import messy_marketplace
 from tests.support import write_sources
+from vouchermart.operators import key_groups
+from vouchermart.plans.loads import from_sources
 from vouchermart.session import build_session
+from vouchermart.sources import Sources
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +24,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # The tests run many small plans a few times each, so compiling is most of their cost.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             # Far from both UTC and local time, so that any dependence on it shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
@@ -51,12 +57,41 @@ def empty_dir(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "messy", "empty"])
+def source_dir(request):
+    """Each of the three shared source folders in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def small_hot_keys(monkeypatch):
+    """Make keys with six rows count as hot, so that small data takes both routes."""
+    monkeypatch.setattr(key_groups, "HOT_ROWS", 6)
+
+
+@pytest.fixture
+def large_data_plans(configure, small_hot_keys):
+    """Run small data the way large data is run: hot keys, no broadcast by size and many tasks."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
 @pytest.fixture
 def sources_of(tmp_path_factory):
     """Write the given rows as a new source folder, in which all other tables are empty."""
     return lambda **tables: write_sources(tmp_path_factory.mktemp("sources"), **tables)
 
 
+@pytest.fixture
+def table_of(spark, sources_of):
+    """The rows of a reporting table for the given source rows."""
+    return lambda name, **tables: from_sources(Sources(spark, sources_of(**tables)), name)
+
+
 @pytest.fixture
 def target_dir(tmp_path):
     return str(tmp_path / "target")

@@ -1,4 +1,4 @@
-"""A small random marketplace with every kind of dirt. All names and codes are made up for the tests.
+"""A small random marketplace with every kind of dirt, all of it made up for the tests.
 
 Values come from short lists, so that ties, repeats and boundary cases are frequent.
 """
@@ -14,6 +14,7 @@ MERCHANTS = range(8_000_000_000, 8_000_000_024)
 DEALS = range(9_000_000_000, 9_000_000_014)
 DAYS = [date(2024, 1, 1) + timedelta(days=n) for n in (0, 1, 2, 7, 28, 29, 56, 59, 60, 89, 90, 91)]
 DAYS += [date(2024, 5, 31), date(2024, 6, 29), date(2024, 6, 30), date(2024, 7, 1)]
+CITIES = ["Ashby", "Ashby", "ashby ", "Brook", ""]
 CODES = ["SAVE", "save ", " Save", "SAVE", "GIFT", "", "  ", "NULL", 'a,"b"\\', "x\r\ny\n", "छूट"]
 
 
@@ -92,7 +93,7 @@ def messy_marketplace(seed):
             "merchantid": merchantid,
             "name": pick(["Blue Cafe", " blue cafe", "Blue Café", "Blu Cafe", "Red Spa", "", "ab"]),
             "ispublished": pick([True] * 5 + [False]) if merchantid != MERCHANTS[0] else True,
-            "redemptionaddress": pick([{"citytown": pick(["Ashby", "Ashby", "ashby ", "Brook", ""])}]),
+            "redemptionaddress": pick([{"citytown": pick(CITIES)}]),
         }
         for merchantid in MERCHANTS[:-3]
     ]
@@ -143,7 +144,7 @@ def messy_marketplace(seed):
 
     reports = [
         {
-            "reporting_date": rng.choice(DAYS[1:-1]) + timedelta(days=rng.choice([-2, -1, 0, 0, 0])),
+            "reporting_date": rng.choice(DAYS[1:-1]) + timedelta(rng.choice([-2, -1, 0, 0, 0])),
             "deal_id": skewed(DEALS),
             "merchant_id": skewed(MERCHANTS),
             "outlet_live_status": pick(["Live Outlet"] * 3 + ["live outlet", "Closed Outlet"]),

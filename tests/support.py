@@ -1,7 +1,7 @@
 """Writing small source tables, and comparing results with DuckDB."""
 
 import math
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
@@ -54,8 +54,8 @@ def payment(orderid, **fields):
 
 def outlet(merchantid, name="Cafe", city="Northtown", ispublished=True):
     """A merchant row."""
-    address = {"citytown": city}
-    return dict(merchantid=merchantid, name=name, ispublished=ispublished, redemptionaddress=address)
+    profile = {"name": name, "ispublished": ispublished, "redemptionaddress": {"citytown": city}}
+    return {"merchantid": merchantid, **profile}
 
 
 def mapping(dealid, merchants, chains=(), accounts=(), kind="deal"):
@@ -71,6 +71,12 @@ def review(merchantid, rating, *vouchers, source="INHOUSE"):
     return {"tomemberid": merchantid, "source": source, "rating": rating, "ratingcontext": context}
 
 
+def report(day, merchant_id=1, deal_id=1, status="Live Outlet"):
+    """An outlet report for a date such as '2024-03-01'."""
+    ids = {"merchant_id": merchant_id, "deal_id": deal_id}
+    return {"reporting_date": date.fromisoformat(day), **ids, "outlet_live_status": status}
+
+
 def query(folder, sql):
     """Run SQL in DuckDB over the sources in a folder, giving an Arrow table."""
     with duckdb.connect() as connection:
@@ -79,6 +85,11 @@ def query(folder, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def query_rows(folder, sql):
+    """The rows of ``query`` as tuples in a fixed order."""
+    return _sorted_rows(query(folder, sql))
+
+
 def tuples(frame, *columns):
     """The rows of a DataFrame as tuples in a fixed order."""
     return sorted(map(tuple, frame.select(*(columns or frame.columns)).collect()), key=_sort_key)
@@ -109,9 +120,8 @@ def _sorted_rows(table):
 
 
 def _sort_key(row):
-    return [
-        (value is not None, repr(value) if isinstance(value, list | dict) else value) for value in row
-    ]
+    nested = list | dict
+    return [(cell is not None, repr(cell) if isinstance(cell, nested) else cell) for cell in row]
 
 
 def _is_same(found, wanted):
