@@ -113,24 +113,15 @@ def largest_remainders(amount, weights):
 def test_apportion_gives_ordinary_and_hot_groups_their_largest_remainders(spark, small_hot_keys):
     rng = random.Random(2)
     choices = [[None, -4, 0], [1, 1, 2, 7, 10**15]]
-    items = [
-        (group, rng.randrange(8), rng.choice(choices[group % 4 > 0]))
-        for group in range(40)
-        for _ in range(rng.randint(1, 10))
-    ]
-    amounts = {group: rng.choice([0, 1, -101, 1000, 10**17 + 1]) for group in range(38)}
-    weights = defaultdict(dict)
-    for group, item, weight in items:
-        weights[group][item] = max(weights[group].get(item, 0), weight or 0)
-    found = apportion(
-        spark.createDataFrame(items, "group long, item long, weight long"),
-        spark.createDataFrame(amounts.items(), "group long, cost long"),
-    )
-    assert tuples(found) == sorted(
-        (group, item, share)
-        for group, amount in amounts.items()
-        for item, share in largest_remainders(amount, weights[group]).items()
-    )
+    items, expected = [], []
+    for group in range(40):
+        cost = rng.choice([0, 1, -101, 1000, 10**17 + 1])
+        weights = {item: rng.choice(choices[group % 4 > 0]) for item in range(rng.randint(1, 10))}
+        shares = largest_remainders(cost, {item: max(w or 0, 0) for item, w in weights.items()})
+        items += [(group, item, weight, cost) for item, weight in weights.items()]
+        expected += [(group, item, weight, shares[item]) for item, weight in weights.items()]
+    rows = spark.createDataFrame(items, "group long, item long, weight long, cost long")
+    assert tuples(apportion(KeyGroups.of(rows, "group"), ["cost"], "weight", "item")) == expected
 
 
 def test_components_of_a_long_path_a_hub_and_random_links(spark):

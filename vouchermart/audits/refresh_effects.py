@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from vouchermart.functions.numbers import total
 from vouchermart.operators.joins import spread_join
 from vouchermart.plans import transactions
+from vouchermart.plans.loads import from_sources
 from vouchermart.sources import Sources
 from vouchermart.staging import catalog
+from vouchermart.staging.orders import with_order_facts
 from vouchermart.staging.outlets import LISTING, listing_days
 
 
@@ -37,7 +39,7 @@ def payment_fanout_overcount(spark: SparkSession, source_dir: str) -> DataFrame:
         return total(value).cast("decimal(18,2)")
 
     return (
-        base.join(outcomes.groupBy("orderid").count(), "orderid", "left")
+        with_order_facts(base, outcomes.groupBy("orderid").count())
         .groupBy("date_")
         .agg(
             F.sum("rows").alias("base_rows"),
@@ -52,6 +54,45 @@ def payment_fanout_overcount(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def catalog_fanout_overcount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per merchant and deal, how far counting rows of the final merchant table overstates its days.
+
+    That table repeats a day for each of the listing's ``catalog_rows``, which are its combinations
+    of chain, account and deal variant, and for each rating. Both sides are counted separately and
+    multiplied, so the listings that would blow the table up are found without building it.
+    """
+    sources = Sources(spark, source_dir)
+    listed = (
+        from_sources(sources, "merchant_part1")
+        .groupBy(F.col("merchant_id").alias("merchant_key"), F.col("dealid_j2").alias("deal_id"))
+        .agg(F.count("*").alias("catalog_rows"))
+    )
+    reported = (
+        from_sources(sources, "merchant_part2")
+        .groupBy("m_id", "deal_id", "date")
+        .agg(F.count("*").alias("rows"), F.sum("is_live").alias("live"))
+        .groupBy("m_id", "deal_id")
+        .agg(
+            F.count("*").alias("reported_days"),
+            F.count_if(F.col("live") > 0).alias("live_days"),
+            F.sum("rows").alias("day_rows"),
+            F.sum("live").alias("live_day_rows"),
+        )
+        .withColumn("merchant_key", catalog.id_text("m_id"))
+    )
+    final_rows = F.col("catalog_rows") * F.col("day_rows")
+    return reported.join(listed, ["merchant_key", "deal_id"]).select(
+        F.col("m_id").alias("merchant_id"),
+        F.col("deal_id").cast("long"),
+        "catalog_rows",
+        "reported_days",
+        "live_days",
+        final_rows.alias("final_rows"),
+        (F.col("catalog_rows") * F.col("live_day_rows")).alias("final_live_rows"),
+        (final_rows / F.col("reported_days")).alias("rows_per_day"),
+    )
+
+
 def dropped_outlet_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The reported merchant and deal pairs that never reach the final merchant table, and why."""
     sources = Sources(spark, source_dir)

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, DateType, StringType, StructField
 
 from vouchermart.functions import codes
 from vouchermart.functions.numbers import total
 from vouchermart.operators.joins import stack
 from vouchermart.sources import SCHEMAS, Sources
 from vouchermart.staging.catalog import deal_mappings, id_text
+from vouchermart.storage import materialize
+
+COLUMN_TYPES = {
+    f"{name}.{field.name}": field.dataType for name, schema in SCHEMAS.items() for field in schema
+}
 
 # The values that the refresh understands, by table and column. None stands for null.
 KNOWN_CODES = {
@@ -30,49 +35,69 @@ KNOWN_CODES = {
 def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Size, nulls, different values and repeated rows for every column of the ten sources.
 
-    Counts are exact. Different values are not counted for nested columns.
+    Counts are exact and take one scan. Different values are not counted for nested columns.
     """
     sources = Sources(spark, source_dir)
-    return stack(*(_profile(name, sources[name]) for name in SCHEMAS))
-
-
-def _profile(name: str, table: DataFrame) -> DataFrame:
-    """Profile a table in one scan: collapse its repeated rows, then tally their cells."""
-    scalar = {field.name: isinstance(field.dataType, AtomicType) for field in table.schema}
-    values = [
-        F.col(column).cast("string") if is_scalar else F.when(F.col(column).isNotNull(), "")
-        for column, is_scalar in scalar.items()
-    ]
-    tallies = (
-        table.groupBy(table.columns)
-        .count()
-        .select("count", F.posexplode(F.array(values)).alias("place", "value"))
-        .groupBy("place", "value")
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("different_rows"))
-        .groupBy("place")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            (F.sum("rows") - F.sum("different_rows")).alias("repeated_rows"),
-        )
-    )
-    columns = table.sparkSession.tvf.posexplode(F.lit(list(scalar))).toDF("place", "column_name")
-    counted = F.col("column_name").isin([column for column in scalar if scalar[column]])
+    tallies = stack(*(_tallies(_cells(name, sources[name])) for name in SCHEMAS))
+    columns = spark.tvf.posexplode(F.lit(list(COLUMN_TYPES))).toDF("place", "name")
+    nested = [name for name, kind in COLUMN_TYPES.items() if not isinstance(kind, AtomicType)]
     return (
         columns.join(tallies, "place", "left")
         .fillna(0)
         .select(
-            F.lit(name).alias("table_name"),
-            "column_name",
+            F.substring_index("name", ".", 1).alias("table_name"),
+            F.substring_index("name", ".", -1).alias("column_name"),
             "row_count",
             "null_count",
-            F.when(counted, F.col("distinct_count")).alias("distinct_count"),
+            F.when(~F.col("name").isin(nested), F.col("distinct_count")).alias("distinct_count"),
             "repeated_rows",
         )
     )
 
 
+def _cells(name: str, table: DataFrame) -> DataFrame:
+    """The cells of each different row, with its ``count`` and their ``place`` in ``COLUMN_TYPES``.
+
+    A value is held as ``text`` or as ``number``; of a nested one, only whether it is null.
+    """
+    null = F.lit(None)
+
+    def cell(field: StructField) -> Column:
+        value, number, text = F.col(field.name), null, null
+        match field.dataType:
+            case StringType():
+                text = value
+            case DateType():
+                number = F.unix_date(value)
+            case AtomicType():
+                number = value
+            case _:
+                number = F.when(value.isNotNull(), 0)
+        return F.struct(
+            F.lit(list(COLUMN_TYPES).index(f"{name}.{field.name}")).alias("place"),
+            number.cast("long").alias("number"),
+            text.cast("string").alias("text"),
+        )
+
+    cells = F.inline(F.array([cell(field) for field in table.schema]))
+    return table.groupBy(table.columns).count().select("count", cells)
+
+
+def _tallies(cells: DataFrame) -> DataFrame:
+    is_null = F.col("number").isNull() & F.col("text").isNull()
+    return (
+        cells.groupBy("place", "number", "text")
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("different_rows"))
+        .groupBy("place")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(is_null, F.col("rows"))).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            (F.sum("rows") - F.sum("different_rows")).alias("repeated_rows"),
+        )
+    )
+
+
 def orphan_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each of the twelve links between sources, how many of its keys are null or lead nowhere.
 
@@ -131,22 +156,63 @@ def _audit_links(target: DataFrame, **links: DataFrame) -> DataFrame:
 def unmapped_code_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The values outside ``KNOWN_CODES``, with the number and share of rows that hold them."""
     sources = Sources(spark, source_dir)
-    return stack(*(_unknown_codes(name, sources[name]) for name in KNOWN_CODES))
+    column = ["table_name", "column_name"]
+    tallies = materialize(
+        stack(*(_code_values(name, sources[name]) for name in KNOWN_CODES))
+        .groupBy(*column, "code_value", "is_known")
+        .agg(F.sum("count").alias("row_count"))
+    )
+    # One row for each column in KNOWN_CODES.
+    sizes = F.broadcast(tallies.groupBy(column).agg(F.sum("row_count").alias("table_rows")))
+    share = F.col("row_count") / F.col("table_rows")
+    return (
+        tallies.where(~F.col("is_known"))
+        .join(sizes, column)
+        .select(*column, "code_value", "row_count", share.alias("row_share"))
+    )
+
 
+def _code_values(name: str, table: DataFrame) -> DataFrame:
+    """Each code in each combination of codes that occurs, with the combination's ``count``."""
 
-def _unknown_codes(name: str, table: DataFrame) -> DataFrame:
-    def finding(column: str, known: list) -> Column:
+    def cell(column: str, known: list) -> Column:
         value = F.col(column)
         is_known = value.isin(known).eqNullSafe(True) | (value.isNull() & F.lit(None in known))
-        text = value.cast("string").alias("code_value")
-        return F.when(~is_known, F.struct(F.lit(column).alias("column_name"), text))
+        return F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            value.cast("string").alias("code_value"),
+            is_known.alias("is_known"),
+        )
 
-    findings = F.array([finding(column, known) for column, known in KNOWN_CODES[name].items()])
+    cells = F.array([cell(column, known) for column, known in KNOWN_CODES[name].items()])
+    return table.groupBy(*KNOWN_CODES[name]).count().select("count", F.inline(cells))
+
+
+def mapping_id_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ids in deal mappings that name a deal or merchant but for spaces and leading zeros.
+
+    The refresh matches ids as exact text, so each of these drops a listing from the catalog until
+    it is corrected to ``intended_id`` at the source.
+    """
+    sources = Sources(spark, source_dir)
+    mappings = deal_mappings(sources["deal_mapping"])
+    listed = mappings.select(F.explode("mappings.merchant.id"))
+    return stack(
+        _repairs("deal", mappings.select("id"), sources["deal"].select("_id")),
+        _repairs("merchant", listed, sources["merchant"].select("merchantid").distinct()),
+    )
+
+
+def _repairs(kind: str, written: DataFrame, known: DataFrame) -> DataFrame:
+    digits = F.trim("written_id")
+    number = F.when(F.translate(digits, "0123456789", "") == "", digits.try_cast("long"))
     return (
-        table.groupBy(*KNOWN_CODES[name])
-        .count()
-        .select(F.lit(name).alias("table_name"), F.inline(F.array_compact(findings)), "count")
-        .groupBy("table_name", "column_name", "code_value")
-        .agg(F.sum("count").alias("row_count"))
-        .withColumn("row_share", F.col("row_count") / table.agg(F.count("*")).scalar())
+        written.toDF("written_id")
+        .withColumn("intended_id", number)
+        .where(F.col("written_id") != id_text("intended_id"))
+        .groupBy(F.lit(kind).alias("id_kind"), "written_id", "intended_id")
+        .agg(F.count("*").alias("reference_count"))
+        .join(known.toDF("intended_id"), "intended_id", "left_semi")
+        .select("id_kind", "written_id", "intended_id", "reference_count")
     )

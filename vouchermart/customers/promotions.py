@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchermart.functions.codes import is_paid, promo_code
 from vouchermart.functions.dates import DAY_MS, order_date
 from vouchermart.functions.money import discount, major_units
 from vouchermart.functions.numbers import total
-from vouchermart.operators.joins import spread_join
-from vouchermart.operators.running import running_sum, with_running
+from vouchermart.operators.running import running_sum, with_running_by_key
 from vouchermart.sources import Sources
-from vouchermart.staging.orders import attributable, orders, purchases
-from vouchermart.storage import materialize
+from vouchermart.staging.orders import attributable, orders, orders_by_customer
 
 
 def promo_code_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,36 +64,29 @@ def promo_reuse_bursts(spark: SparkSession, source_dir: str, min_uses: int = 3)
     Each use enters the count when it is made and leaves it a day later. The sliding count is then a
     running sum, which is linear in the uses and can be spread over tasks even for one customer.
     """
-    header = Sources(spark, source_dir)["order_header"].where(promo_code().isNotNull())
-    uses = materialize(
-        purchases(
-            header,
-            promo_code().alias("promo_code"),
-            "createdat",
-            F.coalesce(discount(), F.lit(0)).alias("discount"),
-        )
+    header = Sources(spark, source_dir)["order_header"].where(is_paid() & promo_code().isNotNull())
+    uses = orders_by_customer(
+        header, promo_code().alias("promo_code"), F.zeroifnull(discount()).alias("discount")
     )
-
-    def change(sign: int, after_ms: int) -> Column:
-        return F.struct(
-            F.try_add("createdat", F.lit(after_ms)).alias("createdat"),
-            F.lit(sign).alias("uses"),
-            (sign * F.col("discount")).alias("discount"),
-        )
-
-    user = ["customerid", "promo_code"]
-    changes = (
-        uses.select(*user, F.inline(F.array(change(+1, 0), change(-1, DAY_MS))))
-        .groupBy(*user, "createdat")
-        .agg(F.sum("uses").alias("uses"), F.sum("discount").alias("discount"))
+    # At each moment the changes come first, and then the rows of sign 0 that read off the count.
+    at, sign = F.col("createdat"), F.col("sign")
+    moments = F.array(
+        F.struct(at.alias("moment"), F.lit(1).alias("sign")),
+        F.struct(at.alias("moment"), F.lit(0).alias("sign")),
+        F.struct(F.try_add(at, F.lit(DAY_MS)).alias("moment"), F.lit(-1).alias("sign")),
     )
-    bursts = with_running(
-        changes,
-        keys=user,
-        order=[F.asc_nulls_last("createdat")],
-        uses_24h=running_sum("uses"),
-        discount_24h=running_sum("discount"),
-    ).where(F.col("uses_24h") >= min_uses)
-    return spread_join(uses.drop("discount"), bursts, [*user, "createdat"]).select(
-        "orderid", *user, "createdat", "uses_24h", major_units("discount_24h").alias("discount_24h")
+    counted = with_running_by_key(
+        uses.apply(lambda rows: rows.select("*", F.inline(moments))),
+        keys=["customerid", "promo_code"],
+        order=[F.asc_nulls_last("moment"), sign == 0, "orderid"],
+        uses_24h=running_sum(sign),
+        discount_24h=running_sum(sign * F.col("discount")),
+    )
+    return counted.where((sign == 0) & (F.col("uses_24h") >= min_uses)).select(
+        "orderid",
+        "customerid",
+        "promo_code",
+        "createdat",
+        "uses_24h",
+        major_units("discount_24h").alias("discount_24h"),
     )

@@ -34,6 +34,15 @@ def wide_product(left: Column | str, right: Column | str) -> Column:
     return as_column(left).cast("decimal(19,0)") * as_column(right).cast("decimal(19,0)")
 
 
+def divided_product(left: Column, right: Column, divisor: Column) -> tuple[Column, Column]:
+    """Quotient and remainder of ``left * right`` by ``divisor``, exact beyond 64 bits."""
+    products = F.try_multiply(left, right), wide_product(left, right)
+    return (
+        F.coalesce(*(quotient(product, divisor) for product in products)),
+        F.coalesce(*((product % divisor).cast("long") for product in products)),
+    )
+
+
 def fixed_point(units: Column | str, precision: int, scale: int) -> Column:
     """An integer count of the last decimal place as a decimal: 1234 at scale 2 is 12.34."""
     return (as_column(units) * F.lit(Decimal(1).scaleb(-scale))).cast(DecimalType(precision, scale))

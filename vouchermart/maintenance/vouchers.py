@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vouchermart.functions.codes import voucher_stage
+from vouchermart.staging.orders import current_versions
 from vouchermart.storage import KeyedTable
 
 VOUCHER_COLUMNS = [
@@ -31,19 +30,5 @@ def upsert_vouchers(table: KeyedTable, lines: DataFrame) -> None:
 
     The table doesn't depend on how lines are batched, on their order or on repeated batches.
     """
-    table.merge(table.last_batch + 1, lines, winning_versions)
-
-
-def winning_versions(lines: DataFrame) -> DataFrame:
-    """The current version of each voucher.
-
-    Lines carry no time, so the known status that is furthest in a voucher's life wins. Ties go to
-    the greatest status code and then to the greatest remaining values, nulls lowest.
-    """
-    rest = [column for column in VOUCHER_COLUMNS if column not in ("orderlineid", "status")]
-    return (
-        lines.groupBy("orderlineid")
-        .agg(F.max(F.struct(voucher_stage(), "status", *rest)).alias("winner"))
-        .select("orderlineid", "winner.*")
-        .select(VOUCHER_COLUMNS)
-    )
+    batch = lines.select(VOUCHER_COLUMNS)
+    table.merge(table.last_batch + 1, batch, lambda rows: current_versions(rows, table.keys))

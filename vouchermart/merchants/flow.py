@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from vouchermart.functions.numbers import total
 from vouchermart.operators.joins import spread_join, stack
+from vouchermart.operators.key_groups import KeyGroups
 from vouchermart.operators.propagation import settle
-from vouchermart.operators.running import position, with_running
+from vouchermart.operators.running import position, with_running_by_key
 from vouchermart.sources import Sources
-from vouchermart.staging.orders import purchases
+from vouchermart.staging.orders import attributable, paid_merchants
 from vouchermart.storage import materialize
 
 MOVE = ["customerid", "move"]
@@ -105,20 +106,17 @@ def _numbered_visits(header: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``place`` numbers a customer's orders in time, and ``width`` counts the order's merchants.
     """
-    visited = materialize(
-        lines.where(F.col("merchantid").isNotNull())
-        .select("orderid", F.col("merchantid").alias("node"))
-        .distinct()
-    )
-    widths = visited.groupBy("orderid").agg(F.count("*").alias("width"))
-    numbered = with_running(
-        purchases(header, "createdat").join(widths, "orderid"),
+    visited = materialize(paid_merchants(attributable(header), lines, "customerid", "createdat"))
+    placed = visited.groupBy("orderid", "customerid", "createdat").agg(F.count("*").alias("width"))
+    numbered = with_running_by_key(
+        KeyGroups.of(placed, "customerid", source=attributable(header)),
         keys=["customerid"],
         order=["createdat", "orderid"],
         place=position(),
     )
+    nodes = visited.select("orderid", F.col("merchantid").alias("node"))
     return materialize(
-        spread_join(visited, numbered, "orderid").select("customerid", "place", "width", "node")
+        spread_join(nodes, numbered, "orderid").select("customerid", "place", "width", "node")
     )
 
 

@@ -8,12 +8,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vouchermart.functions.numbers import total
+from vouchermart.storage import materialize
+
 # Features are hashed into this many slots, so the model's size is fixed whatever values occur.
 FEATURE_SLOTS = 2048
 
 # The ridge penalty, as a number of examples: it steadies small data and fades on large.
 PRIOR_EXAMPLES = 2.0
 
+# For learning, numeric features are rounded to multiples of this; predictions use them unrounded.
+GRID_STEP = 0.1
+
 
 def log_amount(minor_units: Column | str) -> Column:
     """An amount as a feature: logarithmic, and near 0 for a thousand major units."""
@@ -25,19 +31,34 @@ def with_probability(
 ) -> DataFrame:
     """Learn the 0/1 ``label`` on ``train`` and add its probability to ``unseen`` as ``name``.
 
-    Text and boolean features are categories, others are numbers. A null feature or a category that
-    wasn't seen contributes nothing. Without examples of both outcomes, every row gets their
-    smoothed share. ``train`` is read twice.
-    """
-    examples, positives = train.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
-    if positives in (0, examples):
-        return unseen.withColumn(name, F.lit((positives + 1) / (examples + 2)))
+    Features of type double are numbers, of a size around 1; text and booleans are categories. A
+    null feature or a category that wasn't seen contributes nothing. Without examples of both
+    outcomes, every row gets their smoothed share.
 
+    ``train`` is read once. Examples that agree after rounding become one weighted cell, so the
+    solver's many passes run over a grid that stops growing with the data.
+    """
     inputs = {f"_{feature}": value for feature, value in features.items()}
+    examples = train.withColumns(inputs).select(label, *inputs)
+    numbers = [column for column, kind in examples.dtypes if kind == "double"]
+    rounded = examples.withColumns({column: _on_grid(F.col(column)) for column in numbers})
+    cells = materialize(rounded.groupBy(examples.columns).count())
+    size, positives = cells.agg(total("count"), total(F.col("count") * F.col(label))).first()
+    if positives in (0, size):
+        return unseen.withColumn(name, F.lit((positives + 1) / (size + 2)))
+
     hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=list(inputs), outputCol="features")
     learner = LogisticRegression(
-        labelCol=label, regParam=PRIOR_EXAMPLES / examples, standardization=False, tol=1e-5
+        labelCol=label,
+        weightCol="count",
+        regParam=PRIOR_EXAMPLES / size,
+        standardization=False,
+        tol=1e-5,
     )
-    model = learner.fit(hasher.transform(train.withColumns(inputs)))
+    model = learner.fit(hasher.transform(cells))
     scored = model.transform(hasher.transform(unseen.withColumns(inputs)))
     return scored.select(*unseen.columns, vector_to_array(F.col("probability"))[1].alias(name))
+
+
+def _on_grid(number: Column) -> Column:
+    return F.rint(number / GRID_STEP) * GRID_STEP

@@ -14,7 +14,7 @@ from vouchermart.functions.numbers import total
 from vouchermart.operators.joins import spread_join
 from vouchermart.periods import YEAR_END
 from vouchermart.sources import Sources
-from vouchermart.staging.orders import line_totals, purchases
+from vouchermart.staging.orders import line_totals, purchases, with_order_facts
 from vouchermart.storage import materialize
 
 # Half the width of a 95% confidence interval, in standard errors.
@@ -41,14 +41,13 @@ def promo_uplift_estimate(
     """
     sources = Sources(spark, source_dir)
     billing = line_totals(sources["order_line"], F.sum("unitprice").alias("billing"))
-    bought = materialize(
-        purchases(
-            sources["order_header"].where(ordered_by(as_of)),
-            order_date().alias("day"),
-            promo_code().alias("promo_code"),
-            discount().alias("discount"),
-        ).join(billing, "orderid", "left")
+    paid = purchases(
+        sources["order_header"].where(ordered_by(as_of)),
+        order_date().alias("day"),
+        promo_code().alias("promo_code"),
+        discount().alias("discount"),
     )
+    bought = materialize(with_order_facts(paid, billing))
     days = materialize(
         _purchase_days(bought, horizon_days).where(F.col("day") <= as_of - timedelta(horizon_days))
     )

@@ -14,7 +14,7 @@ from vouchermart.operators.joins import spread_join
 from vouchermart.periods import LAST_QUARTER_START
 from vouchermart.sources import Sources
 from vouchermart.staging.catalog import deal_categories
-from vouchermart.staging.orders import paid_orders
+from vouchermart.staging.orders import by_order, paid_orders
 from vouchermart.staging.reviews import votes
 from vouchermart.storage import materialize
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vouchermart.functions.codes import REFUNDED, flag, promo_code
 from vouchermart.operators.running import position, with_running
 from vouchermart.sources import Sources
-from vouchermart.staging.orders import line_totals, merchant_cashback, orders
+from vouchermart.staging.orders import line_totals, merchant_cashback, orders, with_order_facts
 from vouchermart.staging.payments import decided_payments, has_failed
 from vouchermart.storage import materialize
 
@@ -60,13 +60,15 @@ def _order_signals(sources: Sources) -> DataFrame:
         F.avg(flag(F.col("status") == REFUNDED)).alias("refund"),
         F.sum("cashbackamount").alias("own_cashback"),
     )
-    attempts = decided_payments(sources["payment_transaction"]).groupBy("orderid")
+    attempts = (
+        decided_payments(sources["payment_transaction"])
+        .groupBy("orderid")
+        .agg(F.avg(flag(has_failed())).alias("failure"))
+    )
     cashback = F.zeroifnull("own_cashback") + F.zeroifnull("merchant_cashback")
     shares = [F.least(F.greatest(name, F.lit(0.0)), F.lit(1.0)).alias(name) for name in SIGNALS]
     return (
-        placed.join(lines, "orderid", "left")
-        .join(merchant_cashback(sources["order_bom"]), "orderid", "left")
-        .join(attempts.agg(F.avg(flag(has_failed())).alias("failure")), "orderid", "left")
+        with_order_facts(placed, lines, attempts, merchant_cashback(sources["order_bom"]))
         .withColumn("cashback", F.try_divide(cashback, "totalprice"))
         .select("customerid", *shares)
     )

@@ -2,97 +2,85 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchermart.functions.numbers import quotient, wide_product
+from vouchermart.functions.numbers import divided_product
+from vouchermart.operators.joins import stack
 from vouchermart.operators.key_groups import KeyGroups
 from vouchermart.operators.running import position, with_running
 from vouchermart.storage import materialize
 
 
-def apportion(items: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Split each integer amount of a group over its items, so that the shares add up exactly.
+def apportion(items: KeyGroups, amounts: Sequence[str], weight: str, item: str) -> DataFrame:
+    """Replace each of a group's integer ``amounts``, repeated on its rows, by the row's share.
 
-    ``items`` has ``group``, ``item`` and ``weight``; an item in several rows has their greatest
-    weight, at least 0, and if all of a group's weights are 0 they count as equal. ``amounts`` has
-    one row per ``group`` and one column per amount. The result has ``group``, ``item`` and, under
-    each amount's name, the item's share.
+    A null or negative ``weight`` is 0, and if all of a group's weights are 0 they count as equal. A
+    row gets its proportional share rounded towards zero. The units left over go to the largest
+    remainders, and among equals to the lowest ``item``, so the shares add up exactly.
 
-    An item gets its proportional share rounded towards zero. The units left over go to the largest
-    remainders, and among equals to the lowest items. An ordinary group is settled in one task,
-    after a single shuffle; a hot one gets the same result from many tasks.
+    An ordinary group is settled in the task that holds it; a hot one gets the same result from
+    many tasks.
     """
-    groups = KeyGroups.of(items, "group").apply(_weighed)
-    shares = _within_tasks(groups.ordinary, amounts)
-    if groups.hot is None:
-        return shares
-    return shares.unionByName(_across_tasks(materialize(groups.hot), amounts.where(groups.is_hot)))
-
-
-def _within_tasks(items: DataFrame, amounts: DataFrame) -> DataFrame:
-    names = amounts.drop("group").columns
-    group = Window.partitionBy("group")
-    weighed = items.join(amounts.hint("merge"), "group").withColumns(
-        {"_size": F.count("*").over(group), "_total": F.sum("weight").over(group)}
-    )
-    return _divided(weighed, names).select(
-        "group",
-        "item",
-        *(
-            _share(
-                name,
-                handed_out=F.sum(f"_{name}_whole").over(group),
-                rank=F.row_number().over(group.orderBy(_claim_order(name))),
-            )
-            for name in names
-        ),
-    )
-
-
-def _across_tasks(items: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Both broadcasts hold one row per hot group."""
-    names = amounts.drop("group").columns
-    groups = materialize(
-        items.groupBy("group")
-        .agg(F.count("*").alias("_size"), F.sum("weight").alias("_total"))
-        .join(amounts, "group")
-    )
-    ranked = divided = _divided(items.join(F.broadcast(groups), "group"), names)
-    for name in names:
-        rank = {f"_{name}_rank": position()}
-        ranked = with_running(ranked, ["group"], _claim_order(name), **rank)
-    handed_out = divided.groupBy("group").agg(
-        *(F.sum(f"_{name}_whole").alias(f"_{name}_given") for name in names)
-    )
-    return ranked.join(F.broadcast(handed_out), "group").select(
-        "group",
-        "item",
-        *(_share(name, F.col(f"_{name}_given"), F.col(f"_{name}_rank")) for name in names),
-    )
-
-
-def _weighed(items: DataFrame) -> DataFrame:
-    return items.groupBy("group", "item").agg(F.greatest(F.max("weight"), F.lit(0)).alias("weight"))
-
-
-def _divided(weighed: DataFrame, names: list[str]) -> DataFrame:
-    """Add the whole part and the remainder of each item's share of each absolute amount."""
+    weighed = items.apply(lambda rows: rows.withColumn("_weight", F.greatest(weight, F.lit(0))))
+    parts = [_ranked_within_tasks(weighed.ordinary, items.key, amounts, item)]
+    if weighed.hot is not None:
+        parts.append(_ranked_across_tasks(materialize(weighed.hot), items.key, amounts, item))
+    shares = {amount: _share(amount) for amount in amounts}
+    return stack(*parts).withColumns(shares).select(items.ordinary.columns)
+
+
+def _ranked_within_tasks(rows: DataFrame, key: str, amounts: Sequence[str], item: str) -> DataFrame:
+    group = Window.partitionBy(key)
+    sized = rows.withColumns({name: size.over(group) for name, size in _sizes().items()})
+    ranks = {
+        f"_{amount}_rank": F.row_number().over(group.orderBy(_claim_order(amount, item)))
+        for amount in amounts
+    }
+    given = {name: units.over(group) for name, units in _handed_out(amounts).items()}
+    return _divided(sized, amounts).withColumns(given | ranks)
+
+
+def _ranked_across_tasks(rows: DataFrame, key: str, amounts: Sequence[str], item: str) -> DataFrame:
+    def with_totals(frame: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
+        """The broadcast holds one row per hot group."""
+        totals = frame.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
+        return frame.join(F.broadcast(totals), key)
+
+    ranked = with_totals(_divided(with_totals(rows, _sizes()), amounts), _handed_out(amounts))
+    for amount in amounts:
+        rank = {f"_{amount}_rank": position()}
+        ranked = with_running(ranked, [key], _claim_order(amount, item), **rank)
+    return ranked
+
+
+def _sizes() -> dict[str, Column]:
+    return {"_size": F.count("*"), "_total": F.sum("_weight")}
+
+
+def _divided(sized: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Add the whole part and the remainder of each row's share of each absolute amount."""
     weightless = F.col("_total") == 0
-    weight = F.when(weightless, 1).otherwise(F.col("weight"))
+    weight = F.when(weightless, 1).otherwise(F.col("_weight"))
     total = F.when(weightless, F.col("_size")).otherwise(F.col("_total"))
     parts = {}
-    for name in names:
-        claim = wide_product(F.abs(name), weight)
-        parts[f"_{name}_whole"] = quotient(claim, total)
-        parts[f"_{name}_rest"] = (claim % total).cast("long")
-    return weighed.withColumns(parts)
+    for amount in amounts:
+        whole, rest = divided_product(F.abs(amount), weight, total)
+        parts |= {f"_{amount}_whole": whole, f"_{amount}_rest": rest}
+    return sized.withColumns(parts)
+
+
+def _handed_out(amounts: Sequence[str]) -> dict[str, Column]:
+    return {f"_{amount}_given": F.sum(f"_{amount}_whole") for amount in amounts}
 
 
-def _claim_order(name: str) -> list[Column]:
-    return [F.desc(f"_{name}_rest"), F.asc("item")]
+def _claim_order(amount: str, item: str) -> list[Column]:
+    return [F.desc(f"_{amount}_rest"), F.asc(item)]
 
 
-def _share(name: str, handed_out: Column, rank: Column) -> Column:
-    units = F.col(f"_{name}_whole") + (rank <= F.abs(name) - handed_out).cast("int")
-    return F.when(F.col(name) < 0, -units).otherwise(units).alias(name)
+def _share(amount: str) -> Column:
+    left_over = F.abs(amount) - F.col(f"_{amount}_given")
+    units = F.col(f"_{amount}_whole") + (F.col(f"_{amount}_rank") <= left_over).cast("int")
+    return F.when(F.col(amount) < 0, -units).otherwise(units)

@@ -34,9 +34,12 @@ class KeyGroups:
     is_hot: Column
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> KeyGroups:
-        """Divide ``rows``, at the price of one scan of the key column."""
-        hot_keys = _hot_keys(rows, key)
+    def of(cls, rows: DataFrame, key: str, source: DataFrame | None = None) -> KeyGroups:
+        """Divide ``rows``, at the price of one scan of the key column.
+
+        If they are costly to compute, give a stored ``source`` with as many rows per key to scan.
+        """
+        hot_keys = _hot_keys(rows if source is None else source, key)
         if not hot_keys:
             return cls(key, rows.repartition(key), None, F.lit(False))
         is_hot = F.col(key).isNull() | F.col(key).isin([k for k in hot_keys if k is not None])

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from vouchermart.operators.key_groups import KeyGroups
 from vouchermart.storage import materialize
 
 
@@ -34,6 +35,19 @@ def position() -> Running:
     return running_sum(F.lit(1))
 
 
+def with_running_by_key(
+    groups: KeyGroups, keys: Sequence[str], order: Sequence[Column | str], **measures: Running
+) -> DataFrame:
+    """``with_running`` for ``keys`` that include that of ``groups``; only hot ones shuffle."""
+    window = _through_row(keys, order)
+    ordinary = groups.ordinary.withColumns(
+        {name: measure.aggregate(measure.value).over(window) for name, measure in measures.items()}
+    )
+    if groups.hot is None:
+        return ordinary
+    return ordinary.unionByName(with_running(groups.hot, keys, order, **measures))
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Running
 ) -> DataFrame:
@@ -51,10 +65,7 @@ def with_running(
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     ).withColumn("_group", F.struct(F.lit(0).alias("_all"), *keys))
-
-    def through_row(*partition: str, by: Sequence[Column | str]) -> Window:
-        return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
-
+    through_slice = _through_row(["_group"], ["_slice"])
     last_groups = sliced.groupBy("_slice").agg(F.max("_group").alias("_group"))
     carried = (
         sliced.join(F.broadcast(last_groups), ["_slice", "_group"], "left_semi")
@@ -64,12 +75,12 @@ def with_running(
             (F.col("_slice") + 1).alias("_slice"),
             "_group",
             *(
-                measure.aggregate(name).over(through_row("_group", by=["_slice"])).alias(f"_{name}")
+                measure.aggregate(name).over(through_slice).alias(f"_{name}")
                 for name, measure in measures.items()
             ),
         )
     )
-    in_slice = through_row("_slice", *keys, by=order)
+    in_slice = _through_row(["_slice", *keys], order)
     return sliced.join(F.broadcast(carried), ["_slice", "_group"], "left").select(
         *rows.columns,
         *(
@@ -79,3 +90,7 @@ def with_running(
             for name, measure in measures.items()
         ),
     )
+
+
+def _through_row(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -9,9 +9,8 @@ from vouchermart.functions import codes
 from vouchermart.functions.dates import calendar, order_date, order_month
 from vouchermart.functions.money import major_units
 from vouchermart.functions.numbers import total, wide_product
-from vouchermart.operators.joins import spread_join
 from vouchermart.sources import Sources
-from vouchermart.staging.orders import orders
+from vouchermart.staging.orders import by_order, orders, with_order_facts
 from vouchermart.staging.payments import decided_payments, has_failed
 
 
@@ -32,9 +31,12 @@ def gateway_daily_failures(
         sources["order_header"].where(F.col("createdat").isNotNull()),
         order_date().alias("order_date"),
     )
+    attempts = decided_payments(sources["payment_transaction"], codes.CASH)
     gateway = codes.decode("paymentmode", codes.PAYMENT_GATEWAYS)
     days = (
-        spread_join(decided_payments(sources["payment_transaction"], codes.CASH), dated, "orderid")
+        by_order(attempts.where(F.col("orderid").isNotNull()))
+        .join(dated)
+        .rows()
         .groupBy("order_date", gateway.alias("payment_gateway"))
         .agg(
             F.count("*").alias("attempts"),
@@ -84,9 +86,9 @@ def payment_mix_and_retries(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(cash & credit, "BOTH").when(cash, "CASH").when(credit, "CREDIT").otherwise("NONE")
     )
     lost = (F.col("cash_lost") | F.col("credit_lost")).eqNullSafe(True)
+    month = order_month().alias("order_month")
     return (
-        orders(sources["order_header"], order_month().alias("order_month"), "source", "payable")
-        .join(attempts, "orderid", "left")
+        with_order_facts(orders(sources["order_header"], month, "source", "payable"), attempts)
         .groupBy("order_month", F.col("source").alias("platform"), tender.alias("tender"))
         .agg(
             F.count("*").alias("order_count"),

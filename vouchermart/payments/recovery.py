@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from vouchermart.functions import codes
 from vouchermart.functions.dates import DAY_MS
 from vouchermart.functions.money import major_units
-from vouchermart.operators.running import running_min, with_running
+from vouchermart.operators.running import running_min, with_running_by_key
 from vouchermart.sources import Sources
-from vouchermart.staging.orders import attributable, orders
+from vouchermart.staging.orders import orders_by_customer
 
 
 def unpaid_order_recovery(
@@ -21,17 +21,15 @@ def unpaid_order_recovery(
     A customer's orders are scanned from the latest to the earliest, carrying the earliest paid one
     seen, so unpaid and paid orders are never paired up.
     """
-    header = attributable(Sources(spark, source_dir)["order_header"])
-    settled = orders(
+    header = Sources(spark, source_dir)["order_header"]
+    settled = orders_by_customer(
         header.where(F.col("ispaid").isin(codes.PAID, codes.UNPAID)),
-        "customerid",
-        "createdat",
         "totalprice",
         codes.is_paid().alias("paid"),
     )
     if_paid = F.when(F.col("paid"), F.struct("createdat", "orderid", "totalprice"))
     # Within a millisecond the unpaid orders come first, so they only see strictly later ones.
-    scanned = with_running(
+    scanned = with_running_by_key(
         settled,
         keys=["customerid"],
         order=[F.desc("createdat"), "paid", "orderid"],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,7 +85,12 @@ def reporting_table(spark: SparkSession, target_dir: str, name: str) -> Table:
 
 def from_sources(sources: Sources, name: str) -> DataFrame:
     """The rows of a table as one plan over the sources, with no stored table in between."""
-    if name not in LOADS:
-        return sources[name]
-    load = DIRECT_LOADS.get(name, LOADS[name])
-    return load.plan(*(from_sources(sources, needed) for needed in load.inputs))
+
+    @cache
+    def rows(table: str) -> DataFrame:
+        if table not in LOADS:
+            return sources.checked(table)
+        load = DIRECT_LOADS.get(table, LOADS[table])
+        return load.plan(*map(rows, load.inputs))
+
+    return rows(name)

@@ -8,8 +8,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vouchermart.audits import reconciliation, refresh_effects, source_quality
+from vouchermart.audits import reconciliation, refresh_effects, source_quality, volumes
 from vouchermart.customers import active_buyers, loyalty, promotions
+from vouchermart.finance import allocation, ledger, settlement
 from vouchermart.merchants import audiences, documents, flow, identity
 from vouchermart.models import (
     demand_forecast,
@@ -33,9 +34,12 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         source_quality.source_column_profile,
         source_quality.orphan_key_audit,
         source_quality.unmapped_code_audit,
+        source_quality.mapping_id_repairs,
+        volumes.source_volume_audit,
         reconciliation.order_total_reconciliation,
         reconciliation.paid_flag_reconciliation,
         refresh_effects.payment_fanout_overcount,
+        refresh_effects.catalog_fanout_overcount,
         refresh_effects.dropped_outlet_audit,
         breakdowns.daily_platform_revenue,
         breakdowns.city_category_revenue_rollup,
@@ -46,9 +50,12 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         deals.top_deals_per_city,
         deals.deals_bought_together,
         deals.approx_heavy_deals,
-        vouchers.voucher_cost_allocation,
         vouchers.deal_type_voucher_outcomes,
         vouchers.unredeemed_voucher_aging,
+        allocation.voucher_cost_allocation,
+        ledger.voucher_ledger,
+        ledger.deal_profitability,
+        settlement.merchant_settlement_statement,
         attempts.gateway_daily_failures,
         attempts.payment_mix_and_retries,
         recovery.unpaid_order_recovery,

@@ -12,7 +12,13 @@ from vouchermart.operators.joins import spread_join, stack
 from vouchermart.revenue.measures import sales_by, sales_totals
 from vouchermart.sources import Sources
 from vouchermart.staging import catalog
-from vouchermart.staging.orders import line_totals, merchant_cashback, paid_lines, paid_orders
+from vouchermart.staging.orders import (
+    line_totals,
+    merchant_cashback,
+    paid_lines,
+    paid_orders,
+    with_order_facts,
+)
 
 
 def daily_platform_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,8 +44,7 @@ def daily_platform_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     net_revenue = F.col("gr") - F.col("promo_amount") - F.col("nb_cashback")
     return (
-        headers.join(line_sums, "orderid", "left")
-        .join(merchant_cashback(sources["order_bom"]), "orderid", "left")
+        with_order_facts(headers, line_sums, merchant_cashback(sources["order_bom"]))
         .groupBy("order_date", "platform")
         .agg(
             F.count("*").alias("order_count"),

@@ -1,4 +1,4 @@
-"""What vouchers cost and what becomes of them."""
+"""What becomes of vouchers after they are sold."""
 
 from __future__ import annotations
 
@@ -9,45 +9,15 @@ from pyspark.sql import functions as F
 
 from vouchermart.functions import codes
 from vouchermart.functions.dates import order_date, order_month, ordered_by
-from vouchermart.functions.money import discount, major_units
+from vouchermart.functions.money import major_units
 from vouchermart.functions.numbers import total
-from vouchermart.operators.apportion import apportion
-from vouchermart.operators.joins import spread_join, stack
+from vouchermart.operators.joins import spread_join
 from vouchermart.periods import YEAR_END
 from vouchermart.sources import Sources
 from vouchermart.staging.catalog import deal_terms
 from vouchermart.staging.orders import paid_lines, paid_orders
 
 
-def voucher_cost_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each voucher's share of its order's promotion and merchant cashback, by price.
-
-    The reporting tables repeat these amounts on every voucher. The shares add up to them to the
-    minor unit, so they can be summed over any set of vouchers.
-    """
-    sources = Sources(spark, source_dir)
-    headers = sources["order_header"].select(
-        "orderid", F.coalesce(discount(), F.lit(0)).alias("promotion")
-    )
-    costs = (
-        stack(headers, sources["order_bom"])
-        .groupBy(F.col("orderid").alias("group"))
-        .agg(F.max("promotion").alias("promotion"), total("cashbackamount").alias("cashback"))
-        .where(F.col("promotion").isNotNull())
-    )
-    vouchers = sources["order_line"].select(
-        F.col("orderid").alias("group"),
-        F.col("orderlineid").alias("item"),
-        F.col("unitprice").alias("weight"),
-    )
-    return apportion(vouchers, costs).select(
-        F.col("group").alias("orderid"),
-        F.col("item").alias("orderlineid"),
-        major_units("promotion").alias("promo_share"),
-        major_units("cashback").alias("merchant_cashback_share"),
-    )
-
-
 def deal_type_voucher_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the vouchers of prepaid, postpaid and raffle deals end, month by month.
 

@@ -73,6 +73,12 @@ def deal_categories(deal: DataFrame) -> DataFrame:
     return deal.select(F.col("_id").alias("dealid"), F.col("categoryid").alias("category"))
 
 
+def prepaid_deals(deal: DataFrame) -> DataFrame:
+    """The ``dealid`` of each contract without a postpaid unit."""
+    postpaid = F.array_contains("units.contracttype", codes.POSTPAID).eqNullSafe(True)
+    return deal.where(~postpaid).select(F.col("_id").alias("dealid"))
+
+
 def deal_terms(offer: DataFrame, deal: DataFrame) -> DataFrame:
     """One row per deal that has both an offer and a contract.
 

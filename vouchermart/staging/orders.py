@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchermart.functions.codes import is_paid
+from vouchermart.functions.codes import is_paid, voucher_stage
+from vouchermart.functions.money import discount
 from vouchermart.operators.key_groups import KeyGroups
 
+# The amounts that belong to an order as a whole.
+ORDER_COSTS = ("promotion", "merchant_cashback")
+
 
 def orders(header: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per order, partitioned by it: ``orderid`` and the given columns.
@@ -37,6 +43,12 @@ def by_order(rows: DataFrame) -> KeyGroups:
     return KeyGroups.of(rows, "orderid")
 
 
+def orders_by_customer(header: DataFrame, *columns: Column | str) -> KeyGroups:
+    """Each attributable order once, grouped by ``customerid``, with ``createdat`` and columns."""
+    placed = attributable(header).select("orderid", "customerid", "createdat", *columns)
+    return KeyGroups.of(placed, "customerid").distinct()
+
+
 def paid_lines(header: DataFrame, lines: DataFrame, *order_columns: Column | str) -> DataFrame:
     """The different rows of ``lines`` whose order is paid, with the given columns of the order.
 
@@ -58,9 +70,40 @@ def line_totals(lines: DataFrame, *aggregates: Column) -> DataFrame:
     ).rows()
 
 
+def current_versions(lines: DataFrame, voucher: Sequence[str]) -> DataFrame:
+    """The current line of each voucher, which the ``voucher`` columns identify.
+
+    Lines carry no time, so the known status that is furthest in a voucher's life wins. Ties go to
+    the greatest status code and then to the greatest other values in column order, nulls lowest.
+    """
+    rest = lines.drop(*voucher, "status").columns
+    return (
+        lines.groupBy(*voucher)
+        .agg(F.max(F.struct(voucher_stage(), "status", *rest)).alias("winner"))
+        .select(*voucher, "winner.*")
+        .select(lines.columns)
+    )
+
+
 def merchant_cashback(bom: DataFrame) -> DataFrame:
     """One row per order with cashback entries: their sum in minor units.
 
     Equal entries all count, because nothing tells a resent one from a real second one.
     """
     return bom.groupBy("orderid").agg(F.sum("cashbackamount").alias("merchant_cashback"))
+
+
+def order_costs(header: DataFrame, bom: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per order: the given columns and its ``ORDER_COSTS`` in minor units, 0 if unknown."""
+    promoted = orders(header, discount().alias("promotion"), *columns)
+    return with_order_facts(promoted, merchant_cashback(bom)).fillna(0, list(ORDER_COSTS))
+
+
+def with_order_facts(rows: DataFrame, *facts: DataFrame) -> DataFrame:
+    """Left-join frames that, like ``rows``, have been reduced to one row per ``orderid``.
+
+    That has left them all partitioned by it, so merging them moves no data and no key can be hot.
+    """
+    for per_order in facts:
+        rows = rows.join(per_order.hint("merge"), "orderid", "left")
+    return rows

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchermart.functions import codes
-from vouchermart.operators.joins import spread_join
-from vouchermart.staging.orders import orders
+from vouchermart.staging.orders import by_order, orders
 
 
 def reviewed_vouchers(reviews: DataFrame) -> DataFrame:
@@ -45,5 +44,5 @@ def votes(reviews: DataFrame, header: DataFrame, *order_columns: Column | str) -
 
     A review of several vouchers of one order is one vote. Orders not in ``header`` cast none.
     """
-    cast = reviewed_vouchers(starred_reviews(reviews)).drop("dealid").distinct()
-    return spread_join(cast, orders(header, *order_columns), "orderid")
+    cast = reviewed_vouchers(starred_reviews(reviews)).drop("dealid").dropna()
+    return by_order(cast).distinct().join(orders(header, *order_columns)).rows()

@@ -30,6 +30,10 @@ class Folder:
         finally:
             stream.close()
 
+    def remove_on_exit(self) -> None:
+        """Have the folder, which this application must have made, removed when it ends."""
+        self._fs.deleteOnExit(self._path)
+
     def create(self, name: str, text: str) -> None:
         """Add a small text file, which appears whole or not at all and replaces nothing."""
         draft = self._new_path(self._path, f".draft-{uuid4().hex}")

@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vouchermart.storage.files import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session gets a temporary one if it has none."""
@@ -30,9 +32,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     This cuts the lineage in a way that survives the loss of any executor. Unlike ``checkpoint()``,
-    later reads prune columns and skip row groups, and joins are planned on the true size.
+    later reads prune columns and skip row groups, and joins are planned on the true size. The
+    files go to a new folder of their own, which is removed when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
+    Folder(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
