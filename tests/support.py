@@ -109,6 +109,16 @@ def assert_same_table(frame, expected):
     assert len(found) == len(wanted)
 
 
+def edit_distance(first, second):
+    """The least number of code points to insert, delete or replace."""
+    row = list(range(len(second) + 1))
+    for place, letter in enumerate(first, 1):
+        above, row = row, [place]
+        for column, other in enumerate(second):
+            row.append(min(row[-1] + 1, above[column + 1] + 1, above[column] + (letter != other)))
+    return row[-1]
+
+
 def executed_plan(frame):
     """Run a frame and return the text of the plan that adaptive execution ended with."""
     frame.collect()

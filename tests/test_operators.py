@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, tuples
+from tests.support import edit_distance, executed_plan, tuples
 from vouchermart.operators.apportion import apportion
 from vouchermart.operators.components import connected_components
 from vouchermart.operators.joins import restrict, spread_join
@@ -159,15 +159,6 @@ def test_overlapping_pairs_are_complete(spark, rule):
     ]
 
 
-def edit_distance(first, second):
-    row = list(range(len(second) + 1))
-    for place, letter in enumerate(first, 1):
-        above, row = row, [place]
-        for column, other in enumerate(second):
-            row.append(min(row[-1] + 1, above[column + 1] + 1, above[column] + (letter != other)))
-    return row[-1]
-
-
 def test_near_duplicates_are_complete_for_short_long_and_repetitive_texts(spark):
     rng, letters = random.Random(5), "ab é😀"
 

@@ -1,9 +1,11 @@
 """Reading the source tables and loading text exports of them."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import local_ms, tuples
+from tests.support import local_ms, order, tuples
 from vouchermart.operators.joins import stack
 from vouchermart.sources import SCHEMAS, SchemaMismatch, Sources, read_checked
 from vouchermart.sources.exports import CSV_DIALECT, ingest_orders, ingest_reviews
@@ -53,6 +55,17 @@ def test_every_order_survives_a_csv_round_trip(spark, source_dir, tmp_path, targ
     assert tuples(landed, *header.columns) == tuples(header.distinct())
 
 
+def test_awkward_text_survives_a_csv_round_trip(spark, sources_of, tmp_path, target_dir):
+    # Made-up codes: every short combination of what CSV treats specially.
+    pieces = ["", '"', ",", "\\", "\r", "\n", " ", "\t", "#", "\0", "\ufeff", "NULL", "😀"]
+    texts = [None, *sorted({"".join(parts) for parts in product(pieces, repeat=3)})]
+    rows = [order(number, source=text, promocode=text) for number, text in enumerate(texts)]
+    header = Sources(spark, sources_of(order_header=rows))["order_header"]
+    header.write.options(**CSV_DIALECT).csv(str(tmp_path / "export"))
+    loaded, _ = ingest_orders(spark, str(tmp_path / "export"), target_dir)
+    assert tuples(loaded) == tuples(header)
+
+
 def test_an_order_is_rejected_for_the_first_reason_that_applies(spark, export_of, target_dir):
     now = local_ms("2024-03-01")
     # Made-up orders, most of them corrupted on purpose.

@@ -3,13 +3,14 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
-from vouchermart.storage import KeyedTable, Table, materialize
-from vouchermart.storage.files import Folder
+from vouchermart.storage import KeyedTable, Table, materialize, staged
+from vouchermart.storage.files import Folder, NewFolder
 from vouchermart.storage.scratch import shared_folder
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
@@ -76,7 +77,8 @@ def test_rows_outside_the_replaced_dates_are_refused(spark, target_dir, dated):
 def test_batches_insert_update_and_delete(spark, target_dir, keyed, compact_after):
     table = KeyedTable(spark, target_dir, ["shop", "item"], compact_after)
     table.upsert(0, keyed((1, "a", 1), (None, None, 2), (2, "b", 3)))
-    table.upsert(1, keyed((None, None, 20)), delete=keyed((1, "a", 0), (2, "b", 0)))
+    changes = keyed((None, None, 20), (1, "a", 0), (2, "b", 0))
+    table.upsert(1, changes.withColumn("closed", F.col("shop") > 0), delete_if="closed")
     table.upsert(2, keyed((2, "b", 300)))
     assert tuples(table.read()) == [(None, None, 20), (2, "b", 300)]
     writes = {Path(file).parent for file in table.read().inputFiles()}
@@ -115,6 +117,19 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_staged_rows_are_removed_after_their_block(spark):
+    with staged(spark.range(0, 3, 1, 1), spark) as stored:
+        (file,) = stored.inputFiles()
+        folder = Path(urlparse(file).path).parent
+        assert stored.count() == 3 and folder.exists()
+    assert not folder.exists() and folder.parent.exists()
+
+
+def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        NewFolder(spark, str(tmp_path))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

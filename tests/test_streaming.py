@@ -19,6 +19,7 @@ from tests.support import (
     write_rows,
 )
 from vouchermart.sources import Sources
+from vouchermart.storage import staged
 from vouchermart.streaming.jobs import STREAMS
 from vouchermart.streaming.live_table import Landing
 
@@ -76,6 +77,19 @@ def test_a_batch_cut_short_by_a_crash_counts_once(feed_of, table_was_written):
     assert tuples(feed.after([order(2), order(3)]), "order_count") == [(3,)]
 
 
+def test_a_staged_batch_regains_adaptive_execution(spark, feed_of):
+    feed, adaptive = feed_of("hourly_orders"), []
+
+    def inspect(batch, changes):
+        with staged(changes, spark) as stored:
+            for rows in (changes, stored):
+                adaptive.append(rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    feed.deliver([order(1)])
+    replace(feed.open(), apply=inspect).catch_up()
+    assert adaptive == ["false", "true"]
+
+
 def test_a_late_order_joins_two_sessions_into_one(feed_of):
     feed, shown = feed_of("checkout_sessions"), ["start_ms", "order_count", "is_abandoned"]
     ten, eleven = local_ms("2024-03-01 10:00"), local_ms("2024-03-01 11:00")

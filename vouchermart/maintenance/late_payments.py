@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchermart.maintenance.backfill import rebuild_orders
-from vouchermart.operators.joins import spread_join, stack
+from vouchermart.operators.joins import restrict, spread_join, stack
 from vouchermart.sources import Sources
 from vouchermart.staging.payments import reported_payments
 from vouchermart.storage import Table, materialize
@@ -32,10 +32,11 @@ def merge_late_payments(
 
     stored, concerned = final.read(), order_ids.toDF("_orderid")
     untouched = spread_join(stored, concerned, "_orderid", "left_anti")
-    outdated = spread_join(stored, concerned, "_orderid", "left_semi")
+    (outdated,) = restrict([stored], concerned)
     changes = materialize(compare_rows(outdated, rebuilt))
 
     changed = changes.where(F.col("merge_action") != "KEPT")
+    # At most one row per day of the calendar.
     dates = [row.date_ for row in changed.select("date_").distinct().collect()]
     if dates:
         day = F.col("date_")

@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that can't be changed once the session has started.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column expression slows down planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+DEFAULT_SETTINGS = {
     # Join by hashing, without sorting the large side, once every partition of the other side has
     # been measured to be at most this large.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.compression.codec": "zstd",
-    # Recording the Python call site of every column expression slows down planning.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with ``DEFAULT_SETTINGS``, overridden by ``settings``.
+    """Start a session with the given ``settings``.
 
     Master, memory, shuffle partitions and ``spark.checkpoint.dir`` are left to ``spark-submit``.
-    The jobs give the same results on any session, whatever its time zone.
+    The jobs give the same results on any other session, whatever its time zone.
     """
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    chosen = STARTUP_SETTINGS | (settings or {})
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark

@@ -1,6 +1,6 @@
 """Where results go: published tables and the cluster's shared scratch folder."""
 
-from vouchermart.storage.scratch import materialize, scratch_folder
+from vouchermart.storage.scratch import materialize, scratch_folder, staged
 from vouchermart.storage.tables import KeyedTable, Table, publish
 
-__all__ = ["KeyedTable", "Table", "materialize", "publish", "scratch_folder"]
+__all__ = ["KeyedTable", "Table", "materialize", "publish", "scratch_folder", "staged"]

@@ -30,10 +30,6 @@ class Folder:
         finally:
             stream.close()
 
-    def remove_on_exit(self) -> None:
-        """Have the folder, which this application must have made, removed when it ends."""
-        self._fs.deleteOnExit(self._path)
-
     def create(self, name: str, text: str) -> None:
         """Add a small text file, which appears whole or not at all and replaces nothing."""
         draft = self._new_path(self._path, f".draft-{uuid4().hex}")
@@ -45,3 +41,20 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"another writer has created {target}")
+
+
+class NewFolder(Folder):
+    """A folder that this application is about to make: the only kind that it may remove."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self._fs.exists(self._path):
+            raise FileExistsError(f"{path} is not new")
+
+    def remove(self) -> None:
+        """Remove the folder and what has been written to it."""
+        self._fs.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._fs.deleteOnExit(self._path)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vouchermart.storage.files import Folder
+from vouchermart.storage.files import NewFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,8 +37,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     later reads prune columns and skip row groups, and joins are planned on the true size. The
     files go to a new folder of their own, which is removed when the application ends.
     """
-    spark = rows.sparkSession
+    stored, folder = _write_to_new_folder(rows, rows.sparkSession)
+    folder.remove_on_exit()
+    return stored
+
+
+@contextmanager
+def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that an endless stream piles up nothing.
+
+    The rows are read back in ``spark``. A stateful stream's own session has adaptive execution
+    switched off, and so would neither split a skewed join nor size its tasks.
+    """
+    stored, folder = _write_to_new_folder(rows, spark)
+    try:
+        yield stored
+    finally:
+        folder.remove()
+
+
+def _write_to_new_folder(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, NewFolder]:
     path = scratch_folder(spark, "step")
+    folder = NewFolder(spark, path)
     rows.write.parquet(path)
-    Folder(spark, path).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), folder

@@ -171,18 +171,18 @@ class KeyedTable(_Published):
             rows = rows.unionByName(self.lookup(rows.select(self.keys)))
         self.upsert(batch, combine(rows))
 
-    def upsert(self, batch: int, rows: DataFrame, delete: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` and remove the keys in ``delete``, all or nothing.
+    def upsert(self, batch: int, rows: DataFrame, delete_if: str | None = None) -> None:
+        """Insert or replace ``rows``, at most one per key, all or nothing.
 
-        A key may occur once in the two together. A batch that has been applied is ignored, so a
-        writer that repeats its last batch after a restart changes nothing.
+        ``delete_if`` names an extra column that is true in rows whose key is to be removed. A batch
+        that has been applied is ignored, so repeating the last one after a restart is harmless.
         """
         if batch <= self.last_batch:
             return
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if delete is not None:
-            tombstones = delete.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
+        if delete_if:
+            changes = rows.withColumn("_deleted", F.col(delete_if).eqNullSafe(True)).drop(delete_if)
+        else:
+            changes = rows.withColumn("_deleted", F.lit(False))
         folders = self._current()["folders"] if self.exists() else []
         if len(folders) >= self.compact_after:
             changes = self._latest(self._scan().unionByName(changes, allowMissingColumns=True))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vouchermart.sources import SCHEMAS
-from vouchermart.storage import KeyedTable
+from vouchermart.storage import KeyedTable, staged
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,7 +44,8 @@ class LiveTable:
     """A stream of ``changes``, and the function that applies a numbered batch of them to ``table``.
 
     The stream's checkpoint is kept inside the table's folder. The table records its last batch, so
-    a batch that is repeated after a crash is not applied twice.
+    a batch that is repeated after a crash is not applied twice. Computing a batch updates the
+    stream's state, so ``apply`` must do that just once, with ``staged`` if it needs the rows again.
     """
 
     changes: DataFrame
@@ -99,23 +100,13 @@ def add_totals(table: KeyedTable, batch: int, amounts: DataFrame) -> None:
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy(table.keys).agg(*sums)
 
-    with cached(summed(amounts)) as increments:
+    if not table.exists():
+        table.upsert(batch, summed(amounts))
+        return
+    with staged(summed(amounts), table.spark) as increments:
         table.merge(batch, increments, summed)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` and keep them on the executors while a batch reads them more than once.
-
-    Their lineage stays, so the part that a lost executor held is computed again.
-    """
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks while a stream starts, which copies them."""

@@ -11,8 +11,8 @@ from vouchermart.operators.joins import spread_join, stack, within_range
 from vouchermart.plans.merchants import RATED_DAY, rating_sums
 from vouchermart.staging.outlets import LISTING, identified
 from vouchermart.staging.reviews import external_reviews, reviewed_vouchers
-from vouchermart.storage import KeyedTable
-from vouchermart.streaming.live_table import LiveTable, cached, first_arrivals
+from vouchermart.storage import KeyedTable, staged
+from vouchermart.streaming.live_table import LiveTable, first_arrivals
 
 
 def daily_ratings(reviews: DataFrame, header: DataFrame, target_dir: str) -> LiveTable:
@@ -26,8 +26,8 @@ def daily_ratings(reviews: DataFrame, header: DataFrame, target_dir: str) -> Liv
     table = KeyedTable(spark, f"{target_dir}/daily_ratings", RATED_DAY)
     excluded = KeyedTable(spark, f"{target_dir}/externally_reviewed", ["merchantid"])
 
-    def apply(batch: int, arrivals: DataFrame) -> None:
-        with cached(arrivals):
+    def apply(batch: int, changes: DataFrame) -> None:
+        with staged(changes, spark) as arrivals:
             newly_excluded = arrivals.where("external").select("merchantid")
             excluded.upsert(batch, newly_excluded)
             ratings = arrivals.where(F.col("external").isNull())
@@ -45,9 +45,10 @@ def _add_ratings(table: KeyedTable, batch: int, added: DataFrame, withdrawn: Dat
     if not table.exists():
         table.upsert(batch, _averages(added))
         return
-    with cached(added):
-        sums = stack(added, table.lookup(added.select(RATED_DAY)))
-        table.upsert(batch, _averages(sums), delete=table.lookup(withdrawn))
+    with staged(added, table.spark) as sums:
+        updated = _averages(stack(sums, table.lookup(sums.select(RATED_DAY))))
+        removed = table.lookup(withdrawn).withColumn("withdrawn", F.lit(True))
+        table.upsert(batch, stack(updated, removed), delete_if="withdrawn")
 
 
 def _averages(sums: DataFrame) -> DataFrame:

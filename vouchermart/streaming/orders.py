@@ -13,8 +13,8 @@ from vouchermart.functions.money import commission, major_units, revenue
 from vouchermart.operators.joins import spread_join, stack, within_range
 from vouchermart.staging.orders import orders
 from vouchermart.staging.payments import has_failed, has_succeeded, reported_payments
-from vouchermart.storage import KeyedTable
-from vouchermart.streaming.live_table import LiveTable, add_totals, cached, first_arrivals
+from vouchermart.storage import KeyedTable, staged
+from vouchermart.streaming.live_table import LiveTable, add_totals, first_arrivals
 
 
 def amount_if_paid(amount: str) -> Column:
@@ -52,8 +52,8 @@ def daily_deal_billing(lines: DataFrame, header: DataFrame, target_dir: str) ->
     keys = ["order_date", "merchantid", "dealid"]
     table = KeyedTable(lines.sparkSession, f"{target_dir}/daily_deal_billing", keys)
 
-    def apply(batch: int, new_lines: DataFrame) -> None:
-        with cached(new_lines):
+    def apply(batch: int, arrivals: DataFrame) -> None:
+        with staged(arrivals, table.spark) as new_lines:
             nearby = header.where(within_range(new_lines, "orderid"))
             heads = orders(nearby, codes.is_paid().alias("paid"), order_date().alias("order_date"))
             amounts = spread_join(new_lines, heads, "orderid").select(

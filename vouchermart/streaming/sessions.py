@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from vouchermart.functions.numbers import floor_quotient
 from vouchermart.operators.joins import stack
 from vouchermart.staging.orders import attributable
-from vouchermart.storage import KeyedTable
-from vouchermart.streaming.live_table import LiveTable, cached
+from vouchermart.storage import KeyedTable, staged
+from vouchermart.streaming.live_table import LiveTable
 from vouchermart.streaming.orders import amount_if_paid, new_orders
 
 HALF_HOUR_MS = 1_800_000
@@ -27,27 +27,18 @@ def checkout_sessions(headers: DataFrame, target_dir: str, gap_ms: int = HALF_HO
     )
 
     def apply(batch: int, arrivals: DataFrame) -> None:
-        with cached(_slots(arrivals, gap_ms)) as slots:
-            pieces = slots.withColumn("is_new", F.lit(True))
+        with staged(arrivals, table.spark) as orders:
+            pieces = _slots(orders, gap_ms)
             if table.exists():
-                known = table.lookup(slots.select("customerid"))
+                known = table.lookup(orders.select("customerid"))
                 pieces = stack(pieces, known.withColumn("is_new", F.lit(False)))
-            _store_sessions(table, batch, _with_session_start(pieces, gap_ms))
+            table.upsert(batch, _changed_sessions(pieces, gap_ms), delete_if="absorbed")
 
     return LiveTable(new_orders(attributable(headers), "customerid"), table, apply)
 
 
-def _store_sessions(table: KeyedTable, batch: int, pieces: DataFrame) -> None:
-    """Upsert the sessions with a new piece and delete the stored ones that they absorbed."""
-    session = ["customerid", "session_start"]
-    has_grown = F.bool_or("is_new").over(Window.partitionBy(session))
-    grown = pieces.withColumn("has_grown", has_grown).where("has_grown")
-    absorbed = pieces.where(~F.col("is_new") & (F.col("start_ms") != F.col("session_start")))
-    table.upsert(batch, _joined(grown.groupBy(session)).drop("session_start"), delete=absorbed)
-
-
-def _slots(arrivals: DataFrame, gap_ms: int) -> DataFrame:
-    singles = arrivals.select(
+def _slots(orders: DataFrame, gap_ms: int) -> DataFrame:
+    singles = orders.select(
         "customerid",
         floor_quotient(F.col("createdat"), gap_ms).alias("slot"),
         F.col("createdat").alias("start_ms"),
@@ -55,10 +46,32 @@ def _slots(arrivals: DataFrame, gap_ms: int) -> DataFrame:
         F.lit(1).alias("order_count"),
         F.col("paid").cast("int").alias("paid_orders"),
         amount_if_paid("totalprice").alias("paid_value"),
+        F.lit(True).alias("is_new"),
     )
     return _joined(singles.groupBy("customerid", "slot")).drop("slot")
 
 
+def _changed_sessions(pieces: DataFrame, gap_ms: int) -> DataFrame:
+    """The sessions that have a new piece, and the stored ones that these have ``absorbed``.
+
+    A piece opens a session unless it starts within the gap after the end of any earlier one.
+    """
+    in_time = Window.partitionBy("customerid").orderBy("start_ms", "is_new")
+    reach = F.max("end_ms").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    continues = (F.try_subtract("start_ms", reach) <= gap_ms).eqNullSafe(True)
+    start, session = F.col("start_ms"), F.col("session")
+    # A stored session that now starts earlier counts towards the new row and also retires its own.
+    has_moved = ~F.col("is_new") & (start != session)
+    assigned = (
+        pieces.withColumn("opens", F.when(~continues, start))
+        .withColumn("session", F.max("opens").over(in_time))
+        .withColumn("absorbed", F.explode(F.array_distinct(F.array(F.lit(False), has_moved))))
+        .withColumn("session", F.when(F.col("absorbed"), start).otherwise(session))
+    )
+    sessions = _joined(assigned.groupBy("customerid", "session", "absorbed"))
+    return sessions.where(F.col("is_new") | F.col("absorbed")).drop("session", "is_new")
+
+
 def _joined(pieces: GroupedData) -> DataFrame:
     return pieces.agg(
         F.min("start_ms").alias("start_ms"),
@@ -66,14 +79,6 @@ def _joined(pieces: GroupedData) -> DataFrame:
         F.sum("order_count").alias("order_count"),
         F.sum("paid_orders").alias("paid_orders"),
         F.sum("paid_value").cast("decimal(18,2)").alias("paid_value"),
-    ).withColumn("is_abandoned", F.col("paid_orders") == 0)
-
-
-def _with_session_start(pieces: DataFrame, gap_ms: int) -> DataFrame:
-    """A piece opens a session unless it starts within the gap after the end of any earlier one."""
-    in_time = Window.partitionBy("customerid").orderBy("start_ms", "is_new")
-    reach = F.max("end_ms").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    continues = (F.try_subtract("start_ms", reach) <= gap_ms).eqNullSafe(True)
-    return pieces.withColumn("opens", F.when(~continues, F.col("start_ms"))).withColumn(
-        "session_start", F.max("opens").over(in_time)
+        (F.sum("paid_orders") == 0).alias("is_abandoned"),
+        F.bool_or("is_new").alias("is_new"),
     )
