@@ -32,8 +32,8 @@ def spread_join(
 def restrict(tables: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]:
     """The rows of each table whose key is in ``keys``, one column that is cheap to read again."""
     (key,) = keys.columns
-    in_range = within_range(keys, key)
-    return [spread_join(table.where(in_range), keys, key, "left_semi") for table in tables]
+    in_range, wanted = within_range(keys, key), keys.distinct()
+    return [spread_join(table.where(in_range), wanted, key, "left_semi") for table in tables]
 
 
 def within_range(rows: DataFrame, column: str) -> Column:

@@ -9,6 +9,7 @@ from vouchermart.functions import codes
 from vouchermart.functions.dates import order_date
 from vouchermart.functions.numbers import rounded_mean
 from vouchermart.operators.joins import spread_join, stack
+from vouchermart.operators.key_groups import KeyGroups
 from vouchermart.staging import catalog
 from vouchermart.staging.reviews import external_reviews, reviewed_vouchers
 
@@ -94,15 +95,22 @@ def voucher_ratings(reviews: DataFrame) -> DataFrame:
     )
 
 
-def rating_sums(header: DataFrame, ratings: DataFrame) -> DataFrame:
+def rating_sums(header: DataFrame, ratings: DataFrame, excluded: DataFrame) -> DataFrame:
     """The sum and count of the ratings of orders, per order date, merchant and deal.
 
     Reviews carry no time, so they are dated by the order that they are about. A rating counts once
     for each copy of that order's header; the copies become a weight instead of multiplying rows.
+    The merchants in ``excluded`` are left out; a null there excludes none.
     """
-    copies = header.groupBy("orderid", order_date().alias("date_")).count()
+    copies = header.groupBy("orderid").agg(
+        F.max(order_date()).alias("date_"), F.count("*").alias("count")
+    )
+    given = ratings.dropna(subset=["orderid", "rating"])
+    counted = spread_join(given, excluded, "merchantid", "left_anti")
     return (
-        spread_join(ratings.where(F.col("rating").isNotNull()), copies, "orderid")
+        KeyGroups.of(counted, "orderid", source=given)
+        .join(copies)
+        .rows()
         .groupBy(RATED_DAY)
         .agg(
             F.sum(F.col("rating") * F.col("count")).alias("rating_sum"),
@@ -114,11 +122,11 @@ def rating_sums(header: DataFrame, ratings: DataFrame) -> DataFrame:
 def daily_ratings(header: DataFrame, ratings: DataFrame, external: DataFrame) -> DataFrame:
     """The mean of ``voucher_ratings`` per order date, merchant and deal.
 
-    Merchants that an external site has reviewed are left out; a null merchant there excludes none.
+    Merchants that an external site has reviewed are left out.
     """
     reviewed_outside = external.select("merchantid").distinct()
-    counted = spread_join(ratings, reviewed_outside, "merchantid", "left_anti")
-    return rating_sums(header, counted.withColumnRenamed("orderid2", "orderid")).select(
+    sums = rating_sums(header, ratings.withColumnRenamed("orderid2", "orderid"), reviewed_outside)
+    return sums.select(
         *RATED_DAY,
         F.lit(codes.INHOUSE).alias("source"),
         rounded_mean("rating_sum", "rating_count").alias("avgrating"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vouchermart.functions import codes
 from vouchermart.functions.numbers import rounded_mean
-from vouchermart.operators.joins import spread_join, stack, within_range
+from vouchermart.operators.joins import restrict, stack
 from vouchermart.plans.merchants import RATED_DAY, rating_sums
 from vouchermart.staging.outlets import LISTING, identified
 from vouchermart.staging.reviews import external_reviews, reviewed_vouchers
@@ -31,9 +31,8 @@ def daily_ratings(reviews: DataFrame, header: DataFrame, target_dir: str) -> Liv
             newly_excluded = arrivals.where("external").select("merchantid")
             excluded.upsert(batch, newly_excluded)
             ratings = arrivals.where(F.col("external").isNull())
-            nearby = header.where(within_range(ratings, "orderid"))
-            counted = spread_join(ratings, excluded.read(), "merchantid", "left_anti")
-            _add_ratings(table, batch, rating_sums(nearby, counted), newly_excluded)
+            (rated,) = restrict([header], ratings.select("orderid"))
+            _add_ratings(table, batch, rating_sums(rated, ratings, excluded.read()), newly_excluded)
 
     outside = external_reviews(reviews).select("merchantid", F.lit(True).alias("external"))
     inhouse = reviewed_vouchers(reviews).dropna(subset=["orderid", "rating"])

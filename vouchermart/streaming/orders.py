@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vouchermart.functions import codes
 from vouchermart.functions.dates import order_date, order_hour
 from vouchermart.functions.money import commission, major_units, revenue
-from vouchermart.operators.joins import spread_join, stack, within_range
+from vouchermart.operators.joins import restrict, spread_join, stack
 from vouchermart.staging.orders import orders
 from vouchermart.staging.payments import has_failed, has_succeeded, reported_payments
 from vouchermart.storage import KeyedTable, staged
@@ -54,8 +54,8 @@ def daily_deal_billing(lines: DataFrame, header: DataFrame, target_dir: str) ->
 
     def apply(batch: int, arrivals: DataFrame) -> None:
         with staged(arrivals, table.spark) as new_lines:
-            nearby = header.where(within_range(new_lines, "orderid"))
-            heads = orders(nearby, codes.is_paid().alias("paid"), order_date().alias("order_date"))
+            (needed,) = restrict([header], new_lines.select("orderid"))
+            heads = orders(needed, codes.is_paid().alias("paid"), order_date().alias("order_date"))
             amounts = spread_join(new_lines, heads, "orderid").select(
                 *keys,
                 F.lit(1).cast("long").alias("line_count"),
