@@ -53,7 +53,7 @@ def test_flow_rank_is_the_page_rank_of_the_moves(spark, source_dir):
     assert_is_page_rank(merchant_flow_rank(spark, source_dir), source_dir)
 
 
-def test_moves_kept_as_junctions_give_the_same_rank(spark, messy_dir):
+def test_junctions_and_hot_keys_give_the_same_rank(spark, messy_dir, small_hot_keys):
     assert_is_page_rank(merchant_flow_rank(spark, messy_dir, max_fanout=2), messy_dir)
 
 
@@ -66,8 +66,7 @@ def test_flow_rank_of_a_cycle_a_dead_end_and_a_loner(spark, sources_of):
     assert_is_page_rank(merchant_flow_rank(spark, folder), folder)
 
 
-@pytest.mark.parametrize("source_dir", ["sample", "messy"], indirect=True)
-def test_adjusted_ratings_are_the_ridge_fit(spark, source_dir):
+def assert_ratings_are_the_ridge_fit(spark, source_dir):
     merchants, customers, _, ratings = map(np.array, zip(*query_rows(source_dir, VOTES_SQL)))
     rated = merchants[:, None] == np.unique(merchants)
     design = np.hstack([rated, customers[:, None] == np.unique(customers)]).astype(float)
@@ -80,5 +79,13 @@ def test_adjusted_ratings_are_the_ridge_fit(spark, source_dir):
     assert adjusted == pytest.approx(ratings.mean() + effects[: len(ids)], abs=1e-4)
 
 
+def test_adjusted_ratings_are_the_ridge_fit(spark, sample_dir):
+    assert_ratings_are_the_ridge_fit(spark, sample_dir)
+
+
+def test_hot_merchants_and_customers_give_the_same_fit(spark, messy_dir, small_hot_keys):
+    assert_ratings_are_the_ridge_fit(spark, messy_dir)
+
+
 def test_there_are_no_adjusted_ratings_without_votes(spark, empty_dir):
     assert reviewer_adjusted_ratings(spark, empty_dir).isEmpty()

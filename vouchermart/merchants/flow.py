@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchermart.functions.numbers import total
@@ -33,25 +33,43 @@ class FlowGraph:
     itself is cancelled by an edge of weight -1.
     """
 
-    edges: DataFrame
+    edges: KeyGroups
     junctions: DataFrame | None
 
-    def send(self, values: DataFrame, backwards: bool = False) -> DataFrame:
+    def send(self, values: DataFrame) -> DataFrame:
         """What each ``node`` receives if every node sends its ``value`` along each of its links."""
-        sender, receiver = ("target", "source") if backwards else ("source", "target")
-        received = spread_join(self.edges.withColumnRenamed(sender, "node"), values, "node").select(
-            F.col(receiver).alias("node"), (F.col("weight") * F.col("value")).alias("value")
+        carried = self.edges.join(values).rows()
+        received = carried.select(
+            F.col("target").alias("node"), (F.col("weight") * F.col("value")).alias("value")
         )
+        return stack(received, *self._across_junctions(values, F.col("leaving")))
+
+    def degrees(self, nodes: DataFrame) -> DataFrame:
+        """Each of the ``nodes`` with its number of links in and out."""
+        ones = nodes.withColumn("value", F.lit(1))
+        outgoing = stack(
+            self.edges.rows().select("node", F.col("weight").alias("value")),
+            *self._across_junctions(ones, ~F.col("leaving")),
+        )
+        return (
+            stack(
+                nodes,
+                self.send(ones).withColumnRenamed("value", "in_weight"),
+                outgoing.withColumnRenamed("value", "out_weight"),
+            )
+            .groupBy("node")
+            .agg(total("in_weight").alias("in_weight"), total("out_weight").alias("out_weight"))
+        )
+
+    def _across_junctions(self, values: DataFrame, sends: Column) -> list[DataFrame]:
         if self.junctions is None:
-            return received
-        sends = F.col("leaving") != backwards
+            return []
         pooled = (
             spread_join(self.junctions.where(sends), values, "node")
             .groupBy(MOVE)
             .agg(F.sum("value").alias("value"))
         )
-        handed_out = spread_join(self.junctions.where(~sends), pooled, MOVE)
-        return received.unionByName(handed_out.select("node", "value"))
+        return [spread_join(self.junctions.where(~sends), pooled, MOVE).select("node", "value")]
 
 
 def merchant_flow_rank(
@@ -68,21 +86,28 @@ def merchant_flow_rank(
     """
     sources = Sources(spark, source_dir)
     visits = _numbered_visits(sources["order_header"], sources["order_line"])
-    graph = _flow_graph(visits, max_fanout)
-    ones = materialize(visits.select("node").distinct()).withColumn("value", F.lit(1))
-    merchants = materialize(
-        stack(
-            ones,
-            graph.send(ones).withColumnRenamed("value", "in_weight"),
-            graph.send(ones, backwards=True).withColumnRenamed("value", "out_weight"),
-        )
-        .groupBy("node")
-        .agg(total("in_weight").alias("in_weight"), total("out_weight").alias("out_weight"))
+    edges, junctions = _links(visits, max_fanout)
+    with KeyGroups.of(edges, "node").cached() as by_source:
+        graph = FlowGraph(by_source, None if junctions.isEmpty() else junctions)
+        merchants = materialize(graph.degrees(visits.select("node").distinct()))
+        scores = _unscaled_scores(graph, merchants, damping, max_error)
+    return scores.select(
+        F.col("node").alias("merchantid"),
+        "in_weight",
+        "out_weight",
+        (F.col("value") / scores.agg(F.sum("value")).scalar()).alias("score"),
     )
 
-    # Random jumps and dead ends both give every merchant the same amount. Taking that as 1 changes
-    # the scores only by a common factor, and makes a bound on the residual a bound on each score's
-    # relative error. The iteration tracks the score per outgoing link, which is what gets sent.
+
+def _unscaled_scores(
+    graph: FlowGraph, merchants: DataFrame, damping: float, max_error: float
+) -> DataFrame:
+    """Add each merchant's ``value``, which is its score but for a common factor.
+
+    Random jumps and dead ends both give every merchant the same amount. Taking that as 1 makes a
+    bound on the residual a bound on each score's relative error. The iteration tracks the value per
+    outgoing link, which is what gets sent.
+    """
     links_out = F.greatest("out_weight", F.lit(1))
     per_link = merchants.select(
         "node",
@@ -90,15 +115,8 @@ def merchant_flow_rank(
         (damping / links_out).alias("scale"),
         (max_error / (2 + max_error) / links_out).alias("tolerance"),
     )
-    scores = merchants.join(settle(per_link, graph.send), "node").withColumn(
-        "value", F.col("value") * links_out
-    )
-    return scores.select(
-        F.col("node").alias("merchantid"),
-        "in_weight",
-        "out_weight",
-        (F.col("value") / scores.agg(F.sum("value")).scalar()).alias("score"),
-    )
+    settled = merchants.join(settle(per_link, graph.send), "node")
+    return settled.withColumn("value", F.col("value") * links_out)
 
 
 def _numbered_visits(header: DataFrame, lines: DataFrame) -> DataFrame:
@@ -120,7 +138,8 @@ def _numbered_visits(header: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _flow_graph(visits: DataFrame, max_fanout: int) -> FlowGraph:
+def _links(visits: DataFrame, max_fanout: int) -> tuple[DataFrame, DataFrame]:
+    """The edges, from ``node`` to ``target``, and the junctions of a ``FlowGraph``."""
     wide = F.col("width") > max_fanout
     leaving = visits.select("customerid", F.col("place").alias("move"), "node", wide.alias("wide"))
     entering = leaving.withColumn("move", F.col("move") - 1)
@@ -150,8 +169,5 @@ def _flow_graph(visits: DataFrame, max_fanout: int) -> FlowGraph:
         .select(F.col("node").alias("source"), F.col("node").alias("target"))
         .withColumn("weight", F.lit(-1))
     )
-    edges = stack(spelled_out, cancelled).groupBy("source", "target")
-    return FlowGraph(
-        materialize(edges.agg(F.sum("weight").alias("weight"))),
-        None if junctions.isEmpty() else junctions,
-    )
+    edges = stack(spelled_out, cancelled).groupBy(F.col("source").alias("node"), "target")
+    return materialize(edges.agg(F.sum("weight").alias("weight"))), junctions

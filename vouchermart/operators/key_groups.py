@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +66,18 @@ class KeyGroups:
         hot = self.hot.join(F.broadcast(lookup.where(self.is_hot)), self.key, how)
         return replace(self, ordinary=ordinary, hot=hot)
 
+    @contextmanager
+    def cached(self) -> Iterator[KeyGroups]:
+        """Keep the rows partitioned and sorted for a block that joins them again and again.
+
+        Their lineage stays, so whatever a lost executor held is computed again.
+        """
+        in_order = replace(self, ordinary=self.ordinary.sortWithinPartitions(self.key))
+        try:
+            yield in_order.apply(lambda rows: rows.persist())
+        finally:
+            in_order.apply(lambda rows: rows.unpersist())
+
     def rows(self) -> DataFrame:
         """Both parts together."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)

@@ -44,7 +44,7 @@ def settle(
 
         residual = F.col(f"residual_{step}")
         unsettled, *latest = state.agg(
-            F.count_if(F.abs(residual) > F.col("tolerance")),
+            F.count_if(F.abs(residual) > 1),
             *(F.sum(residual * F.col(f"residual_{past}")) for past in recent),
         ).first()
         if not unsettled:
@@ -58,9 +58,10 @@ def settle(
 def _iterate(
     guessed: DataFrame, propagate: Callable[[DataFrame], DataFrame], step: int
 ) -> DataFrame:
-    """Add the result of propagating ``guess`` once, and how far that is from the guess."""
+    """Add the result of propagating ``guess`` once, and by how many tolerances it is off."""
     received = propagate(guessed.select("node", F.col("guess").alias("value")))
     result = F.col("constant") + F.col("scale") * F.col("value")
+    residual = (result - F.col("guess")) / F.col("tolerance")
     return (
         stack(guessed, received)
         .groupBy("node")
@@ -68,7 +69,7 @@ def _iterate(
             total("value").alias("value"),
             *(F.max(column).alias(column) for column in guessed.drop("node").columns),
         )
-        .withColumns({f"result_{step}": result, f"residual_{step}": result - F.col("guess")})
+        .withColumns({f"result_{step}": result, f"residual_{step}": residual})
         .drop("value", "guess")
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vouchermart.functions.codes import REDEEMED
 from vouchermart.operators.joins import spread_join
+from vouchermart.operators.key_groups import KeyGroups
 from vouchermart.operators.propagation import settle
 from vouchermart.sources import Sources
 from vouchermart.staging.reviews import reviewed_vouchers, votes
@@ -85,20 +86,25 @@ def reviewer_adjusted_ratings(
             (max_error * leak).alias("tolerance"),
         )
     )
-
-    def through_customers(effects: DataFrame) -> DataFrame:
-        explained = (
-            spread_join(links, effects, "node")
-            .groupBy("customerid")
-            .agg(F.sum(count * F.col("value") / F.col("customer_votes")).alias("value"))
-        )
-        return spread_join(links, explained, "customerid").select(
-            "node", (count * F.col("value")).alias("value")
-        )
-
-    return merchants.join(settle(merchants, through_customers), "node").select(
+    return merchants.join(_merchant_effects(merchants, links), "node").select(
         F.col("node").alias("merchantid"),
         "vote_count",
         "raw_rating",
         (mean + F.col("value")).alias("adjusted_rating"),
     )
+
+
+def _merchant_effects(merchants: DataFrame, links: DataFrame) -> DataFrame:
+    """Settle the equations of ``merchants`` by passing values to their customers and back."""
+    carried = F.col("votes") * F.col("value")
+    with (
+        KeyGroups.of(links, "node").cached() as by_merchant,
+        KeyGroups.of(links, "customerid").cached() as by_customer,
+    ):
+
+        def through_customers(effects: DataFrame) -> DataFrame:
+            per_customer = by_merchant.join(effects).rows().groupBy("customerid")
+            explained = per_customer.agg(F.sum(carried / F.col("customer_votes")).alias("value"))
+            return by_customer.join(explained).rows().select("node", carried.alias("value"))
+
+        return settle(merchants, through_customers)
