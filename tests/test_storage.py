@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
-from vouchermart.storage import KeyedTable, Table, materialize, staged
+from vouchermart.storage import KeyedTable, Table, materialize, read_table, staged
 from vouchermart.storage.files import Folder, NewFolder
 from vouchermart.storage.scratch import shared_folder
 
@@ -39,7 +39,7 @@ def test_replacing_a_table_leaves_earlier_readers_their_rows(spark, target_dir,
     before = table.read()
     table.replace(dated((TUESDAY, 2)))
     assert tuples(before) == [(MONDAY, 1)]
-    assert tuples(table.read()) == tuples(Table(spark, target_dir).read()) == [(TUESDAY, 2)]
+    assert tuples(table.read()) == tuples(read_table(spark, target_dir)) == [(TUESDAY, 2)]
     assert table.unused_folders() == [f"{target_dir}/write=1"]
 
 
@@ -50,8 +50,10 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, target_dir):
     with pytest.raises(Exception, match="disk on fire"):
         table.replace(spark.range(8).select(failing.alias("id")))
     assert tuples(table.read()) == [(0,)]
+    assert table.unused_folders() == []
     table.replace(spark.range(2))
     assert tuples(table.read()) == [(0,), (1,)]
+    assert table.unused_folders() == [f"{target_dir}/write=1", f"{target_dir}/write=2"]
 
 
 def test_replacing_dates_keeps_the_files_of_the_others(spark, target_dir, dated):
@@ -80,7 +82,7 @@ def test_batches_insert_update_and_delete(spark, target_dir, keyed, compact_afte
     changes = keyed((None, None, 20), (1, "a", 0), (2, "b", 0))
     table.upsert(1, changes.withColumn("closed", F.col("shop") > 0), delete_if="closed")
     table.upsert(2, keyed((2, "b", 300)))
-    assert tuples(table.read()) == [(None, None, 20), (2, "b", 300)]
+    assert tuples(read_table(spark, target_dir)) == [(None, None, 20), (2, "b", 300)]
     writes = {Path(file).parent for file in table.read().inputFiles()}
     assert len(writes) <= compact_after
 

@@ -1,5 +1,6 @@
 """Live tables end where the batch SQL does, however the rows arrive and whenever a run stops."""
 
+import os
 from dataclasses import replace
 from decimal import Decimal
 from itertools import count
@@ -77,6 +78,23 @@ def test_a_batch_cut_short_by_a_crash_counts_once(feed_of, table_was_written):
     assert tuples(feed.after([order(2), order(3)]), "order_count") == [(3,)]
 
 
+def test_a_file_with_an_old_timestamp_is_still_read(feed_of):
+    feed = feed_of("hourly_orders")
+    feed.after([order(1)])
+    feed.deliver([order(2)])
+    os.utime(f"{feed.landing.folder}/order_header/1.parquet", (10**9, 10**9))
+    assert tuples(feed.after([order(3)]), "order_count") == [(3,)]
+
+
+def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, feed_of):
+    feed = feed_of("hourly_orders")
+    feed.deliver([order(1)])
+    live = feed.open()
+    live.table.upsert(7, spark.createDataFrame([], live.changes.schema))
+    with pytest.raises(StreamingQueryException, match="at batch 0, but the table at 7"):
+        live.catch_up()
+
+
 def test_a_staged_batch_regains_adaptive_execution(spark, feed_of):
     feed, adaptive = feed_of("hourly_orders"), []
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vouchermart.storage.pruning import within_range
+
 
 def spread_join(
     facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -36,16 +38,6 @@ def restrict(tables: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]:
     return [spread_join(table.where(in_range), wanted, key, "left_semi") for table in tables]
 
 
-def within_range(rows: DataFrame, column: str) -> Column:
-    """The condition that ``column`` lies between its lowest and highest value in ``rows``.
-
-    Parquet scans evaluate it, so where values rise with time, as order ids do, most of a large
-    table is skipped unread.
-    """
-    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(lowest), F.lit(highest))
-
-
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null.
 

@@ -1,6 +1,15 @@
 """Where results go: published tables and the cluster's shared scratch folder."""
 
+from vouchermart.storage.keyed import KeyedTable
 from vouchermart.storage.scratch import materialize, scratch_folder, staged
-from vouchermart.storage.tables import KeyedTable, Table, publish
+from vouchermart.storage.tables import Table, publish, read_table
 
-__all__ = ["KeyedTable", "Table", "materialize", "publish", "scratch_folder", "staged"]
+__all__ = [
+    "KeyedTable",
+    "Table",
+    "materialize",
+    "publish",
+    "read_table",
+    "scratch_folder",
+    "staged",
+]

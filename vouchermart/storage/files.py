@@ -22,6 +22,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self._fs.exists(self._new_path(self._path, name))
+
     def read(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._new_path(self._path, name))

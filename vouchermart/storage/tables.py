@@ -1,93 +1,22 @@
-"""Parquet tables that are written first and published afterwards.
-
-Spark's ``overwrite`` mode empties a table before it computes the new rows, so a failed job would
-leave readers with nothing. Here every write goes to a new folder, and only then does a numbered
-file in ``_versions`` name the folders that make up the table::
-
-    transaction_final/
-        _versions/0000000001.json
-        write=1/date_=2024-03-01/part-....parquet
-
-Nothing is changed in place or removed. A table has one writer at a time.
-"""
+"""Tables that are replaced as a whole or date by date."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from vouchermart.operators.joins import within_range
 from vouchermart.storage.files import Folder
+from vouchermart.storage.keyed import KeyedTable
+from vouchermart.storage.published import Contents, Published
 from vouchermart.storage.scratch import scratch_folder
 
 # The folder name that Spark gives to the null value of a partition column.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class _Published:
-    """Numbered writes under one path, and the record of which of them are current."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-        self._versions = Folder(spark, f"{path}/_versions")
-        self._scanned: tuple[dict, DataFrame] | None = None
-
-    @property
-    def version(self) -> int:
-        """How many times the table has been published; 0 if it doesn't exist yet."""
-        names = self._versions.names()
-        return int(names[-1].removesuffix(".json")) if names else 0
-
-    def exists(self) -> bool:
-        """Whether any write has been published."""
-        return self.version > 0
-
-    def unused_folders(self) -> list[str]:
-        """Superseded and failed writes, which may be expired once no reader is using them."""
-        folders = self._current()["folders"] if self.exists() else []
-        used = {folder.partition("/")[0] for folder in folders}
-        return [f"{self.path}/{name}" for name in self._writes() if name not in used]
-
-    def _writes(self) -> list[str]:
-        return [name for name in Folder(self.spark, self.path).names() if name.startswith("write=")]
-
-    def _current(self) -> dict:
-        version = self.version
-        if not version:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        return json.loads(self._versions.read(f"{version:010d}.json"))
-
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        last = max((int(name.removeprefix("write=")) for name in self._writes()), default=0)
-        folder = f"write={last + 1}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
-        return folder
-
-    def _publish(self, schema: StructType, folders: list[str], **notes: int) -> None:
-        record = {"folders": folders, "schema": schema.jsonValue(), **notes}
-        self._versions.create(f"{self.version + 1:010d}.json", json.dumps(record))
-
-    def _scan(self) -> DataFrame:
-        """The rows of the current folders, with the number of their write as column ``write``.
-
-        A version's files are listed only once.
-        """
-        current = self._current()
-        if self._scanned is None or self._scanned[0] != current:
-            schema = StructType.fromJson(current["schema"]).add("write", "long")
-            paths = [f"{self.path}/{folder}" for folder in current["folders"]]
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            self._scanned = current, reader.parquet(*paths).select(schema.names)
-        return self._scanned[1]
-
-
-class Table(_Published):
+class Table(Published):
     """A table that is replaced as a whole or, if partitioned by ``date_column``, date by date."""
 
     def __init__(self, spark: SparkSession, path: str, date_column: str | None = None) -> None:
@@ -100,21 +29,25 @@ class Table(_Published):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(rows.schema, [self._write_by_date(rows)])
+        number = self._write_by_date(rows)
+        self._publish(Contents(number, [f"write={number}"], rows.schema.jsonValue()))
 
     def replace_dates(self, dates: Iterable[date | None], rows: DataFrame) -> None:
         """Make ``rows`` the content of the given dates; the files of other dates stay in use."""
         if not self.date_column:
             raise ValueError(f"{self.path} is not partitioned by date")
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path} to replace dates in")
         replaced = {f"{self.date_column}={day or NULL_PARTITION}" for day in dates}
-        stored = self._partitions(self._current()["folders"])
-        written = self._partitions([self._write_by_date(rows)])
+        stored = self._partitions(self.contents.folders)
+        number = self._write_by_date(rows)
+        written = self._partitions([f"write={number}"])
         if strays := written.keys() - replaced:
             raise ValueError(f"rows outside the dates to replace: {sorted(strays)}")
         kept = [folder for partition, folder in stored.items() if partition not in replaced]
-        self._publish(rows.schema, [*kept, *written.values()])
+        self._publish(Contents(number, [*kept, *written.values()], rows.schema.jsonValue()))
 
-    def _write_by_date(self, rows: DataFrame) -> str:
+    def _write_by_date(self, rows: DataFrame) -> int:
         if self.date_column:
             # Few files per date, while a date with very many rows is still split over tasks.
             rows = rows.hint("rebalance", self.date_column)
@@ -130,78 +63,16 @@ class Table(_Published):
         return found
 
 
-class KeyedTable(_Published):
-    """A table with one row per key, changed by numbered batches.
-
-    A batch stores only the rows that it changes, and reading picks each key's latest row. After
-    ``compact_after`` writes the next batch folds them into one, so no key has more stored rows than
-    that. Null is a key value like any other.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
-    ) -> None:
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.compact_after = compact_after
-
-    @property
-    def last_batch(self) -> int:
-        """The number of the last batch applied; -1 before the first."""
-        return self._current()["batch"] if self.exists() else -1
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't affect the returned frame."""
-        return self._latest(self._scan()).drop("_deleted")
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows with the values that ``wanted`` has in some or all key columns.
-
-        ``wanted`` is read twice. Stored rows outside the range of its first column are skipped.
-        """
-        first = wanted.columns[0]
-        nearby = self._scan().where(within_range(wanted, first) | F.col(first).isNull())
-        values = wanted.select(F.struct("*").alias("_wanted")).distinct()
-        found = nearby.join(values, F.struct(wanted.columns) == F.col("_wanted"), "left_semi")
-        return self._latest(found).drop("_deleted")
-
-    def merge(self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what ``combine`` makes of ``rows`` and the stored rows of their keys together."""
-        if self.exists():
-            rows = rows.unionByName(self.lookup(rows.select(self.keys)))
-        self.upsert(batch, combine(rows))
-
-    def upsert(self, batch: int, rows: DataFrame, delete_if: str | None = None) -> None:
-        """Insert or replace ``rows``, at most one per key, all or nothing.
-
-        ``delete_if`` names an extra column that is true in rows whose key is to be removed. A batch
-        that has been applied is ignored, so repeating the last one after a restart is harmless.
-        """
-        if batch <= self.last_batch:
-            return
-        if delete_if:
-            changes = rows.withColumn("_deleted", F.col(delete_if).eqNullSafe(True)).drop(delete_if)
-        else:
-            changes = rows.withColumn("_deleted", F.lit(False))
-        folders = self._current()["folders"] if self.exists() else []
-        if len(folders) >= self.compact_after:
-            changes = self._latest(self._scan().unionByName(changes, allowMissingColumns=True))
-            folders = []
-        self._publish(changes.schema, [*folders, self._write(changes)], batch=batch)
-
-    def _latest(self, stored: DataFrame) -> DataFrame:
-        """Each key's newest row, unless that deletes it. Rows not yet written are the newest."""
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc_nulls_first("write"))
-        return (
-            stored.withColumn("_age", F.row_number().over(newest_first))
-            .where((F.col("_age") == 1) & ~F.col("_deleted"))
-            .drop("_age", "write")
-        )
-
-
 def publish(rows: DataFrame, name: str, target_dir: str | None = None) -> DataFrame:
     """Replace table ``name`` in ``target_dir``, or in a new scratch folder, and read it back."""
     spark = rows.sparkSession
     table = Table(spark, f"{target_dir or scratch_folder(spark, 'tables')}/{name}")
     table.replace(rows)
     return table.read()
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table at ``path``, whichever job or stream writes it."""
+    table = Table(spark, path)
+    keys = table.contents.keys
+    return KeyedTable(spark, path, keys).read() if keys else table.read()

@@ -35,6 +35,8 @@ class Landing:
         return (
             self.spark.readStream.schema(SCHEMAS[name])
             .options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
+            # By default, a file that is stamped a week before the newest one would be ignored.
+            .option("maxFileAge", "36500d")
             .parquet(f"{self.folder}/{name}")
         )
 
@@ -68,11 +70,14 @@ class LiveTable:
         self.start(availableNow=True).awaitTermination()
 
     def _process(self, changes: DataFrame, batch: int) -> None:
-        if batch > self.table.last_batch:
+        applied = self.table.last_batch
+        if batch == applied + 1:
             self.apply(batch, changes)
-        else:
+        elif batch == applied:
             # The stream's state only advances if the batch is computed.
             changes.count()
+        else:
+            raise RuntimeError(f"the checkpoint is at batch {batch}, but the table at {applied}")
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
