@@ -62,6 +62,7 @@ def with_running(
     ``order`` must tell the rows of a group apart.
     """
     # Slice boundaries are sampled, so they are stored to stay the same for both passes and retries.
+    # Each is the key of a row, so no slice before the last is empty.
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     ).withColumn("_group", F.struct(F.lit(0).alias("_all"), *keys))

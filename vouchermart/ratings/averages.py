@@ -12,11 +12,11 @@ from vouchermart.functions.dates import calendar, order_date
 from vouchermart.functions.money import major_units
 from vouchermart.functions.numbers import fixed_point, quotient, rounded_mean, total
 from vouchermart.operators.joins import spread_join, stack
-from vouchermart.revenue.measures import sales_by
 from vouchermart.sources import Sources
 from vouchermart.staging.catalog import deal_categories
+from vouchermart.staging.outlets import daily_reports
 from vouchermart.staging.reviews import starred_reviews, votes
-from vouchermart.supply.demand import PAIR, daily_reports, dated_sales
+from vouchermart.staging.sales import PAIR, dated_sales, sales_by
 
 
 def merchant_rating_scorecard(
@@ -106,7 +106,7 @@ def rating_band_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
     sales = sales_by(dated_sales(sources["order_header"], sources["order_line"]), *PAIR, "day")
     listings = (
-        daily_reports(sources)
+        daily_reports(sources["outlets_open_with_deals"])
         .where(F.col("is_live") == 1)
         .join(sales, [*PAIR, "day"], "left")
         .groupBy(PAIR)

@@ -9,7 +9,6 @@ from vouchermart.functions.dates import order_date, order_month
 from vouchermart.functions.money import commission, discount, major_units
 from vouchermart.functions.numbers import total
 from vouchermart.operators.joins import spread_join, stack
-from vouchermart.revenue.measures import sales_by, sales_totals
 from vouchermart.sources import Sources
 from vouchermart.staging import catalog
 from vouchermart.staging.orders import (
@@ -19,6 +18,7 @@ from vouchermart.staging.orders import (
     paid_orders,
     with_order_facts,
 )
+from vouchermart.staging.sales import sales_by, sales_totals
 
 
 def daily_platform_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,10 +11,10 @@ from vouchermart.functions.dates import order_month
 from vouchermart.functions.money import major_units
 from vouchermart.operators.joins import spread_join
 from vouchermart.operators.overlap import Overlap, overlapping_pairs
-from vouchermart.revenue.measures import sales_by
 from vouchermart.sources import Sources
 from vouchermart.staging import catalog
 from vouchermart.staging.orders import paid_lines
+from vouchermart.staging.sales import sales_by
 from vouchermart.storage import materialize
 
 # Frequency summaries of the scan tasks are merged in this many groups before the final merge.

@@ -9,9 +9,9 @@ from vouchermart.functions.dates import calendar, order_date
 from vouchermart.functions.money import major_units, revenue
 from vouchermart.functions.numbers import wide_product
 from vouchermart.operators.running import position, running_sum, with_running
-from vouchermart.revenue.measures import sales_by
 from vouchermart.sources import Sources
 from vouchermart.staging.orders import paid_lines
+from vouchermart.staging.sales import sales_by
 from vouchermart.storage import materialize
 
 

@@ -19,3 +19,10 @@ def identified(outlets: DataFrame) -> DataFrame:
 def listing_days(outlets: DataFrame) -> DataFrame:
     """One row per listing and ``reporting_date``; ``is_live`` is 1 if any report says so."""
     return outlets.groupBy(*LISTING, "reporting_date").agg(F.max(flag(is_live())).alias("is_live"))
+
+
+def daily_reports(outlets: DataFrame) -> DataFrame:
+    """The identified ``listing_days`` with the column names of sales: merchantid, dealid, day."""
+    return listing_days(identified(outlets)).withColumnsRenamed(
+        {"merchant_id": "merchantid", "deal_id": "dealid", "reporting_date": "day"}
+    )

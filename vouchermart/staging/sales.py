@@ -1,6 +1,6 @@
-"""The sales measures that the reports share.
+"""Sales, and the measures of them that the reports share.
 
-They stay integers while they are added up, at one grain or several, and become money at the end.
+Measures stay integers while they are added up, at one grain or several, and then become money.
 """
 
 from __future__ import annotations
@@ -8,8 +8,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vouchermart.functions.dates import order_date
 from vouchermart.functions.money import commission, major_units, revenue
 from vouchermart.functions.numbers import total
+from vouchermart.staging.orders import paid_lines
+
+# A listing, as order lines name it.
+PAIR = ["merchantid", "dealid"]
+
+
+def dated_sales(header: DataFrame, lines: DataFrame) -> DataFrame:
+    """The different paid lines whose merchant, deal and order ``day`` are all known."""
+    return paid_lines(
+        header.where(F.col("createdat").isNotNull()),
+        lines.where(F.col("merchantid").isNotNull() & F.col("dealid").isNotNull()),
+        order_date().alias("day"),
+    )
 
 
 def sales_by(lines: DataFrame, *keys: Column | str) -> DataFrame:

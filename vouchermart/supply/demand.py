@@ -5,43 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchermart.functions.dates import calendar, order_date
+from vouchermart.functions.dates import calendar
 from vouchermart.operators.joins import spread_join, stack
-from vouchermart.revenue.measures import sales_by, sales_totals
 from vouchermart.sources import Sources
-from vouchermart.staging.orders import paid_lines
-from vouchermart.staging.outlets import identified, listing_days
+from vouchermart.staging.outlets import daily_reports
+from vouchermart.staging.sales import PAIR, dated_sales, sales_by, sales_totals
 from vouchermart.storage import materialize
 
-PAIR = ["merchantid", "dealid"]
-
-
-def daily_reports(sources: Sources) -> DataFrame:
-    """One row per merchant, deal and reported ``day``, with ``is_live``."""
-    return listing_days(identified(sources["outlets_open_with_deals"])).withColumnsRenamed(
-        {"merchant_id": "merchantid", "deal_id": "dealid", "reporting_date": "day"}
-    )
-
-
-def dated_sales(header: DataFrame, lines: DataFrame) -> DataFrame:
-    """The different paid lines whose merchant, deal and order ``day`` are all known."""
-    return paid_lines(
-        header.where(F.col("createdat").isNotNull()),
-        lines.where(F.col("merchantid").isNotNull() & F.col("dealid").isNotNull()),
-        order_date().alias("day"),
-    )
-
 
 def outlet_day_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live flag, sales and days since the last sale, on each reported or selling day of a listing.
 
-    ``is_live`` is null on a day with sales but no report.
+    ``is_live`` is null on a day with sales but no report. Both sides are reduced to one row per
+    listing and day before they meet, so no listing is longer than the calendar.
     """
     sources = Sources(spark, source_dir)
     sales = sales_by(dated_sales(sources["order_header"], sources["order_line"]), "day", *PAIR)
     last_sale = F.max(F.when(F.col("line_count") > 0, F.col("day"))).over(calendar("day", *PAIR))
     return (
-        stack(daily_reports(sources), sales)
+        stack(daily_reports(sources["outlets_open_with_deals"]), sales)
         .repartition(*PAIR)
         .groupBy("day", *PAIR)
         .agg(F.max("is_live").alias("is_live"), *sales_totals())
@@ -64,7 +46,7 @@ def sales_outside_live_days(
         .groupBy("orderid", *PAIR, "day")
         .agg(F.count("*").alias("voucher_count"))
     )
-    reports = daily_reports(sources).withColumn("report", F.struct("day", "is_live"))
+    reports = daily_reports(sources["outlets_open_with_deals"])
     selling_days = sales.select(*PAIR, "day").distinct()
     finding = (
         F.when(F.col("latest").isNull(), "NO_REPORT")
@@ -72,7 +54,7 @@ def sales_outside_live_days(
         .when(F.datediff("day", "latest.day") > max_report_age, "STALE")
     )
     doubtful_days = (
-        stack(reports, selling_days)
+        stack(reports.withColumn("report", F.struct("day", "is_live")), selling_days)
         .withColumn("latest", F.max("report").over(calendar("day", *PAIR)))
         .where(F.col("report").isNull() & finding.isNotNull())
     )
