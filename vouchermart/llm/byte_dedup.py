@@ -59,8 +59,9 @@ def _repeats(
 ) -> DataFrame:
     """The ranges (``doc``, ``start``, ``end``) that repeated windows cover in ``texts``."""
     split = partial(_segments, window=min_length, width=widths[0])
-    places = store(explode_texts(texts, split, "anchor long, fingerprint long, start int, end int"))
-    places = store(recurring(places, "anchor", F.col("copies")))
+    columns = "anchor long, fingerprint long, start int, end int, hits int"
+    places = store(explode_texts(texts, split, columns))
+    places = store(recurring(places, "anchor", F.col("copies") * F.col("hits")).drop("hits"))
     segments = store(fetch_ranges(texts, _different_segments(places)))
 
     crowded = store(
@@ -144,16 +145,22 @@ def _long_matches(shard: list[tuple], min_length: int) -> pa.RecordBatch:
 
 
 def _segments(text: bytes, window: int, width: int) -> Sequence[np.ndarray]:
-    """Anchor, fingerprint, start and end of segments that hold each window exactly once."""
+    """Anchor, fingerprint, start and end of segments that hold each window exactly once.
+
+    A fifth row counts how often the anchor occurs nearby, since a segment may match just itself.
+    """
     choices = window - width + 1
-    found = [np.empty((4, 0), np.int64)]
+    found = [np.empty((5, 0), np.int64)]
     for offset in range(0, len(text) - window + 1, BLOCK_WINDOWS):
         block = text[offset : offset + BLOCK_WINDOWS + window - 1]
-        anchors = _sliding_minimum(rolling_hashes(block, width).view(np.int64), choices)
-        starts = _subdivide(run_starts(anchors), len(anchors), choices)
-        ends = np.append(starts[1:], len(anchors)) + window - 1
+        hashes = rolling_hashes(block, width).view(np.int64)
+        lowest = _sliding_minimum(hashes, choices)
+        starts = _subdivide(run_starts(lowest), len(lowest), choices)
+        anchors, ends = lowest[starts], np.append(starts[1:], len(lowest)) + window - 1
+        low_hashes = np.sort(hashes[hashes <= anchors.max()])
+        hits = low_hashes.searchsorted(anchors, "right") - low_hashes.searchsorted(anchors)
         prints, _ = fingerprints(block, starts, ends)
-        found.append(np.stack([anchors[starts], prints, starts + offset, ends + offset]))
+        found.append(np.stack([anchors, prints, starts + offset, ends + offset, hits]))
     return np.concatenate(found, axis=1)
 
 
