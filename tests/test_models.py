@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.messy import messy_marketplace
 from tests.support import line, local_ms, order, outlet, payment, query_rows, tuples
+from vouchermart.models.classifier import with_probability
 from vouchermart.models.demand_forecast import category_demand_forecast
 from vouchermart.models.payment_failure import payment_failure_model
 from vouchermart.models.promo_uplift import promo_uplift_estimate
@@ -18,6 +19,7 @@ from vouchermart.models.refunds import voucher_refund_model
 from vouchermart.models.repeat_purchase import repeat_purchase_model
 from vouchermart.models.segments import customer_segments
 from vouchermart.models.suspicious_buyers import suspicious_buyer_scores
+from vouchermart.operators.propagation import NotConverged
 from vouchermart.specs import spec_sql
 
 CUTOFF_MS = local_ms("2024-04-01")
@@ -73,6 +75,14 @@ def test_a_classifier_is_blind_to_later_outcomes(spark, messy_dir, sources_of, m
     assert [row[-1] for row in real] == pytest.approx([row[-1] for row in other], abs=1e-6)
 
 
+def test_a_classifier_sees_small_differences_and_every_category(spark):
+    label = (F.col("id") % 2).alias("label")
+    rows = spark.range(60_000).select("id", label)
+    for feature in (0.04 * F.col("label"), (F.col("id") % 3000).cast("string")):
+        scored = with_probability(rows, rows.limit(3000), "label", {"feature": feature}, "chance")
+        assert scored.where(F.abs(F.col("chance") - F.col("label")) > 0.3).isEmpty()
+
+
 def purchases(folder, condition):
     """The merchants that each customer paid for, in the orders that meet a condition."""
     sql = f"""SELECT customerid, list(merchantid) FROM ({spec_sql("paid_lines")})
@@ -105,6 +115,35 @@ def test_recommendations_are_five_new_published_merchants(spark, source_dir):
     checked_recommendations(spark, source_dir)
 
 
+def test_recommendations_are_the_best_of_scoring_every_merchant(spark, sample_dir):
+    visits = f"""SELECT customerid, merchantid, DATE '2024-04-01' - max(order_date)
+    FROM ({spec_sql("paid_lines")})
+    WHERE customerid IS NOT NULL AND merchantid IS NOT NULL AND createdat < {CUTOFF_MS} GROUP BY ALL"""
+    known = "SELECT DISTINCT merchantid, lower(trim(redemptionaddress.citytown)), ispublished FROM merchant"
+    merchants = {merchant: rest for merchant, *rest in query_rows(sample_dir, known)}
+    bought, buyers, of_city = defaultdict(dict), Counter(), Counter()
+    for customer, merchant, age in query_rows(sample_dir, visits):
+        city, is_published = merchants.get(merchant, (None, False))
+        bought[customer][merchant] = city
+        if is_published:
+            buyers[merchant] += max(0.5 ** (age / 21), 1e-9)
+            of_city[city] += max(0.5 ** (age / 21), 1e-9)
+    lists, everyone = defaultdict(list), buyers.total()
+    for customer, _, merchant, score in tuples(merchant_recommendations(spark, sample_dir)):
+        lists[customer].append((merchant, score))
+    for customer, own in bought.items():
+        in_city = Counter(city for city in own.values() if city is not None)
+        scores = {
+            merchant: count * (0.5 / everyone + in_city[city] / of_city[city])
+            for merchant, count in buyers.items()
+            if merchant not in own
+            for city in merchants[merchant][:1]
+        }
+        best = pytest.approx(sorted(scores.values(), reverse=True)[:5])
+        assert [score for _, score in lists[customer]] == best
+        assert [scores[merchant] for merchant, _ in lists[customer]] == best
+
+
 def test_a_buyer_of_nearly_everything_gets_what_remains(spark, sources_of):
     visits = [(1, m) for m in range(12)] + [(2, m) for m in range(10)] + [(3, 11)]
     folder = sources_of(
@@ -146,6 +185,23 @@ def test_identical_buyers_share_a_segment(spark, sources_of):
     assert tuples(customer_segments(spark, folder), "segment") == [(0,)] * 3
 
 
+def test_segments_that_have_not_settled_are_an_error(spark, sample_dir):
+    with pytest.raises(NotConverged):
+        customer_segments(spark, sample_dir, max_iterations=1)
+
+
+def test_the_forecast_weighs_the_oldest_history_and_the_days_without_demand(spark, sources_of):
+    # Two orders a day for ten weeks, then none for thirty: half an order a day.
+    days = [date(2024, 6, 2) - timedelta(days=210 + n // 2) for n in range(140)]
+    folder = sources_of(
+        order_header=[order(n, str(day)) for n, day in enumerate(days)],
+        order_line=[line(n, n) for n in range(140)],
+        deal=[{"_id": 1, "categoryid": "spa"}],
+    )
+    forecasts = category_demand_forecast(spark, folder, half_life_days=1e6).collect()
+    assert [row.forecast_orders for row in forecasts] == pytest.approx([0.5] * 28, rel=1e-3)
+
+
 def test_every_category_has_a_forecast_for_every_day(spark, source_dir):
     found = tuples(category_demand_forecast(spark, source_dir))
     assert [row[:-1] for row in found] == query_rows(source_dir, spec_sql("category_demand"))
@@ -182,6 +238,23 @@ def test_uplift_tells_a_planted_effect_from_who_gets_the_code(spark, sources_of)
     assert loyal.naive_uplift > 500
 
 
+@pytest.mark.parametrize("effect", [0, 300])
+def test_the_users_own_earlier_purchases_are_no_controls(spark, sources_of, effect):
+    # Made up: all spend 100 a day on nine days, and every second buyer uses a code on the last.
+    sales = [
+        (buyer, f"2024-03-0{day}", 100, "BOOST" if day == 9 and buyer % 2 else None)
+        for buyer in range(1000)
+        for day in range(1, 10)
+    ]
+    sales += [(buyer, "2024-04-10", 100 + effect * (buyer % 2), None) for buyer in range(1000)]
+    folder = sources_of(
+        order_header=[order(n, s[1], customerid=s[0], promocode=s[3]) for n, s in enumerate(sales)],
+        order_line=[line(n, n, unitprice=100 * sale[2]) for n, sale in enumerate(sales)],
+    )
+    (boost,) = promo_uplift_estimate(spark, folder).collect()
+    assert (boost.matched_buyers, boost.uplift) == (500, pytest.approx(effect))
+
+
 def test_uplift_is_estimated_only_from_matched_buyers(spark, source_dir):
     for code in promo_uplift_estimate(spark, source_dir).collect():
         assert code.matched_buyers <= code.buyers

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +12,9 @@ from pyspark.sql import functions as F
 from vouchermart.functions.numbers import total
 from vouchermart.storage import materialize
 
-# Features are hashed into this many slots, so the model's size is fixed whatever values occur.
-FEATURE_SLOTS = 2048
-
 # The ridge penalty, as a number of examples: it steadies small data and fades on large.
 PRIOR_EXAMPLES = 2.0
 
-# For learning, numeric features are rounded to multiples of this; predictions use them unrounded.
-GRID_STEP = 0.1
-
 
 def log_amount(minor_units: Column | str) -> Column:
     """An amount as a feature: logarithmic, and near 0 for a thousand major units."""
@@ -29,25 +24,36 @@ def log_amount(minor_units: Column | str) -> Column:
 def with_probability(
     train: DataFrame, unseen: DataFrame, label: str, features: dict[str, Column], name: str
 ) -> DataFrame:
-    """Learn the 0/1 ``label`` on ``train`` and add its probability to ``unseen`` as ``name``.
+    """Learn the 0/1 ``label`` on all of ``train`` and add its probability to ``unseen`` as ``name``.
 
-    Features of type double are numbers, of a size around 1; text and booleans are categories. A
-    null feature or a category that wasn't seen contributes nothing. Without examples of both
-    outcomes, every row gets their smoothed share.
+    Features of type double are numbers, of a size around 1. Text and booleans are categories, and
+    each value in ``train`` has a weight of its own, so only those values are collected. A null
+    feature or a value that wasn't seen contributes nothing. Without examples of both outcomes,
+    every row gets their smoothed share.
 
-    ``train`` is read once. Examples that agree after rounding become one weighted cell, so the
-    solver's many passes run over a grid that stops growing with the data.
+    ``train`` is read once, and equal examples become one weighted row for the solver's passes.
     """
-    inputs = {f"_{feature}": value for feature, value in features.items()}
-    examples = train.withColumns(inputs).select(label, *inputs)
-    numbers = [column for column, kind in examples.dtypes if kind == "double"]
-    rounded = examples.withColumns({column: _on_grid(F.col(column)) for column in numbers})
-    cells = materialize(rounded.groupBy(examples.columns).count())
-    size, positives = cells.agg(total("count"), total(F.col("count") * F.col(label))).first()
+    kinds = train.select([value.alias(feature) for feature, value in features.items()]).dtypes
+    numbers = {f"_{key}": F.nvl(features[key], F.lit(0.0)) for key, kind in kinds if kind == "double"}
+    values = [
+        F.concat(F.lit(f"{key}="), features[key].cast("string"))
+        for key, kind in kinds
+        if kind != "double"
+    ]
+    inputs = numbers | {"_values": F.array_compact(F.array(*values).cast("array<string>"))}
+
+    examples = materialize(train.withColumns(inputs).groupBy(label, *inputs).count())
+    size, positives = examples.agg(total("count"), total(F.col("count") * F.col(label))).first()
     if positives in (0, size):
         return unseen.withColumn(name, F.lit((positives + 1) / (size + 2)))
 
-    hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=list(inputs), outputCol="features")
+    seen = sorted(value for (value,) in examples.select(F.explode("_values")).distinct().collect())
+    encoder = PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(seen or [""], "_values", "_indicators"),
+            VectorAssembler(inputCols=[*numbers, "_indicators"], outputCol="features"),
+        ]
+    )
     learner = LogisticRegression(
         labelCol=label,
         weightCol="count",
@@ -55,10 +61,6 @@ def with_probability(
         standardization=False,
         tol=1e-5,
     )
-    model = learner.fit(hasher.transform(cells))
-    scored = model.transform(hasher.transform(unseen.withColumns(inputs)))
+    model = learner.fit(encoder.transform(examples))
+    scored = model.transform(encoder.transform(unseen.withColumns(inputs)))
     return scored.select(*unseen.columns, vector_to_array(F.col("probability"))[1].alias(name))
-
-
-def _on_grid(number: Column) -> Column:
-    return F.rint(number / GRID_STEP) * GRID_STEP

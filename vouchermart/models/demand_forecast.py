@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vouchermart.functions.dates import order_date, ordered_by
+from vouchermart.functions.numbers import total
 from vouchermart.operators.joins import spread_join
 from vouchermart.periods import YEAR_END
 from vouchermart.sources import Sources
@@ -15,7 +16,6 @@ from vouchermart.staging.catalog import deal_categories
 from vouchermart.staging.orders import paid_lines
 from vouchermart.storage import materialize
 
-HISTORY_DAYS = 26 * 7
 BASELINE_DAYS = 28
 
 # A day with this many times the usual demand of its weekday was a sale, and says little of others.
@@ -31,48 +31,42 @@ def category_demand_forecast(
 ) -> DataFrame:
     """Each category's forecast for the days after ``last_known``, beside what really happened.
 
-    The forecast is the category's recent level times the marketplace's weekday factor. The level is
-    an exponentially weighted mean without weekday effects and sale days. The baseline to beat is
-    the plain mean of the last four weeks.
+    The forecast is the category's recent level times the marketplace's weekday factor, both learned
+    from all history. The level is an exponentially weighted mean without weekday effects and sale
+    days. The baseline to beat is the plain mean of the last four weeks.
     """
-    sources = Sources(spark, source_dir)
-    first, last = last_known - timedelta(HISTORY_DAYS - 1), last_known + timedelta(horizon_days)
-    demand = materialize(_daily_demand(sources, last))
-    series = (
-        demand.where(F.col("day") <= last_known)
-        .select("category")
-        .distinct()
-        .withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        .join(demand, ["category", "day"], "left")
-        .fillna({"orders": 0})
-        .withColumns({"age": F.datediff(F.lit(last_known), "day"), "weekday": F.weekday("day")})
-    )
+    last = last_known + timedelta(horizon_days)
     age, orders = F.col("age"), F.col("orders")
-    history, future = series.where(age >= 0), series.where(age < 0)
+    days_ago = F.datediff(F.lit(last_known), "day")
+    dated = {"age": days_ago, "weekday": F.pmod(days_ago, F.lit(7))}
+    demand = materialize(_daily_demand(Sources(spark, source_dir), last))
+    history = demand.where(F.col("day") <= last_known).withColumns(dated)
 
-    # At most HISTORY_DAYS rows, and seven factors.
     days = materialize(_day_profile(history))
-    factors = days.select("weekday", "factor").distinct()
-
-    weight = F.when(F.col("is_sale"), 0.0).otherwise(F.pow(0.5, age / half_life_days))
+    # At most seven rows.
+    weekdays = _weekday_profile(days, half_life_days)
+    counted = total(F.when(~F.col("is_sale"), F.pow(0.5, age / half_life_days) * orders))
     levels = (
-        history.join(F.broadcast(days), ["age", "weekday"])
+        history.join(days.select("age", "is_sale"), "age")
         .groupBy("category")
         .agg(
-            F.try_divide(F.sum(weight * orders), F.sum(weight * F.col("factor"))).alias("level"),
-            F.avg(F.when(age < BASELINE_DAYS, orders)).alias("baseline_orders"),
+            counted.alias("counted"),
+            (total(F.when(age < BASELINE_DAYS, orders)) / BASELINE_DAYS).alias("baseline_orders"),
         )
+        .withColumn("level", F.try_divide("counted", weekdays.agg(F.sum("exposure")).scalar()))
     )
-    forecast = F.coalesce(F.col("level") * F.col("factor"), "baseline_orders")
+    forecast = F.col("level") * F.coalesce("factor", F.lit(0.0))
     return (
-        future.join(levels, "category")
-        .join(F.broadcast(factors), "weekday")
+        levels.withColumn("day", F.explode(F.sequence(F.lit(last_known + timedelta(1)), F.lit(last))))
+        .withColumns(dated)
+        .join(demand, ["category", "day"], "left")
+        .join(F.broadcast(weekdays), "weekday", "left")
         .select(
             "category",
             F.col("day").alias("forecast_date"),
-            orders.alias("actual_orders"),
+            F.coalesce(orders, F.lit(0)).alias("actual_orders"),
             "baseline_orders",
-            forecast.alias("forecast_orders"),
+            F.coalesce(forecast, "baseline_orders").alias("forecast_orders"),
         )
     )
 
@@ -93,14 +87,30 @@ def _daily_demand(sources: Sources, last: date) -> DataFrame:
 
 
 def _day_profile(history: DataFrame) -> DataFrame:
-    """Per past day, its weekday's median demand relative to the week, and whether it was a sale."""
+    """Per day with demand, its weekday's median demand relative to the week, and if it was a sale."""
     week = Window.partitionBy(F.floor(F.col("age") / 7))
-    usual = F.coalesce(F.median("relative").over(Window.partitionBy("weekday")), F.lit(1.0))
     return (
         history.groupBy("age", "weekday")
         .agg(F.sum("orders").alias("orders"))
-        .withColumn("relative", F.try_divide("orders", F.avg("orders").over(week)))
-        .withColumn("factor", usual)
-        .withColumn("is_sale", (F.col("relative") > SALE_FACTOR * F.col("factor")).eqNullSafe(True))
+        .withColumn("relative", 7 * F.col("orders") / F.sum("orders").over(week))
+        .withColumn("factor", F.median("relative").over(Window.partitionBy("weekday")))
+        .withColumn("is_sale", F.col("relative") > SALE_FACTOR * F.col("factor"))
         .select("age", "weekday", "factor", "is_sale")
     )
+
+
+def _weekday_profile(days: DataFrame, half_life_days: float) -> DataFrame:
+    """Each weekday's ``factor``, and its ``exposure``: the factor times the weights of its days.
+
+    Days without demand count too. They are summed as a geometric series, so an order misdated by
+    decades adds one row and not one per day since.
+    """
+    weekly = 0.5 ** (7 / half_life_days)
+    weeks = F.floor((days.agg(F.max("age")).scalar() - F.col("weekday")) / 7) + 1
+    every_day = F.pow(0.5, F.col("weekday") / half_life_days) * (1 - weekly**weeks) / (1 - weekly)
+    sales = total(F.when(F.col("is_sale"), F.pow(0.5, F.col("age") / half_life_days)))
+    return (
+        days.groupBy("weekday", "factor")
+        .agg(sales.alias("sales"))
+        .withColumn("exposure", F.col("factor") * F.greatest(every_day - F.col("sales"), F.lit(0)))
+    )

@@ -31,11 +31,11 @@ def promo_uplift_estimate(
     """Per code, the extra gross billing per buyer in the ``horizon_days`` after its first use.
 
     Codes go to buyers who differ from the rest, so a plain comparison (``naive_uplift``) mixes that
-    with their effect. Here each first use is compared with the purchases made without a code in the
-    same month, of similar value, by buyers with a similar past (coarsened exact matching). Uses
-    with fewer than ``min_controls`` of those count in ``buyers`` but not in ``matched_buyers``, and
-    uses whose horizon hasn't passed by ``as_of`` in neither. Amounts are in major units per matched
-    buyer.
+    with their effect. Here each first use is compared with purchases of similar value made without
+    a code, by buyers with a similar past who never used this one (coarsened exact matching). They
+    are those of the same day or, if that has fewer than ``min_controls``, of the same month. Uses
+    with too few even then count in ``buyers`` but not in ``matched_buyers``, and uses whose horizon
+    hasn't passed by ``as_of`` in neither. Amounts are in major units per matched buyer.
 
     The estimate is causal as far as the matched traits explain who uses a code.
     """
@@ -52,19 +52,14 @@ def promo_uplift_estimate(
         _purchase_days(bought, horizon_days).where(F.col("day") <= as_of - timedelta(horizon_days))
     )
     plain_days = days.where(~F.col("promoted"))
-    controls = plain_days.groupBy("stratum").agg(
-        F.count("*").alias("controls"),
-        F.avg("later").alias("expected"),
-        (F.var_samp("later") / F.count_distinct("customerid")).alias("expected_variance"),
-    )
-    first_uses = (
+    first_uses = materialize(
         bought.where(F.col("promo_code").isNotNull())
         .groupBy("customerid", "promo_code")
         .agg(F.min(F.struct("day", "orderid", "discount")).alias("first"))
         .select("customerid", "promo_code", "first.day", "first.discount")
     )
     uses = spread_join(first_uses, days, ["customerid", "day"])
-    uses = spread_join(uses, controls.where(F.col("controls") >= min_controls), "stratum", "left")
+    uses = _with_controls(uses, plain_days, first_uses, min_controls)
     margin = Z_95 * F.col("standard_error")
     return _effects(uses).withColumns(
         {
@@ -76,25 +71,67 @@ def promo_uplift_estimate(
 
 
 def _purchase_days(bought: DataFrame, horizon_days: int) -> DataFrame:
-    """One row per buyer and purchase day, with its ``stratum`` and the billing ``later``."""
+    """One row per buyer and purchase day, with its two ``strata`` and the billing ``later``."""
     days = calendar("day", "customerid")
     earlier = days.rangeBetween(Window.unboundedPreceding, -1)
 
     def band(value: Column, base: int) -> Column:
         return F.floor(F.log(float(base), 1.5 + F.greatest(value, F.lit(0))))
 
-    stratum = F.struct(
-        F.trunc("day", "month").alias("month"),
+    traits = [
         band(F.col("billing"), 4).alias("value"),
         band(F.count("*").over(earlier), 2).alias("past_days"),
         band(F.count("*").over(days.rangeBetween(-horizon_days, -1)), 2).alias("recent_days"),
         F.bool_or("promoted").over(earlier).alias("used_codes"),
+    ]
+    strata = F.array(
+        F.struct(F.lit(False).alias("is_month"), F.col("day").alias("start"), *traits),
+        F.struct(F.lit(True).alias("is_month"), F.trunc("day", "month").alias("start"), *traits),
     )
     later = F.coalesce(F.sum("billing").over(days.rangeBetween(1, horizon_days)), F.lit(0)) / 100
     return (
         bought.groupBy("customerid", "day")
         .agg(total("billing").alias("billing"), (F.count("promo_code") > 0).alias("promoted"))
-        .select("customerid", "day", "promoted", stratum.alias("stratum"), later.alias("later"))
+        .select("customerid", "day", "promoted", strata.alias("strata"), later.alias("later"))
+    )
+
+
+def _with_controls(
+    uses: DataFrame, plain_days: DataFrame, code_users: DataFrame, min_controls: int
+) -> DataFrame:
+    """Each use with the billing ``expected`` in its finest ``stratum`` that has enough controls.
+
+    A code's controls are summed as those of all buyers less those of the code's own users, whose
+    later billing holds its effect.
+    """
+    later, moments = F.col("later"), ["buyers", "days", "sum", "squares"]
+    per_buyer = materialize(
+        plain_days.withColumn("stratum", F.explode("strata"))
+        .groupBy("customerid", "stratum")
+        .agg(F.lit(1), F.count("*"), F.sum(later), F.sum(later**2))
+        .toDF("customerid", "stratum", *moments)
+    )
+    of_all = per_buyer.groupBy("stratum").agg(*(F.sum(m).alias(f"all_{m}") for m in moments))
+    of_users = (
+        spread_join(code_users.select("customerid", "promo_code"), per_buyer, "customerid")
+        .groupBy("promo_code", "stratum")
+        .agg(*(F.sum(m).alias(f"own_{m}") for m in moments))
+    )
+    buyers, days, summed, squares = (
+        F.col(f"all_{m}") - F.coalesce(f"own_{m}", F.lit(0)) for m in moments
+    )
+    spread = F.greatest(squares - summed**2 / days, F.lit(0))
+    controls = F.struct(
+        "stratum",
+        (summed / days).alias("expected"),
+        F.try_divide(spread, (days - 1) * buyers).alias("expected_variance"),
+    )
+    options = spread_join(uses.withColumn("stratum", F.explode("strata")), of_all, "stratum", "left")
+    return (
+        spread_join(options, of_users, ["promo_code", "stratum"], "left")
+        .groupBy("customerid", "promo_code", "discount", "later")
+        .agg(F.min(F.when(days >= max(min_controls, 1), controls)).alias("finest"))
+        .select("promo_code", "discount", "later", "finest.*")
     )
 
 

@@ -22,6 +22,7 @@ from vouchermart.staging.orders import attributable, paid_merchants
 from vouchermart.storage import materialize
 
 EVERYWHERE = "everywhere"
+READER = ["customerid", "chart"]
 
 # Beside their own purchases, every buyer follows the overall chart as if by this many.
 EVERYWHERE_WEIGHT = 0.5
@@ -36,7 +37,10 @@ def merchant_recommendations(
 ) -> DataFrame:
     """For each buyer before ``cutoff``, the ``top`` published merchants they haven't bought from.
 
-    The score is a merchant's share of a chart times the buyer's purchases in that chart's city.
+    The score sums, over all of a buyer's charts, the merchant's share of the chart times the buyer's
+    purchases in its city. A city's chart orders its merchants as the overall chart does. So a
+    merchant outside the ``top`` open places of every chart is beaten by that many others, and only
+    those places need a score.
     """
     sources = Sources(spark, source_dir)
     header = attributable(sources["order_header"]).where(ordered_before(cutoff))
@@ -58,9 +62,16 @@ def merchant_recommendations(
     )
     charts = materialize(_charts(bought.where("ispublished"), half_life_days))
 
+    weight = F.when(F.col("chart") == EVERYWHERE, EVERYWHERE_WEIGHT).otherwise(F.col("count"))
+    interests = bought.groupBy(READER).count().withColumn("weight", weight)
+    candidates = (
+        spread_join(_open_places(bought, interests, charts, top), charts, ["chart", "rank"])
+        .select("customerid", "merchantid")
+        .distinct()
+    )
     best_first = Window.partitionBy("customerid").orderBy(F.desc("score"), "merchantid")
     return (
-        spread_join(_open_places(bought, charts, top), charts, ["chart", "rank"])
+        spread_join(spread_join(candidates, charts, "merchantid"), interests, READER)
         .groupBy("customerid", "merchantid")
         .agg(F.sum(F.col("weight") * F.col("share")).alias("score"))
         .withColumn("recommendation_rank", F.row_number().over(best_first))
@@ -82,24 +93,21 @@ def _charts(bought: DataFrame, half_life_days: float) -> DataFrame:
     )
 
 
-def _open_places(bought: DataFrame, charts: DataFrame, top: int) -> DataFrame:
+def _open_places(bought: DataFrame, interests: DataFrame, charts: DataFrame, top: int) -> DataFrame:
     """For each buyer and chart of theirs, ranks that include the ``top`` best they haven't bought.
 
     Each of those is at most ``top`` places below the head of the chart or below a bought merchant.
     So a purchase proposes a few places, and buyers are never paired with all merchants.
     """
-    reader = ["customerid", "chart"]
-    weight = F.when(F.col("chart") == EVERYWHERE, EVERYWHERE_WEIGHT).otherwise(F.col("count"))
-    interests = bought.groupBy(reader).count().withColumn("weight", weight)
-    taken = spread_join(bought, charts, ["chart", "merchantid"]).select(*reader, "rank")
-    in_the_way = spread_join(taken, interests, reader).where(F.col("rank") <= F.col("count") + top)
+    taken = spread_join(bought, charts, ["chart", "merchantid"]).select(*READER, "rank")
+    in_the_way = spread_join(taken, interests, READER).where(F.col("rank") <= F.col("count") + top)
     step = F.col("step")
     return (
         stack(interests.withColumn("rank", F.lit(0)), in_the_way)
         .withColumn("step", F.explode(F.lit(list(range(top + 1)))))
         .withColumn("rank", F.col("rank") + step)
         .where(F.col("rank") <= F.col("count") + top)
-        .groupBy(*reader, "weight", "rank")
+        .groupBy(*READER, "weight", "rank")
         .agg(F.bool_or(step == 0).alias("is_taken"))
         .where(~F.col("is_taken"))
     )

@@ -14,6 +14,7 @@ from vouchermart.functions.codes import flag, promo_code
 from vouchermart.functions.dates import order_date, ordered_by
 from vouchermart.functions.money import major_units
 from vouchermart.functions.numbers import total
+from vouchermart.operators.propagation import NotConverged
 from vouchermart.periods import YEAR_END
 from vouchermart.sources import Sources
 from vouchermart.staging.orders import purchases
@@ -21,13 +22,17 @@ from vouchermart.storage import materialize
 
 
 def customer_segments(
-    spark: SparkSession, source_dir: str, as_of: date = YEAR_END, segments: int = 5
+    spark: SparkSession,
+    source_dir: str,
+    as_of: date = YEAR_END,
+    segments: int = 5,
+    max_iterations: int = 300,
 ) -> DataFrame:
     """Every buyer's k-means segment by frequency, spend, use of promotions and recency.
 
     Frequency and spend enter as logarithms and recency is capped at a year, so that a reseller or a
     misdated order doesn't get a segment of its own. Segments are numbered by rising spend; buyers
-    who are all alike form segment 0.
+    who are all alike form segment 0. Centres that still move at ``max_iterations`` are an error.
     """
     header = Sources(spark, source_dir)["order_header"].where(ordered_by(as_of))
     promoted = flag(promo_code().isNotNull()).alias("promoted")
@@ -55,7 +60,9 @@ def customer_segments(
     if not any(scaler.std):
         return buyers.withColumn("segment", F.lit(0))
     scaled = scaler.transform(placed)
-    model = KMeans(k=segments, seed=1, tol=0.01, maxIter=100).fit(scaled)
+    model = KMeans(k=segments, seed=1, tol=0.01, maxIter=max_iterations + 1).fit(scaled)
+    if model.summary.numIter > max_iterations:
+        raise NotConverged(f"segments still move after {max_iterations} iterations")
 
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: centres[cluster][0])
