@@ -2,6 +2,8 @@
 
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tests.support import local_ms, order, tuples
 from vouchermart.operators.joins import stack
 from vouchermart.sources import SCHEMAS, SchemaMismatch, Sources, read_checked
 from vouchermart.sources.exports import CSV_DIALECT, ingest_orders, ingest_reviews
+from vouchermart.sources.footers import one_file_per_schema
 
 CSV_HEADER = ",".join(SCHEMAS["order_header"].names)
 
@@ -36,12 +39,31 @@ def test_every_missing_or_retyped_column_is_named(spark, messy_dir, target_dir):
     deals.withColumns({"categoryid": F.lit(7), "units": renamed}).write.parquet(target_dir)
     with pytest.raises(SchemaMismatch) as caught:
         read_checked(spark, "deal", target_dir)
-    assert str(caught.value).split("; ") == [
+    assert str(caught.value).split("; ")[:-1] == [
         "deal.categoryid is int, expected string",
         "deal.units[].contracttype is missing, expected string",
     ]
 
 
+@pytest.mark.parametrize("bad_file", ["a", "z"])
+@pytest.mark.parametrize("bad_columns", [{"amount": [5]}, {}, {"cashbackamount": ["5"]}])
+def test_a_renamed_missing_or_retyped_column_is_found_in_any_file(spark, tmp_path, bad_file, bad_columns):
+    for name in "bcd":
+        pq.write_table(pa.table({"orderid": [1], "cashbackamount": [5]}), tmp_path / name)
+    assert read_checked(spark, "order_bom", str(tmp_path)).count() == 3
+    pq.write_table(pa.table({"orderid": [1], **bad_columns}), tmp_path / bad_file)
+    with pytest.raises(SchemaMismatch, match=f"cashbackamount is .*/{bad_file}$"):
+        read_checked(spark, "order_bom", str(tmp_path))
+
+
+def test_partitioned_files_with_one_schema_are_checked_through_one_of_them(spark, sources_of, tmp_path):
+    path = str(tmp_path / "with space")
+    header = Sources(spark, sources_of(order_header=[order(1), order(2, source="a:b")]))["order_header"]
+    header.write.parquet(path, partitionBy="source")
+    assert len(one_file_per_schema(spark, path)) == 1
+    assert tuples(read_checked(spark, "order_header", path), "source") == [("a:b",), ("web",)]
+
+
 def test_extra_columns_order_and_case_are_accepted(spark, target_dir):
     stored = "note string, CashbackAmount long, OrderId long"
     spark.createDataFrame([("x", 250, 1)], stored).write.parquet(target_dir)

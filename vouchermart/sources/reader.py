@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from vouchermart.sources.footers import one_file_per_schema
 from vouchermart.sources.schemas import SCHEMAS
 
 
@@ -20,34 +21,41 @@ class Sources:
 
     spark: SparkSession
     folder: str
+    _sound: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def path(self, name: str) -> str:
         """Where a source is stored."""
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A source, read with its declared schema."""
+        """A source with its declared schema, checked the first time that it is asked for."""
+        if name not in self._sound:
+            return self.checked(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def checked(self, name: str) -> DataFrame:
-        """A source, read by ``read_checked``."""
-        return read_checked(self.spark, name, self.path(name))
+        """A source, checked anew by ``read_checked``."""
+        rows = read_checked(self.spark, name, self.path(name))
+        self._sound.add(name)
+        return rows
 
 
 def read_checked(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Rows of source ``name``, after checking that ``path`` has the declared columns and types.
+    """Rows of source ``name``, after checking that every file has the declared columns and types.
 
     Reading with a declared schema alone would turn a renamed column into nulls. Additional columns,
-    column order and the case of names don't matter.
+    column order and the case of names don't matter, and a column may be a partition of the folder.
     """
-    stored = _leaf_types(spark.read.parquet(path).schema, name)
-    problems = [
-        f"{column} is {stored.get(column, 'missing')}, expected {kind}"
-        for column, kind in _leaf_types(SCHEMAS[name], name).items()
-        if stored.get(column) != kind
-    ]
-    if problems:
-        raise SchemaMismatch("; ".join(problems))
+    for file in one_file_per_schema(spark, path) or [path]:
+        reader = spark.read if file == path else spark.read.option("basePath", path)
+        stored = _leaf_types(reader.parquet(file).schema, name)
+        problems = [
+            f"{column} is {stored.get(column, 'missing')}, expected {kind}"
+            for column, kind in _leaf_types(SCHEMAS[name], name).items()
+            if stored.get(column) != kind
+        ]
+        if problems:
+            raise SchemaMismatch("; ".join([*problems, f"in {file}"]))
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

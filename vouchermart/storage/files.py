@@ -7,6 +7,12 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(location)
+
+
 class Folder:
     """A folder, which need not exist yet, holding small text files or other folders."""
 
@@ -15,6 +21,11 @@ class Folder:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def location(self) -> str:
+        """The absolute path, with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The entries in ascending order, without those that Spark's readers ignore."""
         if not self._fs.exists(self._path):
