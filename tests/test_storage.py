@@ -1,5 +1,6 @@
 """Published tables and the shared scratch folder."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
-from vouchermart.storage import KeyedTable, Table, materialize, read_table, staged
+from vouchermart.storage import KeyedTable, Steps, Table, materialize, read_table, staged
 from vouchermart.storage.files import Folder, NewFolder
+from vouchermart.storage.pruning import ValueRanges
 from vouchermart.storage.scratch import shared_folder
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
@@ -67,6 +69,13 @@ def test_replacing_dates_keeps_the_files_of_the_others(spark, target_dir, dated)
     assert tuples(table.read()) == []
 
 
+def test_a_replaced_date_is_unused_while_the_rest_of_its_write_is_not(spark, target_dir, dated):
+    table = Table(spark, target_dir, "day")
+    table.replace(dated((MONDAY, 1), (TUESDAY, 2)))
+    table.replace_dates([TUESDAY], dated((TUESDAY, 20)))
+    assert table.unused_folders() == [f"{target_dir}/write=1/day={TUESDAY}"]
+
+
 def test_rows_outside_the_replaced_dates_are_refused(spark, target_dir, dated):
     table = Table(spark, target_dir, "day")
     table.replace(dated((MONDAY, 1)))
@@ -83,8 +92,36 @@ def test_batches_insert_update_and_delete(spark, target_dir, keyed, compact_afte
     table.upsert(1, changes.withColumn("closed", F.col("shop") > 0), delete_if="closed")
     table.upsert(2, keyed((2, "b", 300)))
     assert tuples(read_table(spark, target_dir)) == [(None, None, 20), (2, "b", 300)]
-    writes = {Path(file).parent for file in table.read().inputFiles()}
-    assert len(writes) <= compact_after
+    folders = {Path(file).parent for file in table.read().inputFiles()}
+    assert max(Counter(folder.name for folder in folders).values()) <= compact_after
+
+
+def test_a_batch_with_one_old_key_reads_and_compacts_only_its_partitions(spark, target_dir):
+    table = KeyedTable(spark, target_dir, ["id"], compact_after=2, partition_rows=100)
+    table.upsert(0, spark.range(2000).withColumn("amount", F.lit(0)))
+    touched, before = {"key_range=0", "key_range=19"}, set(table.read().inputFiles())
+    keys = spark.createDataFrame([(3,), (1990,), (1999,)], "id long")
+    for batch in (1, 2):
+        assert {Path(file).parent.name for file in table.lookup(keys).inputFiles()} == touched
+        table.upsert(batch, keys.withColumn("amount", F.lit(batch)))
+    after = set(table.read().inputFiles())
+    for files in (before - after, after - before):
+        assert sorted(Path(file).parent.name for file in files) == sorted(touched)
+    assert tuples(table.read().groupBy("amount").count()) == [(0, 1997), (2, 3)]
+
+
+def test_scattered_ids_get_wide_partitions(spark, target_dir):
+    table = KeyedTable(spark, target_dir, ["id"])
+    table.upsert(0, spark.range(500).select(F.xxhash64("id").alias("id")))
+    assert len(table.contents.folders) <= 4 and table.read().count() == 500
+
+
+def test_far_values_get_ranges_of_their_own(spark):
+    values = [-(2**63), 5, *range(10**9, 10**9 + 1000), 2**63 - 1]
+    rows = spark.createDataFrame([(value,) for value in [*values, None]], "id long")
+    ranges = ValueRanges.of(rows, "id")
+    assert rows.where(ranges.hold("id")).count() == len(values)
+    assert sum(high - low + 1 for low, high in ranges.ranges) == len(values)
 
 
 def test_a_repeated_batch_is_not_added_twice(spark, target_dir, keyed):
@@ -127,6 +164,14 @@ def test_staged_rows_are_removed_after_their_block(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_a_step_is_removed_once_the_next_is_written(spark):
+    steps = Steps()
+    first = steps.store(spark.range(0, 3, 1, 1))
+    (file,) = first.inputFiles()
+    assert tuples(steps.store(first.where("id > 1"))) == [(2,)]
+    assert not Path(urlparse(file).path).exists()
+
+
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         NewFolder(spark, str(tmp_path))

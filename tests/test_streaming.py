@@ -116,6 +116,15 @@ def test_a_late_order_joins_two_sessions_into_one(feed_of):
     assert tuples(feed.after([order(2, "2024-03-01 10:30")]), *shown) == [(ten, 3, False)]
 
 
+def test_a_session_that_grows_over_days_is_still_found_from_its_end(feed_of):
+    feed, start = feed_of("checkout_sessions"), local_ms("2024-03-01 05:20")
+    chain = [order(n, createdat=start + n * 1_800_000) for n in range(300)]
+    for first, end in [(1, 50), (50, 51), (51, 299), (299, 300), (0, 1)]:
+        sessions = feed.after(chain[first:end])
+        assert sessions.count() == 1
+    assert tuples(sessions, "start_ms", "order_count") == [(start, 300)]
+
+
 def test_an_external_review_withdraws_a_merchant_for_good(feed_of, sources_of):
     feed = feed_of("daily_ratings", sources_of(order_header=[order(1), order(2)]))
     assert feed.after([review(1, 5, (1, 7)), review(2, 4, (1, 7))]).count() == 2

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchermart.operators.joins import spread_join
-from vouchermart.storage import materialize
+from vouchermart.storage import Steps
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,15 +19,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The lowest node of a component has no row.
     """
-    ends = edges.columns
-    links = materialize(
+    ends, steps = edges.columns, Steps()
+    links = steps.store(
         edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
         .where(F.col("high") != F.col("low"))
         .distinct()
         .withColumn("moved", F.lit(True))
     )
     while not links.where("moved").isEmpty():
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = steps.store(_small_star(steps.store(_large_star(links))))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

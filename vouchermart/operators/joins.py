@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchermart.storage.pruning import within_range
+from vouchermart.storage.pruning import ValueRanges
 
 
 def spread_join(
@@ -34,7 +34,7 @@ def spread_join(
 def restrict(tables: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]:
     """The rows of each table whose key is in ``keys``, one column that is cheap to read again."""
     (key,) = keys.columns
-    in_range, wanted = within_range(keys, key), keys.distinct()
+    in_range, wanted = ValueRanges.of(keys, key).hold(key), keys.distinct()
     return [spread_join(table.where(in_range), wanted, key, "left_semi") for table in tables]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vouchermart.functions.numbers import total
 from vouchermart.operators.joins import stack
-from vouchermart.storage import materialize
+from vouchermart.storage import Steps
 
 # How many recent iterations the next guess is mixed from.
 MEMORY = 6
@@ -34,13 +34,13 @@ def settle(
     inner products of the residuals are collected.
     """
     equation = ["node", "constant", "scale", "tolerance"]
-    state, guess = nodes, F.col("constant")
+    state, guess, steps = nodes, F.col("constant"), Steps()
     products = np.zeros((max_iterations, max_iterations))
     for step in range(max_iterations):
         recent = range(max(0, step + 1 - MEMORY), step + 1)
         history = [f"{kind}_{past}" for past in recent[:-1] for kind in ("result", "residual")]
         guessed = state.select(*equation, *history, guess.alias("guess"))
-        state = materialize(_iterate(guessed, propagate, step))
+        state = steps.store(_iterate(guessed, propagate, step))
 
         residual = F.col(f"residual_{step}")
         unsettled, *latest = state.agg(

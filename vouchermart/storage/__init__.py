@@ -1,11 +1,12 @@
 """Where results go: published tables and the cluster's shared scratch folder."""
 
 from vouchermart.storage.keyed import KeyedTable
-from vouchermart.storage.scratch import materialize, scratch_folder, staged
+from vouchermart.storage.scratch import Steps, materialize, scratch_folder, staged
 from vouchermart.storage.tables import Table, publish, read_table
 
 __all__ = [
     "KeyedTable",
+    "Steps",
     "Table",
     "materialize",
     "publish",

@@ -2,29 +2,44 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vouchermart.storage.pruning import within_range
-from vouchermart.storage.published import Contents, Published
+from vouchermart.functions.numbers import floor_quotient
+from vouchermart.storage.pruning import ValueRanges, as_number, is_date
+from vouchermart.storage.published import NULL_PARTITION, Contents, Published
+from vouchermart.storage.scratch import staged
+
+DAYS_PER_PARTITION = 7
 
 
 class KeyedTable(Published):
     """A table with one row per key, changed by numbered batches.
 
-    A batch stores only the rows that it changes, and reading picks each key's latest row. After
-    ``compact_after`` writes the next batch folds them into one, so no key has more stored rows than
-    that. Null is a key value like any other.
+    It is partitioned into equally wide ranges of its first key, an id or a date, and sorted within
+    files. A range of ids is as wide as ``partition_rows`` rows of the first batch.
+
+    A batch stores only the rows that it changes, and reading picks each key's latest row. A
+    partition with more than ``compact_after`` writes is folded into one by the batch that added the
+    last. So a batch reads and rewrites only partitions that it touches. Null is a key value like
+    any other, and a key whose name starts with ``_`` is hidden from readers.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        partition_rows: int = 8_000_000,
     ) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.partition_rows = partition_rows
 
     @property
     def last_batch(self) -> int:
@@ -33,15 +48,24 @@ class KeyedTable(Published):
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned frame."""
-        return self._latest(self._scan()).drop("_deleted")
+        hidden = [key for key in self.keys if key.startswith("_")]
+        return self._latest(self._scan()).drop("_deleted", *hidden)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows with the values that ``wanted`` has in some or all key columns.
 
-        ``wanted`` is read twice. Stored rows outside the range of its first column are skipped.
+        ``wanted`` is read three times. Stored rows far from its first column's values are skipped.
         """
-        first = wanted.columns[0]
-        nearby = self._scan().where(within_range(wanted, first) | F.col(first).isNull())
+        first, contents = wanted.columns[0], self.contents
+        ranges, width = ValueRanges.of(wanted, first), contents.partition_width
+
+        def is_needed(number: int | None) -> bool:
+            if first != self.keys[0] or number is None:
+                return True
+            return ranges.overlap(number * width, (number + 1) * width - 1)
+
+        folders = [folder for folder in contents.folders if is_needed(_range_number(folder))]
+        nearby = self._read(contents, folders).where(ranges.hold(first) | F.col(first).isNull())
         values = wanted.select(F.struct("*").alias("_wanted")).distinct()
         found = nearby.join(values, F.struct(wanted.columns) == F.col("_wanted"), "left_semi")
         return self._latest(found).drop("_deleted")
@@ -64,19 +88,52 @@ class KeyedTable(Published):
             changes = rows.withColumn("_deleted", F.col(delete_if).eqNullSafe(True)).drop(delete_if)
         else:
             changes = rows.withColumn("_deleted", F.lit(False))
-        kept = self.contents.folders
-        if len(kept) >= self.compact_after:
-            changes = self._latest(self._scan().unionByName(changes, allowMissingColumns=True))
-            kept = []
-        number = self._write(changes)
-        folders = [*kept, f"write={number}"]
-        self._publish(Contents(number, folders, changes.schema.jsonValue(), self.keys, batch))
+        if width := self.contents.partition_width:
+            self._apply(batch, changes, width)
+        elif is_date(changes, self.keys[0]):
+            self._apply(batch, changes, DAYS_PER_PARTITION)
+        else:
+            with staged(changes, self.spark) as first_rows:
+                self._apply(batch, first_rows, self._width_for(first_rows))
+
+    def _width_for(self, rows: DataFrame) -> int | None:
+        """The width of a range, from the density of the middle half of the ids; None without any."""
+        ids = as_number(rows, self.keys[0])
+        count, quartiles = rows.agg(F.count(ids), F.percentile_approx(ids, [0.25, 0.75])).first()
+        if not count:
+            return None
+        step = max(1, 2 * (quartiles[1] - quartiles[0]) // count)
+        return min(self.partition_rows * step, 2**62)
+
+    def _apply(self, batch: int, changes: DataFrame, width: int | None) -> None:
+        number, added = self._write_ranges(changes, width)
+        folders = [*self.contents.folders, *added]
+        contents = Contents(number, folders, changes.schema.jsonValue(), self.keys, batch, width)
+        writes = Counter(map(_range_number, folders))
+        if crowded := {each for each in folders if writes[_range_number(each)] > self.compact_after}:
+            number, folded = self._write_ranges(self._latest(self._read(contents, crowded)), width)
+            folders = [folder for folder in folders if folder not in crowded] + folded
+            contents = Contents(number, folders, contents.schema, self.keys, batch, width)
+        self._publish(contents)
+
+    def _write_ranges(self, rows: DataFrame, width: int | None) -> tuple[int, list[str]]:
+        """Write to a new folder and return its number and the folders of its partitions."""
+        ranged = rows.withColumn("key_range", floor_quotient(as_number(rows, self.keys[0]), width or 1))
+        in_order = ranged.hint("rebalance", "key_range").sortWithinPartitions("key_range", *self.keys)
+        number = self._next_write()
+        in_order.write.parquet(f"{self.path}/write={number}", partitionBy="key_range")
+        return number, self._partitions_of(f"write={number}")
 
     def _latest(self, stored: DataFrame) -> DataFrame:
-        """Each key's newest row, unless that deletes it. Rows not yet written are the newest."""
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc_nulls_first("write"))
+        """Each key's newest row, unless that deletes it."""
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("write"))
         return (
             stored.withColumn("_age", F.row_number().over(newest_first))
             .where((F.col("_age") == 1) & ~F.col("_deleted"))
             .drop("_age", "write")
         )
+
+
+def _range_number(folder: str) -> int | None:
+    value = folder.rpartition("=")[2]
+    return None if value == NULL_PARTITION else int(value)

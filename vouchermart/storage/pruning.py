@@ -2,15 +2,68 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
+
+MAX_RANGES = 16
+
+
+def is_date(rows: DataFrame, column: str) -> bool:
+    """Whether a column holds dates."""
+    return isinstance(rows.schema[column].dataType, DateType)
+
+
+def as_number(rows: DataFrame, column: str) -> Column:
+    """A column of ids or dates as whole numbers; dates count days."""
+    return (F.unix_date(column) if is_date(rows, column) else F.col(column)).cast("long")
+
+
+@dataclass(frozen=True)
+class ValueRanges:
+    """A few closed ``ranges`` of ids or day numbers that hold every non-null value of a batch."""
+
+    ranges: list[tuple[int, int]]
+    of_dates: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> ValueRanges:
+        """Read ``rows`` twice and leave out the widest gaps between the values of ``column``.
+
+        Values are gathered into at most 512 cells that widen with the distance from their median.
+        One very old id among recent ones thus gets a narrow range of its own.
+        """
+        numbers = rows.select(as_number(rows, column).alias("number")).dropna()
+        (median,) = numbers.agg(F.percentile_approx("number", 0.5, 100)).first()
+        if median is None:
+            return cls([], is_date(rows, column))
+        offset = F.col("number") - float(median)
+        cell = F.floor(4 * F.signum(offset) * F.log2(1 + F.abs(offset)))
+        cells = sorted(numbers.groupBy(cell).agg(F.min("number"), F.max("number")).collect())
+        _, lows, highs = zip(*cells)
+        breaks = nlargest(MAX_RANGES - 1, range(1, len(cells)), lambda at: lows[at] - highs[at - 1])
+        bounds = pairwise([0, *sorted(breaks), len(cells)])
+        return cls([(lows[first], highs[end - 1]) for first, end in bounds], is_date(rows, column))
+
+    def overlap(self, lowest: int, highest: int) -> bool:
+        """Whether any number from ``lowest`` to ``highest`` is in a range."""
+        return any(low <= highest and lowest <= high for low, high in self.ranges)
+
+    def hold(self, column: str) -> Column:
+        """The condition that ``column`` is in a range.
 
+        Parquet scans evaluate it, so where values rise with time, as order ids do, most of a large
+        table is skipped unread.
+        """
 
-def within_range(rows: DataFrame, column: str) -> Column:
-    """The condition that ``column`` lies between its lowest and highest value in ``rows``.
+        def value(number: int) -> Column:
+            return F.date_from_unix_date(F.lit(number)) if self.of_dates else F.lit(number)
 
-    Parquet scans evaluate it, so where values rise with time, as order ids do, most of a large
-    table is skipped unread.
-    """
-    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(lowest), F.lit(highest))
+        tests = (F.col(column).between(value(low), value(high)) for low, high in self.ranges)
+        return reduce(or_, tests, F.lit(False))

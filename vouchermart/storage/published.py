@@ -14,6 +14,7 @@ Nothing is changed in place or removed. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ from pyspark.sql.types import StructType
 
 from vouchermart.storage.files import Folder
 
+# The folder name that Spark gives to the null value of a partition column.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Contents:
@@ -31,6 +35,8 @@ class Contents:
     schema: dict | None = None
     keys: list[str] = field(default_factory=list)
     last_batch: int = -1
+    partition_width: int | None = None
+    buckets: int | None = None
 
 
 class Published:
@@ -62,23 +68,30 @@ class Published:
         return self.version > 0
 
     def unused_folders(self) -> list[str]:
-        """Superseded and failed writes, which may be expired once no reader is using them.
+        """Superseded and failed writes and partitions, which may be expired once no reader is left.
 
         A write after the last published one may still be running and is not listed.
         """
         contents = self.contents
         earlier = {f"write={number}" for number in range(contents.last_write + 1)}
-        unused = earlier - {folder.partition("/")[0] for folder in contents.folders}
-        return [f"{self.path}/{name}" for name in self._root.names() if name in unused]
-
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> int:
-        """Write to a new folder and return its number."""
+        current = set(contents.folders)
+        partly_used = {folder.partition("/")[0] for folder in current} - current
+        unused = []
+        for write in filter(earlier.__contains__, self._root.names()):
+            folders = self._partitions_of(write) if write in partly_used else [write]
+            unused += [f"{self.path}/{folder}" for folder in folders if folder not in current]
+        return unused
+
+    def _next_write(self) -> int:
+        """The number of a write whose folder doesn't exist yet."""
         number = self.contents.last_write + 1
         while self._root.has(f"write={number}"):
             number += 1
-        rows.write.parquet(f"{self.path}/write={number}", partitionBy=partition_by)
         return number
 
+    def _partitions_of(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/{write}").names()]
+
     def _publish(self, contents: Contents) -> None:
         self._versions.create(_file_name(self.version + 1), json.dumps(asdict(contents)))
 
@@ -88,15 +101,17 @@ class Published:
         A version's files are listed only once.
         """
         contents = self.contents
-        if contents.schema is None:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
         if self._scanned is None or self._scanned[0] != contents:
-            schema = StructType.fromJson(contents.schema).add("write", "long")
-            paths = [f"{self.path}/{folder}" for folder in contents.folders]
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            self._scanned = contents, reader.parquet(*paths).select(schema.names)
+            self._scanned = contents, self._read(contents, contents.folders)
         return self._scanned[1]
 
+    def _read(self, contents: Contents, folders: Iterable[str]) -> DataFrame:
+        if contents.schema is None:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        schema = StructType.fromJson(contents.schema).add("write", "long")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
+
 
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"

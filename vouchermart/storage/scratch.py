@@ -56,6 +56,25 @@ def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class Steps:
+    """``materialize`` for an iteration in which each step is computed from the one before alone.
+
+    A step's files are removed as soon as the next has been written.
+    """
+
+    def __init__(self) -> None:
+        self._last: NewFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the next step. Frames that read the previous one can't be used afterwards."""
+        stored, folder = _write_to_new_folder(rows, rows.sparkSession)
+        folder.remove_on_exit()
+        if self._last:
+            self._last.remove()
+        self._last = folder
+        return stored
+
+
 def _write_to_new_folder(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, NewFolder]:
     path = scratch_folder(spark, "step")
     folder = NewFolder(spark, path)

@@ -6,61 +6,87 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from vouchermart.storage.buckets import read_buckets, write_buckets
 from vouchermart.storage.files import Folder
 from vouchermart.storage.keyed import KeyedTable
-from vouchermart.storage.published import Contents, Published
+from vouchermart.storage.published import NULL_PARTITION, Contents, Published
 from vouchermart.storage.scratch import scratch_folder
 
-# The folder name that Spark gives to the null value of a partition column.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class Table(Published):
-    """A table that is replaced as a whole or, if partitioned by ``date_column``, date by date."""
-
-    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None) -> None:
+    """A table that is replaced as a whole or, if partitioned by ``date_column``, date by date.
+
+    With a ``bucket_column`` instead, the rows stay partitioned by it for whoever reads them next.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        date_column: str | None = None,
+        bucket_column: str | None = None,
+    ) -> None:
         super().__init__(spark, path)
         self.date_column = date_column
+        self.bucket_column = bucket_column
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned frame."""
         return self._scan().drop("write")
 
+    def read_grouped(self) -> DataFrame:
+        """``read``, such that work by ``bucket_column``, if there is one, needs no shuffle."""
+        contents = self.contents
+        if not (self.bucket_column and contents.buckets):
+            return self.read()
+        path, schema = self._location(contents.last_write), StructType.fromJson(contents.schema)
+        return read_buckets(self.spark, path, schema, self.bucket_column, contents.buckets)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        number = self._write_by_date(rows)
-        self._publish(Contents(number, [f"write={number}"], rows.schema.jsonValue()))
-
-    def replace_dates(self, dates: Iterable[date | None], rows: DataFrame) -> None:
-        """Make ``rows`` the content of the given dates; the files of other dates stay in use."""
+        number, buckets = self._next_write(), None
+        if self.bucket_column:
+            buckets = write_buckets(rows, self._location(number), self.bucket_column)
+        else:
+            self._write_by_date(rows, number)
+        self._publish(Contents(number, [f"write={number}"], rows.schema.jsonValue(), buckets=buckets))
+
+    def replace_dates(self, dates: Iterable[date | str | None], rows: DataFrame) -> None:
+        """Make ``rows`` the content of the given dates; the files of other dates stay in use.
+
+        A date may be given as Spark's text for it.
+        """
         if not self.date_column:
             raise ValueError(f"{self.path} is not partitioned by date")
         if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.path} to replace dates in")
         replaced = {f"{self.date_column}={day or NULL_PARTITION}" for day in dates}
-        stored = self._partitions(self.contents.folders)
-        number = self._write_by_date(rows)
+        stored, number = self._partitions(self.contents.folders), self._next_write()
+        self._write_by_date(rows, number)
         written = self._partitions([f"write={number}"])
         if strays := written.keys() - replaced:
             raise ValueError(f"rows outside the dates to replace: {sorted(strays)}")
         kept = [folder for partition, folder in stored.items() if partition not in replaced]
         self._publish(Contents(number, [*kept, *written.values()], rows.schema.jsonValue()))
 
-    def _write_by_date(self, rows: DataFrame) -> int:
+    def _location(self, number: int) -> str:
+        return Folder(self.spark, f"{self.path}/write={number}").location
+
+    def _write_by_date(self, rows: DataFrame, number: int) -> None:
         if self.date_column:
             # Few files per date, while a date with very many rows is still split over tasks.
             rows = rows.hint("rebalance", self.date_column)
-        return self._write(rows, self.date_column)
+        rows.write.parquet(self._location(number), partitionBy=self.date_column)
 
     def _partitions(self, folders: list[str]) -> dict[str, str]:
         """The folder of each date partition within ``folders``, by the partition's name."""
-        found = {}
-        for folder in folders:
-            write, _, partition = folder.partition("/")
-            names = [partition] if partition else Folder(self.spark, f"{self.path}/{write}").names()
-            found |= {name: f"{write}/{name}" for name in names}
-        return found
+        return {
+            partition.partition("/")[2]: partition
+            for folder in folders
+            for partition in ([folder] if "/" in folder else self._partitions_of(folder))
+        }
 
 
 def publish(rows: DataFrame, name: str, target_dir: str | None = None) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from vouchermart.functions.dates import DAY_MS
 from vouchermart.functions.numbers import floor_quotient
 from vouchermart.operators.joins import stack
 from vouchermart.staging.orders import attributable
@@ -21,22 +22,36 @@ def checkout_sessions(headers: DataFrame, target_dir: str, gap_ms: int = HALF_HO
     A late order may extend a session or join two, whose old rows are then replaced. New orders are
     first gathered into time slots as long as the gap, since orders in one slot always share a
     session. The pieces to be put in order for a customer are thus bounded by the calendar.
+
+    Sessions are stored by the day they start, and the few that last longer than a day apart from
+    all others. A batch therefore reads only those and the days around its orders.
     """
-    table = KeyedTable(
-        headers.sparkSession, f"{target_dir}/checkout_sessions", ["customerid", "start_ms"]
-    )
+    keys = ["_day", "customerid", "start_ms"]
+    table = KeyedTable(headers.sparkSession, f"{target_dir}/checkout_sessions", keys)
 
     def apply(batch: int, arrivals: DataFrame) -> None:
         with staged(arrivals, table.spark) as orders:
             pieces = _slots(orders, gap_ms)
             if table.exists():
-                known = table.lookup(orders.select("customerid"))
+                known = table.lookup(_days_in_reach(orders, gap_ms))
                 pieces = stack(pieces, known.withColumn("is_new", F.lit(False)))
             table.upsert(batch, _changed_sessions(pieces, gap_ms), delete_if="absorbed")
 
     return LiveTable(new_orders(attributable(headers), "customerid"), table, apply)
 
 
+def _day_of(milliseconds: str, offset: int = 0) -> Column:
+    days = floor_quotient(F.col(milliseconds), DAY_MS) + offset
+    return F.date_from_unix_date(days.try_cast("int"))
+
+
+def _days_in_reach(orders: DataFrame, gap_ms: int) -> DataFrame:
+    """Each ``_day`` and ``customerid`` under which a session that an order touches may be stored."""
+    gap_days = -(-gap_ms // DAY_MS)
+    days = [_day_of("createdat", offset) for offset in range(-gap_days - 1, gap_days + 1)]
+    return orders.select(F.explode(F.array(F.lit(None), *days)).alias("_day"), "customerid")
+
+
 def _slots(orders: DataFrame, gap_ms: int) -> DataFrame:
     singles = orders.select(
         "customerid",
@@ -48,7 +63,8 @@ def _slots(orders: DataFrame, gap_ms: int) -> DataFrame:
         amount_if_paid("totalprice").alias("paid_value"),
         F.lit(True).alias("is_new"),
     )
-    return _joined(singles.groupBy("customerid", "slot")).drop("slot")
+    slots = _joined(singles.groupBy("customerid", "slot"))
+    return slots.drop("slot").withColumn("_day", F.lit(None).cast("date"))
 
 
 def _changed_sessions(pieces: DataFrame, gap_ms: int) -> DataFrame:
@@ -60,16 +76,21 @@ def _changed_sessions(pieces: DataFrame, gap_ms: int) -> DataFrame:
     reach = F.max("end_ms").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = (F.try_subtract("start_ms", reach) <= gap_ms).eqNullSafe(True)
     start, session = F.col("start_ms"), F.col("session")
-    # A stored session that now starts earlier counts towards the new row and also retires its own.
-    has_moved = ~F.col("is_new") & (start != session)
+    end = F.max("end_ms").over(Window.partitionBy("customerid", "session"))
+    day = F.when(F.try_subtract(end, session) <= DAY_MS, _day_of("session"))
+    # A stored session whose key changes counts towards the new row and also retires its own.
+    has_moved = ~F.col("is_new") & ((start != session) | ~F.col("_day").eqNullSafe(F.col("day")))
+    absorbed = F.col("absorbed")
     assigned = (
         pieces.withColumn("opens", F.when(~continues, start))
         .withColumn("session", F.max("opens").over(in_time))
+        .withColumn("day", day)
         .withColumn("absorbed", F.explode(F.array_distinct(F.array(F.lit(False), has_moved))))
-        .withColumn("session", F.when(F.col("absorbed"), start).otherwise(session))
+        .withColumn("session", F.when(absorbed, start).otherwise(session))
+        .withColumn("_day", F.when(absorbed, F.col("_day")).otherwise(F.col("day")))
     )
-    sessions = _joined(assigned.groupBy("customerid", "session", "absorbed"))
-    return sessions.where(F.col("is_new") | F.col("absorbed")).drop("session", "is_new")
+    sessions = _joined(assigned.groupBy("_day", "customerid", "session", "absorbed"))
+    return sessions.where(F.col("is_new") | absorbed).drop("session", "is_new")
 
 
 def _joined(pieces: GroupedData) -> DataFrame:
