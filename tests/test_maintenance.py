@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.messy import messy_marketplace
 from tests.support import assert_matches_spec, line, order, payment, tuples
 from vouchermart.maintenance.backfill import backfill_dates
-from vouchermart.maintenance.late_payments import merge_late_payments
+from vouchermart.maintenance.late_payments import changed_orders, merge_late_payments
 from vouchermart.maintenance.vouchers import upsert_vouchers, voucher_table
 from vouchermart.plans import jobs
 from vouchermart.plans.loads import from_sources, reporting_table
@@ -54,7 +54,11 @@ def test_a_backfill_empties_a_date_that_lost_its_orders(spark, empty_dir, final_
         backfill_dates(Sources(spark, empty_dir), final, date(2024, 3, 2), day)
 
 
-def test_late_payments_bring_the_table_to_that_of_a_refresh(spark, messy_dir, sources_of, final_of):
+@pytest.mark.parametrize("plans", ["configure", "large_data_plans"])
+def test_late_payments_bring_the_table_to_that_of_a_refresh(
+    spark, messy_dir, sources_of, final_of, request, plans
+):
+    request.getfixturevalue(plans)
     payments = MESSY["payment_transaction"]
     on_time = MESSY | {"payment_transaction": payments[700:]}
     late = Sources(spark, sources_of(payment_transaction=payments[:700]))["payment_transaction"]
@@ -74,6 +78,23 @@ def test_late_payments_bring_the_table_to_that_of_a_refresh(spark, messy_dir, so
     assert final.version == version
 
 
+def test_a_merge_rewrites_only_dates_whose_outcomes_change_however_far(spark, sources_of, final_of):
+    in_microseconds = order(1)["createdat"] * 1000
+    tables = {
+        "order_header": [order(1), order(2, createdat=in_microseconds), order(3, createdat=-(10**14))],
+        "order_line": [line(n, n) for n in (1, 2, 3)],
+        "payment_transaction": [payment(1), payment(2)],
+    }
+    sources, final = Sources(spark, sources_of(**tables)), final_of(**tables)
+    arrivals = [payment(1), payment(2, status=22), payment(3)]
+    late = Sources(spark, sources_of(payment_transaction=arrivals))["payment_transaction"]
+    stored = final.read().withColumnRenamed("_orderid", "orderid")
+    assert tuples(changed_orders(stored, late, late.select("orderid")), "orderid") == [(2,), (3,)]
+    merge_late_payments(sources, final, late)
+    assert tuples(final.read(), "_orderid") == [(1,), (2,), (2,), (3,)]
+    assert "write=1/date_=2024-03-01" in final.contents.folders
+
+
 @pytest.mark.parametrize("arrival", [(0, 1, 2), (2, 0, 2, 1)])
 def test_current_vouchers_ignore_batch_order(spark, messy_dir, sources_of, target_dir, arrival):
     lines = random.Random(1).sample(MESSY["order_line"], len(MESSY["order_line"]))

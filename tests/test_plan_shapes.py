@@ -4,10 +4,13 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import executed_plan
-from vouchermart.plans import merchants
+from tests.support import executed_plan, line, order, payment
+from vouchermart.operators import key_groups
+from vouchermart.plans import merchants, transactions
 from vouchermart.plans.loads import LOADS, from_sources
+from vouchermart.plans.refresh import Refresh
 from vouchermart.revenue.deals import top_deals_per_city
 from vouchermart.revenue.vouchers import unredeemed_voucher_aging
 from vouchermart.sources import Sources
@@ -35,6 +38,7 @@ def pushed_filters(plan):
         ("transaction_headerline", 2),
         ("transaction_headerlinebom", 3),
         ("transaction_cash", 1),
+        ("transaction_final", 4),
         ("rating_source_zt", 1),
     ],
 )
@@ -48,6 +52,35 @@ def test_the_refresh_has_no_product_no_single_task_and_no_python(sources, name):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Broadcast|Python", plan)
 
 
+def test_the_refresh_shuffles_vouchers_by_order_and_looks_for_hot_ones_once(sources, target_dir, monkeypatch):
+    probes = []
+    monkeypatch.setattr(key_groups, "_hot_keys", lambda rows, key: probes.append(key) or [])
+    refresh = Refresh(sources, target_dir)
+    refresh.run(["transaction"])
+    assert probes == ["orderid"]
+    for name in ("transaction_headerlinebom", "transaction_final"):
+        later_load = LOADS[name].plan(*map(refresh._input, LOADS[name].inputs))
+        # The one exchange is that of the cashback or of the payments.
+        assert executed_plan(later_load).count("Exchange") == 1
+
+
+def test_the_outcomes_of_many_hot_orders_multiply_in_all_tasks(spark, sources_of, target_dir, monkeypatch):
+    monkeypatch.setattr(key_groups, "HOT_ROWS", 50)
+    monkeypatch.setattr(key_groups, "MAX_HOT_KEYS", 1)
+    folder = sources_of(
+        order_header=[order(orderid) for orderid in range(4)],
+        order_line=[line(voucher % 4, voucher) for voucher in range(4000)],
+        payment_transaction=[payment(n % 4, paymentmode=n // 4) for n in range(16)],
+    )
+    refresh = Refresh(Sources(spark, folder), target_dir)
+    refresh.run(["transaction"])
+    stored = transactions.vouchers_with_outcomes(*map(refresh._input, LOADS["transaction_final"].inputs))
+    for final in (stored, from_sources(refresh.sources, "transaction_final")):
+        shares = final.select("_orderid", F.spark_partition_id().alias("task")).groupBy("_orderid", "task")
+        sizes = [row["count"] for row in shares.count().collect()]
+        assert sum(sizes) == 16_000 and max(sizes) < 4000 / 5
+
+
 def test_payment_filters_reach_the_scan(sources):
     pushed = pushed_filters(executed_plan(from_sources(sources, "transaction_cash")))
     assert "EqualTo(transactiontype,2)" in pushed

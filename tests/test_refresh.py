@@ -42,7 +42,7 @@ def run_order_job(sources, target_dir, run_date, resume=False):
 
 
 def test_all_tables_and_their_status_match_their_sql(spark, source_dir, target_dir):
-    status = jobs.nightly_refresh_status(spark, source_dir, target_dir)
+    status = jobs.year_end_refresh_status(spark, source_dir, target_dir)
     assert_matches_spec(status, "nightly_refresh_status", source_dir)
     for name in LOADS:
         assert_matches_spec(reporting_table(spark, target_dir, name).read(), name, source_dir)

@@ -29,10 +29,7 @@ def payment_fanout_overcount(spark: SparkSession, source_dir: str) -> DataFrame:
 
     billed = transactions.billed_vouchers(sources["order_header"], sources["order_line"])
     base = billed.apply(order_sums).rows()
-    payments = sources["payment_transaction"]
-    outcomes = transactions.order_outcomes(
-        transactions.cash_payments(payments), transactions.credit_payments(payments)
-    )
+    outcomes = transactions.payment_outcomes(sources["payment_transaction"])
     times, gb = F.coalesce("count", F.lit(0)), F.col("gb")
 
     def amount(value: Column) -> Column:

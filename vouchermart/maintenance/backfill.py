@@ -8,17 +8,11 @@ from pyspark.sql import DataFrame
 
 from vouchermart.functions.dates import ordered_before, ordered_by
 from vouchermart.operators.joins import restrict
-from vouchermart.plans.transactions import final_order_rows
+from vouchermart.plans.loads import DIRECT_LOADS
 from vouchermart.sources import Sources
 from vouchermart.storage import Table, materialize
 
 
-def rebuild_orders(sources: Sources, order_ids: DataFrame, payments: DataFrame) -> DataFrame:
-    """The rows that the final order table should hold for the given, already computed, orders."""
-    tables = [sources["order_header"], sources["order_line"], sources["order_bom"], payments]
-    return final_order_rows(*restrict(tables, order_ids))
-
-
 def backfill_dates(sources: Sources, final: Table, first: date, last: date) -> DataFrame:
     """Rebuild the order dates from ``first`` to ``last``, both included, and return the table.
 
@@ -30,5 +24,7 @@ def backfill_dates(sources: Sources, final: Table, first: date, last: date) -> D
     in_range = sources["order_header"].where(~ordered_before(first) & ordered_by(last))
     order_ids = materialize(in_range.select("orderid").distinct())
     dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    final.replace_dates(dates, rebuild_orders(sources, order_ids, sources["payment_transaction"]))
+    load = DIRECT_LOADS["transaction_final"]
+    inputs = restrict([sources[name] for name in load.inputs], order_ids)
+    final.replace_dates(dates, load.plan(*inputs))
     return final.read()

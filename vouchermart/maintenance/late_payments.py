@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchermart.maintenance.backfill import rebuild_orders
-from vouchermart.operators.joins import restrict, spread_join, stack
+from vouchermart.operators.joins import restrict, stack
+from vouchermart.operators.key_groups import KeyGroups
+from vouchermart.plans import transactions
+from vouchermart.plans.transactions import BILLING_COLUMNS, FINAL_ORDER, OUTCOME_COLUMNS
 from vouchermart.sources import Sources
+from vouchermart.staging.orders import by_order
 from vouchermart.staging.payments import reported_payments
 from vouchermart.storage import Table, materialize
+from vouchermart.storage.pruning import ValueRanges
 
 
 def merge_late_payments(
@@ -17,41 +21,76 @@ def merge_late_payments(
 ) -> DataFrame:
     """Bring ``final`` up to date with the ``late`` payments and report what changed.
 
-    A late payment can replace an order's outcomes as well as add to them, and the table doesn't
-    keep the attempts behind them. So the orders concerned are rebuilt from ``late`` and the
-    ``earlier`` payments, by default the payment source, and only their dates are written. Payments
-    may be in both, and merging them again changes nothing.
+    A late payment can replace an order's outcomes as well as add to them, so the outcomes are
+    worked out anew from ``late`` and the ``earlier`` payments, by default the payment source. Only
+    orders whose outcomes differ go any further. Their vouchers come from the table itself, or from
+    the sources if they had no payment before, and only their dates are written. Payments may be in
+    both inputs, and merging them again changes nothing.
 
     The result has every row of the table before or after the merge, with ``merge_action`` KEPT,
     INSERTED or DELETED.
     """
     if earlier is None:
         earlier = sources["payment_transaction"]
+    stored = final.read().withColumnRenamed(FINAL_ORDER, "orderid")
     order_ids = materialize(reported_payments(late).select("orderid").dropna().distinct())
-    rebuilt = rebuild_orders(sources, order_ids, earlier.unionByName(late))
+    changed = materialize(changed_orders(stored, earlier.unionByName(late), order_ids))
+    newly_paid = materialize(_with_actions(_from_sources(sources, changed.where("old IS NULL"))))
 
-    stored, concerned = final.read(), order_ids.toDF("_orderid")
-    untouched = spread_join(stored, concerned, "_orderid", "left_anti")
-    (outdated,) = restrict([stored], concerned)
-    changes = materialize(compare_rows(outdated, rebuilt))
+    # At most one row per day of the calendar; as text, because Python's dates end in the year 9999.
+    day = F.col("date_").cast("string")
+    days = changed.where("old IS NOT NULL").select(day).union(newly_paid.select(day))
+    dates = [text for (text,) in days.distinct().collect()]
+    on_dates = day.isin(dates).eqNullSafe(True) | (day.isNull() & F.lit(None in dates))
 
-    changed = changes.where(F.col("merge_action") != "KEPT")
-    # At most one row per day of the calendar.
-    dates = [row.date_ for row in changed.select("date_").distinct().collect()]
+    # Each voucher is stored once per outcome, so its row for any one old outcome stands for all.
+    once = F.col("old").isNull() | (F.struct(OUTCOME_COLUMNS) == F.col("old"))
+    vouchers = by_order(stored.where(on_dates)).join(changed.drop("date_"), "left")
+    merged = stack(materialize(_with_actions(vouchers.apply(lambda rows: rows.where(once)))), newly_paid)
     if dates:
-        day = F.col("date_")
-        on_dates = day.isin(dates) | (day.isNull() & F.lit(None in dates))
-        current = changes.where(F.col("merge_action") != "DELETED").select(stored.columns)
-        final.replace_dates(dates, current.unionByName(untouched).where(on_dates))
-    kept = untouched.withColumn("merge_action", F.lit("KEPT"))
-    return kept.unionByName(changes).select(*stored.columns, "merge_action")
-
-
-def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each different row of the two frames with its ``merge_action``; nulls count as equal."""
-    is_new = F.col("_new")
-    action = (
+        current = merged.where(F.col("merge_action") != "DELETED").drop("merge_action")
+        final.replace_dates(dates, current.withColumnRenamed("orderid", FINAL_ORDER))
+    other_dates = stored.where(~on_dates).withColumn("merge_action", F.lit("KEPT"))
+    return stack(merged, other_dates).withColumnRenamed("orderid", FINAL_ORDER)
+
+
+def changed_orders(stored: DataFrame, payments: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """One row for each of the given orders whose ``payments`` give other outcomes than are stored.
+
+    ``outcomes`` lists the old and new ones with their ``merge_action``. ``old`` is one of the
+    stored outcomes and ``date_`` the stored date; both are null if the table lacks the order.
+    """
+    stored_outcomes = stored.select("orderid", "date_", *OUTCOME_COLUMNS).distinct()
+    before, attempts = restrict([stored_outcomes, payments], order_ids)
+    after = transactions.payment_outcomes(attempts)
+    is_new, action = F.col("is_new"), F.col("merge_action")
+    verdict = (
         F.when(F.bool_and(is_new), "INSERTED").when(F.bool_or(is_new), "KEPT").otherwise("DELETED")
     )
-    both = stack(old.withColumn("_new", F.lit(False)), new.withColumn("_new", F.lit(True)))
-    return both.groupBy(old.columns).agg(action.alias("merge_action"))
+    return (
+        stack(before.withColumn("is_new", F.lit(False)), after.withColumn("is_new", F.lit(True)))
+        .repartition("orderid")
+        .groupBy("orderid", *OUTCOME_COLUMNS)
+        .agg(verdict.alias("merge_action"), F.max("date_").alias("date_"))
+        .groupBy("orderid")
+        .agg(
+            F.collect_list(F.struct(*OUTCOME_COLUMNS, action)).alias("outcomes"),
+            F.min(F.when(action != "INSERTED", F.struct(OUTCOME_COLUMNS))).alias("old"),
+            F.max("date_").alias("date_"),
+        )
+        .where(F.exists("outcomes", lambda outcome: outcome.merge_action != "KEPT"))
+    )
+
+
+def _from_sources(sources: Sources, changed: DataFrame) -> KeyGroups:
+    nearby = ValueRanges.of(changed, "orderid").hold("orderid")
+    header, bom = restrict([sources["order_header"], sources["order_bom"]], changed.select("orderid"))
+    vouchers = transactions.billing_groups(header, sources["order_line"].where(nearby), bom)
+    return vouchers.join(changed.select("orderid", "outcomes", "old.*"))
+
+
+def _with_actions(vouchers: KeyGroups) -> DataFrame:
+    """Each voucher with each of its ``outcomes``, or as it is if it has none."""
+    unchanged = F.array(F.struct(*OUTCOME_COLUMNS, F.lit("KEPT").alias("merge_action")))
+    outcomes = F.inline(F.coalesce("outcomes", unchanged))
+    return vouchers.spread().rows().select(*BILLING_COLUMNS, outcomes)

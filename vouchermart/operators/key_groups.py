@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 # A key with about this many rows is hot.
 HOT_ROWS = 20_000
 
-# Only this many of the largest keys are set apart; each of the others then has under 0.1% of rows.
+# The largest keys are set apart up to this number, or up to so many per shuffle partition if that is
+# more. Each of the others is then a small part of an average partition, at any size of the data.
 MAX_HOT_KEYS = 1000
+HOT_KEYS_PER_PARTITION = 4
 
 # Key sizes are estimated from a sample in which a key of HOT_ROWS rows has this many.
 PROBE_ROWS = 50
@@ -33,18 +36,22 @@ class KeyGroups:
     ordinary: DataFrame
     hot: DataFrame | None
     is_hot: Column
+    hot_keys: list
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, source: DataFrame | None = None) -> KeyGroups:
-        """Divide ``rows``, at the price of one scan of the key column.
+        """Divide ``rows``, at the price of one scan of the key column unless they are labelled.
 
         If they are costly to compute, give a stored ``source`` with as many rows per key to scan.
         """
-        hot_keys = _hot_keys(rows if source is None else source, key)
+        if label := rows.schema[key].metadata.get("hot_keys"):
+            hot_keys = json.loads(label)
+        else:
+            hot_keys = _hot_keys(rows if source is None else source, key)
         if not hot_keys:
-            return cls(key, rows.repartition(key), None, F.lit(False))
+            return cls(key, rows.repartition(key), None, F.lit(False), [])
         is_hot = F.col(key).isNull() | F.col(key).isin([k for k in hot_keys if k is not None])
-        return cls(key, rows.where(~is_hot).repartition(key), rows.where(is_hot), is_hot)
+        return cls(key, rows.where(~is_hot).repartition(key), rows.where(is_hot), is_hot, hot_keys)
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> KeyGroups:
         """Run a step that keeps the key column and combines only rows with the same key."""
@@ -55,10 +62,14 @@ class KeyGroups:
         """The different rows."""
         return self.apply(lambda rows: rows.distinct())
 
+    def spread(self) -> KeyGroups:
+        """Deal the hot rows evenly to all tasks, before a step that multiplies them."""
+        return self if self.hot is None else replace(self, hot=self.hot.repartition(_tasks(self.hot)))
+
     def join(self, lookup: DataFrame, how: str = "inner") -> KeyGroups:
         """Inner- or left-join a ``lookup`` that has a bounded number of rows per key.
 
-        Only its rows for the at most ``MAX_HOT_KEYS`` hot keys are broadcast.
+        Only its rows for the hot keys, whose number is bounded, are broadcast.
         """
         ordinary = self.ordinary.join(lookup.hint("merge"), self.key, how)
         if self.hot is None:
@@ -82,8 +93,17 @@ class KeyGroups:
         """Both parts together."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
+    def labelled_rows(self) -> DataFrame:
+        """``rows`` with the hot keys noted on the key column, so that a later step needn't look."""
+        return self.rows().withMetadata(self.key, {"hot_keys": json.dumps(self.hot_keys)})
+
 
 def _hot_keys(rows: DataFrame, key: str) -> list:
     probe = rows.select(key).sample(min(1.0, PROBE_ROWS / HOT_ROWS), seed=0)
     large = probe.groupBy(key).count().where(F.col("count") >= min(PROBE_ROWS, HOT_ROWS))
-    return [row[key] for row in large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    most = max(MAX_HOT_KEYS, HOT_KEYS_PER_PARTITION * _tasks(rows))
+    return [row[key] for row in large.orderBy(F.desc("count")).take(most)]
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,7 @@
 """Entry points for the reporting tables: both jobs, one job, or one table.
 
 Each writes to ``target_dir``, or to a new scratch folder without one, and returns what it wrote.
+A run date defaults to yesterday.
 """
 
 from __future__ import annotations
@@ -17,7 +18,10 @@ from vouchermart.storage import scratch_folder
 
 
 def nightly_refresh_status(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, run_date: date = YEAR_END
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Run both jobs and return the status and size of each of the eleven tables."""
     refresh = Refresh(Sources(spark, source_dir), _or_scratch(spark, target_dir), run_date)
@@ -25,6 +29,13 @@ def nightly_refresh_status(
     return refresh.recorded_status().select("job", "table_name", "run_date", "status", "row_count")
 
 
+def year_end_refresh_status(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """``nightly_refresh_status`` for the run that closes the business year."""
+    return nightly_refresh_status(spark, source_dir, target_dir, YEAR_END)
+
+
 def transaction_refresh(
     spark: SparkSession,
     source_dir: str,

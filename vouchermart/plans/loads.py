@@ -21,6 +21,7 @@ class Load:
     plan: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     date_column: str | None = None
+    bucket_column: str | None = None
 
 
 JOBS = ("transaction", "merchant")
@@ -28,10 +29,16 @@ JOBS = ("transaction", "merchant")
 # Every table comes after the tables that it reads.
 LOADS = {
     "transaction_headerline": Load(
-        "transaction", transactions.order_vouchers, ("order_header", "order_line")
+        "transaction",
+        transactions.order_vouchers,
+        ("order_header", "order_line"),
+        bucket_column=transactions.VOUCHER_ORDER,
     ),
     "transaction_headerlinebom": Load(
-        "transaction", transactions.vouchers_with_cashback, ("transaction_headerline", "order_bom")
+        "transaction",
+        transactions.vouchers_with_cashback,
+        ("transaction_headerline", "order_bom"),
+        bucket_column=transactions.BILLING_ORDER,
     ),
     "transaction_credit": Load(
         "transaction", transactions.credit_payments, ("payment_transaction",)
@@ -80,7 +87,7 @@ DIRECT_LOADS = {
 
 def reporting_table(spark: SparkSession, target_dir: str, name: str) -> Table:
     """The stored form of one of the ``LOADS``."""
-    return Table(spark, f"{target_dir}/{name}", LOADS[name].date_column)
+    return Table(spark, f"{target_dir}/{name}", LOADS[name].date_column, LOADS[name].bucket_column)
 
 
 def from_sources(sources: Sources, name: str) -> DataFrame:

@@ -98,16 +98,15 @@ class Refresh:
     def _load(self, name: str) -> str | None:
         """Replace a table; if that fails, say why."""
         try:
-            inputs = [
-                self.tables[needed].read() if needed in LOADS else self.sources.checked(needed)
-                for needed in LOADS[name].inputs
-            ]
-            self.tables[name].replace(LOADS[name].plan(*inputs))
+            self.tables[name].replace(LOADS[name].plan(*map(self._input, LOADS[name].inputs)))
         except Exception as error:
             log.exception("loading %s failed", name)
             return _root_cause(error).splitlines()[0]
         return None
 
+    def _input(self, name: str) -> DataFrame:
+        return self.tables[name].read_grouped() if name in LOADS else self.sources.checked(name)
+
     def _is_done(self, name: str) -> bool:
         """Whether the job's last attempt finished the table and nothing has written it since."""
         of_job = [outcome for outcome in self._earlier if outcome.job == LOADS[name].job]

@@ -1,18 +1,20 @@
 """The five order tables, each as a function of the tables that it is built from.
 
-All work happens within an order, so each table shuffles its vouchers once. Rows are made distinct
-as early as their columns allow. Every later join adds either one row or a set of different rows to
+All work happens within an order. The vouchers are shuffled by order once, and the two tables on the
+way to the last are stored in buckets, so the next finds them grouped. Rows are made distinct as
+early as their columns allow. Every later join adds either one row or a set of different rows to
 each, so its wider result needs no further deduplication.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchermart.functions import codes
 from vouchermart.functions.dates import order_date
 from vouchermart.functions.money import commission, discount, major_units, revenue
+from vouchermart.operators.joins import stack
 from vouchermart.operators.key_groups import KeyGroups
 from vouchermart.staging.orders import by_order, merchant_cashback, orders
 from vouchermart.staging.payments import reported_payments
@@ -35,6 +37,13 @@ BILLING_COLUMNS = [
     "gb",
     "gr",
 ]
+OUTCOME_COLUMNS = [
+    "cash_payment",
+    "credit_payment",
+    "transaction_status_",
+    "payment_gateway_",
+    "failure_reason_",
+]
 
 # What the three voucher tables call the order id.
 VOUCHER_ORDER, BILLING_ORDER, FINAL_ORDER = "a_orderid_header", "orderid_", "_orderid"
@@ -48,24 +57,24 @@ def order_vouchers(header: DataFrame, lines: DataFrame) -> DataFrame:
     summing them over rows counts them several times.
     """
     versions = by_order(lines.withColumn("status", codes.voucher_stage())).distinct()
-    return _with_order(versions, header).rows().withColumnRenamed("orderid", VOUCHER_ORDER)
+    return _with_order(versions, header).labelled_rows().withColumnRenamed("orderid", VOUCHER_ORDER)
 
 
 def vouchers_with_cashback(vouchers: DataFrame, bom: DataFrame) -> DataFrame:
     """``order_vouchers`` without pricing terms, with the whole order's merchant-funded cashback."""
     stored = by_order(vouchers.withColumnRenamed(VOUCHER_ORDER, "orderid"))
     billing = _with_cashback(stored.apply(_without_pricing_terms), bom)
-    return billing.rows().withColumnRenamed("orderid", BILLING_ORDER)
+    return billing.labelled_rows().withColumnRenamed("orderid", BILLING_ORDER)
 
 
 def credit_payments(payments: DataFrame) -> DataFrame:
     """One row per order and different outcome of its attempts to pay with credit."""
-    return _tender_outcomes(payments, codes.CREDIT, "credit_payment")
+    return _attempts(payments, codes.CREDIT).distinct()
 
 
 def cash_payments(payments: DataFrame) -> DataFrame:
     """One row per order and different outcome of its attempts to pay cash."""
-    return _tender_outcomes(payments, codes.CASH, "cash_payment")
+    return _attempts(payments, codes.CASH).distinct()
 
 
 def vouchers_with_outcomes(billing: DataFrame, cash: DataFrame, credit: DataFrame) -> DataFrame:
@@ -74,63 +83,82 @@ def vouchers_with_outcomes(billing: DataFrame, cash: DataFrame, credit: DataFram
     Orders without a reported payment drop out, and those with several outcomes repeat.
     """
     stored = by_order(billing.withColumnRenamed(BILLING_ORDER, "orderid"))
-    return _with_outcomes(stored, cash, credit)
+    return _with_outcomes(stored, order_outcomes(cash, credit))
 
 
 def billing_rows(header: DataFrame, lines: DataFrame, bom: DataFrame) -> DataFrame:
     """``vouchers_with_cashback`` straight from the sources, with one shuffle of the lines."""
-    billing = _with_cashback(billed_vouchers(header, lines), bom)
-    return billing.rows().withColumnRenamed("orderid", BILLING_ORDER)
+    billing = billing_groups(header, lines, bom)
+    return billing.labelled_rows().withColumnRenamed("orderid", BILLING_ORDER)
 
 
 def final_order_rows(
     header: DataFrame, lines: DataFrame, bom: DataFrame, payments: DataFrame
 ) -> DataFrame:
     """``vouchers_with_outcomes`` straight from the sources, with one shuffle of the lines."""
-    billing = _with_cashback(billed_vouchers(header, lines), bom)
-    return _with_outcomes(billing, cash_payments(payments), credit_payments(payments))
+    return _with_outcomes(billing_groups(header, lines, bom), payment_outcomes(payments))
+
+
+def billing_groups(header: DataFrame, lines: DataFrame, bom: DataFrame) -> KeyGroups:
+    """The rows of ``vouchers_with_cashback``, still grouped by ``orderid``."""
+    return _with_cashback(billed_vouchers(header, lines), bom)
 
 
 def billed_vouchers(header: DataFrame, lines: DataFrame) -> KeyGroups:
-    """The rows of ``vouchers_with_cashback`` before the cashback, still grouped by ``orderid``."""
+    """``billing_groups`` before the cashback."""
     return _with_order(by_order(lines), header).apply(_without_pricing_terms)
 
 
+def payment_outcomes(payments: DataFrame) -> DataFrame:
+    """``order_outcomes`` straight from the payment attempts."""
+    return order_outcomes(_attempts(payments, codes.CASH), _attempts(payments, codes.CREDIT))
+
+
 def order_outcomes(cash: DataFrame, credit: DataFrame) -> DataFrame:
-    """One row per order and different combination of a cash and a credit outcome.
+    """One row per order and different combination of a cash and a credit outcome, in one shuffle.
 
     A combination has failed if either part has. Gateway and failure reason describe the cash part.
-    The few labels bound the rows of an order on both sides, however often it was attempted.
+    The few labels bound the sets of an order, however often it was attempted.
     """
-    failed = F.col("transaction_status") == codes.PAYMENT_STATUSES[codes.FAILED]
-    cash = cash.withColumn("cash_failed", failed)
-    credit = credit.select("orderid", "credit_payment", failed.alias("credit_failed"))
-    any_failed = F.col("cash_failed") | F.col("credit_failed")
+    failed = F.col("transaction_status").eqNullSafe(codes.PAYMENT_STATUSES[codes.FAILED])
+
+    def parts(marker: str, *details: str) -> Column:
+        """The different outcomes of one tender, or a single null without any."""
+        outcome = F.struct(marker, failed.alias("failed"), *details)
+        found = F.collect_set(F.when(F.col(marker).isNotNull(), outcome))
+        return F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(None)))
+
+    def combined(cash_part: Column, credit_part: Column) -> Column:
+        values = [
+            cash_part.cash_payment,
+            credit_part.credit_payment,
+            codes.overall_status(cash_part.failed | credit_part.failed),
+            cash_part.payment_gateway,
+            cash_part.failure_reason,
+        ]
+        return F.struct(*(value.alias(name) for value, name in zip(values, OUTCOME_COLUMNS)))
+
+    pairs = F.transform("cash", lambda one: F.transform("credit", lambda other: combined(one, other)))
     return (
-        cash.join(credit, "orderid", "full")
+        stack(cash, credit)
         .where(F.col("orderid").isNotNull())
-        .select(
-            "orderid",
-            "cash_payment",
-            "credit_payment",
-            codes.overall_status(any_failed).alias("transaction_status_"),
-            F.col("payment_gateway").alias("payment_gateway_"),
-            F.col("failure_reason").alias("failure_reason_"),
+        .groupBy("orderid")
+        .agg(
+            parts("cash_payment", "payment_gateway", "failure_reason").alias("cash"),
+            parts("credit_payment").alias("credit"),
         )
-        .repartition("orderid")
-        .distinct()
+        .select("orderid", F.inline(F.array_distinct(F.flatten(pairs))))
     )
 
 
-def _tender_outcomes(payments: DataFrame, tender: int, marker: str) -> DataFrame:
-    decoded = reported_payments(payments, tender).select(
+def _attempts(payments: DataFrame, tender: int) -> DataFrame:
+    return reported_payments(payments, tender).select(
         "orderid",
-        F.lit(1).alias(marker),
+        F.lit(1).alias("cash_payment" if tender == codes.CASH else "credit_payment"),
         codes.decode("paymentmode", codes.PAYMENT_GATEWAYS).alias("payment_gateway"),
         codes.decode("failurereason", codes.FAILURE_REASONS).alias("failure_reason"),
         codes.decode("status", codes.PAYMENT_STATUSES).alias("transaction_status"),
     )
-    return decoded.distinct()
 
 
 def _with_order(lines: KeyGroups, header: DataFrame) -> KeyGroups:
@@ -172,11 +200,12 @@ def _with_cashback(vouchers: KeyGroups, bom: DataFrame) -> KeyGroups:
     return vouchers.join(cashback, "left").apply(lambda rows: rows.select(BILLING_COLUMNS))
 
 
-def _with_outcomes(billing: KeyGroups, cash: DataFrame, credit: DataFrame) -> DataFrame:
-    outcomes = order_outcomes(cash, credit)
+def _with_outcomes(billing: KeyGroups, outcomes: DataFrame) -> DataFrame:
     return (
-        billing.join(outcomes)
+        billing.spread()
+        .join(outcomes)
         .rows()
-        .select(*BILLING_COLUMNS, *outcomes.drop("orderid").columns)
+        .select(*BILLING_COLUMNS, *OUTCOME_COLUMNS)
+        .withMetadata("orderid", {})
         .withColumnRenamed("orderid", FINAL_ORDER)
     )
