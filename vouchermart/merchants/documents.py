@@ -16,8 +16,8 @@ def merchant_catalog_documents(
 ) -> DataFrame:
     """Replace table ``merchant_catalog_documents``: one nested record per published merchant.
 
-    Deals and owners are made distinct separately before they are gathered, so a merchant's task
-    receives exactly the elements of its record and never their combinations.
+    Deals and owners are made distinct, and those of unpublished or unknown ids dropped, before they
+    are gathered. A merchant's task thus receives exactly the elements of its record.
     """
     sources = Sources(spark, source_dir)
     mapping = sources["deal_mapping"]
@@ -43,8 +43,9 @@ def merchant_catalog_documents(
         of_type = F.when(F.col("owner_type") == owner_type, F.col("owner_id"))
         return F.sort_array(F.collect_list(of_type))
 
+    published = profiles.select("merchant_key")
     documents = (
-        stack(profiles, owners, deals)
+        stack(profiles, spread_join(stack(owners, deals), published, "merchant_key", "left_semi"))
         .groupBy("merchant_key")
         .agg(
             F.max("profile").alias("profile"),
@@ -52,7 +53,6 @@ def merchant_catalog_documents(
             owner_ids("ACCOUNT").alias("account_ids"),
             F.sort_array(F.collect_list("deal")).alias("deals"),
         )
-        .where(F.col("profile").isNotNull())
         .select("profile.*", "chain_ids", "account_ids", "deals")
     )
     return publish(documents, "merchant_catalog_documents", target_dir)

@@ -10,13 +10,14 @@ such as a brand or a trade bring no texts together that differ elsewhere.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchermart.operators.joins import spread_join
 from vouchermart.storage import materialize
 
-MAX_EDITS = 2
+# How many characters of each text a replacement, a deletion and an insertion use up.
+EDITS = [(1, 1), (1, 0), (0, 1)]
 
 
 def near_duplicates(rows: DataFrame) -> DataFrame:
@@ -56,28 +57,66 @@ def _close_spellings(spellings: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        _on_both_sides(candidates, spellings)
-        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
+        _without_common_start(_without_common_start(_on_both_sides(candidates, spellings)))
+        .withColumn("distance", _few_edits(F.col("text_a"), F.col("text_b")))
         .where((F.col("distance") > 0) & (F.col("scope_a") == F.col("scope_b")))
         .select("spelling_a", "spelling_b", F.col("scope_a").alias("scope"), "distance")
     )
 
 
+def _without_common_start(pairs: DataFrame) -> DataFrame:
+    """Cut off what both texts begin with and reverse the rest, so that twice trims both ends."""
+    agree = F.zip_with(F.split("text_a", ""), F.split("text_b", ""), lambda a, b: a.eqNullSafe(b))
+    parting = F.array_position(F.array_append(agree, False), False).cast("int")
+    rests = {text: F.reverse(F.substr(text, "parting")) for text in ("text_a", "text_b")}
+    return pairs.withColumn("parting", F.explode(F.array(parting))).withColumns(rests)
+
+
+def _few_edits(one: Column, other: Column) -> Column:
+    """The edit distance of texts that differ at both ends, in linear time; null if it is above 2.
+
+    Unless they are at most one character long, each end takes an edit and the rest must be equal.
+    """
+
+    def inner(text: Column, front: int, back: int) -> Column:
+        return F.when(F.length(text) >= front + back, F.substring(text, front + 1, F.length(text) - front - back))
+
+    longest = F.greatest(F.length(one), F.length(other))
+    two_suffice = F.array(
+        *(
+            inner(one, front[0], back[0]) == inner(other, front[1], back[1])
+            for front in EDITS
+            for back in EDITS
+        )
+    )
+    return F.when(longest <= 1, longest).when(F.array_contains(two_suffice, True), 2)
+
+
 def _forks(spellings: DataFrame) -> DataFrame:
     """Per spelling, the positions from 1 of its ``front`` and ``back`` forks."""
     depth, length, backwards = F.col("depth"), F.col("length"), F.col("backwards")
-    read = F.when(backwards, F.right("text", depth)).otherwise(F.left("text", depth))
     position = F.when(depth < length, F.when(backwards, length - depth).otherwise(depth + 1))
-    steps = (
-        spellings.withColumn("length", F.length("text"))
+    characters = F.split(F.when(backwards, F.reverse("text")).otherwise(F.col("text")), "")
+    # What has been read is hashed by combining one hash per character, so a text takes one pass.
+    reading = Window.partitionBy("spelling", "backwards").orderBy(depth)
+    read = F.bit_xor(F.xxhash64(depth, "next")).over(reading.rowsBetween(Window.unboundedPreceding, -1))
+    steps = materialize(
+        spellings.repartition("spelling")
         .withColumn("backwards", F.explode(F.lit([False, True])))
-        .withColumn("depth", F.explode(F.sequence(F.lit(0), length)))
+        .withColumns({"length": F.length("text"), "scope": F.xxhash64("scope", "backwards")})
+        .select(
+            "spelling",
+            "backwards",
+            "length",
+            "scope",
+            F.posexplode(F.array_append(F.array_remove(characters, ""), "")).alias("depth", "next"),
+        )
         .select(
             "spelling",
             "backwards",
             position.alias("position"),
-            F.xxhash64("scope", "backwards", read).alias("read"),
-            F.coalesce(F.ascii(F.substring("text", position, 1)), F.lit(-1)).alias("next"),
+            F.xxhash64("scope", read).alias("read"),
+            F.xxhash64("next").alias("next"),
         )
     )
     parting = (

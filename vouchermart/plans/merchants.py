@@ -16,17 +16,19 @@ from vouchermart.staging.reviews import external_reviews, reviewed_vouchers
 RATED_DAY = ["date_", "merchantid", "dealid"]
 
 
-def deal_links(mapping: DataFrame) -> DataFrame:
-    """One row per merchant, deal, chain and business account that a mapping row lists together.
+def deal_links(mapping: DataFrame, published: DataFrame) -> DataFrame:
+    """One row per published merchant, deal, chain and business account listed together in a mapping.
 
-    A mapping without chains or without accounts gives a null in their place.
+    A mapping without chains or without accounts gives a null in their place. Other merchants are
+    dropped before chains and accounts multiply their rows.
     """
+    listings = catalog.deal_listings(
+        mapping,
+        catalog.listed_ids("chain").alias("chains"),
+        catalog.listed_ids("businessaccount").alias("accounts"),
+    )
     return (
-        catalog.deal_listings(
-            mapping,
-            catalog.listed_ids("chain").alias("chains"),
-            catalog.listed_ids("businessaccount").alias("accounts"),
-        )
+        spread_join(listings, published, "merchant_key")
         .withColumn("merchantcid", F.explode_outer("chains"))
         .withColumn("merchantbaid", F.explode_outer("accounts"))
         .drop("chains", "accounts")
@@ -61,11 +63,10 @@ def deal_catalog(
         "merchant_key", catalog.id_text("merchantid")
     )
     listed = catalog.deal_listings(mapping).select("merchant_key").distinct()
-    links = stack(
-        spread_join(deal_links(mapping), deal_variants(offer, deal), "deal_key", "left"),
-        published.select("merchant_key").join(listed, "merchant_key", "left_anti"),
-    )
-    return spread_join(links, published, "merchant_key").select(
+    return stack(
+        spread_join(deal_links(mapping, published), deal_variants(offer, deal), "deal_key", "left"),
+        published.join(listed, "merchant_key", "left_anti"),
+    ).select(
         F.col("merchant_key").alias("merchant_id"),
         "city",
         F.col("name").alias("merchantname"),
