@@ -1,10 +1,11 @@
 """Hand-written cases for the reports' boundaries and business rules."""
 
+import random
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import combinations
 
-from tests.support import edit_distance, line, mapping, order, outlet, query_rows, tuples
+from tests.support import edit_distance, line, mapping, order, outlet, query_rows, report, tuples
 from vouchermart.audits.source_quality import mapping_id_repairs
 from vouchermart.audits.volumes import source_volume_audit
 from vouchermart.customers.loyalty import customer_rfm_scores
@@ -65,6 +66,34 @@ def test_the_volume_audit_finds_an_outage_of_one_feed(spark, sources_of):
     ]
 
 
+def test_the_volume_audit_reports_a_long_outage_whole_and_nothing_around_it(spark, sources_of):
+    days = [date(2024, 1, 1) + timedelta(days=offset) for offset in range(120)]
+    outage = days[31:73]
+    reports = [report(str(day), n) for day in days if day not in outage for n in range(25)]
+    audit = source_volume_audit(spark, sources_of(outlets_open_with_deals=reports), as_of=days[-1])
+    expected = [(day, "MISSING" if day in outage else None) for day in days]
+    assert tuples(audit, "activity_date", "finding") == expected
+
+
+def test_missing_headers_are_not_blamed_on_the_feeds_that_they_date(spark, sources_of):
+    mondays = [date(2024, 1, 1) + timedelta(weeks=week) for week in range(4)]
+    folder = sources_of(
+        order_header=[order(orderid, str(mondays[orderid // 30])) for orderid in range(90)],
+        order_line=[line(orderid, orderid) for orderid in range(120)],
+    )
+    findings = source_volume_audit(spark, folder, as_of=mondays[-1]).dropna()
+    assert tuples(findings, "table_name", "activity_date") == [("order_header", mondays[3])]
+
+
+def test_very_long_names_are_compared_whole(spark, sources_of):
+    name = "".join(random.Random(1).choices("abcé", k=40_000))
+    one_edit = f"{name[:20_000]}x{name[20_000:]}"
+    names = [name, one_edit, f"y{name[1:-1]}", f"z{one_edit}z"]
+    folder = sources_of(merchant=[outlet(merchantid, text) for merchantid, text in enumerate(names)])
+    pairs = merchant_duplicate_candidates(spark, folder).drop("city")
+    assert tuples(pairs) == [(0, 1, 1), (0, 2, 2), (1, 3, 2)]
+
+
 def test_only_spaces_and_leading_zeros_are_repaired(spark, sources_of):
     folder = sources_of(
         merchant=[outlet(7)],

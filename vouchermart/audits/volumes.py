@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vouchermart.functions.dates import order_date
@@ -27,26 +27,51 @@ def source_volume_audit(
 ) -> DataFrame:
     """The rows of each dated source per day, against what is usual: which dates need a backfill.
 
-    ``usual_rows`` is the median of the same weekday in the four weeks before. Where that is at
-    least ``min_rows``, a day is MISSING without rows, and LOW or HIGH if it is off by more than
-    ``factor``. Days after ``as_of`` aren't expected yet and appear only if they have rows.
+    A weekday is expected of a feed once it has delivered on it two weeks running. ``usual_rows`` is
+    then the median of its last four deliveries on that weekday, however long ago. Where that is at
+    least ``min_rows``, a day up to ``as_of`` is MISSING without rows, and any day is LOW or HIGH if
+    it is off by more than ``factor``.
+
+    Lines, cashback and payments are dated by their header. On a day that is short of headers they
+    can't be told from undated ones, so only the headers are reported.
     """
-    weeks_ago, rows, usual = F.col("weeks_ago"), F.col("row_count"), F.col("usual_rows")
-    now, *before = (total(F.when(weeks_ago == weeks, rows)) for weeks in range(5))
-    median = (sum(before) - F.least(*before) - F.greatest(*before)) / 2
+    rows, usual, table = F.col("row_count"), F.col("usual_rows"), F.col("table_name")
     finding = (
         F.when(rows == 0, "MISSING")
         .when(rows * factor < usual, "LOW")
         .when(rows > usual * factor, "HIGH")
     )
+    is_short = (usual >= min_rows) & (rows * factor < usual)
+    headers_are_short = F.bool_or(is_short & (table == "order_header"))
+    is_explained = (
+        is_short
+        & table.isin(*ORDER_FEEDS[1:])
+        & headers_are_short.over(Window.partitionBy("activity_date")).eqNullSafe(True)
+    )
+    days = _expected_days(_daily_rows(Sources(spark, source_dir)), as_of, min_rows)
+    return days.withColumn("finding", F.when((usual >= min_rows) & ~is_explained, finding))
+
+
+def _expected_days(deliveries: DataFrame, as_of: date, min_rows: int) -> DataFrame:
+    """Each delivery, and the same weekday in the weeks until the next, with its ``usual_rows``."""
+    day, week, level = F.unix_date("day").cast("long"), F.col("week"), F.col("level")
+    weekday = Window.partitionBy("table_name", "weekday").orderBy("day")
+    recent = F.sort_array(F.collect_list("row_count").over(weekday.rowsBetween(-3, 0)))
+    lower, upper = (F.get(recent, ((F.size(recent) - less) / 2).cast("int")) for less in (1, 0))
+    last_missed = F.least(F.lead(day).over(weekday) - 1, F.unix_date(F.lit(as_of)))
+    missed = F.when(level >= min_rows, F.floor((last_missed - day) / 7))
     return (
-        _daily_rows(Sources(spark, source_dir))
-        .withColumn("weeks_ago", F.explode(F.lit(list(range(5)))))
-        .withColumn("activity_date", F.date_add("day", 7 * weeks_ago))
-        .groupBy("table_name", "activity_date")
-        .agg(now.alias("row_count"), median.alias("usual_rows"))
-        .where((rows > 0) | ((usual > 0) & (F.col("activity_date") <= as_of)))
-        .withColumn("finding", F.when(usual >= min_rows, finding))
+        deliveries.withColumn("weekday", F.pmod(day, F.lit(7)))
+        .withColumn("is_regular", day - F.lag(day).over(weekday) == 7)
+        .withColumn("level", F.when(F.bool_or("is_regular").over(weekday), (lower + upper) / 2))
+        .withColumns({"before": F.lag(level).over(weekday), "missed": missed})
+        .withColumn("week", F.explode(F.sequence(F.lit(0), F.greatest("missed", F.lit(0)))))
+        .select(
+            "table_name",
+            F.date_add("day", (7 * week).cast("int")).alias("activity_date"),
+            F.when(week == 0, F.col("row_count")).otherwise(0).alias("row_count"),
+            F.when(week == 0, F.col("before")).otherwise(level).alias("usual_rows"),
+        )
     )
 
 
