@@ -19,7 +19,7 @@ CODES = ["SAVE", "save ", " Save", "SAVE", "GIFT", "", "  ", "NULL", 'a,"b"\\',
 
 
 def messy_marketplace(seed):
-    """The rows of all ten sources, by table name."""
+    """The rows of all sources, by table name."""
     rng = random.Random(seed)
 
     def pick(values, nulls=0.06):
@@ -151,6 +151,16 @@ def messy_marketplace(seed):
         }
         for _ in range(900)
     ]
+
+    def event():
+        time = local_ms(str(rng.choice(DAYS))) + rng.choice([-1, 0, 0, 1])
+        return {
+            "orderlineid": rng.choice(lines[: rng.choice([3, 300])])["orderlineid"],
+            "status": pick([14, 15, 15, 15, 16, 17, 99]),
+            "changedat": pick([time] * 20 + [time // 1000]),
+            "receivedat": time + rng.choice([-1, 0, 5, DAY_MS, 3 * DAY_MS, 3 * DAY_MS + 1]),
+        }
+
     return {
         "order_header": with_repeats(header),
         "order_line": with_repeats(lines),
@@ -162,4 +172,5 @@ def messy_marketplace(seed):
         "deal": deals,
         "ratings_and_reviews": with_repeats([review() for _ in range(700)]),
         "outlets_open_with_deals": with_repeats(reports),
+        "voucher_event": with_repeats([event() for _ in range(900)]),
     }

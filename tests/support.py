@@ -27,7 +27,7 @@ def write_rows(path, source, rows):
 
 
 def write_sources(folder, **tables):
-    """Write all ten sources into a folder and return its path; those not given are empty."""
+    """Write all sources into a folder and return its path; those not given are empty."""
     assert tables.keys() <= SCHEMAS.keys()
     for name in SCHEMAS:
         write_rows(f"{folder}/{name}.parquet", name, tables.get(name, []))

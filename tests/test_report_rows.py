@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import line, mapping, order, outlet, payment, report, review, tuples
+from tests.support import line, local_ms, mapping, order, outlet, payment, report, review, tuples
 from vouchermart.reports import REPORTS
 
 MARCH, APRIL, PAUSED = "2024-03-01", "2024-04-01", "Paused Outlet"
@@ -247,6 +247,16 @@ def test_open_vouchers_change_band_after_30_90_and_180_days(rows_of):
     ]
 
 
+def test_a_recent_open_voucher_is_at_risk_only_up_to_its_age(rows_of):
+    changes = [(1, 15, "2024-02-29"), (1, 15, "2024-03-03"), (2, 15, APRIL), (2, 16, APRIL), (3, 15, "2024-07-01")]
+    assert rows_of(
+        "voucher_redemption_curves",
+        order_header=[order(1), order(2, "2024-06-28")],
+        order_line=[line(1, 1), line(1, 2), line(1, 3), line(2, 4)],
+        voucher_event=[{"orderlineid": n, "status": to, "changedat": local_ms(day)} for n, to, day in changes],
+    ) == [(None, 2, 4, 1, 0, 0.75, 0.25, 0), (None, 31, 2, 0, 1, 0.375, 0.25, 0.375)]
+
+
 def test_a_gateway_alerts_from_five_failures_at_exactly_twice_its_baseline(rows_of):
     def attempts(orderid, mode, failed, succeeded):
         failure = payment(orderid, paymentmode=mode, status=22, failurereason=mode)

@@ -8,7 +8,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.messy import messy_marketplace
+from tests.messy import DAY_MS, messy_marketplace
 from tests.support import (
     assert_matches_spec,
     local_ms,
@@ -20,7 +20,7 @@ from tests.support import (
     write_rows,
 )
 from vouchermart.sources import Sources
-from vouchermart.storage import staged
+from vouchermart.storage import read_table, staged
 from vouchermart.streaming.jobs import STREAMS
 from vouchermart.streaming.live_table import Landing
 
@@ -53,7 +53,7 @@ def feed_of(spark, empty_dir, tmp_path):
     return lambda name, source_dir=empty_dir: Feed(spark, name, source_dir, tmp_path)
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", [name for name in STREAMS if name != "voucher_reuse_alerts"])
 def test_a_stream_with_stops_and_resent_rows_matches_its_sql(feed_of, messy_dir, name):
     feed, tables = feed_of(name, messy_dir), messy_marketplace(seed=1)
     for part in (slice(0), slice(0, None, 3), slice(1, None, 2), slice(0, None, 2)):
@@ -146,3 +146,27 @@ def test_a_late_report_does_not_override_a_newer_status(feed_of):
     feed.after([report("2024-03-02", status="Paused Outlet")])
     (status,) = feed.after([report("2024-03-01")]).collect()
     assert (status.is_live, status.last_date.day, status.last_live_date.day) == (0, 2, 1)
+
+
+def test_alerts_do_not_depend_on_where_batches_are_cut(feed_of, messy_dir):
+    feed = feed_of("voucher_reuse_alerts")
+    events = sorted(messy_marketplace(seed=1)["voucher_event"], key=lambda row: row["receivedat"])
+    for part in (slice(0), slice(0, 170), slice(170, 480), slice(480, None)):
+        alerts = feed.after(events[part])
+    assert not alerts.isEmpty()
+    assert_matches_spec(alerts, "voucher_reuse_alerts", messy_dir)
+
+
+def test_a_redemption_is_remembered_for_ten_days_and_then_forgotten(spark, feed_of):
+    feed, start = feed_of("voucher_reuse_alerts"), local_ms("2024-03-06 23:59:59.999")
+
+    def event(voucher, status, day, late_ms=0):
+        times = {"changedat": start + day * DAY_MS, "receivedat": start + day * DAY_MS + late_ms}
+        return {"orderlineid": voucher, "status": status, **times}
+
+    assert feed.after([event(1, 15, 0), event(2, 15, 10)]).isEmpty()
+    too_late = event(1, 15, 7, 3 * DAY_MS + 1)
+    alerts = feed.after([event(1, 16, 7, 3 * DAY_MS), too_late, too_late, event(3, 15, 40)])
+    assert tuples(alerts) == [(1, start + 7 * DAY_MS, "REFUNDED_AFTER_USE", start)]
+    assert tuples(read_table(spark, f"{feed.target_dir}/recent_voucher_events"), "orderlineid") == [(3,)]
+    assert tuples(read_table(spark, f"{feed.target_dir}/untimely_voucher_events"), "copies") == [(2,)]

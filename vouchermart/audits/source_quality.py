@@ -9,12 +9,12 @@ from pyspark.sql.types import AtomicType, DateType, StringType, StructField
 from vouchermart.functions import codes
 from vouchermart.functions.numbers import total
 from vouchermart.operators.joins import stack
-from vouchermart.sources import SCHEMAS, Sources
+from vouchermart.sources import NIGHTLY_SOURCES, SCHEMAS, Sources
 from vouchermart.staging.catalog import deal_mappings, id_text
 from vouchermart.storage import materialize
 
 COLUMN_TYPES = {
-    f"{name}.{field.name}": field.dataType for name, schema in SCHEMAS.items() for field in schema
+    f"{name}.{field.name}": field.dataType for name in NIGHTLY_SOURCES for field in SCHEMAS[name]
 }
 
 # The values that the refresh understands, by table and column. None stands for null.
@@ -38,7 +38,7 @@ def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     Counts are exact and take one scan. Different values are not counted for nested columns.
     """
     sources = Sources(spark, source_dir)
-    tallies = stack(*(_tallies(_cells(name, sources[name])) for name in SCHEMAS))
+    tallies = stack(*(_tallies(_cells(name, sources[name])) for name in NIGHTLY_SOURCES))
     columns = spark.tvf.posexplode(F.lit(list(COLUMN_TYPES))).toDF("place", "name")
     nested = [name for name, kind in COLUMN_TYPES.items() if not isinstance(kind, AtomicType)]
     return (

@@ -20,13 +20,18 @@ DAY_MS = 24 * HOUR_MS
 UTC_OFFSET_MS = 19_800_000
 
 
-def _local_ms() -> Column:
-    return F.try_add("createdat", F.lit(UTC_OFFSET_MS))
+def _local_ms(milliseconds: str) -> Column:
+    return F.try_add(milliseconds, F.lit(UTC_OFFSET_MS))
+
+
+def local_date(milliseconds: str) -> Column:
+    """The local date of a column of epoch milliseconds; null if that is null or fits no date."""
+    return F.date_from_unix_date(floor_quotient(_local_ms(milliseconds), DAY_MS).try_cast("int"))
 
 
 def order_date() -> Column:
-    """The local date of an order's ``createdat``; null if that is null or fits no date."""
-    return F.date_from_unix_date(floor_quotient(_local_ms(), DAY_MS).try_cast("int"))
+    """The local date of an order's ``createdat``."""
+    return local_date("createdat")
 
 
 def order_month() -> Column:
@@ -36,7 +41,7 @@ def order_month() -> Column:
 
 def order_hour() -> Column:
     """The local hour of an order, 0 to 23."""
-    return F.pmod(floor_quotient(_local_ms(), HOUR_MS), F.lit(24)).cast("int")
+    return F.pmod(floor_quotient(_local_ms("createdat"), HOUR_MS), F.lit(24)).cast("int")
 
 
 def day_start_ms(day: date) -> int:

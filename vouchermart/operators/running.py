@@ -30,6 +30,11 @@ def running_min(value: Column | str) -> Running:
     return Running(value, F.min, F.least)
 
 
+def running_max(value: Column | str) -> Running:
+    """The greatest non-null value so far."""
+    return Running(value, F.max, F.greatest)
+
+
 def position() -> Running:
     """The row's number in its group, from 1."""
     return running_sum(F.lit(1))

@@ -24,7 +24,7 @@ from vouchermart.models import (
 )
 from vouchermart.payments import attempts, recovery
 from vouchermart.ratings import averages, corrections
-from vouchermart.revenue import breakdowns, deals, merchant_sales, vouchers
+from vouchermart.revenue import breakdowns, deals, merchant_sales, redemption, vouchers
 from vouchermart.storage import publish
 from vouchermart.supply import availability, demand
 
@@ -52,6 +52,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         deals.approx_heavy_deals,
         vouchers.deal_type_voucher_outcomes,
         vouchers.unredeemed_voucher_aging,
+        redemption.voucher_redemption_curves,
         allocation.voucher_cost_allocation,
         ledger.voucher_ledger,
         ledger.deal_profitability,

@@ -1,6 +1,6 @@
 """The raw source tables: their declared schemas, the reader, and the loaders of text exports."""
 
 from vouchermart.sources.reader import SchemaMismatch, Sources, read_checked
-from vouchermart.sources.schemas import SCHEMAS
+from vouchermart.sources.schemas import NIGHTLY_SOURCES, SCHEMAS
 
-__all__ = ["SCHEMAS", "SchemaMismatch", "Sources", "read_checked"]
+__all__ = ["NIGHTLY_SOURCES", "SCHEMAS", "SchemaMismatch", "Sources", "read_checked"]

@@ -1,4 +1,4 @@
-"""Declared schemas of the ten source tables. Money is in minor units, 100 to the major unit."""
+"""Declared schemas of the source tables. Money is in minor units, 100 to the major unit."""
 
 from __future__ import annotations
 
@@ -95,4 +95,9 @@ SCHEMAS: dict[str, StructType] = {
         merchant_id=BIGINT,
         outlet_live_status=TEXT,
     ),
+    # A change of a voucher's status, with when it happened and arrived in epoch milliseconds.
+    "voucher_event": _record(orderlineid=BIGINT, status=INT, changedat=BIGINT, receivedat=BIGINT),
 }
+
+# The ten sources that the nightly refresh reads.
+NIGHTLY_SOURCES = [name for name in SCHEMAS if name != "voucher_event"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,6 +97,17 @@ class KeyedTable(Published):
             with staged(changes, self.spark) as first_rows:
                 self._apply(batch, first_rows, self._width_for(first_rows))
 
+    def forget_below(self, limit: int) -> None:
+        """Drop, without reading them, the partitions wholly below an id or a day number."""
+        contents = self.contents
+
+        def stays(number: int | None) -> bool:
+            return number is None or (number + 1) * contents.partition_width > limit
+
+        kept = [folder for folder in contents.folders if stays(_range_number(folder))]
+        if kept != contents.folders:
+            self._publish(replace(contents, folders=kept))
+
     def _width_for(self, rows: DataFrame) -> int | None:
         """The width of a range, from the density of the middle half of the ids; None without any."""
         ids = as_number(rows, self.keys[0])
@@ -113,7 +125,7 @@ class KeyedTable(Published):
         if crowded := {each for each in folders if writes[_range_number(each)] > self.compact_after}:
             number, folded = self._write_ranges(self._latest(self._read(contents, crowded)), width)
             folders = [folder for folder in folders if folder not in crowded] + folded
-            contents = Contents(number, folders, contents.schema, self.keys, batch, width)
+            contents = replace(contents, last_write=number, folders=folders)
         self._publish(contents)
 
     def _write_ranges(self, rows: DataFrame, width: int | None) -> tuple[int, list[str]]:

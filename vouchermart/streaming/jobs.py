@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from vouchermart.sources import Sources
-from vouchermart.streaming import merchants, orders, sessions
+from vouchermart.streaming import merchants, orders, sessions, vouchers
 from vouchermart.streaming.live_table import Landing, LiveTable
 
 
@@ -33,4 +33,5 @@ STREAMS = {
     "checkout_sessions": Stream(sessions.checkout_sessions, ("order_header",)),
     "daily_ratings": Stream(merchants.daily_ratings, ("ratings_and_reviews",), ("order_header",)),
     "outlet_current_status": Stream(merchants.outlet_current_status, ("outlets_open_with_deals",)),
+    "voucher_reuse_alerts": Stream(vouchers.voucher_reuse_alerts, ("voucher_event",)),
 }
