@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, assert_passes_columns_on, documents, in_order, prose
-from vouchermart.llm import incidence
-from vouchermart.llm.jaccard import drop_near_duplicates, link_documents
+from vouchermart.llm import incidence, jaccard
+from vouchermart.llm.jaccard import Similarity, drop_near_duplicates, link_documents
 from vouchermart.llm.queries import near_duplicate_groups
 from vouchermart.llm.sparse_product import overlap_counts
 
@@ -67,7 +67,7 @@ def test_links_do_not_depend_on_the_layout(
 ):
     monkeypatch.setattr(incidence, "PROBE_SHARE", probe_share)
     rows = [*edited_copies(block_rows), *ODD_ROWS]
-    found = link_documents(documents(spark, rows), width, percent, block_rows)
+    found = link_documents(documents(spark, rows), Similarity(width, percent, block_rows))
     assert in_order(found.collect()) == all_pairs(rows, width, percent)
 
 
@@ -82,12 +82,21 @@ def test_the_threshold_short_texts_case_and_long_texts(spark):
 def test_one_row_of_each_group_stays(spark):
     rows = [*edited_copies(5), (900, prose(9)), (900, prose(9)), (901, None), (902, None)]
     docs = documents(spark, rows)
-    kept = drop_near_duplicates(docs, block_rows=8)
+    kept = drop_near_duplicates(docs, Similarity(block_rows=8))
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == sorted({row[2] for row in all_pairs(rows)})
     assert_passes_columns_on(kept)
 
 
+def test_a_huge_group_is_dropped_with_work_that_follows_its_size(spark, monkeypatch):
+    tiles, make_tiles = [], jaccard._tiles
+    monkeypatch.setattr(jaccard, "_tiles", lambda *args: tiles.append(make_tiles(*args)) or tiles[-1])
+    rows = [(key, f"{prose(0, 60)} {key}") for key in range(3000)]
+    kept = drop_near_duplicates(documents(spark, rows), Similarity(block_rows=32))
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert sum(each.count() for each in tiles) < 3 * len(rows)
+
+
 def test_the_sample(spark, sample_dir, sample_documents):
     assert in_order(near_duplicate_groups(spark, sample_dir).collect()) == all_pairs(sample_documents)
 

@@ -9,6 +9,8 @@ spread over many tiles.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,19 +25,35 @@ from vouchermart.operators.joins import spread_join
 # A row takes the room of one more row in its block for every so many shingles.
 SHINGLES_PER_ROW = 1024
 
+# Where links aren't counted, a home with more blocks of rows is first compared with one of them.
+CROWDED_BLOCKS = 4
 
-def link_documents(
-    docs: DataFrame, words: int = 5, percent: int = 80, block_rows: int = 1024
-) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+
+@dataclass(frozen=True)
+class Similarity:
+    """Two documents are linked if they share ``percent`` percent of the union of their sets.
 
     A document's set holds its different runs of ``words`` words, with A-Z lowered, or all its words
-    as one if it has fewer. Two documents are linked if they share ``percent`` percent of their
-    union. ``component_id`` is the lowest id that links lead to, and ``n_links`` counts the linked
-    rows, copies included. A text without words is linked to nothing. Shingles and sets are compared
-    by 64-bit hashes. ``block_rows`` bounds a task's memory and doesn't change the result.
+    as one if it has fewer. A text without words is linked to nothing. Shingles and sets are told
+    apart by 64-bit hashes. ``block_rows`` bounds a task's memory and never changes a result.
     """
-    return _groups(docs, words, percent, block_rows).select(
+
+    words: int = 5
+    percent: int = 80
+    block_rows: int = 1024
+
+    def __post_init__(self) -> None:
+        if min(self.words, self.block_rows) < 1 or not 0 < self.percent <= 100:
+            raise ValueError("words and block_rows must be positive, and percent from 1 to 100")
+
+
+def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+
+    ``component_id`` is the lowest id that links lead to, and ``n_links`` counts the linked rows,
+    copies included. To count them, every tile of a group of near copies is multiplied.
+    """
+    return _groups(docs, similarity, count_links=True).select(
         "doc.doc_id",
         F.col("size").alias("n_shingles"),
         F.col("first.doc_id").alias("component_id"),
@@ -43,42 +61,32 @@ def link_documents(
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, words: int = 5, percent: int = 80, block_rows: int = 1024
-) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row with the lowest id of each component of ``link_documents``, with all its columns.
 
-    Of rows with the same id and text one stays.
+    Of rows with the same id and text one stays. Rows of a large group that are known to be
+    connected aren't compared with each other, so such a group takes about linear work.
     """
-    firsts = _groups(docs, words, percent, block_rows).where("doc = first").select("doc")
+    firsts = _groups(docs, similarity, count_links=False).where("doc = first").select("doc")
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     return unpack(rows.dropDuplicates(["doc"]).join(firsts.distinct(), "doc"))
 
 
-def _groups(docs: DataFrame, words: int, percent: int, block_rows: int) -> DataFrame:
+def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Each ``doc`` with its ``size``, ``n_links`` and the ``first`` document of its component."""
-    if min(words, block_rows) < 1 or not 0 < percent <= 100:
-        raise ValueError("words and block_rows must be positive, and percent from 1 to 100")
     texts = keyed_texts(docs)
-    incidence = Incidence.of(texts, words, percent)
+    incidence = Incidence.of(texts, similarity.words, similarity.percent)
     members = store(incidence.describe(texts))
     rows = store(
         members.where("size > 0")
         .groupBy("row", "size", "uncounted", "common_leaders")
         .agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
     )
-    seats = _seats(store(incidence.prefix_leaders(texts, rows)), rows)
-    linked = store(
-        texts.dropDuplicates(["doc"])
-        .join(_tiles(seats, block_rows), "doc")
-        .select("row", "copies", "text", F.inline("tiles"))
-        .groupBy("tile")
-        .applyInArrow(lambda tile: _multiply(tile, words, percent), "row long, root long, links long")
-    )
-    components = connected_components(linked.select("row", "root")).toDF("row", "component")
+    homed = _homes(store(incidence.prefix_leaders(texts, rows)))
+    linked = _links(homed, rows, texts, similarity, count_links)
     grouped = store(
         rows.join(linked.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
-        .join(components, "row", "left")
+        .join(_components(linked), "row", "left")
         .select(
             "row",
             "doc",
@@ -96,56 +104,98 @@ def _groups(docs: DataFrame, words: int, percent: int, block_rows: int) -> DataF
     )
 
 
-def _seats(leaders: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each row that can have a link, with its ``home`` and every home ``opposite`` it.
+def _components(linked: DataFrame) -> DataFrame:
+    return connected_components(linked.select("row", "root")).toDF("row", "component")
+
+
+def _homes(leaders: DataFrame) -> DataFrame:
+    """The shared leaders of each row, and its ``home``: the most popular of them.
 
-    A row's home is its most popular leader, so near copies mostly have the same. It faces the homes
-    of all rows with which it shares a leader.
+    Near copies mostly get the same home, and so come to lie in the same blocks.
     """
     popularity = leaders.groupBy("leader").count().where("count > 1")
-    homed = store(
+    return store(
         spread_join(leaders, popularity, "leader")
         .groupBy("row")
         .agg(F.max(F.struct("count", "leader")).alias("top"), F.collect_list("leader").alias("all"))
         .select("row", F.col("top.leader").alias("home"), F.explode("all").alias("leader"))
     )
+
+
+def _links(
+    homed: DataFrame, rows: DataFrame, texts: DataFrame, similarity: Similarity, count_links: bool
+) -> DataFrame:
+    """What the tiles return: all of them, or enough to connect every component."""
+
+    def product(seats: DataFrame, first_block_only: bool = False) -> DataFrame:
+        seated = store(seats.join(rows.select("row", "doc", "size", "copies"), "row"))
+        tiles = _tiles(seated, texts, similarity.block_rows, first_block_only).groupBy("tile")
+        schema = "row long, root long, links long"
+        return store(tiles.applyInArrow(lambda tile: _multiply(tile, similarity), schema))
+
+    residents = homed.where("leader = home").select("row", "home", F.col("home").alias("opposite"))
+    crowds = residents.groupBy("home").count()
+    crowds = crowds.where(F.col("count") > CROWDED_BLOCKS * similarity.block_rows)
+    if count_links or crowds.isEmpty():
+        return product(_seats(homed))
+
+    known = product(spread_join(residents, crowds, "home", "left_semi"), first_block_only=True)
+    components = _components(known)
+    large = components.groupBy("component").count().where(F.col("count") >= similarity.block_rows)
+    # A large component moves to a home of its own, which needn't face itself.
+    roots = large.select("component", F.col("component").alias("row"))
+    inside = spread_join(components, large, "component", "left_semi").unionByName(roots)
+    moved = homed.join(inside, "row", "left")
+    own_home = F.when(F.col("component").isNotNull(), F.xxhash64("component"))
+    seats = _seats(store(moved.withColumn("home", F.coalesce(own_home, "home"))))
+    return known.union(product(seats.where("component IS NULL OR home != opposite")))
+
+
+def _seats(homed: DataFrame) -> DataFrame:
+    """Each row with every home ``opposite`` it: those of the rows with which it shares a leader."""
     homes = homed.select("leader", F.col("home").alias("opposite")).distinct()
-    facing = spread_join(homed, homes, "leader").select("row", "home", "opposite").distinct()
-    return store(facing.join(rows.select("row", "doc", "size", "copies"), "row"))
+    return spread_join(homed, homes, "leader").drop("leader").distinct()
 
 
-def _tiles(seats: DataFrame, block_rows: int) -> DataFrame:
-    """Each row with the ``tiles`` it is in. Any two rows meet in one tile at most."""
+def _tiles(seats: DataFrame, texts: DataFrame, block_rows: int, first_block_only: bool) -> DataFrame:
+    """Each seated row's text, once per ``tile``. Any two rows meet in one tile at most."""
     room = F.sum(1 + F.col("size") / SHINGLES_PER_ROW)
     sides = seats.groupBy("home", "opposite").agg(F.ceil(room / block_rows).alias("blocks"))
     both = sides.join(sides.toDF("opposite", "home", "facing"), ["home", "opposite"])
-    own = F.array("home", F.pmod("row", "blocks"))
-    other = F.array("opposite", "block")
-    tile = F.struct(
-        F.concat(F.least(own, other), F.greatest(own, other)).alias("tile"),
-        (own <= other).alias("is_left"),
-        (own >= other).alias("is_right"),
-    )
+    block = F.pmod("row", "blocks")
+    last_faced = F.when(F.lit(first_block_only) & (block > 0), 0).otherwise(F.col("facing") - 1)
+    own, other = F.array("home", block), F.array("opposite", "faced")
     return (
-        spread_join(seats, both, ["home", "opposite"])
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("facing") - 1)))
-        .groupBy("doc")
-        .agg(F.min("row").alias("row"), F.min("copies").alias("copies"), F.collect_list(tile).alias("tiles"))
+        texts.dropDuplicates(["doc"])
+        .join(spread_join(seats, both, ["home", "opposite"]), "doc")
+        .withColumn("faced", F.explode(F.sequence(F.lit(0), last_faced)))
+        .select(
+            "row",
+            "size",
+            "copies",
+            "text",
+            F.concat(F.least(own, other), F.greatest(own, other)).alias("tile"),
+            (own <= other).alias("is_left"),
+            (own >= other).alias("is_right"),
+        )
     )
 
 
-def _multiply(tile: pa.Table, words: int, percent: int) -> pa.Table:
+def _multiply(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """The linked rows of a tile, with their number of ``links`` and the ``root`` they lead to."""
-    names, copies = tile["row"].to_numpy(), tile["copies"].to_numpy()
+    names, sizes, copies = (tile[column].to_numpy() for column in ("row", "size", "copies"))
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
+    # The union is both sizes less the overlap, so the sizes alone fix the overlap that a link needs.
+    needed = similarity.percent * (sizes[left, None] + sizes[right]) / (100 + similarity.percent)
+    fits = np.minimum(sizes[left, None], sizes[right]) >= needed
+    upper, lower = fits.any(axis=1), fits.any(axis=0)
+    left, right, needed = left[upper], right[lower], needed[upper][:, lower]
+
     roots, links = names.copy(), np.zeros(len(names), np.int64)
-    if len(left) and len(right):
-        sets = shingle_sets(tile["text"].combine_chunks(), words)
-        sizes = np.array(list(map(len, sets)))
+    if needed.size:
+        sets = shingle_sets(tile["text"].combine_chunks(), similarity.words)
         overlaps = overlap_counts([sets[at] for at in left], [sets[at] for at in right])
-        # The union is both sizes less the overlap, so the sizes alone fix the overlap needed.
-        linked = (100 + percent) * overlaps >= percent * (sizes[left, None] + sizes[right])
-        linked &= left[:, None] != right
+        linked = (overlaps >= needed) & (left[:, None] != right)
         links[left], links[right] = linked @ copies[right], copies[left] @ linked
         while (linked & (roots[left, None] != roots[right])).any():
             for side, facing, edges in ((left, right, linked), (right, left, linked.T)):
