@@ -36,9 +36,9 @@ def store(rows: DataFrame) -> DataFrame:
 
 def document_key() -> Column:
     """A key that is never null, equal only for rows with the same id and text, and sorts by id."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("version")
-    )
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    # With the type of a stored key, a join needs no cast and can reuse a partitioning by the key.
+    return key.cast("struct<unnamed: boolean, doc_id: long, version: long>")
 
 
 def whole_text() -> Column:
