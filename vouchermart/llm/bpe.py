@@ -33,7 +33,7 @@ def encode_documents(docs: DataFrame, codec: Codec, chunk_bytes: int = 512) -> D
     is reused and never changes the ids.
     """
     texts = keyed_texts(docs)
-    reusable = (
+    reusable = store(
         shared_chunks(texts, codec, chunk_bytes)
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(F.struct("start", "tokens"))).alias("chunks"))
@@ -55,8 +55,8 @@ def decode_documents(encoded: DataFrame, codec: Codec) -> DataFrame:
 def shared_chunks(texts: DataFrame, codec: Codec, chunk_bytes: int) -> DataFrame:
     """Every place (``doc``, ``start``) of a chunk that occurs twice or more, and its ``tokens``."""
     cut = partial(_chunks, chunk_bytes=chunk_bytes)
-    chunks = store(explode_texts(texts, cut, "high long, low long, start int, end int"))
-    places = store(recurring(chunks, "high").distinct())
+    chunks = explode_texts(texts, cut, "high long, low long, start int, end int")
+    places = recurring(chunks, "high")
     first_places = (
         places.groupBy(FINGERPRINT)
         .agg(F.min(F.struct("doc", "start", "end")).alias("first"))
@@ -64,7 +64,8 @@ def shared_chunks(texts: DataFrame, codec: Codec, chunk_bytes: int) -> DataFrame
     )
     encode = per_row(lambda text: codec.encode(text).tobytes(), "binary")
     encoded = fetch_ranges(texts, first_places).select(*FINGERPRINT, encode("text").alias("tokens"))
-    return spread_join(places, store(encoded), FINGERPRINT).select("doc", "start", "tokens")
+    shared = spread_join(places.distinct(), store(encoded), FINGERPRINT)
+    return shared.select("doc", "start", "tokens")
 
 
 def _chunks(text: bytes, chunk_bytes: int) -> tuple[np.ndarray, ...]:

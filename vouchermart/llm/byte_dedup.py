@@ -60,8 +60,8 @@ def _repeats(
     """The ranges (``doc``, ``start``, ``end``) that repeated windows cover in ``texts``."""
     split = partial(_segments, window=min_length, width=widths[0])
     columns = "anchor long, fingerprint long, start int, end int, hits int"
-    places = store(explode_texts(texts, split, columns))
-    places = store(recurring(places, "anchor", F.col("copies") * F.col("hits")).drop("hits"))
+    occurrences = F.col("copies") * F.col("hits")
+    places = recurring(explode_texts(texts, split, columns), "anchor", occurrences)
     segments = store(fetch_ranges(texts, _different_segments(places)))
 
     crowded = store(

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchermart.llm.tasks import per_row
 from vouchermart.operators.joins import spread_join
-from vouchermart.storage import materialize
+from vouchermart.storage import Steps, staged
 
 _STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -15,23 +19,14 @@ _STORE_SETTINGS = {
 }
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, steps: Steps | None = None) -> DataFrame:
     """Compute ``rows`` into the shared folder and free the shuffle files that this took.
 
-    An operator therefore needs the disk of its largest step, not that of all steps together.
+    An operator therefore needs the disk of its largest step, not that of all steps together. With
+    ``steps``, the files of the step before are freed too.
     """
-    conf = rows.sparkSession.conf
-    before = {key: conf.get(key, None) for key in _STORE_SETTINGS}
-    try:
-        for key, value in _STORE_SETTINGS.items():
-            conf.set(key, value)
-        return materialize(rows)
-    finally:
-        for key, value in before.items():
-            if value is None:
-                conf.unset(key)
-            else:
-                conf.set(key, value)
+    with _store_settings(rows.sparkSession):
+        return (steps or Steps()).store(rows)
 
 
 def document_key() -> Column:
@@ -69,10 +64,14 @@ def unpack(rows: DataFrame, **results: Column) -> DataFrame:
 
 
 def recurring(rows: DataFrame, key: str, weight: Column | None = None) -> DataFrame:
-    """Those of the stored ``rows`` whose ``key`` occurs, or weighs, at least twice."""
+    """Store those of ``rows`` whose ``key`` occurs, or weighs, at least twice.
+
+    ``rows`` are computed once, and all of them are on disk only until the few are picked.
+    """
     total = F.count("*") if weight is None else F.sum(weight)
-    keys = rows.groupBy(key).agg(total.alias("total")).where("total > 1").select(key)
-    return spread_join(rows, keys, key, "left_semi")
+    with _store_settings(rows.sparkSession), staged(rows, rows.sparkSession) as every:
+        keys = every.groupBy(key).agg(total.alias("total")).where("total > 1").select(key)
+        return store(spread_join(every, keys, key, "left_semi"))
 
 
 def fetch_ranges(texts: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -121,7 +120,22 @@ def total_length(ranges: Column | str) -> Column:
     return F.aggregate(ranges, F.lit(0).cast("long"), lambda n, part: n + part.end - part.start)
 
 
-def _cut(text: bytes | None, starts, ends) -> tuple[bytes, list[tuple[int, int]]] | None:
+@contextmanager
+def _store_settings(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in _STORE_SETTINGS}
+    try:
+        for key, value in _STORE_SETTINGS.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _cut(text: bytes | None, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, list] | None:
     if text is None:
         return None
     kept, removed, reached = [], [], 0

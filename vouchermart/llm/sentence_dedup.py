@@ -81,7 +81,7 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """
     fingerprint, place = ["high", "low"], F.struct("doc", "start")
     spans = explode_texts(keyed_texts(docs), rule.spans, "high long, low long, start int, end int")
-    repeated = store(recurring(store(spans), "high"))
+    repeated = recurring(spans, "high")
     firsts = repeated.groupBy(fingerprint).agg(F.min(place).alias("first"))
     later = spread_join(repeated, firsts, fingerprint).where(place != F.col("first"))
     return store(later.select("doc", "start", "end"))
