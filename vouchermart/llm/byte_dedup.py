@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchermart.llm.corpus import cut_ranges, fetch_ranges, keyed_texts, recurring, store, unpack
@@ -76,7 +76,7 @@ def _repeats(
             F.struct(SEGMENT).alias("doc"), "text", "copies"
         )
         deeper = _repeats(again, min_length, widths[1:], anchor_bytes)
-        matches = matches.union(deeper.select("doc.*", "start", "end"))
+        matches = matches.union(_merged(deeper).select("doc.*", "start", "end"))
 
     return store(
         spread_join(places, matches, SEGMENT).select(
@@ -87,6 +87,19 @@ def _repeats(
     )
 
 
+def _merged(ranges: DataFrame) -> DataFrame:
+    """Join each segment's overlapping ranges, before they are repeated for all of its places."""
+    in_order = Window.partitionBy("doc").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(reached.isNull() | (reached < F.col("start")), F.col("start"))
+    return (
+        ranges.withColumn("opening", opening)
+        .withColumn("start", F.max("opening").over(in_order))
+        .groupBy("doc", "start")
+        .agg(F.max("end").alias("end"))
+    )
+
+
 def _different_segments(places: DataFrame) -> DataFrame:
     return (
         places.groupBy(SEGMENT)
