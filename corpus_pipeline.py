@@ -18,6 +18,7 @@ from vouchermart.llm.personal_data import redact_personal_data
 from vouchermart.llm.quality_rules import keep_good_documents
 from vouchermart.llm.queries import read_source
 from vouchermart.llm.sentence_dedup import drop_repeated_passages
+from vouchermart.storage import Steps
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +57,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of the source folder."""
-    docs = read_source(spark, sf_dir)
+    docs, steps = read_source(spark, sf_dir), Steps()
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store(stage(spark, docs, sf_dir), steps)
     return docs
 
 
