@@ -81,7 +81,11 @@ def test_late_payments_bring_the_table_to_that_of_a_refresh(
 def test_a_merge_rewrites_only_dates_whose_outcomes_change_however_far(spark, sources_of, final_of):
     in_microseconds = order(1)["createdat"] * 1000
     tables = {
-        "order_header": [order(1), order(2, createdat=in_microseconds), order(3, createdat=-(10**14))],
+        "order_header": [
+            order(1),
+            order(2, createdat=in_microseconds),
+            order(3, createdat=-(10**14)),
+        ],
         "order_line": [line(n, n) for n in (1, 2, 3)],
         "payment_transaction": [payment(1), payment(2)],
     }

@@ -118,8 +118,10 @@ def test_recommendations_are_five_new_published_merchants(spark, source_dir):
 def test_recommendations_are_the_best_of_scoring_every_merchant(spark, sample_dir):
     visits = f"""SELECT customerid, merchantid, DATE '2024-04-01' - max(order_date)
     FROM ({spec_sql("paid_lines")})
-    WHERE customerid IS NOT NULL AND merchantid IS NOT NULL AND createdat < {CUTOFF_MS} GROUP BY ALL"""
-    known = "SELECT DISTINCT merchantid, lower(trim(redemptionaddress.citytown)), ispublished FROM merchant"
+    WHERE customerid IS NOT NULL AND merchantid IS NOT NULL AND createdat < {CUTOFF_MS}
+    GROUP BY ALL"""
+    known = """SELECT DISTINCT merchantid, lower(trim(redemptionaddress.citytown)), ispublished
+    FROM merchant"""
     merchants = {merchant: rest for merchant, *rest in query_rows(sample_dir, known)}
     bought, buyers, of_city = defaultdict(dict), Counter(), Counter()
     for customer, merchant, age in query_rows(sample_dir, visits):

@@ -52,7 +52,9 @@ def test_the_refresh_has_no_product_no_single_task_and_no_python(sources, name):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Broadcast|Python", plan)
 
 
-def test_the_refresh_shuffles_vouchers_by_order_and_looks_for_hot_ones_once(sources, target_dir, monkeypatch):
+def test_the_refresh_shuffles_vouchers_by_order_and_looks_for_hot_ones_once(
+    sources, target_dir, monkeypatch
+):
     probes = []
     monkeypatch.setattr(key_groups, "_hot_keys", lambda rows, key: probes.append(key) or [])
     refresh = Refresh(sources, target_dir)
@@ -64,7 +66,9 @@ def test_the_refresh_shuffles_vouchers_by_order_and_looks_for_hot_ones_once(sour
         assert executed_plan(later_load).count("Exchange") == 1
 
 
-def test_the_outcomes_of_many_hot_orders_multiply_in_all_tasks(spark, sources_of, target_dir, monkeypatch):
+def test_the_outcomes_of_many_hot_orders_multiply_in_all_tasks(
+    spark, sources_of, target_dir, monkeypatch
+):
     monkeypatch.setattr(key_groups, "HOT_ROWS", 50)
     monkeypatch.setattr(key_groups, "MAX_HOT_KEYS", 1)
     folder = sources_of(
@@ -74,9 +78,13 @@ def test_the_outcomes_of_many_hot_orders_multiply_in_all_tasks(spark, sources_of
     )
     refresh = Refresh(Sources(spark, folder), target_dir)
     refresh.run(["transaction"])
-    stored = transactions.vouchers_with_outcomes(*map(refresh._input, LOADS["transaction_final"].inputs))
+    stored = transactions.vouchers_with_outcomes(
+        *map(refresh._input, LOADS["transaction_final"].inputs)
+    )
     for final in (stored, from_sources(refresh.sources, "transaction_final")):
-        shares = final.select("_orderid", F.spark_partition_id().alias("task")).groupBy("_orderid", "task")
+        shares = final.select("_orderid", F.spark_partition_id().alias("task")).groupBy(
+            "_orderid", "task"
+        )
         sizes = [row["count"] for row in shares.count().collect()]
         assert sum(sizes) == 16_000 and max(sizes) < 4000 / 5
 

@@ -89,7 +89,9 @@ def test_very_long_names_are_compared_whole(spark, sources_of):
     name = "".join(random.Random(1).choices("abcé", k=40_000))
     one_edit = f"{name[:20_000]}x{name[20_000:]}"
     names = [name, one_edit, f"y{name[1:-1]}", f"z{one_edit}z"]
-    folder = sources_of(merchant=[outlet(merchantid, text) for merchantid, text in enumerate(names)])
+    folder = sources_of(
+        merchant=[outlet(merchantid, text) for merchantid, text in enumerate(names)]
+    )
     pairs = merchant_duplicate_candidates(spark, folder).drop("city")
     assert tuples(pairs) == [(0, 1, 1), (0, 2, 2), (1, 3, 2)]
 

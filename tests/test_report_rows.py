@@ -21,7 +21,9 @@ def rows_of(spark, sources_of):
         return str(cell) if isinstance(cell, date) else cell
 
     def run(name, **tables):
-        return [tuple(map(plain, row)) for row in tuples(REPORTS[name](spark, sources_of(**tables)))]
+        return [
+            tuple(map(plain, row)) for row in tuples(REPORTS[name](spark, sources_of(**tables)))
+        ]
 
     return run
 
@@ -74,7 +76,13 @@ def test_totals_are_held_against_each_vouchers_highest_price(rows_of):
     assert rows_of(
         "order_total_reconciliation",
         order_header=[order(1), order(2), order(3, totalprice=None), order(4, totalprice=None)],
-        order_line=[line(1, 1), line(1, 1, unitprice=5), line(2, 2, unitprice=999), line(3, 3), line(5, 5)],
+        order_line=[
+            line(1, 1),
+            line(1, 1, unitprice=5),
+            line(2, 2, unitprice=999),
+            line(3, 3),
+            line(5, 5),
+        ],
     ) == [
         (2, "MISMATCH", 1, 10, 9.99, 0.01),
         (3, "NO_TOTAL", 1, None, 10, None),
@@ -86,7 +94,8 @@ def test_totals_are_held_against_each_vouchers_highest_price(rows_of):
 def test_the_paid_flag_is_held_against_reported_payments(rows_of):
     attempts = [payment(1), payment(2, status=21), *[payment(3, status=22)] * 2, payment(4)]
     header = [order(1), order(2), order(3), order(4, ispaid=None)]
-    assert rows_of("paid_flag_reconciliation", order_header=header, payment_transaction=attempts) == [
+    found = rows_of("paid_flag_reconciliation", order_header=header, payment_transaction=attempts)
+    assert found == [
         (2, "PAID_NO_PAYMENT", MARCH, 10, 0, 0, 0),
         (3, "PAID_NO_SUCCESS", MARCH, 10, 2, 0, 2),
         (4, "UNPAID_WITH_SUCCESS", MARCH, 10, 1, 1, 0),
@@ -118,7 +127,10 @@ def test_a_dropped_outlet_gets_the_first_reason_that_applies(rows_of):
         "dropped_outlet_audit",
         merchant=[outlet(1), outlet(2, ispublished=None), outlet(3)],
         deal_mapping=[mapping(1, [1, " 3"])],
-        outlets_open_with_deals=[*(report(MARCH, *ids) for ids in listings), report(APRIL, 3, 1, PAUSED)],
+        outlets_open_with_deals=[
+            *(report(MARCH, *ids) for ids in listings),
+            report(APRIL, 3, 1, PAUSED),
+        ],
     ) == [
         (None, 1, "NULL_KEY", 1, 1),
         (1, 9, "UNMAPPED_DEAL", 1, 1),
@@ -129,7 +141,12 @@ def test_a_dropped_outlet_gets_the_first_reason_that_applies(rows_of):
 
 
 def test_only_a_redeemed_voucher_verifies_a_review(rows_of):
-    claims = [review(1, 5, (1, 1), (1, 1)), review(1, 1), review(1, 2, (1, 9)), review(1, 10, (2, 1))]
+    claims = [
+        review(1, 5, (1, 1), (1, 1)),
+        review(1, 1),
+        review(1, 2, (1, 9)),
+        review(1, 10, (2, 1)),
+    ]
     lines = [line(1, 1, status=14), line(1, 1), line(2, 2, status=16)]
     found = rows_of("review_voucher_verification", ratings_and_reviews=claims, order_line=lines)
     assert found == [(1, 4, 1, 1, 1, 1, 4.5, 5)]
@@ -138,8 +155,17 @@ def test_only_a_redeemed_voucher_verifies_a_review(rows_of):
 def test_daily_revenue_counts_an_orders_own_amounts_once(rows_of):
     assert rows_of(
         "daily_platform_revenue",
-        order_header=[*[order(1, payable=900)] * 2, order(2, customerid=None), order(3, ispaid="f")],
-        order_line=[line(1, 1), line(1, 1), line(1, 2, flatcommission=250, cashbackamount=30), line(3, 3)],
+        order_header=[
+            *[order(1, payable=900)] * 2,
+            order(2, customerid=None),
+            order(3, ispaid="f"),
+        ],
+        order_line=[
+            line(1, 1),
+            line(1, 1),
+            line(1, 2, flatcommission=250, cashbackamount=30),
+            line(3, 3),
+        ],
         order_bom=[cashback(1, 20)] * 2,
     ) == [(MARCH, "web", 2, 1, 2, 20, 3.5, 0.3, 1, 0.4, 2.2)]
 
@@ -205,18 +231,33 @@ def test_one_postpaid_unit_makes_a_postpaid_deal(rows_of):
         order_line=[*lines, line(1, 9, dealid=2, status=17)],
         offer=[{"_id": 1}],
         deal=[{"_id": 1, "units": [{}, {"contracttype": "PAL"}]}, {"_id": 2}],
-    ) == [(MARCH, None, None, 1, 0, 0, 0, 1, 0, 0, 0), (MARCH, "POSTPAID", 0, 5, 1, 2, 1, 0, 1, 0.4, 0.2)]
+    ) == [
+        (MARCH, None, None, 1, 0, 0, 0, 1, 0, 0, 0),
+        (MARCH, "POSTPAID", 0, 5, 1, 2, 1, 0, 1, 0.4, 0.2),
+    ]
 
 
 def test_a_top_deals_share_includes_the_deals_below_the_top(rows_of):
-    lines = [line(1, deal, dealid=deal, unitprice=9000 if deal == 12 else 1000) for deal in range(1, 13)]
-    top = rows_of("top_deals_per_city", order_header=[order(1)], order_line=lines, merchant=[outlet(1)])
+    lines = [
+        line(1, deal, dealid=deal, unitprice=9000 if deal == 12 else 1000) for deal in range(1, 13)
+    ]
+    top = rows_of(
+        "top_deals_per_city", order_header=[order(1)], order_line=lines, merchant=[outlet(1)]
+    )
     assert top[0] == ("Northtown", MARCH, 1, 12, 1, 90, 0.45)
     assert top[1:] == [("Northtown", MARCH, deal + 1, deal, 1, 10, 0.05) for deal in range(1, 10)]
 
 
 def test_a_sale_leaves_the_trailing_totals_on_its_8th_29th_and_57th_day(rows_of):
-    days = [MARCH, "2024-03-07", "2024-03-08", "2024-03-28", "2024-03-29", "2024-04-25", "2024-04-26"]
+    days = [
+        MARCH,
+        "2024-03-07",
+        "2024-03-08",
+        "2024-03-28",
+        "2024-03-29",
+        "2024-04-25",
+        "2024-04-26",
+    ]
     found = rows_of(
         "merchant_trailing_billing",
         order_header=[order(n, day) for n, day in enumerate(days)],
@@ -234,7 +275,16 @@ def test_a_sale_leaves_the_trailing_totals_on_its_8th_29th_and_57th_day(rows_of)
 
 
 def test_open_vouchers_change_band_after_30_90_and_180_days(rows_of):
-    days = ["2024-05-31", "2024-05-30", APRIL, "2024-03-31", "2024-01-02", "2024-01-01", "2024-07-01", MARCH]
+    days = [
+        "2024-05-31",
+        "2024-05-30",
+        APRIL,
+        "2024-03-31",
+        "2024-01-02",
+        "2024-01-01",
+        "2024-07-01",
+        MARCH,
+    ]
     assert rows_of(
         "unredeemed_voucher_aging",
         order_header=[order(n, day) for n, day in enumerate(days)],
@@ -248,12 +298,20 @@ def test_open_vouchers_change_band_after_30_90_and_180_days(rows_of):
 
 
 def test_a_recent_open_voucher_is_at_risk_only_up_to_its_age(rows_of):
-    changes = [(1, 15, "2024-02-29"), (1, 15, "2024-03-03"), (2, 15, APRIL), (2, 16, APRIL), (3, 15, "2024-07-01")]
+    changes = [
+        (1, 15, "2024-02-29"),
+        (1, 15, "2024-03-03"),
+        (2, 15, APRIL),
+        (2, 16, APRIL),
+        (3, 15, "2024-07-01"),
+    ]
     assert rows_of(
         "voucher_redemption_curves",
         order_header=[order(1), order(2, "2024-06-28")],
         order_line=[line(1, 1), line(1, 2), line(1, 3), line(2, 4)],
-        voucher_event=[{"orderlineid": n, "status": to, "changedat": local_ms(day)} for n, to, day in changes],
+        voucher_event=[
+            {"orderlineid": n, "status": to, "changedat": local_ms(day)} for n, to, day in changes
+        ],
     ) == [(None, 2, 4, 1, 0, 0.75, 0.25, 0), (None, 31, 2, 0, 1, 0.375, 0.25, 0.375)]
 
 
@@ -266,7 +324,12 @@ def test_a_gateway_alerts_from_five_failures_at_exactly_twice_its_baseline(rows_
     found = rows_of(
         "gateway_daily_failures",
         order_header=[order(1), order(2, "2024-03-29")],
-        payment_transaction=[*before, *attempts(2, 1, 5, 10), *attempts(2, 2, 5, 11), *attempts(2, 3, 4, 0)],
+        payment_transaction=[
+            *before,
+            *attempts(2, 1, 5, 10),
+            *attempts(2, 2, 5, 11),
+            *attempts(2, 3, 4, 0),
+        ],
     )
     assert [row[1:] for row in found[2:]] == [
         ("PayU", 6, 1, 1, 0.1667, None, False),
@@ -291,7 +354,11 @@ def test_an_order_is_lost_if_one_of_its_tenders_never_succeeds(rows_of):
 
 
 def test_a_cohort_is_fixed_by_the_first_order(rows_of):
-    header = [order(1), order(2, customerid=2, promocode=" "), order(3, "2024-05-01", promocode="X")]
+    header = [
+        order(1),
+        order(2, customerid=2, promocode=" "),
+        order(3, "2024-05-01", promocode="X"),
+    ]
     header.append(order(4, customerid=3, promocode="X"))
     assert rows_of("customer_cohort_retention", order_header=header) == [
         (MARCH, False, 0, 2, 2, 1, 20, 20),
@@ -314,7 +381,11 @@ def test_one_live_report_makes_a_listing_live(rows_of):
     assert rows_of(
         "city_live_supply",
         merchant=[outlet(1), outlet(2), outlet(3, ispublished=False)],
-        outlets_open_with_deals=[*reports, report(MARCH, 2, 1, "live outlet"), report(MARCH, 2, None)],
+        outlets_open_with_deals=[
+            *reports,
+            report(MARCH, 2, 1, "live outlet"),
+            report(MARCH, 2, None),
+        ],
     ) == [(MARCH, "Northtown", 3, 2, 2, 1, 2, 0.6667)]
 
 
@@ -346,7 +417,12 @@ def test_a_live_report_is_stale_on_the_second_day_after_it(rows_of):
 
 
 def test_a_month_without_reports_loses_every_merchant(rows_of):
-    reports = [report("2024-01-31"), report("2024-01-05", 2), report("2024-02-01"), report(APRIL, 2)]
+    reports = [
+        report("2024-01-31"),
+        report("2024-01-05", 2),
+        report("2024-02-01"),
+        report(APRIL, 2),
+    ]
     assert rows_of("merchant_monthly_churn", outlets_open_with_deals=reports) == [
         ("2024-01-01", 2, 2, 0, 0, 0, None),
         ("2024-02-01", 1, 0, 1, 0, 1, 0.5),
@@ -380,7 +456,11 @@ def test_a_vote_leaves_the_recent_rating_on_its_91st_day(rows_of):
         order_header=[order(1), order(2, APRIL)],
         ratings_and_reviews=[review(1, 2, (1, 1), (1, 2)), review(1, 5, (2, 1))],
         outlets_open_with_deals=[report(day) for day in ("2024-02-29", "2024-05-29", "2024-05-30")],
-    ) == [("2024-02-29", 1, 0, None, 0, None), ("2024-05-29", 1, 2, 3.5, 2, 3.5), ("2024-05-30", 1, 2, 3.5, 1, 5)]
+    ) == [
+        ("2024-02-29", 1, 0, None, 0, None),
+        ("2024-05-29", 1, 2, 3.5, 2, 3.5),
+        ("2024-05-30", 1, 2, 3.5, 1, 5),
+    ]
 
 
 def test_a_rating_band_rounds_down_and_counts_sales_on_live_days(rows_of):
@@ -388,7 +468,12 @@ def test_a_rating_band_rounds_down_and_counts_sales_on_live_days(rows_of):
         "rating_band_sales",
         order_header=[order(1), order(2, APRIL)],
         order_line=[line(1, 1), line(2, 2)],
-        ratings_and_reviews=[review(1, 5), review(1, 5), review(1, 4, source="ZOMATO"), review(1, 0)],
+        ratings_and_reviews=[
+            review(1, 5),
+            review(1, 5),
+            review(1, 4, source="ZOMATO"),
+            review(1, 0),
+        ],
         outlets_open_with_deals=[report(MARCH), report("2024-03-02"), report(APRIL, status=PAUSED)],
         deal=[{"_id": 1, "categoryid": "spa"}],
     ) == [("spa", 4.5, 1, 2, 1, 10, 5)]
@@ -402,7 +487,14 @@ def test_only_published_merchants_get_a_catalog_document(rows_of):
         offer=[{"_id": 9, "offers": {"units": [{"otype": "RAF"}]}}],
         deal=[{"_id": 9, "categoryid": "spa"}],
     ) == [
-        (1, "Cafe", "Northtown", ["x", "y"], ["a"], [("10", None, None, None), ("9", "spa", False, True)]),
+        (
+            1,
+            "Cafe",
+            "Northtown",
+            ["x", "y"],
+            ["a"],
+            [("10", None, None, None), ("9", "spa", False, True)],
+        ),
         (2, "Cafe", "Northtown", [], [], []),
     ]
 
@@ -412,5 +504,7 @@ def test_audiences_overlap_from_exactly_a_fifth(rows_of):
     assert rows_of(
         "merchant_audience_overlap",
         order_header=[order(buyer, customerid=buyer) for buyer in range(29)],
-        order_line=[line(n, n, merchantid=merchant) for merchant, own in audiences.items() for n in own],
+        order_line=[
+            line(n, n, merchantid=merchant) for merchant, own in audiences.items() for n in own
+        ],
     ) == [(1, 2, 12, 12, 4, 0.2)]

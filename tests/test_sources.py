@@ -47,7 +47,9 @@ def test_every_missing_or_retyped_column_is_named(spark, messy_dir, target_dir):
 
 @pytest.mark.parametrize("bad_file", ["a", "z"])
 @pytest.mark.parametrize("bad_columns", [{"amount": [5]}, {}, {"cashbackamount": ["5"]}])
-def test_a_renamed_missing_or_retyped_column_is_found_in_any_file(spark, tmp_path, bad_file, bad_columns):
+def test_a_renamed_missing_or_retyped_column_is_found_in_any_file(
+    spark, tmp_path, bad_file, bad_columns
+):
     for name in "bcd":
         pq.write_table(pa.table({"orderid": [1], "cashbackamount": [5]}), tmp_path / name)
     assert read_checked(spark, "order_bom", str(tmp_path)).count() == 3
@@ -56,9 +58,13 @@ def test_a_renamed_missing_or_retyped_column_is_found_in_any_file(spark, tmp_pat
         read_checked(spark, "order_bom", str(tmp_path))
 
 
-def test_partitioned_files_with_one_schema_are_checked_through_one_of_them(spark, sources_of, tmp_path):
+def test_partitioned_files_with_one_schema_are_checked_through_one_of_them(
+    spark, sources_of, tmp_path
+):
     path = str(tmp_path / "with space")
-    header = Sources(spark, sources_of(order_header=[order(1), order(2, source="a:b")]))["order_header"]
+    header = Sources(spark, sources_of(order_header=[order(1), order(2, source="a:b")]))[
+        "order_header"
+    ]
     header.write.parquet(path, partitionBy="source")
     assert len(one_file_per_schema(spark, path)) == 1
     assert tuples(read_checked(spark, "order_header", path), "source") == [("a:b",), ("web",)]

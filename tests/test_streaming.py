@@ -168,5 +168,9 @@ def test_a_redemption_is_remembered_for_ten_days_and_then_forgotten(spark, feed_
     too_late = event(1, 15, 7, 3 * DAY_MS + 1)
     alerts = feed.after([event(1, 16, 7, 3 * DAY_MS), too_late, too_late, event(3, 15, 40)])
     assert tuples(alerts) == [(1, start + 7 * DAY_MS, "REFUNDED_AFTER_USE", start)]
-    assert tuples(read_table(spark, f"{feed.target_dir}/recent_voucher_events"), "orderlineid") == [(3,)]
-    assert tuples(read_table(spark, f"{feed.target_dir}/untimely_voucher_events"), "copies") == [(2,)]
+    assert tuples(
+        read_table(spark, f"{feed.target_dir}/recent_voucher_events"), "orderlineid"
+    ) == [(3,)]
+    assert tuples(
+        read_table(spark, f"{feed.target_dir}/untimely_voucher_events"), "copies"
+    ) == [(2,)]

@@ -16,7 +16,8 @@ WITH dated AS (
     -- A weekday is expected once the feed has delivered on it two weeks running.
     SELECT DISTINCT
         table_name,
-        activity_date + unnest(range(7, DATE '2024-06-30' - activity_date + 1, 7))::INT AS activity_date
+        activity_date + unnest(range(7, DATE '2024-06-30' - activity_date + 1, 7))::INT
+            AS activity_date
     FROM counted
     WHERE (table_name, activity_date - 7) IN (SELECT (table_name, activity_date) FROM counted)
 ), days AS (
@@ -55,8 +56,8 @@ WITH dated AS (
 )
 SELECT * REPLACE (
     CASE
-        WHEN table_name IN ('order_header', 'outlets_open_with_deals') OR finding = 'HIGH' THEN finding
-        WHEN activity_date NOT IN (FROM short_of_headers) THEN finding
+        WHEN table_name IN ('order_header', 'outlets_open_with_deals') THEN finding
+        WHEN finding = 'HIGH' OR activity_date NOT IN (FROM short_of_headers) THEN finding
     END AS finding
 )
 FROM judged

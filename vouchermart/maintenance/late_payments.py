@@ -46,7 +46,8 @@ def merge_late_payments(
     # Each voucher is stored once per outcome, so its row for any one old outcome stands for all.
     once = F.col("old").isNull() | (F.struct(OUTCOME_COLUMNS) == F.col("old"))
     vouchers = by_order(stored.where(on_dates)).join(changed.drop("date_"), "left")
-    merged = stack(materialize(_with_actions(vouchers.apply(lambda rows: rows.where(once)))), newly_paid)
+    already_paid = materialize(_with_actions(vouchers.apply(lambda rows: rows.where(once))))
+    merged = stack(already_paid, newly_paid)
     if dates:
         current = merged.where(F.col("merge_action") != "DELETED").drop("merge_action")
         final.replace_dates(dates, current.withColumnRenamed("orderid", FINAL_ORDER))
@@ -84,7 +85,8 @@ def changed_orders(stored: DataFrame, payments: DataFrame, order_ids: DataFrame)
 
 def _from_sources(sources: Sources, changed: DataFrame) -> KeyGroups:
     nearby = ValueRanges.of(changed, "orderid").hold("orderid")
-    header, bom = restrict([sources["order_header"], sources["order_bom"]], changed.select("orderid"))
+    order_ids = changed.select("orderid")
+    header, bom = restrict([sources["order_header"], sources["order_bom"]], order_ids)
     vouchers = transactions.billing_groups(header, sources["order_line"].where(nearby), bom)
     return vouchers.join(changed.select("orderid", "outcomes", "old.*"))
 

@@ -24,7 +24,7 @@ def log_amount(minor_units: Column | str) -> Column:
 def with_probability(
     train: DataFrame, unseen: DataFrame, label: str, features: dict[str, Column], name: str
 ) -> DataFrame:
-    """Learn the 0/1 ``label`` on all of ``train`` and add its probability to ``unseen`` as ``name``.
+    """Learn the 0/1 ``label`` on ``train`` and add its probability to ``unseen`` as ``name``.
 
     Features of type double are numbers, of a size around 1. Text and booleans are categories, and
     each value in ``train`` has a weight of its own, so only those values are collected. A null
@@ -34,7 +34,9 @@ def with_probability(
     ``train`` is read once, and equal examples become one weighted row for the solver's passes.
     """
     kinds = train.select([value.alias(feature) for feature, value in features.items()]).dtypes
-    numbers = {f"_{key}": F.nvl(features[key], F.lit(0.0)) for key, kind in kinds if kind == "double"}
+    numbers = {
+        f"_{key}": F.coalesce(features[key], F.lit(0.0)) for key, kind in kinds if kind == "double"
+    }
     values = [
         F.concat(F.lit(f"{key}="), features[key].cast("string"))
         for key, kind in kinds

@@ -35,7 +35,7 @@ def category_demand_forecast(
     from all history. The level is an exponentially weighted mean without weekday effects and sale
     days. The baseline to beat is the plain mean of the last four weeks.
     """
-    last = last_known + timedelta(horizon_days)
+    first, last = last_known + timedelta(1), last_known + timedelta(horizon_days)
     age, orders = F.col("age"), F.col("orders")
     days_ago = F.datediff(F.lit(last_known), "day")
     dated = {"age": days_ago, "weekday": F.pmod(days_ago, F.lit(7))}
@@ -57,7 +57,7 @@ def category_demand_forecast(
     )
     forecast = F.col("level") * F.coalesce("factor", F.lit(0.0))
     return (
-        levels.withColumn("day", F.explode(F.sequence(F.lit(last_known + timedelta(1)), F.lit(last))))
+        levels.withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .withColumns(dated)
         .join(demand, ["category", "day"], "left")
         .join(F.broadcast(weekdays), "weekday", "left")
@@ -87,7 +87,7 @@ def _daily_demand(sources: Sources, last: date) -> DataFrame:
 
 
 def _day_profile(history: DataFrame) -> DataFrame:
-    """Per day with demand, its weekday's median demand relative to the week, and if it was a sale."""
+    """Per day with demand, its weekday's median relative to the week, and whether it was a sale."""
     week = Window.partitionBy(F.floor(F.col("age") / 7))
     return (
         history.groupBy("age", "weekday")

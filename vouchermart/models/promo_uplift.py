@@ -126,7 +126,8 @@ def _with_controls(
         (summed / days).alias("expected"),
         F.try_divide(spread, (days - 1) * buyers).alias("expected_variance"),
     )
-    options = spread_join(uses.withColumn("stratum", F.explode("strata")), of_all, "stratum", "left")
+    in_strata = uses.withColumn("stratum", F.explode("strata"))
+    options = spread_join(in_strata, of_all, "stratum", "left")
     return (
         spread_join(options, of_users, ["promo_code", "stratum"], "left")
         .groupBy("customerid", "promo_code", "discount", "later")

@@ -37,10 +37,10 @@ def merchant_recommendations(
 ) -> DataFrame:
     """For each buyer before ``cutoff``, the ``top`` published merchants they haven't bought from.
 
-    The score sums, over all of a buyer's charts, the merchant's share of the chart times the buyer's
-    purchases in its city. A city's chart orders its merchants as the overall chart does. So a
-    merchant outside the ``top`` open places of every chart is beaten by that many others, and only
-    those places need a score.
+    The score sums, over all of a buyer's charts, the merchant's share of the chart times the
+    buyer's purchases in its city. A city's chart orders its merchants as the overall chart does. So
+    a merchant outside the ``top`` open places of every chart is beaten by that many others, and
+    only those places need a score.
     """
     sources = Sources(spark, source_dir)
     header = attributable(sources["order_header"]).where(ordered_before(cutoff))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # A key with about this many rows is hot.
 HOT_ROWS = 20_000
 
-# The largest keys are set apart up to this number, or up to so many per shuffle partition if that is
-# more. Each of the others is then a small part of an average partition, at any size of the data.
+# The largest keys are set apart up to this number, or up to so many per shuffle partition if that
+# is more. Each of the others is then a small part of an average partition, at any size of the data.
 MAX_HOT_KEYS = 1000
 HOT_KEYS_PER_PARTITION = 4
 
@@ -64,7 +64,9 @@ class KeyGroups:
 
     def spread(self) -> KeyGroups:
         """Deal the hot rows evenly to all tasks, before a step that multiplies them."""
-        return self if self.hot is None else replace(self, hot=self.hot.repartition(_tasks(self.hot)))
+        if self.hot is None:
+            return self
+        return replace(self, hot=self.hot.repartition(_tasks(self.hot)))
 
     def join(self, lookup: DataFrame, how: str = "inner") -> KeyGroups:
         """Inner- or left-join a ``lookup`` that has a bounded number of rows per key.

@@ -79,7 +79,8 @@ def _few_edits(one: Column, other: Column) -> Column:
     """
 
     def inner(text: Column, front: int, back: int) -> Column:
-        return F.when(F.length(text) >= front + back, F.substring(text, front + 1, F.length(text) - front - back))
+        length = F.length(text) - front - back
+        return F.when(length >= 0, F.substring(text, front + 1, length))
 
     longest = F.greatest(F.length(one), F.length(other))
     two_suffice = F.array(
@@ -99,7 +100,8 @@ def _forks(spellings: DataFrame) -> DataFrame:
     characters = F.split(F.when(backwards, F.reverse("text")).otherwise(F.col("text")), "")
     # What has been read is hashed by combining one hash per character, so a text takes one pass.
     reading = Window.partitionBy("spelling", "backwards").orderBy(depth)
-    read = F.bit_xor(F.xxhash64(depth, "next")).over(reading.rowsBetween(Window.unboundedPreceding, -1))
+    so_far = reading.rowsBetween(Window.unboundedPreceding, -1)
+    read = F.bit_xor(F.xxhash64(depth, "next")).over(so_far)
     steps = materialize(
         spellings.repartition("spelling")
         .withColumn("backwards", F.explode(F.lit([False, True])))

@@ -17,7 +17,7 @@ RATED_DAY = ["date_", "merchantid", "dealid"]
 
 
 def deal_links(mapping: DataFrame, published: DataFrame) -> DataFrame:
-    """One row per published merchant, deal, chain and business account listed together in a mapping.
+    """One row per published merchant, deal, chain and account that a mapping row lists together.
 
     A mapping without chains or without accounts gives a null in their place. Other merchants are
     dropped before chains and accounts multiply their rows.

@@ -8,6 +8,8 @@ each, so its wider result needs no further deduplication.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -138,7 +140,7 @@ def order_outcomes(cash: DataFrame, credit: DataFrame) -> DataFrame:
         ]
         return F.struct(*(value.alias(name) for value, name in zip(values, OUTCOME_COLUMNS)))
 
-    pairs = F.transform("cash", lambda one: F.transform("credit", lambda other: combined(one, other)))
+    pairs = F.transform("cash", lambda one: F.transform("credit", partial(combined, one)))
     return (
         stack(cash, credit)
         .where(F.col("orderid").isNotNull())

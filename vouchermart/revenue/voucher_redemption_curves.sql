@@ -14,7 +14,8 @@ WITH vouchers AS (
     FROM vouchers
     LEFT JOIN endings
         ON endings.orderlineid = vouchers.orderlineid AND day BETWEEN order_date AND '2024-06-30'
-    QUALIFY row_number() OVER (PARTITION BY vouchers.orderlineid ORDER BY changedat, status DESC) = 1
+    QUALIFY
+        row_number() OVER (PARTITION BY vouchers.orderlineid ORDER BY changedat, status DESC) = 1
 ), ages AS (
     SELECT
         category,

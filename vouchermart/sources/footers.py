@@ -27,7 +27,7 @@ def one_file_per_schema(spark: SparkSession, path: str) -> list[str]:
         try:
             store, name = FileSystem.from_uri(quote(file.replace("s3a://", "s3://"), safe=":/@"))
             columns = pq.read_metadata(name, filesystem=store).schema
-            return repr([(each.path, each.physical_type, str(each.logical_type)) for each in columns])
+            return repr([(c.path, c.physical_type, str(c.logical_type)) for c in columns])
         except (OSError, pa.ArrowException):
             return file
 

@@ -109,7 +109,7 @@ class KeyedTable(Published):
             self._publish(replace(contents, folders=kept))
 
     def _width_for(self, rows: DataFrame) -> int | None:
-        """The width of a range, from the density of the middle half of the ids; None without any."""
+        """A range's width, from the density of the middle half of the ids; None without any."""
         ids = as_number(rows, self.keys[0])
         count, quartiles = rows.agg(F.count(ids), F.percentile_approx(ids, [0.25, 0.75])).first()
         if not count:
@@ -122,7 +122,8 @@ class KeyedTable(Published):
         folders = [*self.contents.folders, *added]
         contents = Contents(number, folders, changes.schema.jsonValue(), self.keys, batch, width)
         writes = Counter(map(_range_number, folders))
-        if crowded := {each for each in folders if writes[_range_number(each)] > self.compact_after}:
+        crowded = {each for each in folders if writes[_range_number(each)] > self.compact_after}
+        if crowded:
             number, folded = self._write_ranges(self._latest(self._read(contents, crowded)), width)
             folders = [folder for folder in folders if folder not in crowded] + folded
             contents = replace(contents, last_write=number, folders=folders)
@@ -130,8 +131,9 @@ class KeyedTable(Published):
 
     def _write_ranges(self, rows: DataFrame, width: int | None) -> tuple[int, list[str]]:
         """Write to a new folder and return its number and the folders of its partitions."""
-        ranged = rows.withColumn("key_range", floor_quotient(as_number(rows, self.keys[0]), width or 1))
-        in_order = ranged.hint("rebalance", "key_range").sortWithinPartitions("key_range", *self.keys)
+        key_range = floor_quotient(as_number(rows, self.keys[0]), width or 1)
+        gathered = rows.withColumn("key_range", key_range).hint("rebalance", "key_range")
+        in_order = gathered.sortWithinPartitions("key_range", *self.keys)
         number = self._next_write()
         in_order.write.parquet(f"{self.path}/write={number}", partitionBy="key_range")
         return number, self._partitions_of(f"write={number}")

@@ -51,7 +51,8 @@ class Table(Published):
             buckets = write_buckets(rows, self._location(number), self.bucket_column)
         else:
             self._write_by_date(rows, number)
-        self._publish(Contents(number, [f"write={number}"], rows.schema.jsonValue(), buckets=buckets))
+        schema = rows.schema.jsonValue()
+        self._publish(Contents(number, [f"write={number}"], schema, buckets=buckets))
 
     def replace_dates(self, dates: Iterable[date | str | None], rows: DataFrame) -> None:
         """Make ``rows`` the content of the given dates; the files of other dates stay in use.

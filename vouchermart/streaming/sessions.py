@@ -46,7 +46,7 @@ def _day_of(milliseconds: str, offset: int = 0) -> Column:
 
 
 def _days_in_reach(orders: DataFrame, gap_ms: int) -> DataFrame:
-    """Each ``_day`` and ``customerid`` under which a session that an order touches may be stored."""
+    """Each ``_day`` and ``customerid`` that may hold a session which one of the orders touches."""
     gap_days = -(-gap_ms // DAY_MS)
     days = [_day_of("createdat", offset) for offset in range(-gap_days - 1, gap_days + 1)]
     return orders.select(F.explode(F.array(F.lit(None), *days)).alias("_day"), "customerid")

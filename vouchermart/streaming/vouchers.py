@@ -13,6 +13,7 @@ from vouchermart.storage import KeyedTable, staged
 from vouchermart.streaming.live_table import LiveTable, add_totals
 
 EVENT = ["orderlineid", "changedat", "status"]
+ALERT = ["orderlineid", "changedat", "finding"]
 
 
 def voucher_reuse_alerts(
@@ -22,14 +23,14 @@ def voucher_reuse_alerts(
 
     Files must arrive in the order in which their rows were received. A row is timely if it was
     received within ``lateness_ms`` after it happened; the others are counted in table
-    ``untimely_voucher_events`` and affect nothing. A late redemption can raise an alert for an event
-    that came before it, or replace the ``redeemedat`` of one.
+    ``untimely_voucher_events`` and affect nothing. A late redemption can raise an alert for an
+    event that came before it, or replace the ``redeemedat`` of one.
 
     The state is table ``recent_voucher_events``. Weeks that no timely row can reach any more are
     dropped from it, so it doesn't grow with history.
     """
     spark = events.sparkSession
-    alerts = KeyedTable(spark, f"{target_dir}/voucher_reuse_alerts", ["_day", *EVENT[:2], "finding"])
+    alerts = KeyedTable(spark, f"{target_dir}/voucher_reuse_alerts", ["_day", *ALERT])
     recent = KeyedTable(spark, f"{target_dir}/recent_voucher_events", ["_day", *EVENT])
     untimely = KeyedTable(spark, f"{target_dir}/untimely_voucher_events", ["_day", *events.columns])
     is_timely = F.try_subtract("receivedat", "changedat").between(0, lateness_ms).eqNullSafe(True)
@@ -40,7 +41,8 @@ def voucher_reuse_alerts(
             add_totals(untimely, batch, rows.where(~is_timely).withColumns(counted))
 
             uses = rows.where(is_timely & F.col("status").isin(REDEEMED, REFUNDED))
-            recent.upsert(batch, uses.select(local_date("changedat").alias("_day"), *EVENT).distinct())
+            dated = uses.select(local_date("changedat").alias("_day"), *EVENT)
+            recent.upsert(batch, dated.distinct())
             with staged(recent.lookup(uses.select("orderlineid")), spark) as known:
                 alerts.upsert(batch, _alerts(known, window_ms))
 
@@ -58,11 +60,11 @@ def _alerts(events: DataFrame, window_ms: int) -> DataFrame:
     """
     is_redemption, is_mark = F.col("status") == REDEEMED, F.col("is_mark")
     roles = F.explode(F.array_distinct(F.array(F.lit(False), is_redemption)))
-    marked = KeyGroups.of(events, "orderlineid").apply(lambda rows: rows.withColumn("is_mark", roles))
+    by_voucher = KeyGroups.of(events, "orderlineid")
     finding = F.when(is_redemption, "REDEEMED_AGAIN").otherwise("REFUNDED_AFTER_USE")
     return (
         with_running_by_key(
-            marked,
+            by_voucher.apply(lambda rows: rows.withColumn("is_mark", roles)),
             ["orderlineid"],
             ["changedat", "is_mark", "status"],
             redeemedat=running_max(F.when(is_mark, F.col("changedat"))),
