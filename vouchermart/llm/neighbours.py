@@ -41,13 +41,15 @@ class PermutationIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, pivots: int = 2048, prefix: int = 128, shard_rows: int = 8192
+        cls, vectors: DataFrame, pivots: int = 4096, prefix: int = 128, shard_rows: int = 8192
     ) -> PermutationIndex:
         """Index every usable row of ``vectors`` by its ``prefix`` nearest pivots.
 
         The pivots are the directions of at most ``pivots`` rows, chosen by a hash of their id.
         They are all that is broadcast, beside one count per band of lengths.
         """
+        if not 1 <= pivots < 2**15 or prefix < 1:
+            raise ValueError("there must be from 1 to 32,767 pivots, and a prefix of them")
         norm = F.aggregate("vector", F.lit(0.0), lambda total, part: F.hypot(total, part))
         band = F.rint(F.log(LENGTH_RATIO, norm)) + 0.0
         rows = store(usable_vectors(vectors).withColumn("band", band))
@@ -121,9 +123,9 @@ def _describe(rows: DataFrame, pivots: Broadcast, prefix: int) -> DataFrame:
             for start in range(0, batch.num_rows, DESCRIBE_ROWS):
                 part = batch.slice(start, DESCRIBE_ROWS)
                 nearest = nearest_pivots(part["vector"], pivots.value, prefix)
-                yield part.append_column("pivots", pa.array(list(nearest), pa.list_(pa.int32())))
+                yield part.append_column("pivots", pa.array(list(nearest), pa.list_(pa.int16())))
 
-    return rows.mapInArrow(describe, f"{rows.schema.toDDL()}, pivots array<int>")
+    return rows.mapInArrow(describe, f"{rows.schema.toDDL()}, pivots array<short>")
 
 
 def _search_shard(shard: pa.Table, queries: pa.Table, k: int) -> pa.Table:

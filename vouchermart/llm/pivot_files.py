@@ -27,7 +27,7 @@ class PivotFiles:
         order = pivots.argsort(kind="stable")
         rows, ranks = np.divmod(order, self.prefix)
         starts = run_starts(pivots[order])
-        postings = zip(np.split(rows, starts[1:]), np.split(ranks.astype(np.int32), starts[1:]))
+        postings = zip(np.split(rows, starts[1:]), np.split(ranks.astype(np.int16), starts[1:]))
         self.files = dict(zip(pivots[order[starts]].tolist(), postings))
 
     def footrule(self, pivots: np.ndarray) -> np.ndarray:
@@ -42,7 +42,7 @@ class PivotFiles:
         if not read:
             return distances
         own, rows, ranks = zip(*read)
-        later = np.maximum(np.concatenate(ranks), np.repeat(np.int32(own), list(map(len, rows))))
+        later = np.maximum(np.concatenate(ranks), np.repeat(np.int16(own), list(map(len, rows))))
         saved = np.bincount(np.concatenate(rows), self.prefix - later, len(self.ids))
         return distances - 2 * saved.astype(np.int64)
 
@@ -72,7 +72,7 @@ def nearest_pivots(vectors: pa.Array, pivots: np.ndarray, prefix: int) -> np.nda
     remoteness = -unit_rows(as_matrix(vectors, pivots.shape[1])) @ pivots.T
     nearest = remoteness.argpartition(prefix - 1, axis=1)[:, :prefix]
     order = np.take_along_axis(remoteness, nearest, axis=1).argsort(axis=1)
-    return np.take_along_axis(nearest, order, axis=1).astype(np.int32)
+    return np.take_along_axis(nearest, order, axis=1).astype(np.int16)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
