@@ -19,6 +19,9 @@ _NEXT_EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])" + _EMAIL.pattern)
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# A card or phone number that the patterns above run together with a neighbouring number.
+_LONE_CARD = re.compile(r"(?<![0-9.])[0-9]{13,19}(?![0-9])")
+_LEADING_PHONE = re.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){8,14}(?![.-]?[0-9])")
 # A cloud access key id, or a value with a digit that is assigned to a name for a credential.
 _SECRET = re.compile(
     r"\b(AKIA[0-9A-Z]{16})\b"
@@ -67,9 +70,17 @@ def _known_formats(text: str) -> Iterator[tuple[str, int, int]]:
     while match := _EMAIL.match(text, resume) or _NEXT_EMAIL.search(text, resume):
         yield "email", *match.span()
         resume = match.end()
-    checked = ("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
-    for kind, pattern, is_valid in checked:
-        yield from ((kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0]))
+    found = set()
+    for kind, pattern, is_valid in (
+        ("ip", _IP, _is_ip),
+        ("card", _CARD, _is_card),
+        ("phone", _PHONE, _is_phone),
+        ("identifier", _LONE_CARD, _is_card),
+        ("identifier", _LEADING_PHONE, _is_phone),
+    ):
+        spans = {match.span() for match in pattern.finditer(text) if is_valid(match[0])} - found
+        yield from ((kind, *span) for span in spans)
+        found |= spans
     for match in _SECRET.finditer(text):
         yield "secret", *match.span(match.lastindex)
 
