@@ -25,7 +25,9 @@ AWKWARD += ["🙂", "<|endoftext|>", "<|end", " a", " of", " ", "\t"]
 def test_joins_are_repaired_wherever_the_cuts_fall(codec, tokenizer, pieces, chunk_bytes):
     text = "".join(pieces).encode()
     *_, starts, ends = bpe._chunks(text, chunk_bytes)
-    chunks = [{"start": a, "tokens": codec.encode(text[a:b]).tobytes()} for a, b in zip(starts, ends)]
+    chunks = [
+        {"start": a, "tokens": codec.encode(text[a:b]).tobytes()} for a, b in zip(starts, ends)
+    ]
     found = bpe._assemble(codec, bpe._compress(text), chunks)
     assert found.tolist() == tokenizer.encode(text.decode(), add_special_tokens=False).ids
 

@@ -20,29 +20,40 @@ from vouchermart.llm.run_length_index import RunLengthIndex
 def every_window(rows, length):
     """Each row's id, kept bytes and removed ranges."""
     texts = [(text or "").encode() for _, text in rows]
-    windows = [[hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts]
+    windows = [
+        [hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts
+    ]
     counts = Counter(window for own in windows for window in own)
     for (key, _), text, own in zip(rows, texts, windows):
         gone = np.zeros(len(text), bool)
         for at in (at for at, window in enumerate(own) if counts[window] > 1):
             gone[at : at + length] = True
-        runs = [list(run) for is_gone, run in groupby(range(len(text)), gone.__getitem__) if is_gone]
+        runs = [
+            list(run) for is_gone, run in groupby(range(len(text)), gone.__getitem__) if is_gone
+        ]
         yield key, np.frombuffer(text, np.uint8)[~gone].tobytes(), [(r[0], r[-1] + 1) for r in runs]
 
 
 def assert_exact(spark, rows, length, **options):
     result = remove_repeated_bytes(documents(spark, rows), length, **options)
-    found = [(row.doc_id, bytes(row.kept), list(map(tuple, row.removed))) for row in result.collect()]
+    found = [
+        (row.doc_id, bytes(row.kept), list(map(tuple, row.removed))) for row in result.collect()
+    ]
     assert in_order(found) == in_order(every_window(rows, length))
     return result
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(b"\0a\xff"), max_size=50).map(bytes), min_size=1, max_size=5))
+@given(
+    st.lists(st.lists(st.sampled_from(b"\0a\xff"), max_size=50).map(bytes), min_size=1, max_size=5)
+)
 def test_matching_statistics_are_the_longest_matches_elsewhere(texts):
     suffixes = [text[at:] for text in texts for at in range(len(text) + 1)]
     expected = [
-        max((len(commonprefix([own, other])) for other in suffixes[:at] + suffixes[at + 1 :]), default=0)
+        max(
+            (len(commonprefix([own, other])) for other in suffixes[:at] + suffixes[at + 1 :]),
+            default=0,
+        )
         for at, own in enumerate(suffixes)
     ]
     assert RunLengthIndex(texts).matching_statistics().tolist() == expected
@@ -56,10 +67,14 @@ def test_copies_add_bytes_to_the_index_but_hardly_any_runs():
 
 
 @pytest.mark.parametrize(("length", "anchor_bytes"), [(1, 10**5), (16, 10**5), (16, 40), (30, 1)])
-def test_chance_repeats_with_roomy_and_crowded_anchors(spark, large_data_plans, length, anchor_bytes):
+def test_chance_repeats_with_roomy_and_crowded_anchors(
+    spark, large_data_plans, length, anchor_bytes
+):
     chance = random.Random(length)
     pieces = ["a", "b", "é", "abababababab", "a line that many documents have"]
-    texts = ["".join(chance.choices(pieces, [9, 9, 2, 1, 1], k=chance.randint(0, 80))) for _ in range(80)]
+    texts = [
+        "".join(chance.choices(pieces, [9, 9, 2, 1, 1], k=chance.randint(0, 80))) for _ in range(80)
+    ]
     assert_exact(spark, [*enumerate(texts), *ODD_ROWS], length, anchor_bytes=anchor_bytes)
 
 

@@ -52,7 +52,10 @@ def edited_copies(seed):
 
 def test_the_block_product_counts_thin_and_thick_columns():
     chance = np.random.default_rng(0)
-    draw = lambda: np.unique(np.append(chance.integers(5000, size=4000), chance.integers(10**6, size=900)))
+
+    def draw():
+        return np.union1d(chance.integers(5000, size=4000), chance.integers(10**6, size=900))
+
     left, right = [draw() for _ in range(20)], [draw() for _ in range(40)]
     expected = [[len(np.intersect1d(one, other)) for other in right] for one in left]
     assert overlap_counts(left, right).tolist() == expected
@@ -84,13 +87,17 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs, Similarity(block_rows=8))
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[2] for row in all_pairs(rows)})
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(
+        {row[2] for row in all_pairs(rows)}
+    )
     assert_passes_columns_on(kept)
 
 
 def test_a_huge_group_is_dropped_with_work_that_follows_its_size(spark, monkeypatch):
     tiles, make_tiles = [], jaccard._tiles
-    monkeypatch.setattr(jaccard, "_tiles", lambda *args: tiles.append(make_tiles(*args)) or tiles[-1])
+    monkeypatch.setattr(
+        jaccard, "_tiles", lambda *args: tiles.append(make_tiles(*args)) or tiles[-1]
+    )
     rows = [(key, f"{prose(0, 60)} {key}") for key in range(3000)]
     kept = drop_near_duplicates(documents(spark, rows), Similarity(block_rows=32))
     assert [row.doc_id for row in kept.collect()] == [0]
@@ -98,7 +105,9 @@ def test_a_huge_group_is_dropped_with_work_that_follows_its_size(spark, monkeypa
 
 
 def test_the_sample(spark, sample_dir, sample_documents):
-    assert in_order(near_duplicate_groups(spark, sample_dir).collect()) == all_pairs(sample_documents)
+    assert in_order(near_duplicate_groups(spark, sample_dir).collect()) == all_pairs(
+        sample_documents
+    )
 
 
 def test_an_empty_table(spark):

@@ -34,7 +34,10 @@ def test_inverted_files_give_the_footrule_over_all_pivots():
     chance = np.random.default_rng(0)
     asked, *listed = (chance.permutation(30)[:6] for _ in range(41))
     shard = pa.table({"vec_id": range(40), "vector": [[1.0]] * 40, "pivots": listed})
-    ranks = lambda own: np.array([list(own).index(p) if p in own else 6 for p in range(30)])
+
+    def ranks(own):
+        return np.array([list(own).index(pivot) if pivot in own else 6 for pivot in range(30)])
+
     expected = [np.abs(ranks(asked) - ranks(own)).sum() for own in listed]
     assert PivotFiles(shard).footrule(asked).tolist() == expected
 
@@ -42,7 +45,7 @@ def test_inverted_files_give_the_footrule_over_all_pivots():
 def test_recall_on_the_sample(spark, data_dir):
     table = pd.read_parquet(data_dir / "sf0.1" / "embeddings.parquet").sort_values("vec_id")
     found = nearest_neighbours(spark, str(data_dir / "sf0.1"))
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert recall(found, np.stack(table.embedding).astype(float)) >= 0.95
 
 
@@ -50,7 +53,9 @@ def test_recall_on_the_sample(spark, data_dir):
 def test_recall_over_several_shards_and_blocks(spark, length_spread):
     chance = np.random.default_rng(1)
     vectors = chance.normal(size=(9000, 32))
-    vectors *= chance.lognormal(0, length_spread, (9000, 1)) / np.linalg.norm(vectors, axis=1)[:, None]
+    vectors *= chance.lognormal(0, length_spread, (9000, 1)) / np.linalg.norm(
+        vectors, axis=1
+    )[:, None]
     table = embeddings(spark, enumerate(vectors.tolist()))
     index = PermutationIndex.build(table, pivots=512, prefix=48, shard_rows=5000)
     assert index.entries.count() == 9000

@@ -40,7 +40,10 @@ def assert_well_packed(result, rows, tokenizer, max_length, buckets, batch_token
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 10**12), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 10**12), min_size=1, max_size=9),
+    st.integers(1, 5),
+)
 def test_no_choice_of_lengths_pads_less(histogram, buckets):
     *shorter, longest = sorted(histogram)
     choices = combinations(shorter, min(buckets - 1, len(shorter)))
@@ -49,7 +52,9 @@ def test_no_choice_of_lengths_pads_less(histogram, buckets):
     assert padded(histogram, found) == min(padded(histogram, [*own, longest]) for own in choices)
 
 
-def test_odd_long_and_equal_texts_pack_alike_from_any_partitions(spark, codec, tokenizer, large_data_plans):
+def test_odd_long_and_equal_texts_pack_alike_from_any_partitions(
+    spark, codec, tokenizer, large_data_plans
+):
     texts = [prose(seed, seed % 23) for seed in range(150)] + ["same"] * 100 + [prose(1, 20_000)]
     rows = [*enumerate(texts), *ODD_ROWS]
     result = pack_documents(documents(spark, rows), codec, 64, 4, 300).collect()

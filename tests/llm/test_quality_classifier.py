@@ -46,7 +46,9 @@ def test_it_learns_an_interaction_of_a_word_and_metadata_that_no_linear_model_ca
 
 def test_held_out_accuracy_on_the_sample(sample_dir, sample_scores, sample_documents):
     assert len(sample_scores) == len(sample_documents)
-    assert all(sample_scores.held_out == [zlib.crc32(b"%d" % key) % 5 == 0 for key in sample_scores.index])
+    assert all(
+        sample_scores.held_out == [zlib.crc32(b"%d" % key) % 5 == 0 for key in sample_scores.index]
+    )
     labels = pd.read_parquet(f"{sample_dir}/labels.parquet").set_index("doc_id")
     tested = sample_scores[sample_scores.held_out].join(labels, how="inner")
     assert (tested.predicted == tested.quality).groupby(tested.quality).mean().min() >= 0.9
@@ -66,9 +68,21 @@ def test_held_out_labels_language_source_and_row_order_change_no_score(
 
 def test_odd_rows_and_labels(spark):
     rows = [(1, prose(1, 100_000)), (2, prose(2)), *ODD_ROWS]
-    labels = [(1, 1), (2, 1), (2, 0), (9001, 0), (9005, 0), (9004, None), (None, 1), (77, 1), (9002, 7)]
+    labels = [
+        (1, 1),
+        (2, 1),
+        (2, 0),
+        (9001, 0),
+        (9005, 0),
+        (9004, None),
+        (None, 1),
+        (77, 1),
+        (9002, 7),
+    ]
     docs = documents(spark, rows)
-    classifier = QualityClassifier.fit(docs, spark.createDataFrame(labels, LABELS), ["host"], Training(steps=10))
+    classifier = QualityClassifier.fit(
+        docs, spark.createDataFrame(labels, LABELS), ["host"], Training(steps=10)
+    )
     scores = classifier.score(docs).collect()
     assert in_order((key,) for key, _ in scores) == in_order((key,) for key, _ in rows)
     assert all(0 <= score <= 1 for _, score in scores)

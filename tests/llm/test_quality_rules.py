@@ -19,7 +19,9 @@ def plain_counts(key, text):
     words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
     windows = list(zip(words, words[1:], words[2:]))
     often = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if often[window] > 1 for n in range(3)})
+    repeats = len(
+        {at + n for at, window in enumerate(windows) if often[window] > 1 for n in range(3)}
+    )
     symbols, duplicates = len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     return key, len(words), len("".join(words)), symbols, duplicates, repeats, failed
@@ -57,7 +59,11 @@ def test_each_rule_at_its_limit(spark):
 
 def test_a_large_bad_host_is_rejected_and_a_small_unlucky_one_is_not(spark, large_data_plans):
     hosts = {f"good{number}.example": (5, 45) for number in range(20)}
-    hosts |= {"https://WWW.spam.example/a": (80, 0), "spam.example": (0, 20), "tiny.example": (2, 1)}
+    hosts |= {
+        "https://WWW.spam.example/a": (80, 0),
+        "spam.example": (0, 20),
+        "tiny.example": (2, 1),
+    }
     rows = [
         (host, text)
         for host, (bad, good) in hosts.items()
@@ -95,7 +101,9 @@ def test_filtering_keeps_columns_and_repeated_rows(spark):
 
 def test_the_sample(spark, sample_dir, sample_documents):
     found = quality_verdicts(spark, sample_dir).collect()
-    assert in_order(row[:7] for row in found) == in_order(plain_counts(*r) for r in sample_documents)
+    assert in_order(row[:7] for row in found) == in_order(
+        plain_counts(*r) for r in sample_documents
+    )
     assert not any(row.kept and row.base_failed for row in found)
 
 

@@ -30,7 +30,9 @@ def cleaned(spark, rows):
 def test_it_equals_a_search_over_runs_of_every_length(spark, large_data_plans):
     chance = random.Random(3)
     stock = [prose(seed, words, words) + " " for seed, words in enumerate([1, 2, 5, 9, 14, 17, 33])]
-    corpus = [chance.choices(stock, [4, 4, 4, 4, 3, 3, 1], k=chance.randint(0, 25)) for _ in range(60)]
+    corpus = [
+        chance.choices(stock, [4, 4, 4, 4, 3, 3, 1], k=chance.randint(0, 25)) for _ in range(60)
+    ]
     expected = dict(enumerate(map("".join, without_repeats(corpus, SpanRule()))))
     assert dict(cleaned(spark, list(enumerate(map("".join, corpus))))) == expected
 
@@ -64,7 +66,9 @@ def test_dropping_keeps_the_columns_and_loses_only_emptied_rows(spark):
     assert_passes_columns_on(kept)
 
 
-def test_the_sample_loses_its_copies_and_accounts_for_every_byte(spark, sample_dir, sample_documents):
+def test_the_sample_loses_its_copies_and_accounts_for_every_byte(
+    spark, sample_dir, sample_documents
+):
     result = {row.doc_id: row for row in repeated_sentence_removal(spark, sample_dir).collect()}
     seen = set()
     for key, text in sorted(sample_documents):

@@ -2,7 +2,7 @@
 
 Nothing else in the library imports this package. Unless an operator says otherwise:
 
-- It reads ``doc_id`` and ``text``. A null text counts as empty, and texts are processed whole.
+- It reads an integer ``doc_id`` and the whole ``text``, of which null counts as empty.
 - It returns one row per input row, so an empty table gives an empty result.
 - Rows with the same id and text are copies of each other and get the same result. Rows that share
   only their id are different documents. A null id is carried along and sorts after all others.

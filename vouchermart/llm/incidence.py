@@ -1,6 +1,6 @@
 """The document-by-shingle incidence matrix, and which of its rows can be similar at all.
 
-A ``row`` is a different set of shingles, named by its 64-bit fingerprint, and a column is a shingle.
+A ``row`` is a different set of shingles, named by its 64-bit hash, and a column is a shingle.
 With the columns ordered from rare to frequent, two similar rows must share one in the *prefix* of
 both: the part that comes before the overlap they need. Each column is named by its *leader*, the
 lowest row in it, so rows that share no leader in their prefixes never have to be multiplied.
@@ -17,7 +17,6 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vouchermart.llm.hashing import run_starts, shingle_set, sorted_set, word_hashes
 from vouchermart.llm.tasks import slices
@@ -80,8 +79,8 @@ class Incidence:
         ``uncounted`` of its shingles reach no block of columns, and ``common_leaders`` are the
         leaders of the common ones in its prefix.
         """
-        added = StructType.fromDDL("row long, size long, uncounted long, common_leaders array<long>")
-        return texts.mapInArrow(self._describe, StructType([texts.schema["doc"], *added]))
+        added = "row long, size long, uncounted long, common_leaders array<long>"
+        return texts.mapInArrow(self._describe, f"{texts.select('doc').schema.toDDL()}, {added}")
 
     def prefix_leaders(self, texts: DataFrame, rows: DataFrame) -> DataFrame:
         """Each ``row`` of the described ``rows`` with every ``leader`` in its prefix."""
@@ -171,16 +170,16 @@ def _shared_columns(cells: pa.Table) -> pa.Table:
     columns = cells["columns"].combine_chunks().flatten().to_numpy().astype(np.int64)
     keys = np.sort(columns << 32 | np.arange(len(columns)))
     is_repeat = keys[1:] >> 32 == keys[:-1] >> 32
-    columns, places = np.divmod(keys[np.append(is_repeat, False) | np.append(False, is_repeat)], 1 << 32)
+    is_shared = np.append(is_repeat, False) | np.append(False, is_repeat)
+    columns, places = np.divmod(keys[is_shared], 1 << 32)
     rows = cells["rows"].combine_chunks().flatten().to_numpy()[places]
 
+    # Copies of a text bring the same entries, which count once.
     names, rows = np.unique(rows, return_inverse=True)
     columns, rows = np.divmod(sorted_set(columns << 32 | rows), 1 << 32)
     starts = run_starts(columns)
     heights = np.diff(starts, append=len(columns))
-    frequency = np.repeat(heights, heights)
-    entries = pa.table(
-        {"row": names[rows], "frequency": frequency, "leader": np.repeat(names[rows[starts]], heights)}
-    ).filter(frequency > 1)
-    counted = entries.group_by(entries.column_names, use_threads=False).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "shingles"})
+    frequency, leaders = np.repeat(heights, heights), np.repeat(names[rows[starts]], heights)
+    entries = pa.table({"row": names[rows], "frequency": frequency, "leader": leaders})
+    alike = entries.filter(frequency > 1).group_by(entries.column_names, use_threads=False)
+    return alike.aggregate([([], "count_all")]).rename_columns({"count_all": "shingles"})

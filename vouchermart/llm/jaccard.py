@@ -157,7 +157,9 @@ def _seats(homed: DataFrame) -> DataFrame:
     return spread_join(homed, homes, "leader").drop("leader").distinct()
 
 
-def _tiles(seats: DataFrame, texts: DataFrame, block_rows: int, first_block_only: bool) -> DataFrame:
+def _tiles(
+    seats: DataFrame, texts: DataFrame, block_rows: int, first_block_only: bool
+) -> DataFrame:
     """Each seated row's text, once per ``tile``. Any two rows meet in one tile at most."""
     room = F.sum(1 + F.col("size") / SHINGLES_PER_ROW)
     sides = seats.groupBy("home", "opposite").agg(F.ceil(room / block_rows).alias("blocks"))
@@ -185,7 +187,7 @@ def _multiply(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """The linked rows of a tile, with their number of ``links`` and the ``root`` they lead to."""
     names, sizes, copies = (tile[column].to_numpy() for column in ("row", "size", "copies"))
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-    # The union is both sizes less the overlap, so the sizes alone fix the overlap that a link needs.
+    # The union is both sizes less the overlap, so the sizes alone fix the overlap a link needs.
     needed = similarity.percent * (sizes[left, None] + sizes[right]) / (100 + similarity.percent)
     fits = np.minimum(sizes[left, None], sizes[right]) >= needed
     upper, lower = fits.any(axis=1), fits.any(axis=0)

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchermart.llm.corpus import store
@@ -74,17 +74,15 @@ class PermutationIndex:
         """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         The score is the exact inner product in double precision. Ranks count from 1, and ties go to
-        the lower id. A query never finds its own id, and gets all others if there are at most ``k``.
+        the lower id. A query never finds its own id, and gets all others if there are ``k`` or
+        fewer. ``queries`` are read by ``usable_vectors`` and searched ``block_rows`` at a time.
         """
-        asked = store(_describe(usable_vectors(queries).where(F.lit(self.shards > 0)), self.pivots, self.prefix))
+        answerable = usable_vectors(queries).where(F.lit(self.shards > 0))
+        asked = store(_describe(answerable, self.pivots, self.prefix))
         blocks = max(1, -(-asked.count() // block_rows))
-        to_shards = asked.withColumns(
-            {
-                "block": F.pmod(F.hash("vec_id"), F.lit(blocks)),
-                "shard": F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.shards - 1))),
-            }
-        )
-        to_blocks = self.entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        own_block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+        to_shards = asked.withColumns({"block": own_block, "shard": _each_below(self.shards)})
+        to_blocks = self.entries.withColumn("block", _each_below(blocks))
         # A tile's work is far greater than its bytes suggest, so tiles aren't merged by size.
         tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         left, right = (
@@ -92,13 +90,12 @@ class PermutationIndex:
             for side in (to_blocks, to_shards)
         )
         found = left.cogroup(right).applyInArrow(
-            lambda shard, block: _search_shard(shard, block, k), "query_id long, vec_id long, score double"
+            lambda shard, block: _search_shard(shard, block, k),
+            "query_id long, vec_id long, score double",
         )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (
-            found.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
-        )
+        ranked = found.withColumn("rank", F.row_number().over(nearest_first))
+        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -110,13 +107,18 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     """
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda part: F.abs(part) < float("inf"))
+    has_direction = F.exists(vector, lambda part: part != 0)
     return (
-        vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda part: part != 0))
+        vectors.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.min(vector).alias("vector"))
     )
 
 
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+
+
 def _describe(rows: DataFrame, pivots: Broadcast, prefix: int) -> DataFrame:
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +135,8 @@ def _search_shard(shard: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     if shard.num_rows and queries.num_rows:
         files = PivotFiles(shard.sort_by("vec_id"))
         vectors = as_matrix(queries["vector"], files.vectors.shape[1])
-        for query_id, vector, pivots in zip(queries["vec_id"].to_numpy(), vectors, queries["pivots"]):
+        query_ids = queries["vec_id"].to_numpy()
+        for query_id, vector, pivots in zip(query_ids, vectors, queries["pivots"]):
             ids, products = files.search(query_id, vector, pivots.values.to_numpy(), k)
             asked.append(np.full(len(ids), query_id))
             found.append(ids)

@@ -28,8 +28,8 @@ def pack_documents(
     ``tokens`` holds their ``n_tokens`` ids as ``codec.dtype``. A sequence is padded to the
     ``bucket_length`` of its bucket, and the at most ``buckets`` lengths are those with the least
     padding over the whole corpus. Each bucket is shuffled by a hash and cut into batches of as many
-    sequences as fit ``batch_tokens``, so only its last batch can be short. ``batch_id`` and ``slot``
-    count from 0.
+    sequences as fit ``batch_tokens``, so only its last batch can be short. ``batch_id`` and
+    ``slot`` count from 0.
 
     A null or empty text gives one row without tokens, bucket or batch. Repeated rows are packed as
     often as they occur. The result doesn't depend on how the input is partitioned.

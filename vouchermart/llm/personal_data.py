@@ -37,7 +37,8 @@ class Bootstrap:
 
     def trusted_instances(self, mentions: DataFrame) -> DataFrame:
         """Each ``instance`` that is a seed or has been discovered, with its ``score``."""
-        edges = store(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
+        pattern = F.explode("patterns").alias("pattern")
+        edges = store(mentions.select("instance", pattern).distinct())
         seeds = mentions.where(F.col("kind").isNotNull()).select("instance").distinct()
         scores = seeds.withColumn("score", F.lit(1.0))
         for _ in range(self.hops):

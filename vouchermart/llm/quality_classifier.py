@@ -63,9 +63,9 @@ class QualityClassifier:
         shards = min(training.shards, -(-examples.count() // 1000))
         if not shards:
             return cls(FactorizationMachine(np.zeros_like(machine.weights)), metadata)
-        dealt = examples.withColumn("shard", F.pmod("draw", F.lit(shards)))
+        dealt = examples.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
         for mix in range(training.mixes):
-            machine = _mix(dealt.repartitionById(shards, F.col("shard").cast("int")), machine, training, mix)
+            machine = _mix(dealt, machine, training, mix)
         return cls(machine, metadata)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -121,8 +121,8 @@ def _examples(
     def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             slots, values = zip(*document_features(batch))
-            known = batch.select(["draw", "label"])
-            yield known.append_column("slots", pa.array(slots)).append_column("values", pa.array(values))
+            known = {name: batch[name] for name in ("draw", "label")}
+            yield pa.record_batch(known | {"slots": pa.array(slots), "values": pa.array(values)})
 
     schema = "draw long, label double, slots array<int>, values array<float>"
     return store(labelled.mapInArrow(featurize, schema))

@@ -31,7 +31,9 @@ def document_features(batch: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarra
     return [_features(text.as_py(), words, extra.values.to_numpy()) for text, words, extra in rows]
 
 
-def _features(text: bytes, words: np.ndarray, metadata: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _features(
+    text: bytes, words: np.ndarray, metadata: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     ordered = np.sort(_hashed_slots(words))
     starts = run_starts(ordered)
     shares = np.diff(starts, append=len(ordered)) / max(1, len(words))

@@ -85,13 +85,13 @@ def text_counts(text: Column) -> Column:
     """
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
     words = split_words(text, f"[{WHITE_SPACE}]")
-    without_symbols = F.regexp_replace(text, SYMBOLS, "")
+    symbols = F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOLS, ""))
     return bind(
         F.struct(words.alias("words"), lines.alias("lines")),
         lambda parts: F.struct(
             count_of(parts.words).alias("n_words"),
             F.length(F.concat_ws("", parts.words)).cast("long").alias("word_chars"),
-            (F.octet_length(text) - F.octet_length(without_symbols)).cast("long").alias("n_symbols"),
+            symbols.cast("long").alias("n_symbols"),
             count_of(parts.lines).alias("n_lines"),
             (count_of(parts.lines) - count_of(F.array_distinct(parts.lines))).alias("n_dup_lines"),
             bind(_trigrams(parts.words), _words_in_repeats).alias("n_repeat_words"),

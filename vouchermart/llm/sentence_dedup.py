@@ -67,7 +67,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def drop_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """``remove_repeated_spans`` with only the columns of ``docs``, less the rows that it empties."""
+    """``remove_repeated_spans`` with only the columns of ``docs``, less the rows it empties."""
     cut = cut_ranges(docs, repeated_spans(docs, rule))
     is_left = (F.size("removed") == 0) | _kept_text().rlike(r"\S")
     return unpack(cut.where(is_left), text=_kept_text())

@@ -64,6 +64,5 @@ def _concatenate(parts: Sequence[Sequence]) -> Sequence:
 
 
 def _value(cell: pa.Scalar):
-    if cell.is_valid and pa.types.is_list(cell.type) and pa.types.is_primitive(cell.type.value_type):
-        return cell.values.to_numpy()
-    return cell.as_py()
+    holds_numbers = pa.types.is_list(cell.type) and pa.types.is_primitive(cell.type.value_type)
+    return cell.values.to_numpy() if holds_numbers and cell.is_valid else cell.as_py()
