@@ -23,4 +23,8 @@ SELECT
     count(whole_row) - count(DISTINCT whole_row) AS repeated_rows
 FROM information_schema.columns
 LEFT JOIN cells USING (table_name, column_name)
+WHERE table_name IN (
+    'order_header', 'order_line', 'order_bom', 'payment_transaction', 'merchant', 'deal_mapping',
+    'offer', 'deal', 'ratings_and_reviews', 'outlets_open_with_deals'
+)
 GROUP BY table_name, column_name, data_type
