@@ -89,6 +89,17 @@ def test_the_outcomes_of_many_hot_orders_multiply_in_all_tasks(
         assert sum(sizes) == 16_000 and max(sizes) < 4000 / 5
 
 
+def test_a_hot_order_is_not_read_back_by_the_one_task_of_its_bucket(
+    spark, sources_of, target_dir, large_data_plans
+):
+    folder = sources_of(order_header=[order(1)], order_line=[line(1, n) for n in range(800)])
+    refresh, load = Refresh(Sources(spark, folder), target_dir), LOADS["transaction_headerlinebom"]
+    refresh.run(["transaction"])
+    billing = load.plan(*map(refresh._input, load.inputs))
+    tasks = billing.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert max(row["count"] for row in tasks) < 800 / 5
+
+
 def test_payment_filters_reach_the_scan(sources):
     pushed = pushed_filters(executed_plan(from_sources(sources, "transaction_cash")))
     assert "EqualTo(transactiontype,2)" in pushed

@@ -51,7 +51,9 @@ class KeyGroups:
         if not hot_keys:
             return cls(key, rows.repartition(key), None, F.lit(False), [])
         is_hot = F.col(key).isNull() | F.col(key).isin([k for k in hot_keys if k is not None])
-        return cls(key, rows.where(~is_hot).repartition(key), rows.where(is_hot), is_hot, hot_keys)
+        # The identity hides any buckets by key, which would have one task read all rows of a key.
+        hot = rows.where(is_hot).withColumn(key, F.greatest(key, key))
+        return cls(key, rows.where(~is_hot).repartition(key), hot, is_hot, hot_keys)
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> KeyGroups:
         """Run a step that keeps the key column and combines only rows with the same key."""
