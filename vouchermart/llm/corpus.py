@@ -15,6 +15,7 @@ from vouchermart.storage import Steps, staged
 
 _STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
