@@ -18,7 +18,7 @@ ODD_ROWS = [
     (9005, "two texts"),
     (None, "no id at all\x00"),
     (None, None),
-    (2**63 - 1, "\xa0K İK x\x1c"),
+    (2**63 - 1, "\xa0K İ\u212a\u2003x\x1c"),
     (-(2**63), "x"),
 ]
 

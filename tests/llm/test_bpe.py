@@ -17,7 +17,7 @@ from vouchermart.llm.corpus import keyed_texts
 from vouchermart.llm.queries import token_round_trip
 
 AWKWARD = [" ", "  ", "\n", "\n\n", "\xa0", "\x1c", "'s", "'ll", "the", "ing", "42", "!", "é", "世界"]
-AWKWARD += ["🙂", "<|endoftext|>", "<|end", " a", " of", " ", "\t"]
+AWKWARD += ["🙂", "<|endoftext|>", "<|end", " a", " of", "\u2003", "\t"]
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -66,7 +66,7 @@ def test_the_digests_of_the_sample(spark, sample_dir, sample_documents, tokenize
 def test_half_a_character_and_null_ids_decode_without_error(spark, codec, tokenizer):
     half = tokenizer.encode("🙂").ids[:1]
     encoded = spark.createDataFrame([(1, half), (2, None)], "doc_id long, ids array<int>")
-    assert in_order(bpe.decode_documents(encoded, codec).collect()) == [(1, "�"), (2, "")]
+    assert in_order(bpe.decode_documents(encoded, codec).collect()) == [(1, "\ufffd"), (2, "")]
 
 
 def test_another_kind_of_tokenizer_is_refused(spark):
