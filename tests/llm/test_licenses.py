@@ -24,10 +24,12 @@ def every_block(key, text, percent=90, stride=32):
         for at in range(len(words))
         if words[at : at + len(phrase.split())] == phrase.split()
     ]
-    blocks = [set(words[at : at + 2 * stride]) for at in range(0, len(words), stride)]
     found = [(label, 1.0) for _, label in base]
     for label, wording in TEMPLATES:
-        wanted = set(words_of(wording))
+        wanted, step = set(words_of(wording)), stride
+        while step < len(words_of(wording)):
+            step *= 2
+        blocks = (set(words[at : at + 2 * step]) for at in range(0, len(words), step))
         best = max((len(wanted & block) for block in blocks), default=0)
         if 100 * best >= percent * len(wanted):
             found.append((label, best / len(wanted)))
@@ -64,6 +66,16 @@ def test_phrases_and_notices_by_hand(spark):
     ]
 
 
+def test_a_long_template_is_found_anywhere_without_widening_the_blocks_of_a_short_one(spark):
+    # Made-up terms, far longer than a block.
+    terms = prose("terms", 400)
+    templates = [("long", terms), ("short", "Shared on kind terms")]
+    rows = [(key, f"{prose(key, 97 * key)} {terms} {prose(-key, 50)}") for key in range(12)]
+    rows += [(12, terms[: len(terms) // 2]), (13, f"Shared on {prose(13, 100)} kind terms")]
+    found = scan_licenses(documents(spark, rows), templates).select("doc_id", "labels")
+    assert dict(found.collect()) == dict.fromkeys(range(12), "long") | {12: "", 13: ""}
+
+
 def test_the_sample(spark, sample_dir, sample_documents):
     expected = (every_block(*row) for row in sample_documents)
     assert in_order(license_labels(spark, sample_dir).collect()) == in_order(expected)

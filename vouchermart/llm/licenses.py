@@ -9,6 +9,7 @@ The filters are those of Xiao et al., "Efficient similarity joins for near dupli
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -62,22 +63,26 @@ def scan_licenses(
     ``n_base`` counts the places of ``PHRASES``, from ``first_word`` to ``last_word``, and
     ``base_labels`` are theirs. ``labels`` adds those of the templates of whose words one block has
     ``percent`` percent or more. A block starts every ``stride`` words and is twice as long, so it
-    holds any notice of up to ``stride`` words whole. ``score`` is the best share matched, 1 for a
-    phrase. Without a finding, as for a null or empty text, labels are empty and the score is 0.
+    holds any notice of up to ``stride`` words whole. For a longer template, such as a full license
+    text, the stride is doubled until it fits. ``score`` is the best share matched, 1 for a phrase.
+    Without a finding, as for a null or empty text, labels are empty and the score is 0.
 
     The templates are broadcast, and one count per word in them is collected.
     """
-    word_sets = [(label, _word_set(wording)) for label, wording in templates]
-    if not word_sets or not all(words for _, words in word_sets):
+    wordings = [(label, _words(wording)) for label, wording in templates]
+    if not wordings or not all(words for _, words in wordings):
         raise ValueError("there must be templates, and each must have a word")
     if not 0 < percent <= 100 or stride < 1:
         raise ValueError("percent must be from 1 to 100, and stride positive")
-    vocabulary = set().union(*(words for _, words in word_sets), *map(str.split, PHRASES))
+    vocabulary = set().union(*(words for _, words in wordings), *map(str.split, PHRASES))
     scanned = _scan(docs, sorted(vocabulary))
     order = _rarest_first(scanned, vocabulary)
-    index = _prefix_index(docs.sparkSession, word_sets, order, percent)
+    found = []
+    for step, word_sets in _by_stride(wordings, stride).items():
+        index = _prefix_index(docs.sparkSession, word_sets, order, percent)
+        found.append(_matches(_blocks(scanned, order, step), index))
     matches = (
-        _matches(_blocks(scanned, order, stride), index)
+        reduce(lambda some, more: some.union(more), found)
         .groupBy("row")
         .agg(F.collect_set("label").alias("found"), F.max("containment").alias("containment"))
     )
@@ -96,9 +101,20 @@ def scan_licenses(
     )
 
 
-def _word_set(wording: str) -> set[str]:
+def _words(wording: str) -> list[str]:
     lowered = wording.translate(str.maketrans(ascii_uppercase, ascii_lowercase))
-    return set(re.split(SEPARATORS, lowered)) - {""}
+    return [word for word in re.split(SEPARATORS, lowered) if word]
+
+
+def _by_stride(
+    wordings: list[tuple[str, list[str]]], stride: int
+) -> dict[int, list[tuple[str, set[str]]]]:
+    """The templates' labels and sets of words, by the least doubled stride that holds them."""
+    groups = defaultdict(list)
+    for label, words in wordings:
+        doublings = ((len(words) - 1) // stride).bit_length()
+        groups[stride << doublings].append((label, set(words)))
+    return groups
 
 
 def _scan(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
