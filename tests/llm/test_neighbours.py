@@ -62,6 +62,18 @@ def test_recall_over_several_shards_and_blocks(spark, length_spread):
     assert recall(index.search(table.where("vec_id % 20 = 0"), block_rows=200), vectors) >= 0.95
 
 
+def test_the_index_measures_its_own_recall(spark):
+    vectors = np.random.default_rng(2).normal(size=(3000, 48))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    queries = table.where("vec_id % 20 = 0")
+    too_coarse = PermutationIndex.build(table, pivots=8, prefix=2)
+    assert recall(too_coarse.search(queries, k=2, exact=True), vectors, k=2) == 1
+    expected = recall(too_coarse.search(queries, k=2), vectors, k=2)
+    assert expected < 0.9
+    assert too_coarse.recall(queries, k=2) == pytest.approx(expected)
+
+
 def test_ties_go_to_the_lowest_ids(spark):
     table = embeddings(spark, [(key, [0.1, 0.7, 0.3]) for key in range(1500)])
     found = PermutationIndex.build(table, shard_rows=500).search(table.where("vec_id = 2"), k=4)
@@ -87,3 +99,4 @@ def test_an_empty_index_or_no_queries(spark):
     assert PermutationIndex.build(empty).search(one).collect() == []
     index = PermutationIndex.build(one)
     assert index.search(empty).collect() == index.search(one).collect() == []
+    assert index.recall(one) == 1

@@ -70,12 +70,15 @@ class PermutationIndex:
         prefix = min(prefix, len(directions))
         return cls(store(_describe(sharded, shared, prefix)), shards, shared, prefix)
 
-    def search(self, queries: DataFrame, k: int = 20, block_rows: int = 1024) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 20, block_rows: int = 1024, exact: bool = False
+    ) -> DataFrame:
         """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         The score is the exact inner product in double precision. Ranks count from 1, and ties go to
         the lower id. A query never finds its own id, and gets all others if there are ``k`` or
         fewer. ``queries`` are read by ``usable_vectors`` and searched ``block_rows`` at a time.
+        With ``exact``, the pivots are ignored and each query is compared with every row.
         """
         answerable = usable_vectors(queries).where(F.lit(self.shards > 0))
         asked = store(_describe(answerable, self.pivots, self.prefix))
@@ -90,13 +93,23 @@ class PermutationIndex:
             for side in (to_blocks, to_shards)
         )
         found = left.cogroup(right).applyInArrow(
-            lambda shard, block: _search_shard(shard, block, k),
+            lambda shard, block: _search_shard(shard, block, k, exact),
             "query_id long, vec_id long, score double",
         )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = found.withColumn("rank", F.row_number().over(nearest_first))
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
+    def recall(self, queries: DataFrame, k: int = 20) -> float:
+        """The share of the queries' true ``k`` nearest that ``search`` finds; 1 if there are none.
+
+        It costs an exact search, and tells whether ``pivots`` and ``prefix`` suit the vectors.
+        """
+        found = self.search(queries, k).select("query_id", "vec_id", F.lit(True).alias("found"))
+        true = self.search(queries, k, exact=True).join(found, ["query_id", "vec_id"], "left")
+        hits, wanted = true.agg(F.count("found"), F.count("*")).first()
+        return hits / wanted if wanted else 1.0
+
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """Each ``vec_id`` with its ``embedding`` as a ``vector`` of doubles.
@@ -130,14 +143,17 @@ def _describe(rows: DataFrame, pivots: Broadcast, prefix: int) -> DataFrame:
     return rows.mapInArrow(describe, f"{rows.schema.toDDL()}, pivots array<short>")
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+def _search_shard(shard: pa.Table, queries: pa.Table, k: int, exact: bool) -> pa.Table:
     asked, found, scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
     if shard.num_rows and queries.num_rows:
         files = PivotFiles(shard.sort_by("vec_id"))
         vectors = as_matrix(queries["vector"], files.vectors.shape[1])
         query_ids = queries["vec_id"].to_numpy()
         for query_id, vector, pivots in zip(query_ids, vectors, queries["pivots"]):
-            ids, products = files.search(query_id, vector, pivots.values.to_numpy(), k)
+            if exact:
+                ids, products = files.scan(query_id, vector, k)
+            else:
+                ids, products = files.search(query_id, vector, pivots.values.to_numpy(), k)
             asked.append(np.full(len(ids), query_id))
             found.append(ids)
             scores.append(products)

@@ -66,6 +66,13 @@ class PivotFiles:
                 break
         return self.ids[best], scores
 
+    def scan(self, own_id: int, vector: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and products of the true best ``k``, from a comparison with every row."""
+        others = np.flatnonzero(self.ids != own_id)
+        products = np.einsum("ij,j->i", self.vectors, vector)[others]
+        best = np.argsort(-products, kind="stable")[:k]
+        return self.ids[others[best]], products[best]
+
 
 def nearest_pivots(vectors: pa.Array, pivots: np.ndarray, prefix: int) -> np.ndarray:
     """For each vector, the numbers of the ``prefix`` pivots nearest in direction, in order."""
