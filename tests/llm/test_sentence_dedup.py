@@ -2,6 +2,10 @@
 
 import random
 
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+
 from tests.llm.corpora import ODD_ROWS, assert_passes_columns_on, documents, in_order, prose
 from vouchermart.llm.queries import repeated_sentence_removal
 from vouchermart.llm.sentence_dedup import SpanRule, drop_repeated_passages, remove_repeated_spans
@@ -53,6 +57,56 @@ def test_the_first_occurrence_stays_however_the_others_are_spaced(spark):
     }
 
 
+def unpunctuated(seed, words):
+    return prose(seed, words).replace(".", "")
+
+
+def test_a_passage_is_cut_from_a_text_without_sentence_ends(spark):
+    passage, own = unpunctuated("passage", 120), [unpunctuated(seed, 40) for seed in range(5)]
+    rows = [(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]} {passage} {own[3]}")]
+    rows.append((3, unpunctuated("other", 50_000)))
+    first, second, other = (text for _, text in sorted(cleaned(spark, rows)))
+    assert (first, other) == (rows[0][1], rows[2][1])
+    assert second.startswith(own[2]) and second.endswith(own[3])
+    assert len(second.split()) < 80 + 4 * SpanRule().piece_words
+
+
+def test_one_word_over_and_over_is_settled_before_the_shuffle(spark):
+    text = "again " * 100_000
+    # The first run, all of its repeats as one, and those that end in the longer last piece.
+    assert len(SpanRule().spans(text.encode())[0]) <= 2 + SpanRule().piece_words
+    ((_, kept),) = cleaned(spark, [(1, text)])
+    assert 1 <= len(kept.split()) < SpanRule().words
+
+
+WORDS = st.text("abcé", min_size=1, max_size=2)
+
+
+@given(st.lists(WORDS, min_size=51, max_size=51), st.lists(st.lists(WORDS), min_size=4, max_size=4))
+def test_any_51_words_without_a_sentence_end_share_a_span_wherever_they_stand(passage, around):
+    texts = (" ".join([*before, *passage, *after]) for before, after in (around[:2], around[2:]))
+    one, other = (set(SpanRule().spans(text.encode())[0]) for text in texts)
+    assert one & other
+
+
+def test_sentences_of_scripts_without_spaces_are_cut_whole(spark):
+    def sentences(seed, count):
+        chance = random.Random(seed)
+        drawn = (chance.choices(range(0x4E00, 0x9FA0), k=15) for _ in range(count))
+        return "".join("".join(map(chr, sentence)) + "。" for sentence in drawn)
+
+    passage, greeting, own = sentences("passage", 3), sentences("hello", 1), sentences(1, 2)
+    rows = [(1, greeting + sentences(2, 1) + passage), (2, greeting + own + passage)]
+    assert dict(cleaned(spark, rows)) == {1: rows[0][1], 2: greeting + own}
+
+
+@pytest.mark.parametrize("mark", [". ", "!\t", '?") ', ".” ", ".» ", "\n", "। ", "؟ ", "！"])
+def test_what_ends_a_sentence(mark):
+    first = f"costs 3.50 at example.org{mark}".encode()
+    _, _, starts, _ = SpanRule(1, 1, 1).spans(first + b"next one")
+    assert starts.tolist() == [0, len(first)]
+
+
 def test_odd_rows_and_a_long_text_without_repeats_are_unchanged(spark):
     rows = [*ODD_ROWS, (1, prose(1, 200_000)), (2, prose(2)), (2, prose(2)), (3, "." * 100_000)]
     assert in_order(cleaned(spark, rows)) == in_order(rows)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +18,15 @@ from vouchermart.llm.hashing import fingerprints, sorted_set
 from vouchermart.llm.tasks import explode_texts
 from vouchermart.operators.joins import spread_join
 
-# A line break, or a full stop, ! or ? with any closing quotes, and the white space after it.
-_SENTENCE_END = re.compile(rb"""[.!?\n](?:(?<=\n)|["')\]]*+\s)\s*""")
+# A line break or a sentence mark, with the white space after it. A full stop, ! or ? ends a
+# sentence only if white space follows it and any closing quotes.
+_SENTENCE_END = re.compile(
+    r"""(?:\n|\.|!|\?|。|！|？|।|؟)(?:(?<![.!?])|(?:["')\]]|”|’|»)*+\s)\s*""".encode()
+)
+_WORD = re.compile(rb"\S+")
+
+# The first UTF-8 bytes of Chinese and Japanese characters, of which two count as a word.
+_UNSPACED = (0xE3, 0xE9)
 
 
 @dataclass(frozen=True)
@@ -25,23 +35,32 @@ class SpanRule:
 
     A run counts if it has ``sentences`` sentences and ``words`` words, or ``long_words`` words in
     however few sentences. Stock phrases stay below that, and a passage of two long sentences can't.
+
+    More than ``run_on_words`` words without a sentence end, as in a transcript, are read as
+    sentences of at most ``piece_words``. Their bounds depend only on the words nearby, so a passage
+    falls into the same pieces wherever it stands.
     """
 
     sentences: int = 3
     words: int = 20
     long_words: int = 30
+    run_on_words: int = 50
+    piece_words: int = 8
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.words, self.long_words) < 1:
             raise ValueError("a span needs at least one sentence and one word")
+        if not 1 <= self.piece_words <= self.run_on_words:
+            raise ValueError("piece_words must be from 1 to run_on_words")
 
     def spans(self, text: bytes) -> tuple[np.ndarray, ...]:
         """Hashes and byte ranges of the shortest counting run from, and up to, each sentence.
 
-        Together these cover every longer run, so no longer one needs a hash of its own.
+        Together these cover every longer run, so no longer one needs a hash of its own. Overlapping
+        runs that repeat the text's own earlier ones are given as one, with the first one's hash.
         """
-        bounds, hashes, counts = _sentences(text)
-        total, places = np.cumsum([0, *counts]), np.arange(len(bounds))
+        bounds, hashes, total = self._sentences(text)
+        places = np.arange(len(bounds))
         reach = np.minimum(
             np.maximum(places + self.sentences, total.searchsorted(total + self.words)),
             total.searchsorted(total + self.long_words),
@@ -51,7 +70,32 @@ class SpanRule:
         whole = (firsts >= 0) & (lasts < len(bounds))
         runs = sorted_set(firsts[whole] * len(bounds) + lasts[whole])
         firsts, lasts = np.divmod(runs, len(bounds))
-        return *fingerprints(hashes, 8 * firsts, 8 * lasts), bounds[firsts], bounds[lasts]
+        high, low = fingerprints(hashes, 8 * firsts, 8 * lasts)
+        return _join_own_repeats(high, low, bounds[firsts], bounds[lasts])
+
+    def _sentences(self, text: bytes) -> tuple[np.ndarray, bytes, np.ndarray]:
+        """The sentences' bounds, eight bytes of hash for each, and the words before each bound."""
+        starts, hashes, counts = [], [], [0]
+        for start, words in self._split(text):
+            starts.append(start)
+            hashes.append(xxhash.xxh3_64_digest(b" ".join(words)))
+            counts.append(len(words))
+        bounds, raw = np.array([*starts, len(text)]), np.frombuffer(text, np.uint8)
+        unspaced = np.flatnonzero((raw >= _UNSPACED[0]) & (raw <= _UNSPACED[1]))
+        return bounds, b"".join(hashes), np.cumsum(counts) + unspaced.searchsorted(bounds) / 2
+
+    def _split(self, text: bytes) -> Iterator[tuple[int, list[bytes]]]:
+        """The start and the words of each sentence, and of each piece of a run-on one."""
+        begin = len(text) - len(text.lstrip())
+        ends = (match.end() for match in _SENTENCE_END.finditer(text, begin))
+        for start, end in pairwise([begin, *ends, len(text)]):
+            words = text[start:end].split()
+            if len(words) > self.run_on_words:
+                starts = [word.start() for word in _WORD.finditer(text, start, end)]
+                for first, last in pairwise(_piece_bounds(words, self.piece_words)):
+                    yield starts[first], words[first:last]
+            elif words:
+                yield start, words
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -91,15 +135,23 @@ def _kept_text() -> Column:
     return F.when(F.col("row.text").isNotNull(), F.col("kept").cast("string"))
 
 
-def _sentences(text: bytes) -> tuple[np.ndarray, bytes, list[int]]:
-    """The bounds between sentences, eight bytes of hash for each, and their numbers of words."""
-    begin = len(text) - len(text.lstrip())
-    bounds = [begin, *(match.end() for match in _SENTENCE_END.finditer(text, begin))]
-    if bounds[-1] < len(text):
-        bounds.append(len(text))
-    hashes, counts = [], []
-    for start, end in zip(bounds, bounds[1:]):
-        words = text[start:end].split()
-        hashes.append(xxhash.xxh3_64_digest(b" ".join(words)))
-        counts.append(len(words))
-    return np.array(bounds), b"".join(hashes), counts
+def _join_own_repeats(
+    high: np.ndarray, low: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """These runs go whatever other texts hold, so an endless repetition needs only one row."""
+    stays = np.zeros(len(high), bool)
+    stays[np.unique(high, return_index=True)[1]] = True
+    repeats = np.flatnonzero(~stays)
+    reached = np.maximum.accumulate(np.append(-1, ends[repeats]))
+    openings = np.flatnonzero(starts[repeats] > reached[:-1])
+    ends[repeats[openings]] = np.maximum.reduceat(ends[repeats], openings)
+    stays[repeats[openings]] = True
+    return high[stays], low[stays], starts[stays], ends[stays]
+
+
+def _piece_bounds(words: list[bytes], width: int) -> list[int]:
+    """Both ends, and the place of the word with the lowest hash in every ``width`` words."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    windows = sliding_window_view(hashes, width)
+    lowest = windows.argmin(axis=1) + np.arange(len(windows))
+    return sorted_set(np.append(lowest, [0, len(words)])).tolist()
