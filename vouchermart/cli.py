@@ -6,11 +6,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from vouchermart.maintenance.backfill import backfill_dates
+from vouchermart.maintenance.cleanup import storage_report
 from vouchermart.maintenance.late_payments import merge_late_payments
 from vouchermart.maintenance.vouchers import upsert_vouchers, voucher_table
 from vouchermart.plans.jobs import load_table
@@ -101,12 +103,19 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a live table."""
     landing = Landing(spark, args.landing, args.files_per_batch)
     live = STREAMS[args.name].open(landing, Sources(spark, args.source), args.target)
+    live = replace(live, free_replaced=args.free_replaced)
     if args.every:
         live.start(processingTime=args.every).awaitTermination()
     else:
         live.catch_up()
 
 
+def _storage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how many rows of each reporting table are in use, and how many are stored."""
+    for name, run_date, used, stored in sorted(storage_report(spark, args.target).collect()):
+        print(f"{run_date} {name:<28} {used} of {stored} stored rows in use")
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of a table that its current version doesn't use."""
     for folder in Table(spark, f"{args.target}/{args.table}").unused_folders():
@@ -143,6 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int, default=Landing.files_per_batch)
     stream.add_argument("--every", help="such as '1 minute'; default: catch up, then stop")
+    stream.add_argument(
+        "--free-replaced", action="store_true", help="remove this run's writes once compacted"
+    )
+    command("storage", _storage, "target")
     command("unused", _unused, "target").add_argument("table")
     return parser
 

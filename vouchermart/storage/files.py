@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(location)
+    fs, location = _resolve(spark, path)
+    return fs.isFile(location)
 
 
 class Folder:
@@ -18,8 +19,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs, self._path = _resolve(spark, path)
 
     @property
     def location(self) -> str:
@@ -58,18 +58,27 @@ class Folder:
             raise FileExistsError(f"another writer has created {target}")
 
 
-class NewFolder(Folder):
+class NewFolder:
     """A folder that this application is about to make: the only kind that it may remove."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        if self._fs.exists(self._path):
+        self._spark, self._path = spark, path
+        fs, location = _resolve(spark, path)
+        if fs.exists(location):
             raise FileExistsError(f"{path} is not new")
 
-    def remove(self) -> None:
-        """Remove the folder and what has been written to it."""
-        self._fs.delete(self._path, True)
+    def remove(self, entry: str = "") -> None:
+        """Remove the folder and what has been written to it, or only that ``entry`` of it."""
+        fs, location = _resolve(self._spark, f"{self._path}/{entry}")
+        fs.delete(location, True)
 
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends."""
-        self._fs.deleteOnExit(self._path)
+        fs, location = _resolve(self._spark, self._path)
+        fs.deleteOnExit(location)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for ``path``, and the path in it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -134,8 +134,8 @@ class KeyedTable(Published):
         key_range = floor_quotient(as_number(rows, self.keys[0]), width or 1)
         gathered = rows.withColumn("key_range", key_range).hint("rebalance", "key_range")
         in_order = gathered.sortWithinPartitions("key_range", *self.keys)
-        number = self._next_write()
-        in_order.write.parquet(f"{self.path}/write={number}", partitionBy="key_range")
+        with self._new_write() as number:
+            in_order.write.parquet(f"{self.path}/write={number}", partitionBy="key_range")
         return number, self._partitions_of(f"write={number}")
 
     def _latest(self, stored: DataFrame) -> DataFrame:

@@ -8,19 +8,21 @@ file in ``_versions`` name the folders that make up the table::
         _versions/0000000001.json
         write=1/date_=2024-03-01/part-....parquet
 
-Nothing is changed in place or removed. A table has one writer at a time.
+Nothing is changed in place, and a writer can remove only what it wrote itself. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vouchermart.storage.files import Folder
+from vouchermart.storage.files import Folder, NewFolder
 
 # The folder name that Spark gives to the null value of a partition column.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -48,6 +50,7 @@ class Published:
         self._root, self._versions = Folder(spark, path), Folder(spark, f"{path}/_versions")
         self._seen = max((int(name.split(".")[0]) for name in self._versions.names()), default=0)
         self._scanned: tuple[Contents, DataFrame] | None = None
+        self._own_writes: dict[str, NewFolder] = {}
 
     @property
     def version(self) -> int:
@@ -72,22 +75,45 @@ class Published:
 
         A write after the last published one may still be running and is not listed.
         """
+        return [f"{self.path}/{folder}" for folder in self._unused(self._root.names())]
+
+    def free_replaced(self) -> None:
+        """Remove those of the ``unused_folders`` that were written through this object.
+
+        Frames of earlier versions can't be used afterwards. The current version is never touched,
+        so this may stop at any point and be repeated.
+        """
+        for folder in self._unused(self._own_writes):
+            write, _, partition = folder.partition("/")
+            self._own_writes[write].remove(partition)
+            if not partition:
+                del self._own_writes[write]
+
+    def stored_rows(self) -> DataFrame:
+        """A row without columns for each row in the table's data files, in use or not."""
+        reader = self.spark.read.schema(StructType()).option("recursiveFileLookup", True)
+        return reader.parquet(self.path)
+
+    def _unused(self, writes: Iterable[str]) -> list[str]:
         contents = self.contents
         earlier = {f"write={number}" for number in range(contents.last_write + 1)}
         current = set(contents.folders)
         partly_used = {folder.partition("/")[0] for folder in current} - current
         unused = []
-        for write in filter(earlier.__contains__, self._root.names()):
+        for write in filter(earlier.__contains__, writes):
             folders = self._partitions_of(write) if write in partly_used else [write]
-            unused += [f"{self.path}/{folder}" for folder in folders if folder not in current]
+            unused += [folder for folder in folders if folder not in current]
         return unused
 
-    def _next_write(self) -> int:
-        """The number of a write whose folder doesn't exist yet."""
+    @contextmanager
+    def _new_write(self) -> Iterator[int]:
+        """The number of a folder that doesn't exist yet, and is ours once the block has made it."""
         number = self.contents.last_write + 1
         while self._root.has(f"write={number}"):
             number += 1
-        return number
+        folder = NewFolder(self.spark, f"{self.path}/write={number}")
+        yield number
+        self._own_writes[f"write={number}"] = folder
 
     def _partitions_of(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/{write}").names()]

@@ -46,11 +46,12 @@ class Table(Published):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        number, buckets = self._next_write(), None
-        if self.bucket_column:
-            buckets = write_buckets(rows, self._location(number), self.bucket_column)
-        else:
-            self._write_by_date(rows, number)
+        buckets = None
+        with self._new_write() as number:
+            if self.bucket_column:
+                buckets = write_buckets(rows, self._location(number), self.bucket_column)
+            else:
+                self._write_by_date(rows, number)
         schema = rows.schema.jsonValue()
         self._publish(Contents(number, [f"write={number}"], schema, buckets=buckets))
 
@@ -64,8 +65,9 @@ class Table(Published):
         if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.path} to replace dates in")
         replaced = {f"{self.date_column}={day or NULL_PARTITION}" for day in dates}
-        stored, number = self._partitions(self.contents.folders), self._next_write()
-        self._write_by_date(rows, number)
+        stored = self._partitions(self.contents.folders)
+        with self._new_write() as number:
+            self._write_by_date(rows, number)
         written = self._partitions([f"write={number}"])
         if strays := written.keys() - replaced:
             raise ValueError(f"rows outside the dates to replace: {sorted(strays)}")

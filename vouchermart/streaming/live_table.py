@@ -48,11 +48,15 @@ class LiveTable:
     The stream's checkpoint is kept inside the table's folder. The table records its last batch, so
     a batch that is repeated after a crash is not applied twice. Computing a batch updates the
     stream's state, so ``apply`` must do that just once, with ``staged`` if it needs the rows again.
+
+    With ``free_replaced``, what this run wrote is removed as soon as it has been compacted or
+    forgotten. A query that is still reading the version before then fails and must be repeated.
     """
 
     changes: DataFrame
     table: KeyedTable
     apply: Callable[[int, DataFrame], None]
+    free_replaced: bool = False
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
@@ -73,6 +77,8 @@ class LiveTable:
         applied = self.table.last_batch
         if batch == applied + 1:
             self.apply(batch, changes)
+            if self.free_replaced:
+                self.table.free_replaced()
         elif batch == applied:
             # The stream's state only advances if the batch is computed.
             changes.count()
