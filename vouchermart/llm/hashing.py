@@ -43,14 +43,16 @@ def word_hashes(texts: pa.Array) -> list[np.ndarray]:
 
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     """The sorted hashes of the different runs of ``width`` words; fewer words make one run."""
-    if not len(words):
-        return words
-    width = min(width, len(words))
-    count = len(words) - width + 1
+    return sorted_set(run_hashes(words, min(width, len(words)))) if len(words) else words
+
+
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of each run of ``width`` words, in the order of the text."""
+    count = max(0, len(words) - width + 1)
     hashes = words[:count]
     for place in range(1, width):
         hashes = hashes * np.uint64(BASE) + words[place : place + count]
-    return sorted_set(hashes)
+    return hashes
 
 
 def sorted_set(values: np.ndarray) -> np.ndarray:

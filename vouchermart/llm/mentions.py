@@ -33,8 +33,11 @@ _IDENTIFIER = re.compile(r"(?a)\b(?=[\w./-]{0,64}?[0-9])\w++(?:[./-]\w++)*+")
 _MIN_IDENTIFIER = 6
 _ANY_SIGN = re.compile("[0-9@]")
 
+# How many words a pattern may have. They stand on the line of the span that they frame.
+FRAME_WORDS = (1, 2, 3)
+
 _CONTEXT = 48
-_CONTEXT_WORD = re.compile(r"\w+|[^\w\s]+")
+_CONTEXT_WORD = re.compile(r"\w+|[^\w\s]+|\n")
 _FIXED_START = re.compile(r"[A-Za-z]{2,8}[_-]|[A-Z]{2,4}")
 
 
@@ -65,6 +68,17 @@ def find_mentions(text: str) -> list[Mention]:
     ]
 
 
+def context_words(text: str) -> list[str]:
+    """Words, marks and line breaks as patterns see them: in lower case, with all numbers alike."""
+    return _CONTEXT_WORD.findall(re.sub("[0-9]+", "0", text.lower()))
+
+
+def pattern_words(pattern: str) -> list[str]:
+    """The words beside the gap of a pattern; none for one that says how a span begins."""
+    words = pattern.split(" ")
+    return words[:-1] if words[-1] == "_" else words[1:]
+
+
 def _known_formats(text: str) -> Iterator[tuple[str, int, int]]:
     resume = 0 if "@" in text else len(text)
     while match := _EMAIL.match(text, resume) or _NEXT_EMAIL.search(text, resume):
@@ -107,14 +121,10 @@ def _instance(value: str) -> int:
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
     """The words that lead up to a span, those that follow it, and how it begins."""
-    before = _context(text[max(0, start - _CONTEXT) : start].rpartition("\n")[2])
-    after = _context(text[end : end + _CONTEXT].partition("\n")[0])
-    frames = [[*before[-count:], "_"] for count in (1, 2, 3)] + [["_", *after[:2]]]
+    before = context_words(text[max(0, start - _CONTEXT) : start].rpartition("\n")[2])
+    after = context_words(text[end : end + _CONTEXT].partition("\n")[0])
+    frames = [[*before[-count:], "_"] for count in FRAME_WORDS] + [["_", *after[:2]]]
     patterns = {" ".join(frame) for frame in frames if any(map(str.isalpha, frame))}
     if fixed := _FIXED_START.match(text, start, end):
         patterns.add(f"{fixed[0]}+{end - fixed.end()}")
     return sorted(patterns)
-
-
-def _context(text: str) -> list[str]:
-    return _CONTEXT_WORD.findall(re.sub("[0-9]+", "0", text.lower()))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vouchermart.llm.corpus import attach, document_key, store, unpack, whole_text
 from vouchermart.llm.mentions import BASE_KINDS, Mention, find_mentions
 from vouchermart.llm.tasks import explode_texts, per_row
+from vouchermart.llm.wordings import with_occurrences
 from vouchermart.operators.joins import spread_join
 
 KINDS = (*BASE_KINDS, "secret", "identifier")
@@ -29,35 +30,51 @@ class Bootstrap:
     A pattern's confidence is the summed score of its different instances over their number plus
     one, so a single coincidence proves nothing. From ``min_confidence`` on it passes ``damping``
     times that to its instances. ``hops`` limits how far from a seed the meaning may drift.
+
+    Where most identifier-like words are personal data, even "the _" is confident. So a pattern must
+    also frame such a word in ``min_selectivity`` of all places where its words stand in the corpus.
     """
 
     min_confidence: float = 0.7
     damping: float = 0.95
     hops: int = 3
+    min_selectivity: float = 0.2
 
-    def trusted_instances(self, mentions: DataFrame) -> DataFrame:
+    def trusted_instances(self, mentions: DataFrame, texts: DataFrame) -> DataFrame:
         """Each ``instance`` that is a seed or has been discovered, with its ``score``."""
         pattern = F.explode("patterns").alias("pattern")
-        edges = store(mentions.select("instance", pattern).distinct())
+        edges = store(mentions.select("instance", pattern).groupBy("instance", "pattern").count())
         seeds = mentions.where(F.col("kind").isNotNull()).select("instance").distinct()
         scores = seeds.withColumn("score", F.lit(1.0))
         for _ in range(self.hops):
-            reached = spread_join(edges, self.trusted_patterns(edges, scores), "pattern").select(
-                "instance", (self.damping * F.col("confidence")).alias("score")
-            )
-            best = scores.union(reached).groupBy("instance").agg(F.max("score").alias("score"))
-            scores = store(best)
+            offers = store(self._offers(edges, scores))
+            accepted = offers if offers.isEmpty() else store(self._selective(offers, texts))
+            if accepted.isEmpty():
+                break
+            both = scores.union(accepted.select("instance", "offer"))
+            scores = store(both.groupBy("instance").agg(F.max("score").alias("score")))
         return scores
 
-    def trusted_patterns(self, edges: DataFrame, scores: DataFrame) -> DataFrame:
-        """Each ``pattern`` whose ``confidence`` is high enough, given the instances' scores."""
+    def _offers(self, edges: DataFrame, scores: DataFrame) -> DataFrame:
+        """Each confident ``pattern`` with every ``instance`` whose score its ``offer`` beats."""
+        scored = spread_join(edges, scores, "instance", "left").fillna(0, "score")
         confidence = F.round(F.sum("score") / (F.count("*") + 1), 9)
-        return (
-            spread_join(edges, scores, "instance", "left")
-            .groupBy("pattern")
-            .agg(confidence.alias("confidence"))
+        confident = (
+            scored.groupBy("pattern")
+            .agg(confidence.alias("confidence"), F.sum("count").alias("framed"))
             .where(F.col("confidence") >= self.min_confidence)
         )
+        return (
+            spread_join(scored, confident, "pattern")
+            .withColumn("offer", self.damping * F.col("confidence"))
+            .where("offer > score")
+            .select("pattern", "framed", "instance", "offer")
+        )
+
+    def _selective(self, offers: DataFrame, texts: DataFrame) -> DataFrame:
+        patterns = with_occurrences(offers.select("pattern", "framed").distinct(), texts)
+        selective = patterns.where(F.col("framed") >= self.min_selectivity * F.col("occurrences"))
+        return spread_join(offers, selective, "pattern", "left_semi")
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -65,7 +82,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
     A span has a ``start`` and an exclusive ``end`` in code points, one of ``KINDS`` and a
     ``score``, which is 1 for known formats. Spans of different kinds may overlap. A null or empty
-    text has none. Repeating a value or a row adds no evidence.
+    text has none. Repeating a value or a row adds nothing to a pattern's confidence.
     """
     return unpack(_with_spans(docs, bootstrap), spans=F.coalesce("spans", F.array()))
 
@@ -81,16 +98,17 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
 
 
 def _with_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    texts = docs.select(document_key().alias("doc"), whole_text().alias("text"))
     mentions = store(
         explode_texts(
-            docs.select(document_key().alias("doc"), whole_text().alias("text")),
+            texts,
             lambda text: list(zip(*find_mentions(text))) or [()] * len(Mention._fields),
             "kind string, start int, end int, instance long, patterns array<string>",
         )
     )
     span = F.struct("start", "end", F.coalesce("kind", F.lit("identifier")).alias("kind"), "score")
     spans = (
-        spread_join(mentions, bootstrap.trusted_instances(mentions), "instance")
+        spread_join(mentions, bootstrap.trusted_instances(mentions, texts), "instance")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set(span)).alias("spans"))
     )
