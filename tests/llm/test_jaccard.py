@@ -50,6 +50,14 @@ def edited_copies(seed):
     return list(enumerate(texts))
 
 
+@pytest.fixture
+def tiles(monkeypatch):
+    """The frames of rows that are sent to tiles during the test."""
+    made, make_tiles = [], jaccard._tiles
+    monkeypatch.setattr(jaccard, "_tiles", lambda *args: made.append(make_tiles(*args)) or made[-1])
+    return made
+
+
 def test_the_block_product_counts_thin_and_thick_columns():
     chance = np.random.default_rng(0)
 
@@ -93,17 +101,33 @@ def test_one_row_of_each_group_stays(spark):
     assert_passes_columns_on(kept)
 
 
-def test_a_huge_group_is_dropped_with_work_that_follows_its_size(spark, monkeypatch):
-    tiles, make_tiles = [], jaccard._tiles
-    monkeypatch.setattr(
-        jaccard, "_tiles", lambda *args: tiles.append(make_tiles(*args)) or tiles[-1]
-    )
+def test_a_huge_group_is_dropped_with_work_that_follows_its_size(spark, monkeypatch, tiles):
+    # Without common shingles there is no template that would make the group one row.
+    monkeypatch.setattr(incidence, "PROBE_SHARE", 0.0)
     rows = [(key, f"{prose(0, 60)} {key}") for key in range(3000)]
     kept = drop_near_duplicates(documents(spark, rows), Similarity(block_rows=32))
     assert [row.doc_id for row in kept.collect()] == [0]
     assert sum(each.count() for each in tiles) < 3 * len(rows)
 
 
+def test_links_among_the_texts_of_a_template_are_counted_without_comparing_them(
+    spark, monkeypatch, tiles
+):
+    monkeypatch.setattr(incidence, "PROBE_SHARE", 0.2)
+    words = prose(0, 60).split()
+
+    def filled(value, *places):
+        return " ".join(f"n{value}" if at in places else word for at, word in enumerate(words))
+
+    texts = [filled(key, (0, 10, 30)[key % 3]) for key in range(1200)]
+    # A copy, a longer text, and two that are linked to one text each through its own word.
+    texts += [texts[7], f"{filled('x', 0)} more", filled(1, 10, 50), filled(2, 30, 50)]
+    rows = list(enumerate(texts))
+    found = link_documents(documents(spark, rows), Similarity(block_rows=32))
+    assert in_order(found.collect()) == all_pairs(rows)
+    assert sum(each.count() for each in tiles) < 50
+
+
 def test_the_sample(spark, sample_dir, sample_documents):
     assert in_order(near_duplicate_groups(spark, sample_dir).collect()) == all_pairs(
         sample_documents

@@ -77,13 +77,17 @@ class Incidence:
         """Each ``doc`` with its ``row`` and that row's ``size``.
 
         ``uncounted`` of its shingles reach no block of columns, and ``common_leaders`` are the
-        leaders of the common ones in its prefix.
+        leaders of the common ones in its prefix. Rows have the same ``template`` if they agree in
+        their size and their common shingles, and these alone link them; otherwise it is null.
         """
-        added = "row long, size long, uncounted long, common_leaders array<long>"
+        added = "row long, size long, uncounted long, common_leaders array<long>, template long"
         return texts.mapInArrow(self._describe, f"{texts.select('doc').schema.toDDL()}, {added}")
 
     def prefix_leaders(self, texts: DataFrame, rows: DataFrame) -> DataFrame:
-        """Each ``row`` of the described ``rows`` with every ``leader`` in its prefix."""
+        """Each ``row`` of the described ``rows`` with every ``leader`` in its prefix.
+
+        A row with a template also gets a null leader if it shares a shingle that isn't common.
+        """
         shared = (
             texts.select("text")
             .mapInArrow(self._cells, "block int, columns array<int>, rows array<long>")
@@ -92,10 +96,12 @@ class Incidence:
         )
         from_frequent = Window.partitionBy("row").orderBy(F.desc("frequency"), F.desc("leader"))
         reached = F.sum("shingles").over(from_frequent) + F.col("uncounted")
+        in_prefix = 100 * F.col("reached") >= self.percent * F.col("size")
         counted = (
-            shared.join(rows.select("row", "size", "uncounted"), "row")
+            shared.join(rows.select("row", "size", "uncounted", "template"), "row")
             .withColumn("reached", reached)
-            .where(100 * F.col("reached") >= self.percent * F.col("size"))
+            .withColumn("leader", F.explode(F.array("leader", F.lit(None))))
+            .where(F.nvl2("leader", in_prefix, F.col("template").isNotNull()))
             .select("row", "leader")
         )
         return counted.union(rows.select("row", F.explode("common_leaders"))).distinct()
@@ -104,12 +110,13 @@ class Incidence:
         leaders = self.common.value[2]
         for batch in slices(batches):
             sets = shingle_sets(batch["text"], self.words)
-            uncounted, common_leaders = [], []
+            uncounted, common_leaders, templates = [], [], []
             for shingles in sets:
                 columns, ranks = self._locate(shingles)
                 needed = -(-self.percent * len(shingles) // 100)
                 uncounted.append(len(shingles) - len(sorted_set(columns)))
                 common_leaders.append(sorted_set(leaders[np.sort(ranks)[needed - 1 :]]))
+                templates.append(self._template(ranks, len(shingles)))
             yield pa.record_batch(
                 {
                     "doc": batch["doc"],
@@ -117,9 +124,16 @@ class Incidence:
                     "size": np.array(list(map(len, sets))),
                     "uncounted": np.array(uncounted),
                     "common_leaders": pa.array(common_leaders, pa.list_(pa.int64())),
+                    "template": pa.array(templates, pa.int64()),
                 }
             )
 
+    def _template(self, ranks: np.ndarray, size: int) -> int | None:
+        own = size - len(ranks)
+        if not own or 100 * len(ranks) < self.percent * (size + own):
+            return None
+        return int.from_bytes(xxhash.xxh3_64_digest(np.sort(ranks).tobytes(), own), signed=True)
+
     def _cells(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """The entries of each slice of texts, as one pair of arrays per block of columns."""
         for batch in slices(batches):

@@ -3,8 +3,9 @@
 The product of the document-by-shingle matrix with its transpose holds the overlap of every pair.
 Rows that can be similar are gathered into blocks of bounded size, and only the *tiles*, or pairs of
 blocks, that can hold a link are multiplied. A tile returns a count and a spanning forest of its
-links, so pairs are never listed. Equal sets are one row, and a large group of near copies is
-spread over many tiles.
+links, so pairs are never listed. Equal sets are one row, and so are the texts of a frequent
+template that differ only in what no other text has. Any other large group of near copies is spread
+over many tiles.
 """
 
 from __future__ import annotations
@@ -79,11 +80,12 @@ def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataF
     members = store(incidence.describe(texts))
     rows = store(
         members.where("size > 0")
-        .groupBy("row", "size", "uncounted", "common_leaders")
+        .groupBy("row", "size", "uncounted", "common_leaders", "template")
         .agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
     )
-    homed = _homes(store(incidence.prefix_leaders(texts, rows)))
-    linked = _links(homed, rows, texts, similarity, count_links)
+    leaders = store(incidence.prefix_leaders(texts, rows))
+    members, rows, leaders = _merge_templates(members, rows, leaders)
+    linked = _links(_homes(leaders), rows, texts, similarity, count_links)
     grouped = store(
         rows.join(linked.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
         .join(_components(linked), "row", "left")
@@ -104,6 +106,27 @@ def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataF
     )
 
 
+def _merge_templates(
+    members: DataFrame, rows: DataFrame, leaders: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Make one row of those that have the same template and share nothing else with any row.
+
+    They are linked to each other and overlap every other row alike, exactly as copies would.
+    """
+    entangled, leaders = leaders.where("leader IS NULL"), leaders.dropna()
+    alike = store(rows.select("row", "template").dropna().join(entangled, "row", "left_anti"))
+    if alike.isEmpty():
+        return members, rows, leaders
+
+    def renamed(frame: DataFrame) -> DataFrame:
+        found = spread_join(frame.drop("template"), alike, "row", "left")
+        return found.withColumn("row", F.coalesce("template", "row")).drop("template")
+
+    totals = F.min("doc").alias("doc"), F.sum("copies").alias("copies")
+    merged = store(renamed(rows).groupBy("row", "size").agg(*totals))
+    return renamed(members), merged, store(renamed(leaders).distinct())
+
+
 def _components(linked: DataFrame) -> DataFrame:
     return connected_components(linked.select("row", "root")).toDF("row", "component")
 
