@@ -25,13 +25,15 @@ def all_pairs(rows, width=5, percent=80):
         return shared and 100 * shared >= percent * (len(one) + len(other) - shared)
 
     links = [{at for at, other in enumerate(sets) if is_link(one, other)} for one in sets]
-    result = []
+    result, components = [], {}
     for at, (key, _) in enumerate(rows):
-        reached = {at}
-        while more := set().union(*(links[each] for each in reached)) - reached:
-            reached |= more
-        ids = [rows[each][0] for each in reached if rows[each][0] is not None]
-        result.append((key, len(sets[at]), min(ids, default=None), len(links[at] - {at})))
+        if at not in components:
+            reached = {at}
+            while more := set().union(*(links[each] for each in reached)) - reached:
+                reached |= more
+            ids = [rows[each][0] for each in reached if rows[each][0] is not None]
+            components |= dict.fromkeys(reached, min(ids, default=None))
+        result.append((key, len(sets[at]), components[at], len(links[at] - {at})))
     return in_order(result)
 
 
