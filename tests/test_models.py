@@ -32,6 +32,10 @@ CLASSIFIERS = {
 }
 
 
+def area_under_curve(scores, positive):
+    return (scores.rank()[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
+
+
 @pytest.fixture(scope="module")
 def large_dir(data_dir):
     return str(data_dir / "sf0.1")
@@ -51,8 +55,7 @@ def test_a_classifier_gives_every_later_example_a_probability(spark, source_dir,
 def test_a_classifier_ranks_unseen_examples(spark, large_dir, model, least_auc):
     scored = model(spark, large_dir).toPandas()
     positive, probability = scored.iloc[:, -2] == 1, scored.iloc[:, -1]
-    auc = (probability.rank()[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
-    assert auc >= least_auc
+    assert area_under_curve(probability, positive) >= least_auc
     assert probability.mean() == pytest.approx(positive.mean(), abs=0.05)
 
 
@@ -257,6 +260,27 @@ def test_the_users_own_earlier_purchases_are_no_controls(spark, sources_of, effe
     assert (boost.matched_buyers, boost.uplift) == (500, pytest.approx(effect))
 
 
+def test_uplift_on_outlet_bills_counts_each_bill_within_the_horizon_once(spark, sources_of):
+    # Made up: all pay a bill of 100, and the users of the code another of 40 on the last day.
+    paid = [(buyer, "2024-04-10", 100) for buyer in range(20)]
+    for user in range(1, 20, 2):
+        paid += [(user, "2024-04-30", 40), (user, "2024-05-01", 999), (user, "2024-02-20", 999)]
+    paid += [(None, "2024-04-10", 999), (77, "2024-04-10", 999)]
+    bills = [
+        {"billid": n, "customerid": payer, "paidat": local_ms(day), "amount": 100 * amount}
+        for n, (payer, day, amount) in enumerate(paid)
+    ]
+    folder = sources_of(
+        order_header=[order(n, customerid=n, promocode="BOOST" * (n % 2)) for n in range(20)],
+        order_line=[line(n, n) for n in range(20)],
+        outlet_bill=bills * 2,
+    )
+    (boost,) = promo_uplift_estimate(spark, folder, outcome="outlet_bills").collect()
+    assert (boost.matched_buyers, boost.expected_billing, boost.uplift) == (10, 100, 40)
+    with pytest.raises(ValueError, match="outcome"):
+        promo_uplift_estimate(spark, folder, outcome="tips")
+
+
 def test_uplift_is_estimated_only_from_matched_buyers(spark, source_dir):
     for code in promo_uplift_estimate(spark, source_dir).collect():
         assert code.matched_buyers <= code.buyers
@@ -277,6 +301,13 @@ def test_a_pattern_outranks_one_unlucky_order(spark, sources_of):
     assert ranked[2][1] == 3 and ranked[3][2] is None
 
 
+def test_confirmed_abusers_outrank_the_buyers_whom_the_fraud_team_cleared(spark, large_dir):
+    cases = spark.read.parquet(f"{large_dir}/buyer_case.parquet").select("customerid", "verdict")
+    decided = cases.where(F.col("verdict").isin("ABUSE", "CLEARED")).distinct()
+    scored = suspicious_buyer_scores(spark, large_dir).join(decided, "customerid").toPandas()
+    assert area_under_curve(scored.score, scored.verdict == "ABUSE") >= 0.85
+
+
 def test_every_buyer_has_a_risk_rank(spark, source_dir):
     ranked = tuples(suspicious_buyer_scores(spark, source_dir), "risk_rank", "score")
     ((buyers,),) = query_rows(source_dir, "SELECT count(DISTINCT customerid) FROM order_header")

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vouchermart.functions.codes import promo_code
-from vouchermart.functions.dates import calendar, order_date, ordered_by
+from vouchermart.functions.dates import calendar, local_date, order_date, ordered_by
 from vouchermart.functions.money import discount
 from vouchermart.functions.numbers import total
-from vouchermart.operators.joins import spread_join
+from vouchermart.operators.joins import spread_join, stack
 from vouchermart.periods import YEAR_END
 from vouchermart.sources import Sources
 from vouchermart.staging.orders import line_totals, purchases, with_order_facts
@@ -20,6 +20,9 @@ from vouchermart.storage import materialize
 # Half the width of a 95% confidence interval, in standard errors.
 Z_95 = 1.96
 
+# The kinds of later billing on which an effect can be measured.
+OUTCOMES = ("vouchers", "outlet_bills")
+
 
 def promo_uplift_estimate(
     spark: SparkSession,
@@ -27,6 +30,7 @@ def promo_uplift_estimate(
     as_of: date = YEAR_END,
     horizon_days: int = 60,
     min_controls: int = 5,
+    outcome: str = "vouchers",
 ) -> DataFrame:
     """Per code, the extra gross billing per buyer in the ``horizon_days`` after its first use.
 
@@ -37,8 +41,12 @@ def promo_uplift_estimate(
     with too few even then count in ``buyers`` but not in ``matched_buyers``, and uses whose horizon
     hasn't passed by ``as_of`` in neither. Amounts are in major units per matched buyer.
 
-    The estimate is causal as far as the matched traits explain who uses a code.
+    The ``outcome`` is what buyers later spend on ``vouchers``, or on the ``outlet_bills`` that they
+    pay through the marketplace. The estimate is causal as far as the matched traits explain who
+    uses a code.
     """
+    if outcome not in OUTCOMES:
+        raise ValueError(f"outcome must be one of {', '.join(OUTCOMES)}")
     sources = Sources(spark, source_dir)
     billing = line_totals(sources["order_line"], F.sum("unitprice").alias("billing"))
     paid = purchases(
@@ -48,9 +56,12 @@ def promo_uplift_estimate(
         discount().alias("discount"),
     )
     bought = materialize(with_order_facts(paid, billing))
-    days = materialize(
-        _purchase_days(bought, horizon_days).where(F.col("day") <= as_of - timedelta(horizon_days))
-    )
+    if outcome == "vouchers":
+        activity = bought.withColumn("spent", F.col("billing"))
+    else:
+        activity = stack(bought, _paid_bills(sources["outlet_bill"]))
+    last_day = as_of - timedelta(horizon_days)
+    days = materialize(_purchase_days(activity, horizon_days).where(F.col("day") <= last_day))
     plain_days = days.where(~F.col("promoted"))
     first_uses = materialize(
         bought.where(F.col("promo_code").isNotNull())
@@ -70,29 +81,44 @@ def promo_uplift_estimate(
     )
 
 
-def _purchase_days(bought: DataFrame, horizon_days: int) -> DataFrame:
-    """One row per buyer and purchase day, with its two ``strata`` and the billing ``later``."""
+def _paid_bills(bills: DataFrame) -> DataFrame:
+    """Each bill of a known payer and ``day`` once, with what was ``spent``."""
+    return (
+        bills.dropDuplicates(["billid"])
+        .select("customerid", local_date("paidat").alias("day"), F.col("amount").alias("spent"))
+        .dropna()
+    )
+
+
+def _purchase_days(activity: DataFrame, horizon_days: int) -> DataFrame:
+    """One row per buyer and purchase day, with its two ``strata`` and what was spent ``later``.
+
+    On a day with spending but no order, ``promoted`` is null. Such a day adds only to ``later``.
+    """
     days = calendar("day", "customerid")
     earlier = days.rangeBetween(Window.unboundedPreceding, -1)
+    recent = days.rangeBetween(-horizon_days, -1)
 
     def band(value: Column, base: int) -> Column:
         return F.floor(F.log(float(base), 1.5 + F.greatest(value, F.lit(0))))
 
     traits = [
         band(F.col("billing"), 4).alias("value"),
-        band(F.count("*").over(earlier), 2).alias("past_days"),
-        band(F.count("*").over(days.rangeBetween(-horizon_days, -1)), 2).alias("recent_days"),
+        band(F.count("promoted").over(earlier), 2).alias("past_days"),
+        band(F.count("promoted").over(recent), 2).alias("recent_days"),
         F.bool_or("promoted").over(earlier).alias("used_codes"),
     ]
     strata = F.array(
         F.struct(F.lit(False).alias("is_month"), F.col("day").alias("start"), *traits),
         F.struct(F.lit(True).alias("is_month"), F.trunc("day", "month").alias("start"), *traits),
     )
-    later = F.coalesce(F.sum("billing").over(days.rangeBetween(1, horizon_days)), F.lit(0)) / 100
+    later = F.coalesce(F.sum("spent").over(days.rangeBetween(1, horizon_days)), F.lit(0)) / 100
+    promoted = F.when(F.count("orderid") > 0, F.count("promo_code") > 0).alias("promoted")
     return (
-        bought.groupBy("customerid", "day")
-        .agg(total("billing").alias("billing"), (F.count("promo_code") > 0).alias("promoted"))
+        activity.groupBy("customerid", "day")
+        .agg(*(total(name).alias(name) for name in ("billing", "spent")), promoted)
         .select("customerid", "day", "promoted", strata.alias("strata"), later.alias("later"))
+        .where(F.col("promoted").isNotNull())
     )
 
 

@@ -97,7 +97,11 @@ SCHEMAS: dict[str, StructType] = {
     ),
     # A change of a voucher's status, with when it happened and arrived in epoch milliseconds.
     "voucher_event": _record(orderlineid=BIGINT, status=INT, changedat=BIGINT, receivedat=BIGINT),
+    # A bill paid at an outlet, apart from any order. Rows with the same billid are copies.
+    "outlet_bill": _record(
+        billid=BIGINT, customerid=BIGINT, merchantid=BIGINT, amount=BIGINT, paidat=BIGINT
+    ),
 }
 
 # The ten sources that the nightly refresh reads.
-NIGHTLY_SOURCES = [name for name in SCHEMAS if name != "voucher_event"]
+NIGHTLY_SOURCES = [name for name in SCHEMAS if name not in ("voucher_event", "outlet_bill")]
