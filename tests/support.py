@@ -1,14 +1,19 @@
 """Writing small source tables, and comparing results with DuckDB."""
 
 import math
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from vouchermart.operators import sizing
+from vouchermart.operators.key_groups import KeyGroups
 from vouchermart.sources import SCHEMAS
 from vouchermart.specs import spec_sql
 
@@ -125,6 +130,23 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def expect_small_tasks(folder):
+    """Allow a task a twelfth of the order lines, and check that the block deals them out so."""
+    ((lines,),) = query_rows(folder, "SELECT count(*) FROM order_line")
+    divide, divided = KeyGroups.of, []
+
+    def noting(*args, **kwargs):
+        divided.append(groups := divide(*args, **kwargs))
+        return groups
+
+    with patch.object(sizing, "ROWS_PER_TASK", lines // 12), patch.object(KeyGroups, "of", noting):
+        yield
+    rows = next(groups.ordinary for groups in divided if "orderlineid" in groups.ordinary.columns)
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > sizing.shuffle_partitions(rows) and max(sizes) < lines / 6
+
+
 def _sorted_rows(table):
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 

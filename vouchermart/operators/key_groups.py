@@ -10,6 +10,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vouchermart.operators.sizing import partitioned, shuffle_partitions, tasks_for
+
 # A key with about this many rows is hot.
 HOT_ROWS = 20_000
 
@@ -30,6 +32,9 @@ class KeyGroups:
     a key need no further shuffle. The ``hot`` rows, None without hot keys, are never partitioned by
     key: groupings reduce them before they shuffle, and joins bring the lookup to them. Which part a
     key is in decides how it is computed, never the result.
+
+    ``tasks``, the number of partitions, grows with the rows, so the memory of a task doesn't. It is
+    None for few rows.
     """
 
     key: str
@@ -37,23 +42,26 @@ class KeyGroups:
     hot: DataFrame | None
     is_hot: Column
     hot_keys: list
+    tasks: int | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, source: DataFrame | None = None) -> KeyGroups:
-        """Divide ``rows``, at the price of one scan of the key column unless they are labelled.
+        """Divide ``rows``, at the price of a count and a scan of the key unless they are labelled.
 
         If they are costly to compute, give a stored ``source`` with as many rows per key to scan.
         """
-        if label := rows.schema[key].metadata.get("hot_keys"):
-            hot_keys = json.loads(label)
+        label = rows.schema[key].metadata
+        if "hot_keys" in label:
+            hot_keys, tasks = json.loads(label["hot_keys"]), label.get("partitions")
         else:
-            hot_keys = _hot_keys(rows if source is None else source, key)
+            stored = rows if source is None else source
+            hot_keys, tasks = _hot_keys(stored, key), tasks_for(stored)
         if not hot_keys:
-            return cls(key, rows.repartition(key), None, F.lit(False), [])
+            return cls(key, partitioned(rows, tasks, key), None, F.lit(False), [], tasks)
         is_hot = F.col(key).isNull() | F.col(key).isin([k for k in hot_keys if k is not None])
         # The identity hides any buckets by key, which would have one task read all rows of a key.
         hot = rows.where(is_hot).withColumn(key, F.greatest(key, key))
-        return cls(key, rows.where(~is_hot).repartition(key), hot, is_hot, hot_keys)
+        return cls(key, partitioned(rows.where(~is_hot), tasks, key), hot, is_hot, hot_keys, tasks)
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> KeyGroups:
         """Run a step that keeps the key column and combines only rows with the same key."""
@@ -68,7 +76,7 @@ class KeyGroups:
         """Deal the hot rows evenly to all tasks, before a step that multiplies them."""
         if self.hot is None:
             return self
-        return replace(self, hot=self.hot.repartition(_tasks(self.hot)))
+        return replace(self, hot=self.hot.repartition(self.tasks or shuffle_partitions(self.hot)))
 
     def join(self, lookup: DataFrame, how: str = "inner") -> KeyGroups:
         """Inner- or left-join a ``lookup`` that has a bounded number of rows per key.
@@ -98,16 +106,15 @@ class KeyGroups:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
     def labelled_rows(self) -> DataFrame:
-        """``rows`` with the hot keys noted on the key column, so that a later step needn't look."""
-        return self.rows().withMetadata(self.key, {"hot_keys": json.dumps(self.hot_keys)})
+        """``rows`` with hot keys and partitions noted on the key, so a later step needn't look."""
+        label = {"hot_keys": json.dumps(self.hot_keys)}
+        if self.tasks:
+            label["partitions"] = self.tasks
+        return self.rows().withMetadata(self.key, label)
 
 
 def _hot_keys(rows: DataFrame, key: str) -> list:
     probe = rows.select(key).sample(min(1.0, PROBE_ROWS / HOT_ROWS), seed=0)
     large = probe.groupBy(key).count().where(F.col("count") >= min(PROBE_ROWS, HOT_ROWS))
-    most = max(MAX_HOT_KEYS, HOT_KEYS_PER_PARTITION * _tasks(rows))
+    most = max(MAX_HOT_KEYS, HOT_KEYS_PER_PARTITION * shuffle_partitions(rows))
     return [row[key] for row in large.orderBy(F.desc("count")).take(most)]
-
-
-def _tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

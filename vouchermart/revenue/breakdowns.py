@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vouchermart.functions.dates import order_date, order_month
 from vouchermart.functions.money import commission, discount, major_units
 from vouchermart.functions.numbers import total
 from vouchermart.operators.joins import spread_join, stack
+from vouchermart.operators.key_groups import KeyGroups
 from vouchermart.sources import Sources
 from vouchermart.staging import catalog
 from vouchermart.staging.orders import (
@@ -62,7 +63,8 @@ def city_category_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFr
     """Sales by month, merchant city and deal category, with subtotals and a grand total.
 
     ``detail_level`` counts the columns that a row is broken down by, which tells a subtotal from a
-    month, city or category that is unknown.
+    month, city or category that is unknown. Orders are counted by marking one row of each per
+    level, so the rollup only adds numbers up and holds no order ids.
     """
     sources = Sources(spark, source_dir)
     lines = paid_lines(
@@ -74,14 +76,16 @@ def city_category_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFr
     sales = spread_join(sales, catalog.deal_categories(sources["deal"]), "dealid", "left")
 
     levels = ["order_month", "city", "category"]
+    cells = KeyGroups.of(sales, "orderid", source=sources["order_line"]).apply(_order_cells).rows()
     detail_level = len(levels) - F.bit_count(F.grouping_id())
+    counted_at_level = ["first_in_order", "first_in_order", "first_in_city", "first_in_category"]
     # A blank row, which adds nothing to any measure, yields the grand total even without sales.
     return (
-        stack(sales, spark.range(1).select())
+        stack(cells, spark.range(1).select())
         .rollup(*levels)
         .agg(
             detail_level.alias("detail_level"),
-            F.count_distinct("orderid").alias("order_count"),
+            F.array(*map(F.count_if, counted_at_level))[detail_level].alias("order_count"),
             *sales_totals(),
         )
         .where((F.col("line_count") > 0) | (F.col("detail_level") == 0))
@@ -89,6 +93,22 @@ def city_category_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
+def _order_cells(sales: DataFrame) -> DataFrame:
+    """One row per order, city and category; the first of the order and of each city are marked."""
+    in_order = Window.partitionBy("orderid").orderBy("city")
+    place = F.row_number().over(in_order)
+    marks = {
+        "first_in_order": place == 1,
+        "first_in_city": place == F.rank().over(in_order),
+        "first_in_category": F.lit(True),
+    }
+    return (
+        sales.groupBy("orderid", "order_month", "city", "category")
+        .agg(*(F.sum(name).alias(name) for name in ("line_count", "billing", "commission")))
+        .withColumns(marks)
+    )
+
+
 def chain_account_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales per chain and per business account.
 

@@ -13,13 +13,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vouchermart.operators.sizing import shuffle_partitions
+
 
 def write_buckets(rows: DataFrame, path: str, key: str) -> int:
-    """Write one bucket per shuffle partition and return their number.
+    """Write one bucket per partition and return their number.
 
-    Rows that are partitioned by ``key`` already are not moved.
+    That is the number of ``partitions`` noted on the ``key`` column, or else the session's. Rows
+    that are partitioned by ``key`` already are not moved.
     """
-    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = rows.schema[key].metadata.get("partitions") or shuffle_partitions(rows)
     with _passing_entry(rows.sparkSession) as name:
         rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path)
     return buckets
