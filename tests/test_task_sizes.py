@@ -15,9 +15,14 @@ from tests.support import (
 )
 from vouchermart.operators import sizing
 from vouchermart.operators.key_groups import KeyGroups
+from vouchermart.plans.jobs import load_table
+from vouchermart.plans.loads import reporting_table
 from vouchermart.reports import REPORTS
 from vouchermart.revenue.breakdowns import city_category_revenue_rollup
 
+BUCKETED_TABLES = [
+    "transaction_headerlinebom",
+]
 LINE_REPORTS = [
     "city_category_revenue_rollup",
     "voucher_cost_allocation",
@@ -34,6 +39,13 @@ def test_the_rows_of_a_task_do_not_grow_with_the_input(spark, monkeypatch, count
     assert max(row["count"] for row in sizes) < 1200
 
 
+def test_a_grouped_lookup_does_not_pull_the_rows_into_fewer_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1000)
+    rows = spark.range(20_000).selectExpr("id % 5000 AS key")
+    joined = KeyGroups.of(rows, "key").join(rows.groupBy("key").count()).rows()
+    assert joined.selectExpr("spark_partition_id()").distinct().count() == 20
+
+
 def test_few_rows_are_left_to_adaptive_execution(spark):
     assert sizing.tasks_for(spark.range(1000)) is None
 
@@ -64,3 +76,12 @@ def test_the_rollup_counts_an_order_once_per_level_without_keeping_its_id(spark,
         (3, march, "Northtown", "food", 3, 2),
     ]
     assert "count(distinct" not in executed_plan(rollup)
+
+
+@pytest.mark.parametrize("name", BUCKETED_TABLES)
+def test_a_table_gets_one_bucket_and_one_file_per_task(spark, messy_dir, target_dir, name):
+    with expect_small_tasks(messy_dir):
+        loaded = load_table(spark, messy_dir, name, target_dir)
+    assert_matches_spec(loaded, name, messy_dir)
+    buckets = reporting_table(spark, target_dir, name).contents.buckets
+    assert len(loaded.inputFiles()) == buckets > sizing.shuffle_partitions(loaded)

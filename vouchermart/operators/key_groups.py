@@ -83,7 +83,11 @@ class KeyGroups:
 
         Only its rows for the hot keys, whose number is bounded, are broadcast.
         """
-        ordinary = self.ordinary.join(lookup.hint("merge"), self.key, how)
+        alike = lookup
+        if self.tasks not in (None, shuffle_partitions(lookup)):
+            # Spark would otherwise deal the rows to the fewer partitions of a grouped lookup.
+            alike = partitioned(lookup, self.tasks, self.key)
+        ordinary = self.ordinary.join(alike.hint("merge"), self.key, how)
         if self.hot is None:
             return replace(self, ordinary=ordinary)
         hot = self.hot.join(F.broadcast(lookup.where(self.is_hot)), self.key, how)
