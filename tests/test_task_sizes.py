@@ -26,6 +26,7 @@ BUCKETED_TABLES = [
 LINE_REPORTS = [
     "city_category_revenue_rollup",
     "voucher_cost_allocation",
+    "outlet_day_sales",
 ]
 
 
