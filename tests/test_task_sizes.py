@@ -27,6 +27,7 @@ LINE_REPORTS = [
     "city_category_revenue_rollup",
     "voucher_cost_allocation",
     "outlet_day_sales",
+    "merchant_revenue_concentration",
 ]
 
 
