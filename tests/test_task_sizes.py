@@ -16,9 +16,11 @@ from tests.support import (
 from vouchermart.operators import sizing
 from vouchermart.operators.key_groups import KeyGroups
 from vouchermart.plans.jobs import load_table
-from vouchermart.plans.loads import reporting_table
+from vouchermart.plans.loads import LOADS, reporting_table
+from vouchermart.plans.refresh import Refresh
 from vouchermart.reports import REPORTS
 from vouchermart.revenue.breakdowns import city_category_revenue_rollup
+from vouchermart.sources import Sources
 
 BUCKETED_TABLES = [
     "transaction_headerlinebom",
@@ -91,3 +93,16 @@ def test_a_table_gets_one_bucket_and_one_file_per_task(spark, messy_dir, target_
     assert_matches_spec(loaded, name, messy_dir)
     buckets = reporting_table(spark, target_dir, name).contents.buckets
     assert len(loaded.inputFiles()) == buckets > sizing.shuffle_partitions(loaded)
+
+
+def test_later_loads_keep_the_small_tasks_without_moving_vouchers(spark, messy_dir, target_dir):
+    refresh = Refresh(Sources(spark, messy_dir), target_dir)
+    with expect_small_tasks(messy_dir):
+        refresh.run(["transaction"])
+    assert_matches_spec(refresh.tables["transaction_final"].read(), "transaction_final", messy_dir)
+    (buckets,) = {refresh.tables[name].contents.buckets for name in BUCKETED_TABLES}
+    for name in ("transaction_headerlinebom", "transaction_final"):
+        plan = executed_plan(LOADS[name].plan(*map(refresh._input, LOADS[name].inputs)))
+        assert f"SelectedBucketsCount: {buckets} out of {buckets}" in plan
+        # Both exchanges are the lookup's: one groups it and one deals it to the buckets.
+        assert plan.count("Exchange") == 2
