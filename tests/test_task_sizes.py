@@ -34,6 +34,7 @@ LINE_REPORTS = [
     "chain_account_revenue",
     "merchant_trailing_billing",
     "rating_band_sales",
+    "voucher_ledger",
 ]
 
 
