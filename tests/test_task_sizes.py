@@ -35,6 +35,7 @@ LINE_REPORTS = [
     "merchant_trailing_billing",
     "rating_band_sales",
     "voucher_ledger",
+    "top_deals_per_city",
 ]
 
 
