@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import line, order, payment, report, tuples, write_rows
+from tests.support import executed_plan, line, order, payment, report, tuples, write_rows
 from vouchermart import cli
 from vouchermart.maintenance.backfill import backfill_dates
 from vouchermart.maintenance.cleanup import free_replaced_data, storage_report
@@ -105,3 +105,9 @@ def test_a_stream_frees_the_batches_that_it_has_compacted(spark, empty_dir, tmp_
     replace(live, free_replaced=True).catch_up()
     assert live.table.last_batch == 1
     assert live.table.read().count() == live.table.stored_rows().count() == 1
+
+
+def test_the_storage_report_counts_rows_without_grouping_them(spark, empty_dir, target_dir):
+    loaded = Refresh(Sources(spark, empty_dir), target_dir).run(["transaction"])
+    plan = executed_plan(storage_report(spark, target_dir))
+    assert plan.count("HashAggregate(keys=[], functions=[count(1)]") == 2 * len(loaded)

@@ -12,6 +12,8 @@ from vouchermart.plans.loads import LOADS, reporting_table
 from vouchermart.plans.refresh import Refresh
 from vouchermart.plans.status import LOADED, StatusTable
 
+SIZES = ("row_count", "stored_rows")
+
 
 def free_replaced_data(refreshes: Iterable[Refresh]) -> None:
     """Remove what ``refreshes``, and repairs of their tables, wrote and what is replaced by now.
@@ -35,22 +37,22 @@ def storage_report(spark: SparkSession, target_dir: str) -> DataFrame:
         StatusTable(spark, target_dir)
         .read()
         .where(F.col("status") == LOADED)
-        .select("table_name", "run_date", "version", F.lit(None).cast("boolean").alias("current"))
+        .select("table_name", "run_date", "version")
+        .withColumns({size: F.lit(0).cast("long") for size in SIZES})
     )
     tables = {name: reporting_table(spark, target_dir, name) for name in LOADS}
-    marked = [
-        rows.select(F.lit(name).alias("table_name"), F.lit(current).alias("current"))
+    counts = [
+        rows.agg(F.count("*").alias(size)).withColumn("table_name", F.lit(name))
         for name, table in tables.items()
         if table.exists()
-        for current, rows in ((True, table.read()), (False, table.stored_rows()))
+        for size, rows in zip(SIZES, (table.read(), table.stored_rows()))
     ]
     return (
-        stack(loads, *marked)
+        stack(loads, *counts)
         .groupBy("table_name")
         .agg(
             F.max_by("run_date", "version").alias("run_date"),
-            F.count_if("current").alias("row_count"),
-            F.count_if(~F.col("current")).alias("stored_rows"),
+            *(F.sum(size).alias(size) for size in SIZES),
         )
         .where(F.col("run_date").isNotNull())
     )

@@ -87,7 +87,9 @@ DIRECT_LOADS = {
 
 def reporting_table(spark: SparkSession, target_dir: str, name: str) -> Table:
     """The stored form of one of the ``LOADS``."""
-    return Table(spark, f"{target_dir}/{name}", LOADS[name].date_column, LOADS[name].bucket_column)
+    load = LOADS[name]
+    ids = transactions.ID_COLUMNS if load.job == "transaction" else []
+    return Table(spark, f"{target_dir}/{name}", load.date_column, load.bucket_column, ids)
 
 
 def from_sources(sources: Sources, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ each, so its wider result needs no further deduplication.
 
 from __future__ import annotations
 
-from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +47,26 @@ OUTCOME_COLUMNS = [
     "failure_reason_",
 ]
 
+# Each gateway and failure reason that a cash outcome can name; there is room for 64 such pairs.
+GATEWAYS = [None, *dict.fromkeys(codes.PAYMENT_GATEWAYS.values())]
+REASONS = [None, *dict.fromkeys(codes.FAILURE_REASONS.values())]
+CASH_DETAILS = list(product(GATEWAYS, REASONS))
+
 # What the three voucher tables call the order id.
 VOUCHER_ORDER, BILLING_ORDER, FINAL_ORDER = "a_orderid_header", "orderid_", "_orderid"
 
+# The ids in the five tables. Each value occurs only a few times in a file.
+ID_COLUMNS = [
+    "orderid",
+    VOUCHER_ORDER,
+    BILLING_ORDER,
+    FINAL_ORDER,
+    "user_id",
+    "voucher_id",
+    "merchantid",
+    "dealid",
+]
+
 
 def order_vouchers(header: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per version of a voucher, with its order, in major units.
@@ -120,39 +137,58 @@ def order_outcomes(cash: DataFrame, credit: DataFrame) -> DataFrame:
     """One row per order and different combination of a cash and a credit outcome, in one shuffle.
 
     A combination has failed if either part has. Gateway and failure reason describe the cash part.
-    The few labels bound the sets of an order, however often it was attempted.
+    An order's ``CASH_DETAILS`` are gathered as the bits of a number, so the order takes a few bytes
+    however often it was attempted, and Spark groups by hashing instead of sorting sets of records.
     """
     failed = F.col("transaction_status").eqNullSafe(codes.PAYMENT_STATUSES[codes.FAILED])
-
-    def parts(marker: str, *details: str) -> Column:
-        """The different outcomes of one tender, or a single null without any."""
-        outcome = F.struct(marker, failed.alias("failed"), *details)
-        found = F.collect_set(F.when(F.col(marker).isNotNull(), outcome))
-        return F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(None)))
-
-    def combined(cash_part: Column, credit_part: Column) -> Column:
-        values = [
-            cash_part.cash_payment,
-            credit_part.credit_payment,
-            codes.overall_status(cash_part.failed | credit_part.failed),
-            cash_part.payment_gateway,
-            cash_part.failure_reason,
-        ]
-        return F.struct(*(value.alias(name) for value, name in zip(values, OUTCOME_COLUMNS)))
-
-    pairs = F.transform("cash", lambda one: F.transform("credit", partial(combined, one)))
-    return (
-        stack(cash, credit)
+    is_cash, is_credit = F.col("cash_payment").isNotNull(), F.col("credit_payment").isNotNull()
+    detail = _place("payment_gateway", GATEWAYS) * len(REASONS) + _place("failure_reason", REASONS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), detail)
+    tenders = (
+        stack(cash.withColumn("bit", F.when(is_cash, bit)), credit)
         .where(F.col("orderid").isNotNull())
         .groupBy("orderid")
         .agg(
-            parts("cash_payment", "payment_gateway", "failure_reason").alias("cash"),
-            parts("credit_payment").alias("credit"),
+            F.max("cash_payment").alias("cash_payment"),
+            F.max("credit_payment").alias("credit_payment"),
+            F.bit_or("bit").alias("cash_tried"),
+            F.bit_or(F.when(failed, F.col("bit"))).alias("cash_failed"),
+            F.bit_or(F.when(~failed, F.col("bit"))).alias("cash_passed"),
+            F.bool_or(is_credit & failed).alias("credit_failed"),
+            F.bool_or(is_credit & ~failed).alias("credit_passed"),
+        )
+    )
+
+    def details(bits: str) -> Column:
+        """Without cash there is one part that hasn't failed, with neither gateway nor reason."""
+        return F.when(is_cash, F.col(bits)).otherwise(1 << CASH_DETAILS.index((None, None)))
+
+    passing = F.when(F.col("credit_passed") | ~is_credit, details("cash_passed"))
+    failing = F.when(F.col("credit_failed"), details("cash_tried")).otherwise(F.col("cash_failed"))
+    gateway, reason = (F.lit(list(labels))[F.col("detail")] for labels in zip(*CASH_DETAILS))
+    return (
+        tenders.select("*", F.posexplode(F.array(passing, failing)).alias("failed", "bits"))
+        .where(F.col("bits").isNotNull())
+        .withColumn("detail", F.explode(F.lit(list(range(len(CASH_DETAILS))))))
+        .where(F.getbit("bits", "detail") == 1)
+        .select(
+            "orderid",
+            "cash_payment",
+            "credit_payment",
+            codes.overall_status(F.col("failed") == 1),
+            gateway,
+            reason,
         )
-        .select("orderid", F.inline(F.array_distinct(F.flatten(pairs))))
+        .toDF("orderid", *OUTCOME_COLUMNS)
     )
 
 
+def _place(column: str, labels: list[str | None]) -> Column:
+    """The position of a column's label among ``labels``. Any other label fails the job."""
+    places = (F.when(F.col(column).eqNullSafe(label), at) for at, label in enumerate(labels))
+    return F.coalesce(*places, F.raise_error(F.concat(F.lit(f"unknown {column}: "), column)))
+
+
 def _attempts(payments: DataFrame, tender: int) -> DataFrame:
     return reported_payments(payments, tender).select(
         "orderid",

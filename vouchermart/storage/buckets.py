@@ -6,7 +6,7 @@ table for a moment; dropping that entry leaves the files, and frames made from i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from vouchermart.operators.sizing import shuffle_partitions
 
 
-def write_buckets(rows: DataFrame, path: str, key: str) -> int:
+def write_buckets(rows: DataFrame, path: str, key: str, options: Mapping[str, str]) -> int:
     """Write one bucket per partition and return their number.
 
     That is the number of ``partitions`` noted on the ``key`` column, or else the session's. Rows
@@ -24,7 +24,7 @@ def write_buckets(rows: DataFrame, path: str, key: str) -> int:
     """
     buckets = rows.schema[key].metadata.get("partitions") or shuffle_partitions(rows)
     with _passing_entry(rows.sparkSession) as name:
-        rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path)
+        rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path, **options)
     return buckets
 
 

@@ -19,6 +19,7 @@ class Table(Published):
     """A table that is replaced as a whole or, if partitioned by ``date_column``, date by date.
 
     With a ``bucket_column`` instead, the rows stay partitioned by it for whoever reads them next.
+    ``plain_columns`` have too many different values for a dictionary to repay building it.
     """
 
     def __init__(
@@ -27,10 +28,12 @@ class Table(Published):
         path: str,
         date_column: str | None = None,
         bucket_column: str | None = None,
+        plain_columns: Iterable[str] = (),
     ) -> None:
         super().__init__(spark, path)
         self.date_column = date_column
         self.bucket_column = bucket_column
+        self._options = {f"parquet.enable.dictionary#{name}": "false" for name in plain_columns}
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned frame."""
@@ -49,7 +52,8 @@ class Table(Published):
         buckets = None
         with self._new_write() as number:
             if self.bucket_column:
-                buckets = write_buckets(rows, self._location(number), self.bucket_column)
+                path = self._location(number)
+                buckets = write_buckets(rows, path, self.bucket_column, self._options)
             else:
                 self._write_by_date(rows, number)
         schema = rows.schema.jsonValue()
@@ -81,7 +85,8 @@ class Table(Published):
         if self.date_column:
             # Few files per date, while a date with very many rows is still split over tasks.
             rows = rows.hint("rebalance", self.date_column)
-        rows.write.parquet(self._location(number), partitionBy=self.date_column)
+        writer = rows.write.options(**self._options)
+        writer.parquet(self._location(number), partitionBy=self.date_column)
 
     def _partitions(self, folders: list[str]) -> dict[str, str]:
         """The folder of each date partition within ``folders``, by the partition's name."""
