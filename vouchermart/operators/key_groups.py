@@ -117,6 +117,22 @@ class KeyGroups:
         return self.rows().withMetadata(self.key, label)
 
 
+def reduced(
+    rows: DataFrame,
+    key: str,
+    grouping: Callable[[DataFrame], DataFrame],
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Run a ``grouping`` whose columns include ``key``, in tasks that don't grow with the rows.
+
+    Few rows are left to adaptive execution, which spares them the search for hot keys. ``source``
+    is as in ``KeyGroups.of``.
+    """
+    if tasks_for(rows if source is None else source) is None:
+        return grouping(rows)
+    return KeyGroups.of(rows, key, source).apply(grouping).rows()
+
+
 def _hot_keys(rows: DataFrame, key: str) -> list:
     probe = rows.select(key).sample(min(1.0, PROBE_ROWS / HOT_ROWS), seed=0)
     large = probe.groupBy(key).count().where(F.col("count") >= min(PROBE_ROWS, HOT_ROWS))

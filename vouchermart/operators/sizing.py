@@ -33,6 +33,6 @@ def tasks_for(rows: DataFrame) -> int | None:
     return None if needed <= min(cores, partitions) else max(needed, partitions)
 
 
-def partitioned(rows: DataFrame, tasks: int | None, key: str) -> DataFrame:
-    """``rows`` partitioned by ``key`` into exactly ``tasks`` parts, or as Spark sees fit."""
-    return rows.repartition(key) if tasks is None else rows.repartition(tasks, key)
+def partitioned(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """``rows`` partitioned by ``keys`` into exactly ``tasks`` parts, or as Spark sees fit."""
+    return rows.repartition(*keys) if tasks is None else rows.repartition(tasks, *keys)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchermart.functions.codes import flag, is_live
+from vouchermart.operators.key_groups import reduced
 
 # A listing is a deal at a merchant.
 LISTING = ["merchant_id", "deal_id"]
@@ -23,6 +24,6 @@ def listing_days(outlets: DataFrame) -> DataFrame:
 
 def daily_reports(outlets: DataFrame) -> DataFrame:
     """The identified ``listing_days`` with the column names of sales: merchantid, dealid, day."""
-    return listing_days(identified(outlets)).withColumnsRenamed(
+    return reduced(identified(outlets), "deal_id", listing_days).withColumnsRenamed(
         {"merchant_id": "merchantid", "deal_id": "dealid", "reporting_date": "day"}
     )

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from vouchermart.functions.dates import order_date
 from vouchermart.functions.money import commission, major_units, revenue
 from vouchermart.functions.numbers import total
+from vouchermart.operators.joins import stack
+from vouchermart.operators.key_groups import reduced
+from vouchermart.operators.sizing import partitioned, tasks_for
 from vouchermart.staging.orders import paid_lines
+from vouchermart.staging.outlets import daily_reports
 
 # A listing, as order lines name it.
 PAIR = ["merchantid", "dealid"]
@@ -35,6 +39,19 @@ def sales_by(lines: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def reports_and_sales(outlets: DataFrame, header: DataFrame, lines: DataFrame) -> DataFrame:
+    """``daily_reports`` stacked on ``sales_by`` listing and day, partitioned by listing.
+
+    Both sides are reduced to one row per listing and day before they meet, so no listing is longer
+    than twice the calendar, and more listings make more tasks instead of larger ones.
+    """
+    sales = reduced(
+        dated_sales(header, lines), "dealid", lambda sold: sales_by(sold, *PAIR, "day"), lines
+    )
+    tasks = tasks_for(stack(outlets, lines))
+    return partitioned(stack(daily_reports(outlets), sales), tasks, *PAIR)
+
+
 def sales_totals() -> list[Column]:
     """Aggregates over ``sales_by``: ``line_count``, ``gb`` and ``gr``."""
     return [

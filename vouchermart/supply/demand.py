@@ -9,23 +9,22 @@ from vouchermart.functions.dates import calendar
 from vouchermart.operators.joins import spread_join, stack
 from vouchermart.sources import Sources
 from vouchermart.staging.outlets import daily_reports
-from vouchermart.staging.sales import PAIR, dated_sales, sales_by, sales_totals
+from vouchermart.staging.sales import PAIR, dated_sales, reports_and_sales, sales_totals
 from vouchermart.storage import materialize
 
 
 def outlet_day_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live flag, sales and days since the last sale, on each reported or selling day of a listing.
 
-    ``is_live`` is null on a day with sales but no report. Both sides are reduced to one row per
-    listing and day before they meet, so no listing is longer than the calendar.
+    ``is_live`` is null on a day with sales but no report.
     """
     sources = Sources(spark, source_dir)
-    sales = sales_by(dated_sales(sources["order_header"], sources["order_line"]), "day", *PAIR)
+    activity = reports_and_sales(
+        sources["outlets_open_with_deals"], sources["order_header"], sources["order_line"]
+    )
     last_sale = F.max(F.when(F.col("line_count") > 0, F.col("day"))).over(calendar("day", *PAIR))
     return (
-        stack(daily_reports(sources["outlets_open_with_deals"]), sales)
-        .repartition(*PAIR)
-        .groupBy("day", *PAIR)
+        activity.groupBy("day", *PAIR)
         .agg(F.max("is_live").alias("is_live"), *sales_totals())
         .withColumn("days_since_sale", F.datediff("day", last_sale))
         .withColumnRenamed("day", "activity_date")
