@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_spec, line, order, report
+from tests.support import assert_matches_spec, line, order, report, tuples
 from vouchermart.operators import sizing
+from vouchermart.operators.joins import restrict
 from vouchermart.operators.key_groups import reduced
 from vouchermart.supply.demand import outlet_day_sales
 
@@ -47,3 +48,17 @@ def test_the_days_of_many_listings_are_put_together_in_small_tasks(spark, listin
     days = outlet_day_sales(spark, listings_dir)
     assert_in_small_tasks(days, count * 3 // 2)
     assert_matches_spec(days, "outlet_day_sales", listings_dir)
+
+
+def test_many_keys_pick_their_rows_in_small_tasks(spark, configure, count):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    (kept,) = restrict([spark.range(count)], spark.range(1, count))
+    assert_in_small_tasks(kept, count - 1)
+
+
+def test_many_keys_keep_each_row_once_despite_repeats_and_nulls(spark, large_data_plans, count):
+    stored = [*range(count), *[2] * 20, *[3] * 20, 4, None]
+    rows = spark.createDataFrame([(key,) for key in stored], "id long")
+    keys = spark.createDataFrame([(key,) for key in [*range(0, count, 2), None] * 2], "id long")
+    (kept,) = restrict([rows], keys)
+    assert tuples(kept) == sorted((key,) for key in stored if key is not None and key % 2 == 0)

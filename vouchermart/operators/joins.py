@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vouchermart.operators import sizing
+from vouchermart.operators.key_groups import KeyGroups
 from vouchermart.storage.pruning import ValueRanges
 
 
@@ -32,10 +34,23 @@ def spread_join(
 
 
 def restrict(tables: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]:
-    """The rows of each table whose key is in ``keys``, one column that is cheap to read again."""
+    """The rows of each table whose key is in ``keys``, one column that is cheap to read again.
+
+    Few keys are left to Spark, which can broadcast them. Many keys meet many rows in tasks that are
+    sized by those rows, since each task sorts its share.
+    """
     (key,) = keys.columns
     in_range, wanted = ValueRanges.of(keys, key).hold(key), keys.distinct()
-    return [spread_join(table.where(in_range), wanted, key, "left_semi") for table in tables]
+    many_keys = keys.count() > sizing.ROWS_PER_TASK
+
+    def matching(rows: DataFrame) -> DataFrame:
+        if not (many_keys and sizing.tasks_for(rows)):
+            return spread_join(rows, wanted, key, "left_semi")
+        # An inner join, because Spark would move a semi join ahead of the partitioning. The
+        # identity keeps the sorts and groupings of later steps out of these tasks.
+        return KeyGroups.of(rows, key).join(wanted).rows().withColumn(key, F.greatest(key, key))
+
+    return [matching(table.where(in_range)) for table in tables]
 
 
 def stack(*frames: DataFrame) -> DataFrame:
