@@ -1,12 +1,15 @@
 """More listings, reports, payments or wanted keys make more tasks, not larger ones."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_spec, line, order, report, tuples
+from tests.support import assert_matches_spec, executed_plan, line, order, report, tuples
 from vouchermart.operators import sizing
 from vouchermart.operators.joins import restrict
 from vouchermart.operators.key_groups import reduced
+from vouchermart.ratings.averages import rating_band_sales
 from vouchermart.supply.demand import outlet_day_sales
 
 TASK_ROWS = 100
@@ -62,3 +65,12 @@ def test_many_keys_keep_each_row_once_despite_repeats_and_nulls(spark, large_dat
     keys = spark.createDataFrame([(key,) for key in [*range(0, count, 2), None] * 2], "id long")
     (kept,) = restrict([rows], keys)
     assert tuples(kept) == sorted((key,) for key in stored if key is not None and key % 2 == 0)
+
+
+def test_live_days_meet_their_sales_in_small_tasks(spark, listings_dir, count):
+    bands = rating_band_sales(spark, listings_dir)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\), (\w+)", executed_plan(bands))
+    sized = [re.sub(r"#\w+", "", keys) for keys, origin in shuffles if origin.endswith("BY_NUM")]
+    assert f"merchantid, dealid, {2 * count // TASK_ROWS}" in sized
+    assert not any(re.search("day|reporting_date", keys) for keys, _ in shuffles)
+    assert_matches_spec(bands, "rating_band_sales", listings_dir)

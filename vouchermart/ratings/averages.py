@@ -14,9 +14,8 @@ from vouchermart.functions.numbers import fixed_point, quotient, rounded_mean, t
 from vouchermart.operators.joins import spread_join, stack
 from vouchermart.sources import Sources
 from vouchermart.staging.catalog import deal_categories
-from vouchermart.staging.outlets import daily_reports
 from vouchermart.staging.reviews import starred_reviews, votes
-from vouchermart.staging.sales import PAIR, dated_sales, sales_by
+from vouchermart.staging.sales import PAIR, reports_and_sales
 
 
 def merchant_rating_scorecard(
@@ -104,11 +103,13 @@ def running_inhouse_rating(spark: SparkSession, source_dir: str) -> DataFrame:
 def rating_band_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gross billing per live listing day, by deal category and half-star band of the merchant."""
     sources = Sources(spark, source_dir)
-    sales = sales_by(dated_sales(sources["order_header"], sources["order_line"]), *PAIR, "day")
+    activity = reports_and_sales(
+        sources["outlets_open_with_deals"], sources["order_header"], sources["order_line"]
+    )
     listings = (
-        daily_reports(sources["outlets_open_with_deals"])
+        activity.groupBy(*PAIR, "day")
+        .agg(*(F.max(name).alias(name) for name in ("is_live", "line_count", "billing")))
         .where(F.col("is_live") == 1)
-        .join(sales, [*PAIR, "day"], "left")
         .groupBy(PAIR)
         .agg(
             F.count("*").alias("live_days"),
