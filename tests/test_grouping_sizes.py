@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_spec, executed_plan, line, order, report, tuples
+from tests.support import assert_matches_spec, executed_plan, line, order, payment, report, tuples
+from vouchermart.maintenance.late_payments import changed_orders
 from vouchermart.operators import sizing
 from vouchermart.operators.joins import restrict
 from vouchermart.operators.key_groups import reduced
+from vouchermart.plans.jobs import load_table
 from vouchermart.ratings.averages import rating_band_sales
+from vouchermart.sources import Sources
 from vouchermart.supply.demand import outlet_day_sales
 
 TASK_ROWS = 100
@@ -74,3 +77,15 @@ def test_live_days_meet_their_sales_in_small_tasks(spark, listings_dir, count):
     assert f"merchantid, dealid, {2 * count // TASK_ROWS}" in sized
     assert not any(re.search("day|reporting_date", keys) for keys, _ in shuffles)
     assert_matches_spec(bands, "rating_band_sales", listings_dir)
+
+
+def test_the_outcomes_of_many_late_orders_are_compared_in_small_tasks(spark, sources_of, count):
+    folder = sources_of(
+        order_header=[order(n) for n in range(count)],
+        order_line=[line(n // 2, n) for n in range(2 * count)],
+        payment_transaction=[payment(0), *(payment(n, status=22) for n in range(1, count))],
+    )
+    stored = load_table(spark, folder, "transaction_final").withColumnRenamed("_orderid", "orderid")
+    delivered = sources_of(payment_transaction=[payment(n) for n in range(count)])
+    late = Sources(spark, delivered)["payment_transaction"]
+    assert_in_small_tasks(changed_orders(stored, late, late.select("orderid")), count - 1)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vouchermart.operators.joins import restrict, stack
 from vouchermart.operators.key_groups import KeyGroups
+from vouchermart.operators.sizing import partitioned, tasks_for
 from vouchermart.plans import transactions
 from vouchermart.plans.transactions import BILLING_COLUMNS, FINAL_ORDER, OUTCOME_COLUMNS
 from vouchermart.sources import Sources
@@ -61,16 +62,19 @@ def changed_orders(stored: DataFrame, payments: DataFrame, order_ids: DataFrame)
     ``outcomes`` lists the old and new ones with their ``merge_action``. ``old`` is one of the
     stored outcomes and ``date_`` the stored date; both are null if the table lacks the order.
     """
-    stored_outcomes = stored.select("orderid", "date_", *OUTCOME_COLUMNS).distinct()
+    stored_outcomes = stored.select("orderid", "date_", *OUTCOME_COLUMNS)
     before, attempts = restrict([stored_outcomes, payments], order_ids)
     after = transactions.payment_outcomes(attempts)
     is_new, action = F.col("is_new"), F.col("merge_action")
     verdict = (
         F.when(F.bool_and(is_new), "INSERTED").when(F.bool_or(is_new), "KEPT").otherwise("DELETED")
     )
+    both = stack(
+        before.distinct().withColumn("is_new", F.lit(False)),
+        after.withColumn("is_new", F.lit(True)),
+    )
     return (
-        stack(before.withColumn("is_new", F.lit(False)), after.withColumn("is_new", F.lit(True)))
-        .repartition("orderid")
+        partitioned(both, tasks_for(order_ids), "orderid")
         .groupBy("orderid", *OUTCOME_COLUMNS)
         .agg(verdict.alias("merge_action"), F.max("date_").alias("date_"))
         .groupBy("orderid")
