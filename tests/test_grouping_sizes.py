@@ -11,6 +11,7 @@ from vouchermart.operators import sizing
 from vouchermart.operators.joins import restrict
 from vouchermart.operators.key_groups import reduced
 from vouchermart.plans.jobs import load_table
+from vouchermart.plans.loads import from_sources
 from vouchermart.ratings.averages import rating_band_sales
 from vouchermart.sources import Sources
 from vouchermart.supply.demand import outlet_day_sales
@@ -89,3 +90,10 @@ def test_the_outcomes_of_many_late_orders_are_compared_in_small_tasks(spark, sou
     delivered = sources_of(payment_transaction=[payment(n) for n in range(count)])
     late = Sources(spark, delivered)["payment_transaction"]
     assert_in_small_tasks(changed_orders(stored, late, late.select("orderid")), count - 1)
+
+
+@pytest.mark.parametrize("name", ["transaction_cash", "transaction_credit"])
+def test_many_payments_are_deduplicated_in_small_tasks(spark, sources_of, count, name):
+    attempts = [payment(n // 2, transactiontype=1 + n % 2) for n in range(count)]
+    sources = Sources(spark, sources_of(payment_transaction=attempts * 2))
+    assert_in_small_tasks(from_sources(sources, name), count // 2)

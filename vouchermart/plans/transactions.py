@@ -17,7 +17,7 @@ from vouchermart.functions import codes
 from vouchermart.functions.dates import order_date
 from vouchermart.functions.money import commission, discount, major_units, revenue
 from vouchermart.operators.joins import stack
-from vouchermart.operators.key_groups import KeyGroups
+from vouchermart.operators.key_groups import KeyGroups, reduced
 from vouchermart.staging.orders import by_order, merchant_cashback, orders
 from vouchermart.staging.payments import reported_payments
 
@@ -88,12 +88,12 @@ def vouchers_with_cashback(vouchers: DataFrame, bom: DataFrame) -> DataFrame:
 
 def credit_payments(payments: DataFrame) -> DataFrame:
     """One row per order and different outcome of its attempts to pay with credit."""
-    return _attempts(payments, codes.CREDIT).distinct()
+    return _different_attempts(payments, codes.CREDIT)
 
 
 def cash_payments(payments: DataFrame) -> DataFrame:
     """One row per order and different outcome of its attempts to pay cash."""
-    return _attempts(payments, codes.CASH).distinct()
+    return _different_attempts(payments, codes.CASH)
 
 
 def vouchers_with_outcomes(billing: DataFrame, cash: DataFrame, credit: DataFrame) -> DataFrame:
@@ -199,6 +199,10 @@ def _attempts(payments: DataFrame, tender: int) -> DataFrame:
     )
 
 
+def _different_attempts(payments: DataFrame, tender: int) -> DataFrame:
+    return reduced(_attempts(payments, tender), "orderid", lambda rows: rows.distinct(), payments)
+
+
 def _with_order(lines: KeyGroups, header: DataFrame) -> KeyGroups:
     heads = orders(
         header,
