@@ -12,6 +12,7 @@ from vouchermart.operators.joins import restrict
 from vouchermart.operators.key_groups import reduced
 from vouchermart.plans.jobs import load_table
 from vouchermart.plans.loads import from_sources
+from vouchermart.plans.merchants import outlet_days
 from vouchermart.ratings.averages import rating_band_sales
 from vouchermart.sources import Sources
 from vouchermart.supply.demand import outlet_day_sales
@@ -97,3 +98,16 @@ def test_many_payments_are_deduplicated_in_small_tasks(spark, sources_of, count,
     attempts = [payment(n // 2, transactiontype=1 + n % 2) for n in range(count)]
     sources = Sources(spark, sources_of(payment_transaction=attempts * 2))
     assert_in_small_tasks(from_sources(sources, name), count // 2)
+
+
+def test_many_outlet_reports_are_deduplicated_in_small_tasks(spark, listings_dir, count):
+    reports = Sources(spark, listings_dir)["outlets_open_with_deals"]
+    assert_in_small_tasks(outlet_days(reports.union(reports)), count)
+
+
+def test_rated_outlet_days_are_the_same_in_small_tasks(
+    spark, messy_dir, large_data_plans, monkeypatch, count
+):
+    reports = Sources(spark, messy_dir)["outlets_open_with_deals"]
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", reports.count() * TASK_ROWS / count)
+    assert_matches_spec(load_table(spark, messy_dir, "merchant_part2"), "merchant_part2", messy_dir)

@@ -9,7 +9,7 @@ from vouchermart.functions import codes
 from vouchermart.functions.dates import order_date
 from vouchermart.functions.numbers import rounded_mean
 from vouchermart.operators.joins import spread_join, stack
-from vouchermart.operators.key_groups import KeyGroups
+from vouchermart.operators.key_groups import KeyGroups, reduced
 from vouchermart.staging import catalog
 from vouchermart.staging.reviews import external_reviews, reviewed_vouchers
 
@@ -136,12 +136,13 @@ def daily_ratings(header: DataFrame, ratings: DataFrame, external: DataFrame) ->
 
 def outlet_days(outlets: DataFrame) -> DataFrame:
     """One row per date, deal, merchant and live flag reported for them."""
-    return outlets.select(
+    reported = outlets.select(
         F.col("reporting_date").alias("date"),
         "deal_id",
         F.col("merchant_id").alias("m_id"),
         codes.flag(codes.is_live()).alias("is_live"),
-    ).distinct()
+    )
+    return reduced(reported, "deal_id", lambda rows: rows.distinct())
 
 
 def rated_outlet_days(outlets: DataFrame, daily: DataFrame, external: DataFrame) -> DataFrame:
