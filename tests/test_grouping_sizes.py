@@ -13,6 +13,7 @@ from vouchermart.operators.key_groups import reduced
 from vouchermart.plans.jobs import load_table
 from vouchermart.plans.loads import from_sources
 from vouchermart.plans.merchants import outlet_days
+from vouchermart.plans.refresh import Refresh
 from vouchermart.ratings.averages import rating_band_sales
 from vouchermart.sources import Sources
 from vouchermart.supply.demand import outlet_day_sales
@@ -111,3 +112,16 @@ def test_rated_outlet_days_are_the_same_in_small_tasks(
     reports = Sources(spark, messy_dir)["outlets_open_with_deals"]
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", reports.count() * TASK_ROWS / count)
     assert_matches_spec(load_table(spark, messy_dir, "merchant_part2"), "merchant_part2", messy_dir)
+
+
+def test_the_order_job_writes_the_same_payments_from_small_tasks(
+    spark, messy_dir, target_dir, small_hot_keys, monkeypatch, count
+):
+    refresh = Refresh(Sources(spark, messy_dir), target_dir)
+    attempts = refresh.sources["payment_transaction"]
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", attempts.count() * TASK_ROWS / count)
+    refresh.run(["transaction"])
+    for name in ("transaction_cash", "transaction_credit", "transaction_final"):
+        assert_matches_spec(refresh.tables[name].read(), name, messy_dir)
+    cash = refresh.tables["transaction_cash"].read()
+    assert len(cash.inputFiles()) > sizing.shuffle_partitions(cash)
