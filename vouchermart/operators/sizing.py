@@ -8,12 +8,22 @@ so a task of the advised size needs gigabytes, and more where the session has to
 from __future__ import annotations
 
 import math
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from vouchermart.session import unless_set
 
 # A task that groups, joins and sorts its rows gets about this many at most.
 ROWS_PER_TASK = 400_000
 
+# Scans and rebalanced writes can only be sized in compressed bytes. Spark's 128 MB of Parquet are
+# some ten million narrow rows, which a task buffers when it shuffles them to many partitions.
+BYTES_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+}
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session of ``rows`` gives a shuffle."""
@@ -36,3 +46,11 @@ def tasks_for(rows: DataFrame) -> int | None:
 def partitioned(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     """``rows`` partitioned by ``keys`` into exactly ``tasks`` parts, or as Spark sees fit."""
     return rows.repartition(*keys) if tasks is None else rows.repartition(tasks, *keys)
+
+
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply ``BYTES_PER_TASK`` to the session for a block, unless it has chosen otherwise.
+
+    Within another such block this does nothing, so one block around several threads serves all.
+    """
+    return unless_set(spark, BYTES_PER_TASK)

@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vouchermart.operators.sizing import small_splits
 from vouchermart.plans.loads import JOBS, LOADS, reporting_table
 from vouchermart.plans.status import FAILED, KEPT, LOADED, SKIPPED, Outcome, StatusTable
 from vouchermart.sources import Sources
@@ -52,7 +53,7 @@ class Refresh:
         if unknown := set(jobs) - set(JOBS):
             raise ValueError(f"unknown jobs: {sorted(unknown)}")
         started: dict[str, Future[Outcome]] = {}
-        with ThreadPoolExecutor(max_workers=len(LOADS)) as pool:
+        with small_splits(self.sources.spark), ThreadPoolExecutor(max_workers=len(LOADS)) as pool:
             for name, load in LOADS.items():
                 if load.job in jobs:
                     upstream = [started[needed] for needed in load.inputs if needed in LOADS]

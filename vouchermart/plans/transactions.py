@@ -8,6 +8,7 @@ each, so its wider result needs no further deduplication.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from vouchermart.functions.dates import order_date
 from vouchermart.functions.money import commission, discount, major_units, revenue
 from vouchermart.operators.joins import stack
 from vouchermart.operators.key_groups import KeyGroups, reduced
+from vouchermart.operators.sizing import partitioned
 from vouchermart.staging.orders import by_order, merchant_cashback, orders
 from vouchermart.staging.payments import reported_payments
 
@@ -130,25 +132,29 @@ def billed_vouchers(header: DataFrame, lines: DataFrame) -> KeyGroups:
 
 def payment_outcomes(payments: DataFrame) -> DataFrame:
     """``order_outcomes`` straight from the payment attempts."""
-    return order_outcomes(_attempts(payments, codes.CASH), _attempts(payments, codes.CREDIT))
+    cash, credit = _attempts(payments, codes.CASH), _attempts(payments, codes.CREDIT)
+    return order_outcomes(cash, credit, reported_payments(payments).dropna(subset="orderid"))
 
 
-def order_outcomes(cash: DataFrame, credit: DataFrame) -> DataFrame:
+def order_outcomes(
+    cash: DataFrame, credit: DataFrame, source: DataFrame | None = None
+) -> DataFrame:
     """One row per order and different combination of a cash and a credit outcome, in one shuffle.
 
     A combination has failed if either part has. Gateway and failure reason describe the cash part.
     An order's ``CASH_DETAILS`` are gathered as the bits of a number, so the order takes a few bytes
     however often it was attempted, and Spark groups by hashing instead of sorting sets of records.
+    ``source`` is as in ``KeyGroups.of``.
     """
     failed = F.col("transaction_status").eqNullSafe(codes.PAYMENT_STATUSES[codes.FAILED])
     is_cash, is_credit = F.col("cash_payment").isNotNull(), F.col("credit_payment").isNotNull()
     detail = _place("payment_gateway", GATEWAYS) * len(REASONS) + _place("failure_reason", REASONS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), detail)
-    tenders = (
-        stack(cash.withColumn("bit", F.when(is_cash, bit)), credit)
-        .where(F.col("orderid").isNotNull())
-        .groupBy("orderid")
-        .agg(
+    attempts = stack(cash.withColumn("bit", F.when(is_cash, bit)), credit)
+    tenders = reduced(
+        attempts.where(F.col("orderid").isNotNull()),
+        "orderid",
+        lambda rows: rows.groupBy("orderid").agg(
             F.max("cash_payment").alias("cash_payment"),
             F.max("credit_payment").alias("credit_payment"),
             F.bit_or("bit").alias("cash_tried"),
@@ -156,7 +162,8 @@ def order_outcomes(cash: DataFrame, credit: DataFrame) -> DataFrame:
             F.bit_or(F.when(~failed, F.col("bit"))).alias("cash_passed"),
             F.bool_or(is_credit & failed).alias("credit_failed"),
             F.bool_or(is_credit & ~failed).alias("credit_passed"),
-        )
+        ),
+        source,
     )
 
     def details(bits: str) -> Column:
@@ -203,9 +210,18 @@ def _different_attempts(payments: DataFrame, tender: int) -> DataFrame:
     return reduced(_attempts(payments, tender), "orderid", lambda rows: rows.distinct(), payments)
 
 
+def _lookup_for(
+    vouchers: KeyGroups, rows: DataFrame, grouping: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``rows`` grouped by order in small tasks, and then partitioned as the ``vouchers`` are.
+
+    A lookup in more partitions would pull the vouchers out of theirs, which become buckets.
+    """
+    return partitioned(reduced(rows, "orderid", grouping), vouchers.tasks, "orderid")
+
+
 def _with_order(lines: KeyGroups, header: DataFrame) -> KeyGroups:
-    heads = orders(
-        header,
+    facts = [
         F.col("customerid").alias("user_id"),
         F.col("source").alias("platform"),
         "ispaid",
@@ -213,7 +229,8 @@ def _with_order(lines: KeyGroups, header: DataFrame) -> KeyGroups:
         order_date().alias("date_"),
         "promocode",
         major_units(discount()).alias("promoamount_"),
-    )
+    ]
+    heads = _lookup_for(lines, header, lambda rows: orders(rows, *facts))
     columns = [
         *heads.columns,
         major_units("unitprice").alias("unitprice_"),
@@ -236,7 +253,7 @@ def _without_pricing_terms(vouchers: DataFrame) -> DataFrame:
 
 
 def _with_cashback(vouchers: KeyGroups, bom: DataFrame) -> KeyGroups:
-    cashback = merchant_cashback(bom).withColumn(
+    cashback = _lookup_for(vouchers, bom, merchant_cashback).withColumn(
         "merchant_cashback", major_units("merchant_cashback")
     )
     return vouchers.join(cashback, "left").apply(lambda rows: rows.select(BILLING_COLUMNS))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Settings that can't be changed once the session has started.
@@ -31,3 +34,16 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     for key, value in DEFAULT_SETTINGS.items():
         spark.conf.set(key, spark.conf.get(key, value))
     return spark
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply the settings that the session lacks for a block. A stream started in it keeps them."""
+    added = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)

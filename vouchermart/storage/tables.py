@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vouchermart.operators.sizing import small_splits
 from vouchermart.storage.buckets import read_buckets, write_buckets
 from vouchermart.storage.files import Folder
 from vouchermart.storage.keyed import KeyedTable
@@ -50,7 +51,7 @@ class Table(Published):
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         buckets = None
-        with self._new_write() as number:
+        with small_splits(self.spark), self._new_write() as number:
             if self.bucket_column:
                 path = self._location(number)
                 buckets = write_buckets(rows, path, self.bucket_column, self._options)
@@ -70,7 +71,7 @@ class Table(Published):
             raise FileNotFoundError(f"there is no table at {self.path} to replace dates in")
         replaced = {f"{self.date_column}={day or NULL_PARTITION}" for day in dates}
         stored = self._partitions(self.contents.folders)
-        with self._new_write() as number:
+        with small_splits(self.spark), self._new_write() as number:
             self._write_by_date(rows, number)
         written = self._partitions([f"write={number}"])
         if strays := written.keys() - replaced:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vouchermart.session import unless_set
 from vouchermart.sources import SCHEMAS
 from vouchermart.storage import KeyedTable, staged
 
@@ -66,7 +66,7 @@ class LiveTable:
             .foreachBatch(self._process)
             .trigger(**trigger)
         )
-        with _unless_set(self.changes.sparkSession, STATE_SETTINGS):
+        with unless_set(self.changes.sparkSession, STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self) -> None:
@@ -116,16 +116,3 @@ def add_totals(table: KeyedTable, batch: int, amounts: DataFrame) -> None:
         return
     with staged(summed(amounts), table.spark) as increments:
         table.merge(batch, increments, summed)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks while a stream starts, which copies them."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
